@@ -13,30 +13,38 @@ from pitchwork.functions.sql import one_of
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_QUOTED_FIELD = rf'"(?<![^,]"){_INSIDE_QUOTES}"[^,]*+'
+_PLAIN_FIELDS = r'(?!")[^,]*+(?:,(?!")[^,]*+)*+'
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
-def quotes_closed(line: str) -> str:
-    return rf"({line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z')"
+def outline(line: str) -> str:
+    """The line with its quoted fields emptied and a comma before every field: enough to tell its shape."""
+    return f"(',' || regexp_replace({line}, r'{_QUOTED_FIELD}', ''))"
 
 
-def raw_fields(line: str) -> str:
-    """The line's fields, still in their quotes."""
-    return rf"regexp_extract_all(',' || {line}, r'\G,({_FIELD})')"
+def has_open_quote(line_outline: str) -> str:
+    return f"""contains({line_outline}, ',"')"""
 
 
-def unquoted(field: str) -> str:
-    """The text of a raw field. What follows the closing quote joins it unchanged."""
-    inside = rf"""replace(regexp_extract({field}, r'\A"({_INSIDE_QUOTES})"'), '""', '"')"""
-    after = rf"""regexp_replace({field}, r'\A"{_INSIDE_QUOTES}"', '')"""
-    return f"""if(startswith({field}, '"'), {inside} || {after}, {field})"""
+def field_count(line_outline: str) -> str:
+    return f"(octet_length({line_outline}) - octet_length(replace({line_outline}, ',', '')))"
 
 
-def field_value(field: str) -> str:
-    """The text of a raw field, or null for a null token."""
-    text = unquoted(field)
+def field_texts(line: str) -> str:
+    """The text of each field. What follows a closing quote joins its field unchanged.
+
+    The pattern only tells quoted fields from runs of plain ones, which a much cheaper split then takes apart.
+    """
+    pieces = rf"regexp_extract_all(',' || {line}, r'\G,({_QUOTED_FIELD}|{_PLAIN_FIELDS})')"
+    inside = rf"""replace(regexp_extract(piece, r'\A"({_INSIDE_QUOTES})"'), '""', '"')"""
+    after = rf"""regexp_replace(piece, r'\A"{_INSIDE_QUOTES}"', '')"""
+    fields = f"""if(startswith(piece, '"'), array({inside} || {after}), split(piece, ','))"""
+    return f"flatten(transform({pieces}, piece -> {fields}))"
+
+
+def null_if_token(text: str) -> str:
     return f"if({one_of(text, NULL_TOKENS)}, NULL, {text})"
 
 

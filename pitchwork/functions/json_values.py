@@ -22,21 +22,20 @@ _VARIANT_TYPES = {INTEGER: "BIGINT", NUMBER: "BIGINT|DECIMAL|DOUBLE", TEXT: "STR
 def parse_complete(text: str) -> str:
     """The text as a variant; null unless it is exactly one complete JSON value.
 
-    The variant parser ignores whatever follows the first value. The text is therefore parsed as the first item
-    of a list whose second item is the text's own hash, which is reached only if nothing lies in between.
+    The variant parser ignores whatever follows the first value. So the text is also skimmed as the first item of
+    a list whose second item is the text's own hash, which is reached only if nothing lies in between.
     """
-    seal = f"xxhash64({text})"
-    sealed = f"try_parse_json('[' || {text} || ',' || {seal} || ']')"
-    unsealed = f"if(try_variant_get(pair, '$[1]', 'bigint') = {seal}, variant_get(pair, '$[0]'), NULL)"
-    return f"transform(array({sealed}), pair -> {unsealed})[0]"
+    seal = f"string(xxhash64({text}))"
+    return f"if(get_json_object('[' || {text} || ',' || {seal} || ']', '$[1]') = {seal}, try_parse_json({text}), NULL)"
 
 
 def is_object(document: str, path: str = "$") -> str:
     return f"(try_variant_get({document}, '{path}', 'struct<probe: int>') IS NOT NULL)"
 
 
-def is_list(document: str, path: str) -> str:
-    return f"(try_variant_get({document}, '{path}', 'array<int>') IS NOT NULL)"
+def list_size(document: str, path: str) -> str:
+    """The length of the list at ``path``, whatever its items; null if there is no list."""
+    return f"array_size(try_variant_get({document}, '{path}', 'array<struct<probe: int>>'))"
 
 
 def typed(document: str, path: str, layout: Layout) -> str:

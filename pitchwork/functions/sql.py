@@ -69,6 +69,15 @@ def choose(selector: str, branches: Mapping[object, str], otherwise: str = "NULL
     return f"CASE {selector} {cases} ELSE {otherwise} END"
 
 
+def unfused(expression: str) -> str:
+    """The same value, but the operator that holds it is left out of whole-stage code generation.
+
+    Fused, an expression over dozens of columns becomes one Java method too long for the JIT compiler, and runs
+    several times slower. On its own it is generated as many short methods.
+    """
+    return f"transform(array({expression}), same -> same)[0]"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select`` or ``agg``, one per keyword."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -10,7 +10,7 @@ from pitchwork.domain import DOCUMENT_VERSION, PREDICTION_COLUMNS, RECORD_KEY, S
 from pitchwork.functions.paths import portable
 from pitchwork.jobs.ingestion import Dataset
 from pitchwork.jobs.preparation import require_model_columns, screen
-from pitchwork.operators.associations import FEATURE_COLUMNS, rank_correlations
+from pitchwork.operators.associations import RAW_FEATURES, rank_correlations
 from pitchwork.operators.charts import error_histogram
 from pitchwork.operators.documents import BAND, COMPARISON, HISTORY, METRICS, SCORES, SERIES, SPLIT_SIZES, pick
 from pitchwork.operators.error_analysis import (
@@ -159,7 +159,7 @@ def analyse_errors(
     observations = checkpointed(
         with_errors(records.where("split = 'test'"), models)
         .withColumns({"error": error, "absolute_error": F.abs(error), "stage": F.lit(stage)})
-        .select(*dict.fromkeys(["stage", *RECORD_KEY, *PREDICTION_COLUMNS, *BUILD, *FEATURE_COLUMNS]))
+        .selectExpr(*dict.fromkeys(["stage", *RECORD_KEY, *PREDICTION_COLUMNS, *BUILD, RAW_FEATURES]))
     )
     metrics = error_summary(observations, BY_POPULATION)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pitchwork.domain import RECORD_KEY, TARGET
 from pitchwork.functions.players import SCORING_FAULT
-from pitchwork.operators.populations import faulty_rows, scorable_records
+from pitchwork.operators.populations import faulty_records, scorable_records
 from pitchwork.operators.preprocessing import apply_states
 from pitchwork.operators.scoring import prediction
 from pitchwork.sources.models import load_models
@@ -30,4 +30,4 @@ def score(players: DataFrame, models_path: str, output_dir: str, stage: str = "f
 
 
 def _quarantine(players: DataFrame, output_dir: str) -> None:
-    write_table(faulty_rows(players, SCORING_FAULT), f"{output_dir}/{QUARANTINE}")
+    write_table(faulty_records(players, SCORING_FAULT), f"{output_dir}/{QUARANTINE}")

@@ -8,7 +8,13 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from pitchwork.domain import RECORD_KEY
 from pitchwork.errors import DataError
 from pitchwork.functions.sql import all_of, choose, named
-from pitchwork.operators.deliveries import infer_column_types, inspect_files, merge_records, parse_records
+from pitchwork.operators.deliveries import (
+    infer_column_types,
+    inspect_files,
+    merge_actions,
+    merge_records,
+    parse_records,
+)
 from pitchwork.session import checkpointed, run_together, work_folder
 from pitchwork.sources.run_folders import QUARANTINE
 from pitchwork.sources.schemas import DELIVERED_PLAYERS
@@ -89,12 +95,12 @@ def merge_files(players: DataFrame, lines: DataFrame, output_dir: str) -> DataFr
     spark = lines.sparkSession
     table = SnapshotTable(spark, f"{output_dir}/players")
     stored = table.read() if table.current_path() else players
-    delivered = ingest_files(lines, output_dir).drop("population")
+    delivered = ingest_files(lines, output_dir)
     has_key = all_of(f"{name} IS NOT NULL" for name in RECORD_KEY)
-    merged, _ = run_together(
+    keyed, keyless = delivered.where(has_key), delivered.where(f"NOT {has_key}")
+    run_together(
         spark,
-        lambda: checkpointed(merge_records(stored, delivered.where(has_key))),
-        lambda: write_table(delivered.where(f"NOT {has_key}"), f"{output_dir}/{QUARANTINE}/lines_without_key"),
+        lambda: table.replace(merge_records(stored, keyed)),
+        lambda: write_table(keyless, f"{output_dir}/{QUARANTINE}/lines_without_key"),
     )
-    table.replace(merged.drop("action", "source_file"))
-    return merged
+    return table.read().join(merge_actions(stored, keyed), list(RECORD_KEY))

@@ -11,7 +11,7 @@ from pitchwork.errors import DataError, require_columns, require_numeric
 from pitchwork.functions.players import TRAINING_FAULT
 from pitchwork.functions.sql import named
 from pitchwork.jobs.ingestion import Dataset
-from pitchwork.operators.populations import faulty_rows, with_population
+from pitchwork.operators.populations import faulty_records, with_population
 from pitchwork.operators.preprocessing import States, fit_state_table, model_rows, states_from_table
 from pitchwork.operators.splitting import SplitRule, assign_groups, split_records
 from pitchwork.operators.validation import validation_report
@@ -96,14 +96,15 @@ def set_aside(players: DataFrame, output_dir: str, strict: bool = False) -> dict
     require_model_columns(players)
     tally = with_population(players).groupBy("population", *named(reason=TRAINING_FAULT)).count()
     counts: dict = {"population_rows": {}, "dropped_rows": {"missing_target": 0}}
-    for population, reason, rows in tally.orderBy("population", "reason").collect():
+    for population, reason, rows in sorted(tally.collect(), key=str):
         counts["population_rows"][population] = counts["population_rows"].get(population, 0) + rows
         if reason:
             counts["dropped_rows"][reason] = counts["dropped_rows"].get(reason, 0) + rows
     if strict and len(counts["dropped_rows"]) > 1:
         raise DataError(f"the data set has unusable rows: {counts['dropped_rows']}")
     log.info("rows left out: %s", counts["dropped_rows"])
-    write_table(faulty_rows(players, TRAINING_FAULT).where("reason != 'missing_target'"), f"{output_dir}/{QUARANTINE}")
+    rejected = faulty_records(players, TRAINING_FAULT).where("reason != 'missing_target'")
+    write_table(rejected, f"{output_dir}/{QUARANTINE}")
     return counts
 
 

@@ -89,8 +89,10 @@ def export_matches(
         write_csv(ordered, f"{output_dir}/matches", *(["request_id"] if folder_per_request else []))
         return matches
 
-    refused = faulty_rows(requests, REQUEST_FAULT)
-    return run_together(requests.sparkSession, export, lambda: write_table(refused, f"{output_dir}/refused_requests"))[0]
+    def report() -> None:
+        write_table(faulty_rows(requests, REQUEST_FAULT), f"{output_dir}/refused_requests")
+
+    return run_together(requests.sparkSession, export, report)[0]
 
 
 def publish(predictions: DataFrame, output_dir: str) -> DataFrame:

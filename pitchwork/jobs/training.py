@@ -130,8 +130,9 @@ def train_models(
     strict: bool = False,
     rule: SplitRule = SplitRule(),
     project_root: str = ".",
+    record_name: str = TRAINING_RECORD,
 ) -> dict:
-    """Validate, train and test one model per population; write and return the record ``training.json``.
+    """Validate, train and test one model per population; write and return the training record.
 
     Each model is checkpointed in ``models_dir`` under its experiment's name, so other experiments' stay untouched.
     Unusable rows go to ``quarantine``, or with ``strict`` stop the job before any training.
@@ -155,7 +156,7 @@ def train_models(
             "test": tests[own.population],
         }
     record["runtime_seconds"] = time.perf_counter() - started
-    write_document(dataset.spark, f"{output_dir}/{TRAINING_RECORD}", record)
+    write_document(dataset.spark, f"{output_dir}/{record_name}", record)
     return record
 
 

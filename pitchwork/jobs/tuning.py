@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.errors import SettingsError
-from pitchwork.functions.sql import choose, literal
+from pitchwork.functions.sql import choose, literal, unfused
 from pitchwork.jobs.preparation import prepare
 from pitchwork.jobs.training import populations_of, score_test_rows, trial_record
 from pitchwork.operators.preprocessing import scaled_features
@@ -101,5 +101,5 @@ def simple_baselines(players: DataFrame, rule: SplitRule = SplitRule()) -> DataF
         lines[population] = " + ".join([literal(intercept), *terms])
     features = f"cast({scaled_features(prepared.states)} AS array<float>) AS features"
     held_out = prepared.records.where("split != 'train'").selectExpr("*", features)
-    predictors = {"mean": F.expr(choose("population", means)), "linear": F.expr(choose("population", lines))}
+    predictors = {"mean": F.expr(choose("population", means)), "linear": F.expr(choose(unfused("population"), lines))}
     return compare_predictors(held_out, predictors, "model", "split").drop("loss")

@@ -1,11 +1,11 @@
 """Spearman rank correlation of each raw feature with the signed and the absolute error.
 
-The input is *observations*: predictions beside the raw features of their record. Each feature is ranked among the
-rows where it is finite, and so are the errors it is compared with. Ties share their mean rank. Ranks are kept
+The input is *observations*: predictions with the ``features`` array of their record. Each feature is ranked among
+the rows where it is finite, and so are the errors it is compared with. Ties share their mean rank. Ranks are kept
 centred on zero, which makes a correlation a ratio of plain sums of products.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -13,35 +13,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.domain import NUMERIC_FEATURES
+from pitchwork.domain import RECORD_KEY
 from pitchwork.functions.numeric import finite_or_null
-from pitchwork.functions.players import feature_array, feature_name
-from pitchwork.functions.sql import array_of, named
+from pitchwork.functions.sql import array_of, choose, literal, named, one_of, unfused
+from pitchwork.operators.rank_kernels import ERRORS, FEATURE_COLUMNS, POSITIONS, group_products, stretch_cells
 from pitchwork.operators.ranking import with_running_totals
 from pitchwork.operators.skew import lookup_join
 from pitchwork.session import checkpointed
 
-ERRORS = {"signed": "error", "absolute": "absolute_error"}
-FEATURE_COLUMNS = tuple(dict.fromkeys(name for names in NUMERIC_FEATURES.values() for name in names))
+_FINITE_FEATURES = [finite_or_null(name) for name in FEATURE_COLUMNS]
+RAW_FEATURES = f"{array_of([unfused(_FINITE_FEATURES[0]), *_FINITE_FEATURES[1:]])} AS features"
 
-# Groups of up to this many rows, about 150 MB of features, are ranked in the memory of one task.
-MAX_TASK_GROUP = 500_000
+# Groups of up to this many rows, about 80 MB of features, are ranked in the memory of one task.
+MAX_TASK_GROUP = 250_000
 
 # The estimate treats errors as tied within one of this many steps per doubling, between these powers of two.
+# That allows 4,611 buckets, whatever the data.
 BUCKETS_PER_DOUBLING = 64
 SMALLEST_POWER, LARGEST_POWER = -24, 12
 
-_KINDS = "explode(map(" + ", ".join(f"'{kind}', {column}" for kind, column in ERRORS.items()) + ")) AS (kind, level)"
+_KINDS = "stack(2, " + ", ".join(f"'{kind}', {column}" for kind, column in ERRORS.items()) + ") AS (kind, level)"
 
+# The centred mean rank of a stretch of ``size`` rows, from its running total.
+_CENTRE = "(size_before + (size - size_total) / 2)"
 
-def rank_correlations(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def observe(predictions: DataFrame, players: DataFrame) -> DataFrame:
+    """Predictions with their record's features, which are gathered once per record. Those without one are dropped."""
+    records = players.select(*RECORD_KEY, *FEATURE_COLUMNS).distinct()
+    return lookup_join(predictions, records.selectExpr(*RECORD_KEY, RAW_FEATURES), RECORD_KEY)
+
+
+def rank_correlations(observations: DataFrame, keys: Sequence[str], at_most: DataFrame | None = None) -> DataFrame:
     """Exact correlations per group and feature that takes at least two values. ``keys`` includes ``population``.
 
-    Most groups are small and cost one shuffle. Those too large for a task are sorted across the cluster.
+    Most groups are small and cost one shuffle. Those too large for a task are sorted across the cluster. Groups
+    are sized by ``at_most`` if given: rows that include the observations and are cheaper to count.
     """
     keys = list(keys)
-    rows = _feature_rows(observations, keys)
-    large = rows.groupBy(*keys).count().where(f"count > {MAX_TASK_GROUP}").select(*keys)
+    rows = observations.select(*keys, *ERRORS.values(), "features")
+    large = (at_most or rows).groupBy(*keys).count().where(f"count > {MAX_TASK_GROUP}").select(*keys)
     if large.isEmpty():
         return _correlations(_products_within_tasks(rows, keys), keys)
     large = checkpointed(large)
@@ -54,37 +65,25 @@ def approximate_rank_correlations(observations: DataFrame, tolerance: float = 0.
     """Correlations per population and feature within ``tolerance``, from two scans and no sort of the rows.
 
     Errors are counted in narrow logarithmic buckets and take their bucket's mean rank; features keep their exact
-    ranks. A correlation moves by at most the root of the share of rank variance hidden inside buckets. That share
-    follows from the counts, and a population for which it is too large is computed exactly instead.
+    ranks. The counts also bound how far that can move a correlation, and a population for which the bound exceeds
+    the tolerance is computed exactly instead.
     """
     keys = ["population"]
-    rows = _feature_rows(observations, keys)
-    ranks = checkpointed(_bucket_ranks(rows))
-    hidden = "sum(if(tied, 0D, (pow(size, 3) - size) / 12))"
-    too_coarse = f"{hidden} > {tolerance**2}D * sum(size * centre * centre)"
-    checks = ranks.groupBy("population", "kind", "position").agg(*named(too_coarse=too_coarse))
-    exact = [row.population for row in checks.where("too_coarse").select("population").distinct().collect()]
-    needs_exact = F.col("population").isin(exact)
-
-    # One row per population, kind of error and bucket: the bucket range bounds it, whatever the data.
-    centres = ranks.groupBy("population", "kind", "bucket").agg(
-        *named(centres="sort_array(collect_list(struct(position, centre))).centre")
-    )
-    ranked, sums = rows.where(~needs_exact), {}
+    bucket_ranks, too_coarse = _rank_buckets(_count_buckets(observations).toArrow(), tolerance)
+    needs_exact = F.col("population").isin(too_coarse)
+    ranks = observations.sparkSession.createDataFrame(bucket_ranks)
+
+    ranked, sums = observations.where(~needs_exact), {}
     for kind, column in ERRORS.items():
-        own = centres.where(f"kind = '{kind}'").selectExpr("population", "bucket", f"centres AS {kind}_ranks")
+        own = ranks.where(f"kind = '{kind}'").selectExpr("population", "bucket", f"ranks AS {kind}_ranks")
         ranked = ranked.withColumn("bucket", F.expr(_bucket(column))).join(F.broadcast(own), ["population", "bucket"])
         rank = f"{kind}_ranks[position]"
         sums |= {f"{kind}_sum": f"sum({rank})", f"{kind}_squares": f"sum({rank} * {rank})"}
-    cells = ranked.selectExpr("*", "posexplode(features) AS (position, value)").where("value IS NOT NULL")
-    per_value = cells.groupBy("population", "position", "value").agg(*named(size="count(*)", **sums))
-    estimates = _correlations(_products_from_values(per_value, keys), keys)
-    return estimates.unionByName(rank_correlations(observations.where(needs_exact), keys)) if exact else estimates
-
-
-def _feature_rows(observations: DataFrame, keys: list[str]) -> DataFrame:
-    features = named(features=feature_array(NUMERIC_FEATURES, finite_or_null))
-    return observations.select(*keys, *ERRORS.values(), *features)
+    belongs = choose("population", {population: one_of("position", own) for population, own in POSITIONS.items()})
+    cells = ranked.selectExpr("*", "posexplode_outer(features) AS (position, value)")
+    per_value = cells.where(f"value IS NOT NULL AND {belongs}").groupBy("population", "position", "value")
+    estimates = _correlations(_products_from_values(per_value.agg(*named(size="count(*)", **sums)), keys), keys)
+    return estimates.unionByName(rank_correlations(observations.where(needs_exact), keys)) if too_coarse else estimates
 
 
 def _correlations(products: DataFrame, keys: list[str]) -> DataFrame:
@@ -94,18 +93,13 @@ def _correlations(products: DataFrame, keys: list[str]) -> DataFrame:
 
     figures = {f"{kind}_error_spearman": spearman(kind) for kind in ERRORS}
     varying = products.where("feature_squares > 0")
-    return varying.select(*keys, *named(feature=feature_name(NUMERIC_FEATURES), pairs="pairs", **figures))
-
-
-def _centre(weight: str) -> str:
-    """The centred mean rank of a stretch of rows, from its running total."""
-    return f"({weight}_before + ({weight} - {weight}_total) / 2)"
+    return varying.select(*keys, *named(feature=f"{literal(FEATURE_COLUMNS)}[position]", pairs="pairs", **figures))
 
 
 def _products_within_tasks(rows: DataFrame, keys: list[str]) -> DataFrame:
     sums = [f"{kind}_{name} double" for kind in ERRORS for name in ("product", "squares")]
     schema = _schema(rows, keys, "position int", "pairs bigint", "feature_squares double", *sums)
-    return rows.groupBy(*keys).applyInArrow(lambda group: _group_products(keys, group), schema)
+    return rows.groupBy(*keys).applyInArrow(lambda group: group_products(keys, group), schema)
 
 
 def _products_across_tasks(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -115,11 +109,11 @@ def _products_across_tasks(rows: DataFrame, keys: list[str]) -> DataFrame:
     levels = rows.selectExpr("*", "spark_partition_id() AS origin").selectExpr(*keys, "features", "origin", _KINDS)
     schema = _schema(levels, scope, "level double, position int, value double, size bigint, sum double, squares double")
     ordered = levels.repartitionByRange(*scope, "level", "origin").sortWithinPartitions(*scope, "level")
-    cells = checkpointed(ordered.mapInArrow(partial(_stretch_cells, scope), schema))
+    cells = checkpointed(ordered.mapInArrow(partial(stretch_cells, scope), schema))
 
     stretch = [*scope, "position", "level"]
     sizes = with_running_totals(cells.groupBy(*stretch).agg(*named(size="sum(size)")), stretch[:-1], ["level"], "size")
-    centres = sizes.select(*stretch, *named(centre=_centre("size")))
+    centres = sizes.select(*stretch, *named(centre=_CENTRE))
     sums = {"size": "sum(if(kind = 'signed', size, 0))"}
     for kind in ERRORS:
         sums[f"{kind}_sum"] = f"sum(if(kind = '{kind}', sum + size * centre, 0))"
@@ -130,10 +124,9 @@ def _products_across_tasks(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def _products_from_values(per_value: DataFrame, keys: list[str]) -> DataFrame:
     """Rows with one feature value share its rank, so their error ranks need only be summed per value."""
-    rank = _centre("size")
-    sums = {"pairs": "sum(size)", "feature_squares": f"sum(size * {rank} * {rank})"}
+    sums = {"pairs": "sum(size)", "feature_squares": f"sum(size * {_CENTRE} * {_CENTRE})"}
     for kind in ERRORS:
-        sums |= {f"{kind}_product": f"sum({rank} * {kind}_sum)", f"{kind}_squares": f"sum({kind}_squares)"}
+        sums |= {f"{kind}_product": f"sum({_CENTRE} * {kind}_sum)", f"{kind}_squares": f"sum({kind}_squares)"}
     feature = [*keys, "position"]
     return with_running_totals(per_value, feature, ["value"], "size").groupBy(*feature).agg(*named(**sums))
 
@@ -143,84 +136,33 @@ def _bucket(error: str) -> str:
     return f"int(signum({error}) * (1 + floor(({power} - ({SMALLEST_POWER})) * {BUCKETS_PER_DOUBLING})))"
 
 
-def _bucket_ranks(rows: DataFrame) -> DataFrame:
-    """Per population, kind of error, bucket and feature: its ``size``, ``centre`` rank and if it is all ``tied``."""
-    widest = max(map(len, NUMERIC_FEATURES.values()))
-    sizes = array_of(f"count(get(features, {position}))" for position in range(widest))
-    buckets = (
-        rows.selectExpr("population", "features", _KINDS)
-        .groupBy("population", "kind", *named(bucket=_bucket("level")))
-        .agg(*named(tied="min(level) = max(level)", sizes=sizes))
-        .selectExpr("population", "kind", "bucket", "tied", "posexplode(sizes) AS (position, size)")
-    )
-    feature = "PARTITION BY population, kind, position"
-    totals = named(
-        size_before=f"sum(size) OVER ({feature} ORDER BY bucket) - size", size_total=f"sum(size) OVER ({feature})"
-    )
-    return buckets.select("*", *totals).select(*buckets.columns, *named(centre=_centre("size")))
-
+def _count_buckets(observations: DataFrame) -> DataFrame:
+    """Per population, kind of error and bucket: whether its errors are all ``tied``, and its rows per feature."""
+    sizes = array_of(f"count(get(features, {position}))" for position in range(len(FEATURE_COLUMNS)))
+    levels = observations.selectExpr("population", "features", _KINDS)
+    buckets = levels.groupBy("population", "kind", *named(bucket=_bucket("level")))
+    return buckets.agg(*named(tied="min(level) = max(level)", sizes=sizes))
 
-def _schema(df: DataFrame, keys: list[str], *fields: str) -> str:
-    types = dict(df.dtypes)
-    return ", ".join([*(f"{key} {types[key]}" for key in keys), *fields])
 
+def _rank_buckets(buckets: pa.Table, tolerance: float) -> tuple[pa.Table, list[str]]:
+    """Each bucket's centred mean ``ranks`` per feature, and the populations for which they are too coarse.
 
-def _matrix(features: pa.Array) -> np.ndarray:
-    """Feature arrays of one population as a matrix, with NaN for null."""
-    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
-
-
-def _centred_ranks(values: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """Centred mean ranks of ``values`` among the rows that each column of ``kept`` marks; 0 in the other rows."""
-    order = np.argsort(values)
-    ordered = values[order]
-    counts = np.zeros((len(values) + 1, kept.shape[1]), np.int32)
-    np.cumsum(kept[order], axis=0, out=counts[1:])
-    ranks = np.empty(kept.shape)
-    ranks[order] = counts[ordered.searchsorted(ordered, "left")] + counts[ordered.searchsorted(ordered, "right")]
-    return (ranks - counts[-1]) / 2 * kept
-
-
-def _group_products(keys: list[str], group: pa.Table) -> pa.Table:
-    features = _matrix(group["features"].combine_chunks())
-    kept, width = ~np.isnan(features), features.shape[1]
-    ranks = np.hstack([_centred_ranks(features[:, at], kept[:, at : at + 1]) for at in range(width)])
-    result = {key: pa.repeat(group[key][0], width) for key in keys}
-    result |= {"position": np.arange(width, dtype=np.int32), "pairs": kept.sum(axis=0)}
-    result["feature_squares"] = np.einsum("ij,ij->j", ranks, ranks)
-    for kind, column in ERRORS.items():
-        error_ranks = _centred_ranks(group[column].to_numpy(), kept)
-        result[f"{kind}_product"] = np.einsum("ij,ij->j", ranks, error_ranks)
-        result[f"{kind}_squares"] = np.einsum("ij,ij->j", error_ranks, error_ranks)
-    return pa.table(result)
-
+    Bucket ranks are a projection of the true ranks. A correlation is a cosine, so it moves by less than the tangent
+    of the angle between the two: the root of the rank variance within buckets over that between them.
+    """
+    counted = buckets.sort_by("bucket")
+    ranks, too_coarse = np.zeros((len(counted), len(FEATURE_COLUMNS))), set()
+    for (population, _), own in counted.to_pandas().groupby(["population", "kind"]):
+        sizes = np.stack(own["sizes"]).astype(float)
+        ranks[own.index] = sizes.cumsum(axis=0) - (sizes + sizes.sum(axis=0)) / 2
+        within = ((sizes**3 - sizes) / 12)[~own["tied"]].sum(axis=0)
+        between = (sizes * ranks[own.index] ** 2).sum(axis=0)
+        if (within > tolerance**2 * between)[POSITIONS[population]].any():
+            too_coarse.add(population)
+    listed = pa.array(list(ranks), pa.list_(pa.float64()))
+    return counted.select(["population", "kind", "bucket"]).append_column("ranks", listed), sorted(too_coarse)
 
-def _stretch_cells(scope: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches into stretches, each named by its lowest error, and sum their ranks per feature value.
 
-    A tie may continue in another batch, so a group's first and last error in a batch are stretches of their own.
-    All pieces of a tie then carry the same name and are merged later.
-    """
-    for batch in batches:
-        levels = batch["level"].to_numpy()
-        labels = [batch[name].dictionary_encode().indices.to_numpy() for name in scope]
-        starts = np.flatnonzero(np.diff(labels, prepend=-1).any(axis=0)).tolist()
-        for start, end in zip(starts, [*starts[1:], len(levels)]):
-            group = levels[start:end]
-            cuts = sorted({0, group.searchsorted(group[0], "right"), group.searchsorted(group[-1]), len(group)})
-            for low, high in zip(cuts, cuts[1:]):
-                yield _value_sums([*scope, "level"], batch.slice(start + low, high - low))
-
-
-def _value_sums(labels: list[str], stretch: pa.RecordBatch) -> pa.RecordBatch:
-    features = _matrix(stretch["features"])
-    kept = ~np.isnan(features)
-    ranks = _centred_ranks(stretch["level"].to_numpy(), kept)[kept]
-    positions = np.nonzero(kept)[1].astype(np.int32)
-    cells = pa.table({"position": positions, "value": features[kept], "rank": ranks, "square": ranks * ranks})
-    sums = cells.group_by(["position", "value"], use_threads=False).aggregate(
-        [("rank", "count"), ("rank", "sum"), ("square", "sum")]
-    )
-    names = {"position": "position", "value": "value", "size": "rank_count", "sum": "rank_sum", "squares": "square_sum"}
-    columns = {name: sums[source].combine_chunks() for name, source in names.items()}
-    return pa.record_batch({label: pa.repeat(stretch[label][0], len(sums)) for label in labels} | columns)
+def _schema(df: DataFrame, keys: list[str], *fields: str) -> str:
+    types = dict(df.dtypes)
+    return ", ".join([*(f"{key} {types[key]}" for key in keys), *fields])

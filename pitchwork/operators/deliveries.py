@@ -10,23 +10,25 @@ from pyspark.sql.types import StructType
 
 from pitchwork.domain import ALL_FEATURES, FOOT, GROUP, RECORD_KEY, TARGET, TARGET_RANGE
 from pitchwork.functions.csv_fields import (
-    field_value,
+    field_count,
+    field_texts,
+    has_open_quote,
     is_decimal,
     is_integer,
+    null_if_token,
+    outline,
     parsed_as,
-    quotes_closed,
-    raw_fields,
-    unquoted,
 )
 from pitchwork.functions.players import KEEPER_TESTS, UNEXPECTED_FOOT, population_from
 from pitchwork.functions.sql import choose, first_match, literal, named, quoted
+from pitchwork.operators.ranking import top_k
 from pitchwork.operators.skew import lookup_join, spread
 
 TRAINING_COLUMNS = sorted({GROUP, TARGET, *ALL_FEATURES})
 
 # Why a file is refused whole; null when it can be read.
 _REFUSAL = first_match(
-    {"no_header": "header IS NULL", "unclosed_quote": "NOT closed", "too_many_fields": "widest > size(header)"}
+    {"no_header": "header IS NULL", "unclosed_quote": "unclosed", "too_many_fields": "widest > size(header)"}
 )
 _IS_DATA = "(line_no != 1 AND line != '')"
 
@@ -34,22 +36,23 @@ _IS_DATA = "(line_no != 1 AND line != '')"
 def headers(lines: DataFrame) -> DataFrame:
     """The column names of every file that has a header line."""
     first_lines = lines.where("line_no = 1 AND line != ''")
-    return first_lines.selectExpr("file_name", f"transform({raw_fields('line')}, raw -> {unquoted('raw')}) AS header")
+    return first_lines.select("file_name", *named(header=field_texts("line")))
 
 
 def inspect_files(lines: DataFrame) -> DataFrame:
     """One row per file: its ``header``, its ``row_count`` and the ``reason`` to refuse it, if there is one."""
-    return _inspect(spread(lines).selectExpr("*", f"{raw_fields('line')} AS fields"), headers(lines))
+    return _inspect(lines, headers(lines))
 
 
-def _inspect(cut_lines: DataFrame, file_headers: DataFrame, **figures: str) -> DataFrame:
+def _inspect(lines: DataFrame, file_headers: DataFrame, **figures: str) -> DataFrame:
     shape = {
         "row_count": f"count_if({_IS_DATA})",
-        "closed": f"bool_and({quotes_closed('line')})",
-        "widest": "max(size(fields))",
+        "unclosed": f"bool_or({has_open_quote('outline')})",
+        "widest": f"max({field_count('outline')})",
     }
-    files = cut_lines.groupBy("file_name").agg(*named(**shape, **figures)).join(file_headers, "file_name", "left")
-    return files.select("file_name", "header", "row_count", *figures, *named(reason=_REFUSAL))
+    files = lines.select("*", *named(outline=outline("line"))).groupBy("file_name").agg(*named(**shape, **figures))
+    described = files.join(file_headers, "file_name", "left")
+    return described.select("file_name", "header", "row_count", *figures, *named(reason=_REFUSAL))
 
 
 def _places(names: list[str]) -> str:
@@ -62,12 +65,12 @@ def gate_files(lines: DataFrame) -> DataFrame:
     file_headers = headers(lines)
     places = file_headers.selectExpr("file_name", f"{_places([TARGET, FOOT])} AS places")
     values = {
-        name: f"if({_IS_DATA}, {field_value(f'get(fields, places[{at}])')}, NULL)"
+        name: f"if({_IS_DATA}, {null_if_token(f'get(fields, places[{at}])')}, NULL)"
         for at, name in enumerate([TARGET, FOOT])
     }
     cut_lines = (
         lookup_join(spread(lines), places, ["file_name"], "left")
-        .selectExpr("*", f"{raw_fields('line')} AS fields")
+        .select("*", *named(fields=field_texts("line")))
         .select("*", *named(**values))
     )
     files = _inspect(
@@ -108,8 +111,8 @@ def infer_column_types(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     cells = (
         spread(lines.where(_IS_DATA))
-        .selectExpr("file_name", f"posexplode({raw_fields('line')}) AS (place, raw)")
-        .selectExpr("file_name", "place", f"{field_value('raw')} AS value")
+        .selectExpr("file_name", f"posexplode({field_texts('line')}) AS (place, text)")
+        .selectExpr("file_name", "place", f"{null_if_token('text')} AS value")
     )
     grade = first_match({0: f"value IS NULL OR {is_integer('value')}", 1: is_decimal("value")}, otherwise=2)
     seen = cells.groupBy("file_name", "place").agg(*named(present="count(value)", grade=f"max({grade})"))
@@ -152,7 +155,7 @@ def parse_records(lines: DataFrame, files: DataFrame, schema: StructType) -> Dat
     population = choose("position_source", {name: population_from(name) for name in sources}, "string(NULL)")
     return (
         lookup_join(spread(lines.where(_IS_DATA)), layouts, ["file_name"])
-        .selectExpr("*", f"transform({raw_fields('line')}, raw -> {field_value('raw')}) AS fields")
+        .selectExpr("*", f"transform({field_texts('line')}, text -> {null_if_token('text')}) AS fields")
         .select(*origin, *named(**arrays))
         .selectExpr(*origin, *(columns[name] for name in schema.names))
         .withColumn("population", F.expr(population))
@@ -163,19 +166,16 @@ def parse_records(lines: DataFrame, files: DataFrame, schema: StructType) -> Dat
 def merge_records(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Stored records with delivered ones put in their place, one row per record key.
 
-    Of several delivered records the last file by name wins, then its last line. ``action`` tells what happened to
-    the key and ``source_file`` where the record came from. Both sides are shuffled once, already reduced to one row
-    per key and input partition.
+    Of several delivered records the last file by name wins, then its last line. Both sides are shuffled once,
+    already reduced to one row per key and input partition.
     """
-    keys = list(RECORD_KEY)
-    rows = stored.selectExpr("*", "true AS is_stored").unionByName(
-        delivered.selectExpr("*", "false AS is_stored"), allowMissingColumns=True
-    )
-    values = ", ".join(quoted(name) for name in stored.columns if name not in keys)
-    merged = rows.groupBy(*keys).agg(
-        *named(
-            record=f"max_by(struct({values}, file_name AS source_file), struct(file_name, line_no))",
-            action=first_match({"kept": "every(is_stored)", "updated": "any(is_stored)"}, otherwise="inserted"),
-        )
-    )
-    return merged.select(*keys, "record.*", "action").selectExpr(*map(quoted, stored.columns), "action", "source_file")
+    rows = stored.unionByName(delivered, allowMissingColumns=True)
+    winners = top_k(rows, RECORD_KEY, [F.desc("file_name"), F.desc("line_no")], limit=1, rank="_place")
+    return winners.selectExpr(*map(quoted, stored.columns))
+
+
+def merge_actions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What :func:`merge_records` does with each record key, and the file its surviving record comes from."""
+    keys = stored.select(*RECORD_KEY).unionByName(delivered.select(*RECORD_KEY, "file_name"), allowMissingColumns=True)
+    actions = {"kept": "count(file_name) = 0", "inserted": "count(file_name) = count(*)"}
+    return keys.groupBy(*RECORD_KEY).agg(*named(action=first_match(actions, "updated"), source_file="max(file_name)"))

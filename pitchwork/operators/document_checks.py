@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.domain import FEATURES
-from pitchwork.functions.json_values import FLAG, INTEGER, NUMBER, TEXT, Layout, is_object, typed
+from pitchwork.functions.json_values import FLAG, INTEGER, NUMBER, TEXT, Layout, is_object, list_size, typed
 from pitchwork.functions.numeric import agree
 from pitchwork.functions.paths import looks_absolute
-from pitchwork.functions.sql import all_matches, all_of, array_of, choose, fails, literal, struct_of
-from pitchwork.operators.documents import EACH, HISTORY, METRICS, SCORES, SERIES, per_population, pick, section
+from pitchwork.functions.sql import all_matches, all_of, any_of, array_of, choose, fails, literal, struct_of
+from pitchwork.operators.documents import EACH, HISTORY, METRICS, SCORES, SECTION, SERIES, per_population, pick, section
 from pitchwork.operators.skew import lookup_join
 
 BOTH_READABLE = all_of([is_object("evaluation"), is_object("training")])
@@ -21,8 +21,8 @@ BOTH_READABLE = all_of([is_object("evaluation"), is_object("training")])
 EXACT = 1e-9
 RECOMPUTED = 1e-6
 
-# In JSON as Spark writes it: the start of a string that could be an absolute path.
-_PATH_START = r'"(?:[A-Za-z]:)?(?:/|\\\\)'
+# In JSON text: the start of a string that could be an absolute path, also if any of it is written as an escape.
+_PATH_START = r'"(?:[A-Za-z]:?)?[\\/]'
 
 
 def _recorded(key: str, layout: Layout) -> str:
@@ -33,10 +33,11 @@ def _recorded(key: str, layout: Layout) -> str:
 def absolute_paths(parsed: DataFrame) -> DataFrame:
     """String values that look like absolute paths, at any depth of either document, with their JSON location.
 
-    A pattern over the whole text first rules out the documents that cannot hold one. Only the rest are walked.
+    A pattern over the whole text first rules out the documents that cannot hold one. Only the rest are parsed.
     """
     both = "stack(2, 'evaluation', to_json(evaluation), 'training', to_json(training)) AS (document, text)"
-    suspects = parsed.selectExpr("run_id", both).where(f"text RLIKE r'{_PATH_START}'")
+    possible = any_of(f"{text} RLIKE r'{_PATH_START}'" for text in ("evaluation_json", "training_json"))
+    suspects = parsed.where(possible).selectExpr("run_id", both).where("text IS NOT NULL")
     walk = F.arrow_udf(_strings_with_separators, "array<struct<location: string, path_text: string>>")
     return suspects.select("run_id", "document", F.inline_outer(walk("text"))).where(looks_absolute("path_text"))
 
@@ -68,9 +69,12 @@ def history_violations(parsed: DataFrame) -> DataFrame:
         "stopped_early": _recorded("early_stopping.stopped_early", FLAG),
     }
     sections = per_population(
-        parsed.where(BOTH_READABLE), history=section("training_history", HISTORY), record=struct_of(**recorded)
+        parsed.where(BOTH_READABLE),
+        lengths=struct_of(**{name: list_size("evaluation", f"{SECTION}.training_history.{name}") for name in SERIES}),
+        history=section("training_history", pick(HISTORY, "validation_mae", "best_validation_mae", *recorded)),
+        record=struct_of(**recorded),
     )
-    whole = all_of(f"coalesce(array_size(history.{name}), 0) = history.epochs_completed" for name in SERIES)
+    whole = all_of(f"coalesce(lengths.{name}, 0) = history.epochs_completed" for name in SERIES)
     best_inside = "history.best_epoch BETWEEN 1 AND history.epochs_completed"
     mae_at_best = "get(history.validation_mae, try_cast(history.best_epoch - 1 AS int))"
     details = {

@@ -13,12 +13,23 @@ from pitchwork.functions.json_values import (
     NUMBER,
     TEXT,
     Layout,
-    is_list,
     is_object,
+    list_size,
     parse_complete,
     typed,
 )
-from pitchwork.functions.sql import all_of, any_of, array_of, fails, first_match, literal, named, one_of, struct_of
+from pitchwork.functions.sql import (
+    all_of,
+    any_of,
+    array_of,
+    fails,
+    first_match,
+    literal,
+    named,
+    one_of,
+    struct_of,
+    unfused,
+)
 from pitchwork.operators.skew import spread
 
 SCORES = ("mae", "rmse", "r2")
@@ -92,7 +103,7 @@ DOCUMENT_STATUS = first_match(
         "bad_version": fails(f"{typed('evaluation', '$.schema_version', NUMBER)} = {DOCUMENT_VERSION}"),
         "missing_section": _in_either(*(f"NOT {is_object('evaluation', path)}" for path in _OBJECTS)),
         "bad_samples": _in_either(f"{TEST_SAMPLES} IS NULL"),
-        "missing_list": _in_either(*(f"NOT {is_list('evaluation', path)}" for path in _LISTS)),
+        "missing_list": _in_either(*(f"{list_size('evaluation', path)} IS NULL" for path in _LISTS)),
     },
     otherwise="ok",
 )
@@ -110,7 +121,7 @@ def overview(parsed: DataFrame) -> DataFrame:
     sections = per_population(
         parsed,
         f"{struct_of(**settings)} AS settings",
-        present=is_object("evaluation", SECTION),
+        present=unfused(is_object("evaluation", SECTION)),
         sizes=section("split_sizes", SPLIT_SIZES),
         feature_count=section("checkpoint_metadata.input_feature_count", INTEGER),
         metrics=section("metrics", METRICS),

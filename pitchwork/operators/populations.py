@@ -5,9 +5,18 @@ from pyspark.sql import functions as F
 
 from pitchwork.domain import ALL_FEATURES, FOOT, GROUP, NUMERIC_FEATURES, POPULATIONS, RECORD_KEY, TARGET
 from pitchwork.errors import require_columns
-from pitchwork.functions.players import SCORING_FAULT, TARGET_MISSING, TRAINING_FAULT, feature_array, population_label
+from pitchwork.functions.players import (
+    KEEPER_TESTS,
+    SCORING_FAULT,
+    TARGET_MISSING,
+    TRAINING_FAULT,
+    feature_array,
+    population_label,
+)
 from pitchwork.functions.sql import all_of, named
 
+MODEL_COLUMNS = (*RECORD_KEY, *KEEPER_TESTS, TARGET, *ALL_FEATURES)
+
 
 def with_population(players: DataFrame) -> DataFrame:
     return players.withColumn("population", F.expr(population_label(players.columns)))
@@ -25,10 +34,15 @@ def scorable_records(players: DataFrame) -> DataFrame:
 
 
 def faulty_rows(df: DataFrame, fault: str) -> DataFrame:
-    """The whole rows that have a fault, with its name as ``reason``: what goes to quarantine."""
+    """The rows that have a fault, with its name as ``reason``: what goes to quarantine."""
     return df.withColumn("reason", F.expr(fault)).where("reason IS NOT NULL")
 
 
+def faulty_records(players: DataFrame, fault: str) -> DataFrame:
+    """Faulty player records, cut to their key and what a model reads, so that no other column has to be scanned."""
+    return faulty_rows(players.select(*(name for name in players.columns if name in MODEL_COLUMNS)), fault)
+
+
 def select_features(players: DataFrame) -> DataFrame:
     """Records that have a target, narrowed to their key, target and their population's raw features."""
     require_columns(players, [*RECORD_KEY, TARGET, *ALL_FEATURES])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pitchwork.domain import FEATURES, FOOT, NUMERIC_FEATURES, RECORD_KEY, STATE_VERSION, TARGET
 from pitchwork.errors import DataError, ModelError
 from pitchwork.functions.players import feature_name, feature_value
-from pitchwork.functions.sql import array_of, choose, literal, named
+from pitchwork.functions.sql import array_of, choose, literal, named, unfused
 from pitchwork.operators.populations import scorable_records
 from pitchwork.operators.statistics import feature_values, summarise_features
 
@@ -55,7 +55,7 @@ States = Mapping[str, FeatureState]
 def scaled_features(states: States) -> str:
     """An expression: the scaled features under the state of the row's population, as doubles."""
     arrays = {population: state.scaled() for population, state in states.items()}
-    return choose("population", arrays, otherwise="cast(NULL AS array<double>)")
+    return choose(unfused("population"), arrays, otherwise="cast(NULL AS array<double>)")
 
 
 def fit_state_table(records: DataFrame) -> DataFrame:

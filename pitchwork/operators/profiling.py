@@ -1,6 +1,7 @@
 """What a wide table holds: gaps, repeats, distributions and how its columns follow the target."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pitchwork.domain import FEATURES, GROUP, NUMERIC_FEATURES, TARGET
 from pitchwork.errors import require_columns, require_integer
 from pitchwork.functions.numeric import ceil_div, finite_or_null, is_finite, nan_to_null
 from pitchwork.functions.players import TARGET_IN_RANGE
-from pitchwork.functions.sql import array_of, choose, first_match, literal, named, one_of, quoted
+from pitchwork.functions.sql import array_of, choose, first_match, literal, named, one_of, quoted, struct_of
 from pitchwork.operators.populations import with_population
-from pitchwork.operators.skew import spread
 from pitchwork.operators.statistics import SAMPLE_STD, summarise_features, summarise_values
 
+COLUMNS_PER_SCAN = 20
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
@@ -26,29 +28,43 @@ def _present(field: StructField) -> str:
     return nan_to_null(name) if isinstance(field.dataType, (FloatType, DoubleType)) else name
 
 
-def missing_counts(df: DataFrame) -> str:
-    """An aggregate: the array of every column's number of nulls and NaNs."""
-    return array_of(f"count(*) - count({_present(field)})" for field in df.schema)
+def per_column(df: DataFrame, figures: Callable[[StructField], dict[str, str]]) -> DataFrame:
+    """One row per column: its ``column_name`` and the aggregates that ``figures`` gives for it.
+
+    Columns are aggregated in groups, each with a scan of its own columns. A columnar table is still read only
+    once, and every group is narrow enough for whole-stage code generation, which gives up on very wide rows.
+    """
+    fields = df.schema.fields
+    groups = []
+    for start in range(0, len(fields), COLUMNS_PER_SCAN):
+        group = fields[start : start + COLUMNS_PER_SCAN]
+        rows = array_of(struct_of(column_name=literal(field.name), **figures(field)) for field in group)
+        groups.append(df.agg(*named(columns=rows)))
+    return reduce(lambda left, right: left.union(right), groups).selectExpr("inline_outer(columns)")
+
+
+def missing_counts(df: DataFrame) -> DataFrame:
+    """Per column the number of nulls and NaNs, beside the table's ``row_count``."""
+    counts = per_column(df, lambda field: {"present": f"count({_present(field)})", "row_count": "count(*)"})
+    return counts.selectExpr("column_name", "row_count - present AS missing_count", "row_count")
 
 
 def column_missingness(df: DataFrame) -> DataFrame:
-    """Kind, missing count, percent and tier of every column, from one scan."""
-    numeric = set(numeric_columns(df))
-    kinds = ["numeric" if name in numeric else "categorical" for name in df.columns]
+    """Kind, missing count, percent and tier of every column."""
+    is_numeric = f"array_contains(cast({literal(numeric_columns(df))} AS array<string>), column_name)"
     tiers = {
         "none": "missing_count = 0",
         "under_10": "missing_count * 10 < row_count",
         "10_to_50": "missing_count * 2 <= row_count",
     }
-    totals = df.agg(*named(row_count="count(*)", counts=missing_counts(df)))
-    return totals.selectExpr("row_count", "posexplode(counts) AS (position, missing_count)").select(
+    return missing_counts(df).select(
+        "column_name",
         *named(
-            column_name=f"{literal(df.columns)}[position]",
-            kind=f"{literal(kinds)}[position]",
+            kind=first_match({"numeric": is_numeric}, otherwise="categorical"),
             missing_count="missing_count",
             missing_pct="coalesce(try_divide(100D * missing_count, row_count), 0D)",
             tier=first_match(tiers, otherwise="over_50"),
-        )
+        ),
     )
 
 
@@ -182,23 +198,23 @@ def target_correlations(players: DataFrame) -> DataFrame:
     return moments.selectExpr("population", f"{name} AS column_name", "pairs", "correlation", f"{used} AS is_feature")
 
 
-def approximate_profile(df: DataFrame, sketch_bits: int = 14, accuracy: int = 1000) -> DataFrame:
+def approximate_profile(df: DataFrame, distinct_bits: int = 14, quantile_size: int = 2000) -> DataFrame:
     """Per column: the exact present count, and a sketched distinct count and median.
 
-    One scan, and only fixed-size sketches are shuffled. The distinct count has a standard error of about
-    ``2 ** (-sketch_bits / 2)``; the median is within ``1 / accuracy`` of the middle rank.
+    The table is read once and only fixed-size sketches are shuffled. With the defaults the distinct count has a
+    standard error of 0.8% (HyperLogLog), and the median is almost surely within 0.2% of the middle rank (KLL).
     """
-    numeric = set(numeric_columns(df))
-    hashes = array_of(f"nvl2({_present(field)}, xxhash64({quoted(field.name)}), NULL)" for field in df.schema)
-    numbers = array_of(f"double({quoted(name) if name in numeric else 'NULL'})" for name in df.columns)
-    rows = spread(df).select(*named(hashes=hashes, numbers=numbers))
-    cells = rows.selectExpr("numbers", "posexplode(hashes) AS (position, hash)")
-    sketched = cells.groupBy("position").agg(
-        *named(
-            present_count="count(hash)",
-            approx_distinct=f"hll_sketch_estimate(hll_sketch_agg(hash, {sketch_bits}))",
-            approx_median=f"percentile_approx({finite_or_null('numbers[position]')}, 0.5, {accuracy})",
-        )
-    )
-    name = f"{literal(df.columns)}[position] AS column_name"
-    return sketched.selectExpr(name, "present_count", "approx_distinct", "approx_median")
+
+    def figures(field: StructField) -> dict[str, str]:
+        name, median = quoted(field.name), "double(NULL)"
+        if isinstance(field.dataType, NumericType):
+            sketch = f"kll_sketch_agg_double({finite_or_null(name)}, {quantile_size})"
+            median = f"if(count({finite_or_null(name)}) > 0, kll_sketch_get_quantile_double({sketch}, 0.5), NULL)"
+        hashed = f"if({_present(field)} IS NULL, NULL, xxhash64({name}))"
+        return {
+            "present_count": f"count({_present(field)})",
+            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {distinct_bits}))",
+            "approx_median": median,
+        }
+
+    return per_column(df, figures)

@@ -35,7 +35,8 @@ def find_problems(runs: DataFrame, predictions: DataFrame, earlier: DataFrame |
     Documents are parsed once for all rules. A run whose documents cannot be read gets that one problem. ``earlier``
     may hold further training records (``run_id``, ``training_json``) that runs refer to but that are not checked.
     """
-    parsed = checkpointed(parse_runs(runs, "evaluation", "training").drop("evaluation_json", "training_json"))
+    with_texts = parse_runs(runs, "evaluation", "training")
+    parsed = checkpointed(with_texts.drop("evaluation_json", "training_json"))
     readable, unreadable = parsed.where(BOTH_READABLE), parsed.where(f"NOT {BOTH_READABLE}")
     # An unreadable run is not compared with anything, but its training record can still serve another run.
     records = parsed.selectExpr("run_id", "training", f"if({BOTH_READABLE}, reference_run_id, NULL) reference_run_id")
@@ -44,7 +45,7 @@ def find_problems(runs: DataFrame, predictions: DataFrame, earlier: DataFrame |
     found = [
         _problems(unreadable, "document", "'unreadable'", "'a document is not a JSON object'"),
         _problems(
-            document_checks.absolute_paths(readable),
+            document_checks.absolute_paths(with_texts.where(BOTH_READABLE)),
             "path",
             "'absolute_path'",
             _message("the %s document has an absolute path at %s", "document", "location"),

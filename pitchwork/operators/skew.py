@@ -16,7 +16,7 @@ ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 # Inputs below this size are often fewer files or row groups than there are cores.
-NARROW_INPUT_BYTES = 128 * 1024**2
+NARROW_INPUT_BYTES = 32 * 1024**2
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -29,11 +29,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one is not shuffled."""
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Deal a small input out to all cores, evenly or ``by`` columns, ahead of costly work. A large one stays put."""
     if estimated_bytes(df) >= NARROW_INPUT_BYTES:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 def salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from pitchwork.functions.numeric import INFINITY, finite_or_null, is_finite
 from pitchwork.functions.sql import first_match, literal, named, struct_of
 from pitchwork.operators.ranking import top_k
 from pitchwork.operators.skew import lookup_join
+from pitchwork.session import checkpointed
 from pitchwork.training.search import SAME_RATE, RateSearch
 
 SETTINGS = (
@@ -114,7 +115,7 @@ def _scores(trials: DataFrame, epoch_logs: DataFrame) -> DataFrame:
 
 def search_winners(trials: DataFrame, epoch_logs: DataFrame) -> DataFrame:
     """Each search's trial with the lowest validation MAE, the earliest on a tie, and the runner-up's score."""
-    scores = _scores(trials, epoch_logs)
+    scores = checkpointed(_scores(trials, epoch_logs))
     podium = top_k(scores, ["search_id"], ["best_val_mae", "trial_index", "trial_id"], 2, "place")
     runner_up = "lead(best_val_mae) OVER (PARTITION BY search_id ORDER BY place) AS runner_up_mae"
     fields = scores.groupBy("search_id").agg(*named(competing_trials="count(*)"))

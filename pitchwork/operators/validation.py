@@ -20,24 +20,27 @@ def validation_summary(df: DataFrame, identity: Sequence[str] | None = None) ->
     Missing targets do not fail the gate, because such rows are simply left out of training.
     """
     has_target, numeric_target = TARGET in df.columns, TARGET in numeric_columns(df)
-    scanned = df.agg(
-        *named(
-            row_count="count(*)",
-            counts=missing_counts(df),
-            out_of_range_rows=f"count_if({TARGET_OUT_OF_RANGE})" if numeric_target else "0L",
+    gap = "if(missing_count > 0, struct(column_name AS name, missing_count AS missing), NULL)"
+    wild = f"count_if({TARGET_OUT_OF_RANGE})" if numeric_target else "count(NULL)"
+    figures = (
+        missing_counts(df)
+        .unionByName(count_copies(df, identity).agg(*named(extra="sum(copies - 1)")), allowMissingColumns=True)
+        .unionByName(df.agg(*named(wild=wild)), allowMissingColumns=True)
+        .agg(
+            *named(
+                row_count="max(row_count)",
+                duplicate_rows="coalesce(max(extra), 0)",
+                out_of_range_rows="max(wild)",
+                gaps=f"sort_array(collect_list({gap}))",
+            )
         )
     )
-    repeats = count_copies(df, identity).agg(*named(duplicate_rows="coalesce(sum(copies - 1), 0)"))
-    both = scanned.unionByName(repeats, allowMissingColumns=True)
-    figures = both.agg(*named(**{name: f"any_value({name}, true)" for name in both.columns}))
-
-    per_column = f"zip_with({literal(df.columns)}, counts, (name, n) -> named_struct('name', name, 'missing', n))"
     issues = {
         "missing_values": f"array_contains(gaps.name, '{TARGET}')",
         "not_numeric": literal(has_target and not numeric_target),
         "out_of_range": "out_of_range_rows > 0",
     }
-    return figures.selectExpr("*", f"sort_array(filter({per_column}, gap -> gap.missing > 0)) AS gaps").select(
+    return figures.select(
         *named(
             row_count="row_count",
             column_count=literal(len(df.columns)),

@@ -31,7 +31,8 @@ _NO_LIST = _not_a("ARRAY", "section", "'$.error_analysis.rating_ranges'", "'$.er
 
 DOCUMENT_STATUS_SQL = f"""
 WITH {SECTIONS}
-SELECT run_id, CASE WHEN bool_or(evaluation_json IS NULL) THEN 'missing' WHEN bool_or(evaluation IS NULL) THEN 'not_json'
+SELECT run_id, CASE WHEN bool_or(evaluation_json IS NULL) THEN 'missing'
+    WHEN bool_or(evaluation IS NULL) THEN 'not_json'
     WHEN bool_or(json_type(evaluation) <> 'OBJECT') THEN 'not_object'
     WHEN bool_or({json_number("evaluation", ".schema_version")} IS DISTINCT FROM 1) THEN 'bad_version'
     WHEN bool_or({_NO_COMPARISON} OR {_NO_SECTION}) THEN 'missing_section'
@@ -43,7 +44,8 @@ FROM sections GROUP BY run_id
 ABSOLUTE_PATHS_SQL = rf"""
 WITH RECURSIVE {SECTIONS},
 nodes AS (
-    SELECT run_id, unnest(['evaluation', 'training']) AS document, '$' AS location, unnest([evaluation, training]) AS node
+    SELECT run_id, unnest(['evaluation', 'training']) AS document, '$' AS location,
+        unnest([evaluation, training]) AS node
     FROM documents
     UNION ALL
     SELECT run_id, document, location || unnest(steps), unnest(children)
@@ -59,7 +61,8 @@ WHERE regexp_matches(path_text, '^([A-Za-z]:[\\/]|[\\/][\\/]?[^\\/\t-\r\x85\pZ])
 HISTORY_VIOLATIONS_SQL = f"""
 WITH {SECTIONS},
 claims AS (
-    SELECT *, {json_integer("history", ".epochs_completed")} AS epochs, {json_integer("history", ".best_epoch")} AS best,
+    SELECT *, {json_integer("history", ".epochs_completed")} AS epochs,
+        {json_integer("history", ".best_epoch")} AS best,
         [{", ".join(f"coalesce(len({json_list('history', '.' + name)}), 0)" for name in _SERIES)}] AS lengths,
         ({json_list("history", ".validation_mae")})[best] AS at_best,
         {json_number("history", ".best_validation_mae")} AS best_mae

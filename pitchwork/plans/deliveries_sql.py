@@ -32,7 +32,7 @@ def _text(name: str) -> str:
 
 
 def _number(name: str, pattern: str, target: str) -> str:
-    return f"CASE WHEN regexp_full_match({_text(name)}, {pattern}) THEN try_cast({_text(name)} AS {target}) END AS {name}"
+    return f"if(regexp_full_match({_text(name)}, {pattern}), try_cast({_text(name)} AS {target}), NULL) AS {name}"
 
 
 _INGESTED = f"""{_PARSED},
@@ -79,7 +79,8 @@ cells AS (
     FROM (SELECT *, unnest(range(1, len(header) + 1))::INT AS column_no FROM data))
 SELECT file_name, column_no, column_name, count(*) - count(cell) AS missing_count,
     CASE WHEN missing_count = 0 AND bool_and(regexp_full_match(cell, {_INTEGER})) THEN 'integer'
-        WHEN coalesce(bool_and(regexp_full_match(cell, {_DECIMAL})), true) THEN 'float' ELSE 'text' END AS inferred_type,
+        WHEN coalesce(bool_and(regexp_full_match(cell, {_DECIMAL})), true) THEN 'float'
+        ELSE 'text' END AS inferred_type,
     inferred_type <> 'text' AS is_numeric
 FROM cells GROUP BY file_name, column_no, column_name
 """

@@ -12,11 +12,6 @@ from pitchwork.plans import inputs
 from pitchwork.sources.tables import read_table
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, players = spread(inputs.valid(spark, data_dir)), inputs.players(spark, data_dir)
-    return error_analysis.with_record(valid, players, *associations.FEATURE_COLUMNS)
-
-
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and R2 of every run and population."""
     return error_analysis.regression_metrics(inputs.valid(spark, data_dir))
@@ -46,12 +41,15 @@ def largest_errors_with_attributes(spark: SparkSession, data_dir: str, limit: in
 
 def feature_error_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, the exact rank correlation of each raw feature with the signed and the absolute error."""
-    return associations.rank_correlations(_observations(spark, data_dir), error_analysis.PER_RUN)
+    valid = inputs.valid(spark, data_dir)
+    observations = associations.observe(spread(valid, *error_analysis.PER_RUN), inputs.players(spark, data_dir))
+    return associations.rank_correlations(observations, error_analysis.PER_RUN, at_most=valid)
 
 
 def approx_feature_error_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlations pooled over all runs, to within 0.01, without sorting the rows."""
-    return associations.approximate_rank_correlations(_observations(spark, data_dir))
+    valid = spread(inputs.valid(spark, data_dir), "player_id", "error")
+    return associations.approximate_rank_correlations(associations.observe(valid, inputs.players(spark, data_dir)))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

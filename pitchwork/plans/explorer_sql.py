@@ -9,8 +9,9 @@ def _each(read, document: str, path: str, *names: str) -> str:
 
 _DIRECTIONS = ("underprediction", "overprediction", "zero_error")
 _DIRECTIONS_PRESENT = " AND ".join(
-    f"{json_integer('section', f'.metrics.{name}_count')} + {json_number('section', f'.metrics.{name}_rate')} IS NOT NULL"
+    f"{read('section', f'.metrics.{name}_{figure}')} IS NOT NULL"
     for name in _DIRECTIONS
+    for figure, read in (("count", json_integer), ("rate", json_number))
 )
 
 OVERVIEW_SQL = f"""
@@ -93,7 +94,8 @@ sides AS (
         {_each(json_integer, "side", "", "test_samples")}
     FROM (SELECT *, json_extract(evaluation, '$.comparison.' || population) AS side FROM sections)),
 figures AS (
-    SELECT *, unnest(['mae', 'rmse', 'r2']) AS metric, unnest([mae, rmse, r2]) AS figure, unnest([mae, rmse, -r2]) AS loss
+    SELECT *, unnest(['mae', 'rmse', 'r2']) AS metric, unnest([mae, rmse, r2]) AS figure,
+        unnest([mae, rmse, -r2]) AS loss
     FROM sides WHERE mae >= 0 AND rmse >= 0 AND r2 IS NOT NULL AND test_samples >= 1)
 SELECT run_id, metric, keeper.figure AS goalkeeper_value, other.figure AS outfield_value,
     keeper.test_samples AS goalkeeper_samples, other.test_samples AS outfield_samples,
@@ -130,15 +132,16 @@ FROM valid QUALIFY bar_no <= 10
 FILTER_BOUNDS_SQL = f"""
 WITH {VALID}
 SELECT run_id, coalesce(population, 'both') AS scope, floor(min(actual_overall)) AS rating_low,
-    ceil(max(actual_overall)) AS rating_high, 0::DOUBLE AS error_low, ceil(max(absolute_error) * 100) / 100 AS error_high,
-    count(*) AS row_count
+    ceil(max(actual_overall)) AS rating_high, 0::DOUBLE AS error_low,
+    ceil(max(absolute_error) * 100) / 100 AS error_high, count(*) AS row_count
 FROM valid GROUP BY run_id, ROLLUP (population)
 """
 
 _MATCHES = rf"""{VALID},
 requests AS (
     SELECT *, coalesce(regexp_replace(player_id_text, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '') AS id_text,
-        coalesce(population IN ('goalkeeper', 'outfield'), true) AND coalesce(direction IN ('all', 'under', 'over'), true)
+        coalesce(population IN ('goalkeeper', 'outfield'), true)
+        AND coalesce(direction IN ('all', 'under', 'over'), true)
         AND coalesce(isfinite(rating_low) AND isfinite(rating_high) AND rating_low <= rating_high,
             coalesce(rating_low, rating_high) IS NULL)
         AND coalesce(isfinite(error_low) AND isfinite(error_high) AND error_low <= error_high,

@@ -56,7 +56,8 @@ FROM shares
 """
 
 TARGET_DISTRIBUTION_SQL = """
-WITH rated AS (SELECT overall, min(overall) OVER () AS lo, max(overall) OVER () AS hi FROM players WHERE overall IS NOT NULL),
+WITH rated AS (
+    SELECT overall, min(overall) OVER () AS lo, max(overall) OVER () AS hi FROM players WHERE overall IS NOT NULL),
 counts AS (
     SELECT if(lo = hi, 5, greatest(1, ceil(10 * (overall::BIGINT - lo) / (hi::BIGINT - lo))))::INT AS bin, count(*) AS n
     FROM rated GROUP BY ALL),

@@ -108,7 +108,7 @@ def walked(trials: str = "trials") -> str:
 
 
 def _typed(document: str, path: str, kinds: str, target: str) -> str:
-    return f"CASE WHEN json_type({document}, '${path}') IN ({kinds}) THEN try_cast({document} ->> '${path}' AS {target}) END"
+    return f"if(json_type({document}, '${path}') IN ({kinds}), try_cast({document} ->> '${path}' AS {target}), NULL)"
 
 
 def json_integer(document: str, path: str) -> str:

@@ -9,7 +9,8 @@ SELECT population, player_id, game_version, game_update, predicted_overall, erro
 
 EDITION_QUALITY_SQL = """
 SELECT game_version, count(*) AS row_count, count(*) - count(DISTINCT players) AS duplicate_rows,
-    count(*) - count(overall) AS missing_targets, count(*) FILTER (overall NOT BETWEEN 0 AND 100) AS out_of_range_targets,
+    count(*) - count(overall) AS missing_targets,
+    count(*) FILTER (overall NOT BETWEEN 0 AND 100) AS out_of_range_targets,
     count(*) FILTER (preferred_foot NOT IN ('Right', 'Left')) AS unexpected_feet,
     count(*) FILTER (isinf(mentality_composure)) AS infinite_rows, out_of_range_targets = 0 AS passes_gate
 FROM players GROUP BY game_version
@@ -31,7 +32,8 @@ FROM banded GROUP BY ALL
 
 TRIAL_STATUS_SQL = f"""
 WITH {walked()}
-SELECT trial_id, CASE WHEN bool_or(stops) THEN 'stop' WHEN max(epoch) = epochs THEN 'finished' ELSE 'running' END AS status,
+SELECT trial_id,
+    CASE WHEN bool_or(stops) THEN 'stop' WHEN max(epoch) = epochs THEN 'finished' ELSE 'running' END AS status,
     max(epoch) AS last_epoch, max(epoch) FILTER (improved) AS best_epoch, min(finite_mae) AS best_val_mae
 FROM walked GROUP BY trial_id, epochs
 """

@@ -9,7 +9,7 @@ from pitchwork.jobs import release, training, tuning
 from pitchwork.plans import inputs
 from pitchwork.session import run_together
 from pitchwork.sources.checkpoints import checkpoint_path, load_checkpoint
-from pitchwork.sources.run_folders import MODELS
+from pitchwork.sources.run_folders import BASELINE_RECORD, MODELS, TRAINING_RECORD
 from pitchwork.sources.tables import local_table
 from pitchwork.training.search import BatchSearch, RateSearch
 from pitchwork.training.settings import Settings, baseline_settings, final_settings
@@ -32,10 +32,9 @@ def _flat(entry: dict) -> dict:
     }
 
 
-def _train(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Sequence[Settings]) -> DataFrame:
-    folder = inputs.output(spark, output_dir)
-    dataset = inputs.player_dataset(spark, data_dir)
-    record = training.train_models(dataset, settings, f"{folder}/{MODELS}", folder, project_root=folder)
+def _train(spark: SparkSession, data_dir: str, folder: str, settings: Sequence[Settings], name: str) -> DataFrame:
+    dataset, models_dir = inputs.player_dataset(spark, data_dir), f"{folder}/{MODELS}"
+    record = training.train_models(dataset, settings, models_dir, folder, project_root=folder, record_name=name)
     schema = f"""population string, learning_rate double, batch_size int, feature_count int,
         train_rows bigint, val_rows bigint, test_rows bigint, {_ENDING}, {_VAL}, {_TEST}"""
     return local_table(spark, [_flat(record[own.population]) for own in settings], schema)
@@ -43,18 +42,18 @@ def _train(spark: SparkSession, data_dir: str, output_dir: str | None, settings:
 
 def train_final_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train each population's production network with its tuned settings; store checkpoints and training record."""
-    return _train(spark, data_dir, output_dir, final_settings())
+    return _train(spark, data_dir, inputs.output(spark, output_dir), final_settings(), TRAINING_RECORD)
 
 
 def train_baseline_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train both populations with the default settings, as the yardstick for tuning."""
-    return _train(spark, data_dir, output_dir, baseline_settings())
+    return _train(spark, data_dir, inputs.output(spark, output_dir), baseline_settings(), BASELINE_RECORD)
 
 
 def run_experiment(spark: SparkSession, data_dir: str, models_dir: str | None = None, **changes) -> DataFrame:
     """Train each population once, scoring no test row, and return the history. ``changes`` alter the settings."""
-    rows = []
-    for checkpoint in training.run_experiments(inputs.players(spark, data_dir), baseline_settings(**changes), models_dir):
+    settings, rows = baseline_settings(**changes), []
+    for checkpoint in training.run_experiments(inputs.players(spark, data_dir), settings, models_dir):
         trial = checkpoint.trial
         for done, epoch in enumerate(trial.history):
             improved = all(epoch.val_mae < earlier.val_mae for earlier in trial.history[:done])
@@ -109,7 +108,8 @@ def search_batch_size(spark: SparkSession, data_dir: str, output_dir: str | None
     """Try every batch size at the tuned learning rate, choose on validation MAE, and test only the winner."""
     players, folder = inputs.players(spark, data_dir), inputs.output(spark, output_dir)
     record = tuning.run_search(players, BatchSearch(), final_settings(), folder)
-    schema = f"population string, batch_size int, learning_rate double, best_epoch int, {_VAL}, selected boolean, {_TEST}"
+    schema = f"""population string, batch_size int, learning_rate double, best_epoch int, {_VAL},
+        selected boolean, {_TEST}"""
     return local_table(spark, map(_flat, record["trials"]), schema)
 
 

@@ -47,4 +47,5 @@ def assemble_run_records(spark: SparkSession, data_dir: str, output_dir: str | N
     logs = inputs.tables(spark, data_dir, "trials", "epoch_logs", "batch_logs")
     records = bookkeeping.store_run_records(*logs, inputs.output(spark, output_dir))
     series = (f"history.{name}" for name in ("epoch_numbers", "train_loss", "val_loss", "val_mae"))
-    return records.select("trial_id", "settings.experiment_name", *series, "best_epoch", "best_val_mae", "stopped_early")
+    outcome = ("best_epoch", "best_val_mae", "stopped_early")
+    return records.select("trial_id", "settings.experiment_name", *series, *outcome)

@@ -64,7 +64,8 @@ outcomes AS (
         min(lowest_logged) AS attainable
     FROM walked GROUP BY trial_id, population, patience HAVING bool_or(improved))
 SELECT population, patience, count(*) AS trials, count(*) FILTER (stopped) AS stopped_trials,
-    sum(n)::BIGINT AS total_epochs, avg(best) AS mean_best_mae, count(*) FILTER (attainable < best) AS missed_best_trials
+    sum(n)::BIGINT AS total_epochs, avg(best) AS mean_best_mae,
+    count(*) FILTER (attainable < best) AS missed_best_trials
 FROM outcomes GROUP BY ALL
 """
 

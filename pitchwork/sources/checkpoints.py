@@ -1,9 +1,11 @@
 """Checkpoints: everything needed to use a trained model or to go on training it, as plain JSON.
 
 A checkpoint is a folder of numbered saves, and loading takes the newest. A save gets its number only once it is
-whole, so a half-written one is never loaded. Nothing is pickled, so loading runs no code from the file.
+whole, so a half-written one is never loaded. Weights and optimizer moments are little-endian doubles in
+Base64. Nothing is pickled, so loading runs no code from the file.
 """
 
+import base64
 import json
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, fields, replace
@@ -114,6 +116,14 @@ class CheckpointWriter:
         saves.prune(keep=1)
 
 
+def _to_text(vector: np.ndarray) -> str:
+    return base64.b64encode(vector.astype("<f8").tobytes()).decode("ascii")
+
+
+def _from_text(text: str) -> np.ndarray:
+    return np.frombuffer(base64.b64decode(text, validate=True), "<f8").astype(np.float64)
+
+
 def _serialise(checkpoint: Checkpoint) -> str:
     trial = checkpoint.trial
     inputs, first, second = trial.network.sizes
@@ -129,9 +139,9 @@ def _serialise(checkpoint: Checkpoint) -> str:
         "best_val_mae": trial.best.val_mae,
         "training_seconds": trial.seconds,
         "history": [epoch._asdict() for epoch in trial.history],
-        "best_weights": trial.best_network.to_lists(),
-        "last_weights": trial.network.to_lists(),
-        "optimizer_moments": [trial.optimizer.first_moment.tolist(), trial.optimizer.second_moment.tolist()],
+        "best_weights": _to_text(trial.best_network.parameters),
+        "last_weights": _to_text(trial.network.parameters),
+        "optimizer_moments": [_to_text(trial.optimizer.first_moment), _to_text(trial.optimizer.second_moment)],
     }
     return json.dumps(stored, allow_nan=False)
 
@@ -145,11 +155,12 @@ def _vet(spark: SparkSession, path: str, stored: dict) -> None:
 
 def _restore(stored: dict) -> Checkpoint:
     configuration = stored["metadata"]["experiment_config"]
+    (first, inputs), (second, _), _ = stored["layer_shapes"]
     trial = Trial(
         settings=Settings(**{field.name: configuration[field.name] for field in fields(Settings)}),
-        network=Network.from_lists(stored["last_weights"]),
-        optimizer=Adam(*map(np.array, stored["optimizer_moments"]), stored["optimizer_steps"]),
-        best_network=Network.from_lists(stored["best_weights"]),
+        network=Network((inputs, first, second), _from_text(stored["last_weights"])),
+        optimizer=Adam(*map(_from_text, stored["optimizer_moments"]), stored["optimizer_steps"]),
+        best_network=Network((inputs, first, second), _from_text(stored["best_weights"])),
         history=[Epoch(**epoch) for epoch in stored["history"]],
         seconds=stored["training_seconds"],
     )

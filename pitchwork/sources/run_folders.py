@@ -8,6 +8,7 @@ from pitchwork.sources.prediction_files import ONE_RUN
 from pitchwork.sources.text_files import plain_path
 
 TRAINING_RECORD = "training.json"
+BASELINE_RECORD = "baseline_training.json"
 EVALUATION_DOCUMENT = "evaluation.json"
 PREDICTION_FILES = "predictions"
 QUARANTINE = "quarantine"

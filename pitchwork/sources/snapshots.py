@@ -29,9 +29,10 @@ class SnapshotTable:
             raise DataError(f"no complete table version in {self._versions.folder}")
         return self.spark.read.parquet(path)
 
-    def replace(self, df: DataFrame) -> None:
+    def replace(self, df: DataFrame, **options) -> None:
         """Make ``df`` the current version. The one before it stays for readers that have already started."""
-        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._versions.next_path())
+        writer = df.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._versions.next_path())
         self._versions.prune(keep=2)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], newest: Sequence[str] = ()) -> None:

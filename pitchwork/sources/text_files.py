@@ -32,7 +32,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     block = named(uri=plain_path("_metadata.file_path"), start="_metadata.file_block_start")
     pieces = checkpointed(text.select(*block, *named(serial="monotonically_increasing_id()", line="value")))
     blocks = pieces.groupBy("uri", "start").agg(*named(opening="min(serial)", size="count(*)"))
-    shifts = blocks.selectExpr("uri", "start", "sum(size) OVER (PARTITION BY uri ORDER BY start) - size - opening shift")
+    lines_before = "sum(size) OVER (PARTITION BY uri ORDER BY start) - size"
+    shifts = blocks.selectExpr("uri", "start", f"{lines_before} - opening AS shift")
     lines = lookup_join(pieces, shifts, ["uri", "start"]).selectExpr("uri", "serial + shift + 1 AS line_no", "line")
     listed = local_table(spark, listing, "uri string").select(*named(uri=plain_path("uri")))
     empty = listed.join(blocks, "uri", "left_anti").selectExpr("uri", "1L", "''")

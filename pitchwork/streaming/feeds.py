@@ -23,19 +23,19 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per
 def replay_table(spark: SparkSession, path: str, schema: StructType, staging: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A table of enough files is read where it lies. One of fewer is first dealt, unchanged, into that many files in
+    A table of enough files is read where it lies. One of fewer is first cut, unchanged, into shorter files in
     ``staging``. A restarted backfill finds them there and so reads no row twice.
     """
     require_integer("batches", batches, minimum=2)
     table = read_parquet(spark, path)
     require_columns(table, schema.names)
-    files = len(table.inputFiles())
-    if files >= batches:
-        return watch_folder(spark, path, schema, math.ceil(files / batches))
-    dealt = SnapshotTable(spark, staging)
-    if dealt.current_path() is None:
-        dealt.replace(table.to(schema).repartition(batches))
-    return watch_folder(spark, dealt.current_path(), schema, files_per_batch=1)
+    if len(table.inputFiles()) < batches:
+        pieces = SnapshotTable(spark, staging)
+        if pieces.current_path() is None:
+            pieces.replace(table.to(schema), maxRecordsPerFile=math.ceil(table.count() / batches))
+        path = pieces.current_path()
+        table = spark.read.schema(schema).parquet(path)
+    return watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
 
 
 def start(writer: DataStreamWriter, output_dir: str, name: str, follow: bool) -> StreamingQuery:

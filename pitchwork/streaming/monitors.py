@@ -21,7 +21,7 @@ from pitchwork.functions.players import (
 )
 from pitchwork.functions.sql import named
 from pitchwork.operators.error_analysis import PER_RUN, band_errors, error_summary, valid_predictions
-from pitchwork.operators.populations import faulty_rows, scorable_records
+from pitchwork.operators.populations import MODEL_COLUMNS, faulty_records, scorable_records
 from pitchwork.operators.scoring import Models, with_errors
 from pitchwork.operators.trial_logs import trial_status
 from pitchwork.sources.run_folders import QUARANTINE
@@ -29,7 +29,7 @@ from pitchwork.sources.schemas import EPOCH_LOGS, PLAYERS, PREDICTIONS, subset
 from pitchwork.streaming.feeds import append_to_table, keep_table_current
 
 # The columns that each job reads.
-SCORING_INPUT = PLAYERS
+SCORING_INPUT = subset(PLAYERS, *MODEL_COLUMNS)
 QUALITY_INPUT = subset(PLAYERS, *RECORD_KEY, TARGET, FOOT, FRACTIONAL_FEATURE)
 METRICS_INPUT = subset(PREDICTIONS, "run_id", *PREDICTION_COLUMNS)
 DAILY_INPUT = subset(PREDICTIONS, "scored_at", *PREDICTION_COLUMNS)
@@ -43,7 +43,7 @@ def score_arrivals(players: DataFrame, models: Models, output_dir: str, follow:
     scores = with_errors(scorable_records(players), models).select(*SCORES_OUTPUT.names)
     return [
         append_to_table(scores, output_dir, "scores", follow),
-        append_to_table(faulty_rows(players, SCORING_FAULT), output_dir, QUARANTINE, follow),
+        append_to_table(faulty_records(players, SCORING_FAULT), output_dir, QUARANTINE, follow),
     ]
 
 

@@ -4,19 +4,20 @@ from pathlib import Path
 import pytest
 
 from pitchwork.session import session_builder
+from tests import made_up
+from tests.support import as_if_large
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = session_builder("pitchwork-tests").master("local[*]").config(map=settings).getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -30,3 +31,26 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return made_up.write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def clean_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("clean")
+    return made_up.write_tables(folder, players=made_up.clean_players(), official_models=made_up.models())
+
+
+@pytest.fixture
+def large_plans(spark):
+    with as_if_large(spark):
+        yield
+
+
+@pytest.fixture
+def table(spark):
+    """Makes a DataFrame of made-up rows: ``table("players", rows)``."""
+    return lambda name, rows: made_up.frame(spark, name, rows)

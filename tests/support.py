@@ -1,9 +1,44 @@
 """Comparing Spark results with DuckDB's and with plain Python rows."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
+
+from pitchwork.operators import associations, filters, skew, splitting
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def as_if_large(spark):
+    """Lower every size threshold, so that small tables take the plans meant for very large and skewed ones."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.optimizer.windowGroupLimitThreshold": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
+        patch.setattr(skew, "ROWS_PER_TASK", 20)
+        patch.setattr(skew, "NARROW_INPUT_BYTES", 0)
+        patch.setattr(splitting, "BUCKET_DIGITS", 1)
+        patch.setattr(associations, "MAX_TASK_GROUP", 30)
+        patch.setattr(filters, "MAX_DIRECT_REQUESTS", 2)
+        yield
 
 
 def duck(data_dir) -> duckdb.DuckDBPyConnection:

@@ -1,13 +1,74 @@
 """Every query that SQL can state returns what DuckDB returns for that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
+from pitchwork.plans import preparation
+from tests import made_up
 from tests.sql_pairs import SQL_OF
-from tests.support import assert_matches_sql
+from tests.support import as_if_large, assert_matches_sql
+
+# These must refuse a table without usable rows, which their own tests check.
+NEED_ROWS = (preparation.preprocess_splits, preparation.fit_preprocessing_state)
+
+
+def check_together(request, spark, data_dir, plans=nullcontext()) -> dict:
+    """Check the selected queries of a test class side by side; on small tables one alone leaves most cores idle."""
+    queries = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
+
+    def check(query):
+        assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+
+    with plans, ThreadPoolExecutor(max_workers=6) as pool:
+        return {query: pool.submit(check, query) for query in queries}
+
+
+def for_each(queries):
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, sample_dir):
+        return check_together(request, spark, sample_dir)
+
+    @for_each(SQL_OF)
+    def test_agrees(self, outcomes, query):
+        outcomes[query].result()
+
+
+class TestOddRows:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, odd_dir):
+        return check_together(request, spark, odd_dir)
+
+    @for_each(SQL_OF)
+    def test_agrees(self, outcomes, query):
+        outcomes[query].result()
+
+
+class TestPlansForLargeTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, odd_dir):
+        return check_together(request, spark, odd_dir, as_if_large(spark))
+
+    @for_each(SQL_OF)
+    def test_agrees(self, outcomes, query):
+        outcomes[query].result()
 
-each_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, tmp_path_factory):
+        tables = {name: [] for name in made_up.SCHEMAS} | {"official_models": made_up.models()}
+        return check_together(request, spark, made_up.write_tables(tmp_path_factory.mktemp("empty"), **tables))
 
-@each_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL_OF[query], sample_dir)
+    @for_each([query for query in SQL_OF if query not in NEED_ROWS])
+    def test_agrees(self, outcomes, query):
+        outcomes[query].result()

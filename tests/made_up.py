@@ -242,6 +242,14 @@ def run(run_id: int, evaluation=None, training=None, **changes) -> dict:
     }
 
 
+def write_run_folder(folder: Path, header: str = PREDICTION_HEADER, rows: list[dict] | None = None) -> None:
+    lines = [",".join(str(row[name]) for name in PREDICTION_HEADER.split(",")) for row in rows or sound_predictions(1)]
+    (folder / "predictions").mkdir(parents=True)
+    (folder / "predictions" / "part.csv").write_text("\n".join([header, *lines]))
+    (folder / "evaluation.json").write_text(json.dumps(evaluation_document(), indent=2))
+    (folder / "training.json").write_text(json.dumps(training_record()))
+
+
 def changed(document: dict, path: str, value: object) -> dict:
     """A copy with the value at a dotted path replaced; ``...`` removes it."""
     node = document = copy.deepcopy(document)

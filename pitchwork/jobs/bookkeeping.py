@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame
 from pitchwork.operators.checkpoint_saves import with_verdicts
 from pitchwork.operators.trial_logs import run_records
 from pitchwork.sources.snapshots import SnapshotTable
-from pitchwork.sources.tables import write_table
+from pitchwork.sources.tables import replacing, write_table
 
 
 def store_run_records(trials: DataFrame, epoch_logs: DataFrame, batch_logs: DataFrame, output_dir: str) -> DataFrame:
     """Write one nested JSON line per trial to ``run_records`` and return the records as read back."""
     records, path = run_records(trials, epoch_logs, batch_logs), f"{output_dir}/run_records"
-    records.write.mode("overwrite").json(path, ignoreNullFields=False)
+    replacing(records, path).json(path, ignoreNullFields=False)
     return trials.sparkSession.read.json(path, schema=records.schema, mode="FAILFAST")
 
 

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pitchwork.domain import DOCUMENT_VERSION, PREDICTION_COLUMNS, RECORD_KEY, SPLITS
+from pitchwork.domain import DOCUMENT_VERSION, FEATURES, PREDICTION_COLUMNS, RECORD_KEY, SPLITS
+from pitchwork.errors import ModelError
 from pitchwork.functions.paths import portable
 from pitchwork.jobs.ingestion import Dataset
 from pitchwork.jobs.preparation import require_model_columns, screen
@@ -40,10 +41,21 @@ RANKED_DECIMALS = 9
 def split_and_load(
     players: DataFrame, models_path: str, stage: str, rule: SplitRule = SplitRule()
 ) -> tuple[DataFrame, dict[str, StoredModel]]:
-    """Reproduce the split and restore a stage's models."""
+    """Reproduce the split and restore a stage's models.
+
+    A model known to come from another split is refused: some of these test players were its train players.
+    """
     require_model_columns(players)
     spark = players.sparkSession
-    return run_together(spark, lambda: split_records(players, rule), lambda: load_models(spark, models_path, stage))
+    records, models = run_together(
+        spark, lambda: split_records(players, rule), lambda: load_models(spark, models_path, stage)
+    )
+    for population, model in models.items():
+        if tuple(model.state.feature_names) != FEATURES[population]:
+            raise ModelError(f"the {population} model's features are not in the specified order")
+        if model.checkpoint and model.checkpoint.rule != rule:
+            raise ModelError(f"the {population} model was trained on another split: {model.checkpoint.rule}")
+    return records, models
 
 
 def held_out_predictions(

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from pitchwork.domain import RECORD_KEY, TARGET
+from pitchwork.domain import ALL_FEATURES, RECORD_KEY, TARGET
+from pitchwork.errors import require_columns
 from pitchwork.functions.players import SCORING_FAULT
 from pitchwork.operators.populations import faulty_records, scorable_records
 from pitchwork.operators.preprocessing import apply_states
-from pitchwork.operators.scoring import prediction
+from pitchwork.operators.scoring import Models, prediction
+from pitchwork.session import run_together
 from pitchwork.sources.models import load_models
 from pitchwork.sources.run_folders import QUARANTINE
 from pitchwork.sources.tables import write_table
@@ -14,20 +16,22 @@ from pitchwork.sources.tables import write_table
 
 def transform(players: DataFrame, models_path: str, output_dir: str, stage: str = "final") -> DataFrame:
     """The scaled features of the records under a stored state. Those that cannot be encoded go to ``quarantine``."""
-    models = load_models(players.sparkSession, models_path, stage)
-    features = apply_states(players, {population: model.state for population, model in models.items()})
-    _quarantine(players, output_dir)
-    return features
+    models = _load_and_quarantine(players, models_path, output_dir, stage)
+    return apply_states(players, {population: model.state for population, model in models.items()})
 
 
 def score(players: DataFrame, models_path: str, output_dir: str, stage: str = "final") -> DataFrame:
     """The predicted rating of each record. Those that cannot be encoded go to ``quarantine``."""
-    models = load_models(players.sparkSession, models_path, stage)
+    models = _load_and_quarantine(players, models_path, output_dir, stage)
     known = [name for name in (*RECORD_KEY, TARGET) if name in players.columns]
-    scores = scorable_records(players).select("population", *known, prediction(models).alias("predicted_overall"))
-    _quarantine(players, output_dir)
-    return scores
+    return scorable_records(players).select("population", *known, prediction(models).alias("predicted_overall"))
 
 
-def _quarantine(players: DataFrame, output_dir: str) -> None:
-    write_table(faulty_records(players, SCORING_FAULT), f"{output_dir}/{QUARANTINE}")
+def _load_and_quarantine(players: DataFrame, models_path: str, output_dir: str, stage: str) -> Models:
+    require_columns(players, ALL_FEATURES)
+    models, _ = run_together(
+        players.sparkSession,
+        lambda: load_models(players.sparkSession, models_path, stage),
+        lambda: write_table(faulty_records(players, SCORING_FAULT), f"{output_dir}/{QUARANTINE}"),
+    )
+    return models

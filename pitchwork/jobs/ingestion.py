@@ -15,11 +15,11 @@ from pitchwork.operators.deliveries import (
     merge_records,
     parse_records,
 )
-from pitchwork.session import checkpointed, run_together, work_folder
+from pitchwork.session import run_together
 from pitchwork.sources.run_folders import QUARANTINE
 from pitchwork.sources.schemas import DELIVERED_PLAYERS
 from pitchwork.sources.snapshots import SnapshotTable
-from pitchwork.sources.tables import read_parquet, write_table
+from pitchwork.sources.tables import read_parquet, staged, write_table
 from pitchwork.sources.text_files import CSV_SUFFIXES, read_csv_lines
 
 # Inferred types, each able to hold the values of those before it.
@@ -53,7 +53,7 @@ def load_dataset(spark: SparkSession, path: str, keyed: bool = False) -> Dataset
 
 
 def _read_inferred(lines: DataFrame) -> DataFrame:
-    files = checkpointed(inspect_files(lines))
+    files = staged(inspect_files(lines))
     if refused := files.where("reason IS NOT NULL").first():
         raise DataError(f"cannot parse {refused.file_name}: {refused.reason}")
     generality = choose("inferred_type", {name: str(level) for level, name in enumerate(INFERRED_TYPES)})
@@ -68,7 +68,7 @@ def _read_inferred(lines: DataFrame) -> DataFrame:
         raise DataError("the CSV input has a header but no data")
     types = list(INFERRED_TYPES.values())
     schema = StructType([StructField(column.column_name, types[column.level]) for column in columns])
-    return write_table(parse_records(lines, files, schema).to(schema), work_folder(lines.sparkSession, "dataset"))
+    return staged(parse_records(lines, files, schema).to(schema))
 
 
 def ingest_files(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def ingest_files(lines: DataFrame, output_dir: str) -> DataFrame:
 
     Files that cannot be parsed give no rows; ``quarantine/files`` lists them with the reason.
     """
-    files = checkpointed(inspect_files(lines))
+    files = staged(inspect_files(lines))
     refused = files.where("reason IS NOT NULL").select("file_name", "reason", "row_count")
     records, _ = run_together(
         lines.sparkSession,

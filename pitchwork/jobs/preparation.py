@@ -6,17 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pitchwork.domain import ALL_FEATURES, GROUP, RECORD_KEY, SPLITS, TARGET
+from pitchwork.domain import ALL_FEATURES, GROUP, RECORD_KEY, TARGET
 from pitchwork.errors import DataError, require_columns, require_numeric
 from pitchwork.functions.players import TRAINING_FAULT
-from pitchwork.functions.sql import named
+from pitchwork.functions.sql import named, one_of
 from pitchwork.jobs.ingestion import Dataset
-from pitchwork.operators.populations import faulty_records, with_population
+from pitchwork.operators.populations import faulty_records, usable_records, with_population
 from pitchwork.operators.preprocessing import States, fit_state_table, model_rows, states_from_table
-from pitchwork.operators.splitting import SplitRule, assign_groups, split_records
+from pitchwork.operators.splitting import SplitRule, exact_split
 from pitchwork.operators.validation import validation_report
-from pitchwork.session import checkpointed, run_together
+from pitchwork.session import run_together
 from pitchwork.sources.files import write_document
+from pitchwork.sources.models import write_states
 from pitchwork.sources.run_folders import QUARANTINE
 from pitchwork.sources.tables import write_table
 from pitchwork.training.blocks import Blocks, SplitSizes, measure_splits
@@ -29,6 +30,7 @@ class Prepared:
     """Usable records with their population and split, the size of each split, and the train-fitted states."""
 
     records: DataFrame
+    rule: SplitRule
     sizes: SplitSizes
     states: States
 
@@ -44,23 +46,6 @@ def require_model_columns(players: DataFrame, *others: str) -> None:
     require_numeric(players, [TARGET])
 
 
-def empty_splits(filled: Iterable[tuple[str, str]]) -> list[str]:
-    """Given the populations and splits that have rows, those splits of the same populations that have none."""
-    filled = set(filled)
-    every = {(population, split) for population, _ in filled for split in SPLITS}
-    return [f"{population} {split}" for population, split in sorted(every - filled)]
-
-
-def _require_splits(filled: Iterable[tuple[str, str]], populations: Iterable[str] = ()) -> None:
-    filled = set(filled)
-    if not filled:
-        raise DataError("there are no usable rows")
-    if absent := sorted(set(populations) - {population for population, _ in filled}):
-        raise DataError(f"there are no usable rows for: {', '.join(absent)}")
-    if empty := empty_splits(filled):
-        raise DataError(f"too few players; these splits are empty: {', '.join(empty)}")
-
-
 def prepare(
     players: DataFrame, populations: Iterable[str] = (), rule: SplitRule = SplitRule(), saved: States | None = None
 ) -> Prepared:
@@ -69,23 +54,20 @@ def prepare(
     If ``populations`` are named, only they are prepared and each must have data. An empty split is an error.
     """
     require_model_columns(players)
-    populations = sorted(set(populations))
-    records = split_records(players, rule)
+    populations, saved = sorted(set(populations)), dict(saved or {})
+    usable = usable_records(players)
     if populations:
-        records = records.where(records.population.isin(populations))
-    all_saved = saved and populations == sorted(saved)
+        usable = usable.where(one_of("population", populations))
+    placement = exact_split(usable, rule)
+    placement.require_filled(populations)
+    records = placement.apply(usable)
+    all_saved = all(population in saved for population, _ in placement.groups)
     sizes, fitted = run_together(
         players.sparkSession,
-        lambda: _measured(records, populations),
+        lambda: measure_splits(records),
         lambda: {} if all_saved else states_from_table(fit_state_table(records)),
     )
-    return Prepared(records, sizes, {**fitted, **(saved or {})})
-
-
-def _measured(records: DataFrame, populations: Iterable[str]) -> SplitSizes:
-    sizes = measure_splits(records)
-    _require_splits(sizes, populations)
-    return sizes
+    return Prepared(records, rule, sizes, fitted | saved)
 
 
 def set_aside(players: DataFrame, output_dir: str, strict: bool = False) -> dict:
@@ -118,48 +100,37 @@ def screen(dataset: Dataset, output_dir: str, strict: bool = False) -> dict:
     return {"rows": report["rows"], **counts, "validation": report}
 
 
-def split_groups(players: DataFrame, rule: SplitRule = SplitRule(), stable: bool = False) -> DataFrame:
-    """Each group's split, with a warning for every split that is left empty."""
-    groups = checkpointed(assign_groups(players, rule, stable))
-    for split in empty_splits(map(tuple, groups.select("population", "split").distinct().collect())):
-        log.warning("the %s split is empty", split)
-    return groups
-
-
-def store_state(records: DataFrame, output_dir: str) -> tuple[DataFrame, States]:
-    """Fit the preprocessing on split records and write it as the table ``state``; return it as stored and restored."""
-    fitted = checkpointed(fit_state_table(records))
-    states = states_from_table(fitted)
-    return write_table(fitted, f"{output_dir}/state"), states
-
-
 def fit_state(players: DataFrame, output_dir: str, rule: SplitRule = SplitRule()) -> DataFrame:
-    """Fit and store the preprocessing of every population that has usable rows."""
+    """Fit the preprocessing of every population with usable rows; write it as ``state`` and return that table."""
     require_model_columns(players)
-    records = split_records(players, rule)
-    (table, states), present = run_together(
-        players.sparkSession, lambda: store_state(records, output_dir), records.select("population").distinct().collect
-    )
-    if unfitted := sorted({row.population for row in present} - set(states)):
+    usable = usable_records(players)
+    placement = exact_split(usable, rule)
+    states = states_from_table(fit_state_table(placement.apply(usable)))
+    if unfitted := sorted({population for population, _ in placement.groups} - set(states)):
         raise DataError(f"features without any train value: all of {', '.join(unfitted)}")
-    return table
+    return write_states(players.sparkSession, f"{output_dir}/state", states)
 
 
 def preprocess(players: DataFrame, output_dir: str, rule: SplitRule = SplitRule(), strict: bool = False) -> DataFrame:
     """Write model-ready ``splits``, the fitted ``state``, the ``quarantine`` and ``report.json``; return the splits."""
     spark = players.sparkSession
     require_model_columns(players, *RECORD_KEY)
-    counts, records = run_together(
-        spark, lambda: set_aside(players, output_dir, strict), lambda: split_records(players, rule)
+    usable = usable_records(players)
+    counts, placement = run_together(
+        spark, lambda: set_aside(players, output_dir, strict), lambda: exact_split(usable, rule)
     )
-
-    def count_splits() -> list[dict]:
-        sizes = records.groupBy("population", "split").agg(*named(rows="count(*)", players=f"count(DISTINCT {GROUP})"))
-        found = sorted(sizes.collect())
-        _require_splits((row.population, row.split) for row in found)
-        return [row.asDict() for row in found]
-
-    sizes, (_, states) = run_together(spark, count_splits, lambda: store_state(records, output_dir))
-    splits = write_table(model_rows(records, states, *RECORD_KEY), f"{output_dir}/splits", ["population", "split"])
-    write_document(spark, f"{output_dir}/report.json", {**counts, "splits": sizes})
+    placement.require_filled()
+    records = placement.apply(usable)
+    states = states_from_table(fit_state_table(records))
+    splits, sizes, _ = run_together(
+        spark,
+        lambda: write_table(model_rows(records, states, *RECORD_KEY), f"{output_dir}/splits", ["population", "split"]),
+        lambda: measure_splits(records),
+        lambda: write_states(spark, f"{output_dir}/state", states),
+    )
+    counts["splits"] = [
+        {"population": size.population, "split": size.split, "rows": size.rows, "players": placement.groups[key]}
+        for key, size in sorted(sizes.items())
+    ]
+    write_document(spark, f"{output_dir}/report.json", counts)
     return splits

@@ -58,6 +58,7 @@ class ExplorerData:
         self._parsed = parse_runs(runs, "evaluation")
         self._predictions = predictions
         self.status = admission(self._parsed, predictions)
+        self._sound = self.status.where("status = 'ok'").select("run_id")
 
     @classmethod
     def from_folders(cls, spark: SparkSession, folders: str) -> "ExplorerData":
@@ -65,13 +66,10 @@ class ExplorerData:
 
     def documents(self) -> DataFrame:
         """Parsed runs, as the functions of :mod:`pitchwork.operators.documents` take them."""
-        return self._admitted(self._parsed.select("run_id", "evaluation"))
+        return self._parsed.select("run_id", "evaluation").join(self._sound, "run_id", "left_semi")
 
     def predictions(self) -> DataFrame:
-        return self._admitted(self._predictions)
-
-    def _admitted(self, rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, self.status.where("status = 'ok'").select("run_id"), ["run_id"], "left_semi")
+        return lookup_join(self._predictions, self._sound, ["run_id"], "left_semi")
 
 
 def export_matches(

@@ -49,7 +49,7 @@ def run_trials(
 
         def checkpoint(trial: Trial) -> Checkpoint:
             population = trial.settings.population
-            return Checkpoint(trial, prepared.states[population], blocks.shards[population, "train"])
+            return Checkpoint(trial, prepared.states[population], prepared.rule, blocks.shards[population, "train"])
 
         trials = [begun.get(own) or Trial.start(own, blocks) for own in settings]
         if models_dir is None:
@@ -77,20 +77,21 @@ def run_experiments(
         require_integer("pause_after", pause_after)
     if resume and models_dir is None:
         raise SettingsError("resuming needs the folder that holds the checkpoints")
-    saved = _saved_states(players.sparkSession, settings, models_dir) if resume else []
+    saved = _resumable(players.sparkSession, settings, rule, models_dir) if resume else []
     states = {checkpoint.state.population: checkpoint.state for checkpoint in saved}
     prepared = prepare(players, [own.population for own in settings], rule, states)
     return run_trials(prepared, settings, models_dir, saved, pause_after)
 
 
-def _saved_states(spark: SparkSession, settings: Sequence[Settings], models_dir: str) -> list[Checkpoint]:
+def _resumable(spark: SparkSession, settings: Sequence[Settings], rule: SplitRule, models_dir: str) -> list[Checkpoint]:
     saved = []
     for own in settings:
         path = checkpoint_path(models_dir, own.experiment_name)
         if has_checkpoint(spark, path):
-            saved.append(load_checkpoint(spark, path))
-            if saved[-1].trial.settings != own:
-                raise ModelError(f"the checkpoint at {path} was made with other settings: {saved[-1].trial.settings}")
+            checkpoint = load_checkpoint(spark, path)
+            if (made_with := (checkpoint.trial.settings, checkpoint.rule)) != (own, rule):
+                raise ModelError(f"the checkpoint at {path} was made with other settings: {made_with}")
+            saved.append(checkpoint)
     return saved
 
 

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.domain import GROUP, POPULATIONS, PREDICTION_COLUMNS
+from pitchwork.errors import SettingsError
 from pitchwork.functions.numeric import INFINITY, is_finite
 from pitchwork.functions.predictions import KNOWN_POPULATION
 from pitchwork.functions.sql import all_of, choose, first_match, literal, named, one_of
 from pitchwork.operators.error_analysis import worst_first
 from pitchwork.operators.ranking import with_running_totals
 from pitchwork.operators.skew import SALT, lookup_join, salt_hot_keys
+from pitchwork.sources.tables import local_table
+
+REQUEST_SCHEMA = """
+    request_id bigint, run_id bigint, population string, rating_low double, rating_high double,
+    error_low double, error_high double, direction string, player_id_text string
+"""
 
 # The signs of the error that each direction admits.
 DIRECTIONS = {"all": (-1, 0, 1), "under": (-1,), "over": (1,)}
@@ -49,6 +56,38 @@ REQUEST_FAULT = first_match(
 )
 
 
+def filter_predictions(
+    valid: DataFrame,
+    population: str | None = None,
+    rating_range: tuple[float, float] | None = None,
+    error_range: tuple[float, float] | None = None,
+    direction: str = "all",
+    player_id: int | str | None = None,
+) -> DataFrame:
+    """The predictions that match one filter, largest absolute error first. An unsound filter is an error.
+
+    The filter is judged by the same rules as a stored request, and becomes predicates that reach the scan.
+    """
+    ends = [None if end is None else float(end) for pair in (rating_range, error_range) for end in pair or (None, None)]
+    asked = dict(zip(("rating_low", "rating_high", "error_low", "error_high"), ends, strict=True))
+    texts = {"population": population, "direction": direction, "player_id_text": player_id}
+    asked |= {name: None if text is None else str(text) for name, text in texts.items()}
+    request = local_table(valid.sparkSession, [asked], REQUEST_SCHEMA)
+    if fault := request.selectExpr(REQUEST_FAULT).first()[0]:
+        raise SettingsError(f"the filter is not sound: {fault}")
+    wanted = _filters(request).first()
+    if wanted is None:
+        return valid.limit(0)
+    conditions = [
+        one_of("population", wanted.populations),
+        one_of("signum(error)", wanted.signs),
+        f"actual_overall BETWEEN {literal(wanted.rating_low)} AND {literal(wanted.rating_high)}",
+        f"absolute_error BETWEEN {literal(wanted.error_low)} AND {literal(wanted.error_high)}",
+        f"{wanted.whole_run} OR {GROUP} = {wanted.wanted_player}",
+    ]
+    return valid.where(all_of(conditions)).orderBy(*worst_first(GROUP), "population")
+
+
 def matching_predictions(requests: DataFrame, valid: DataFrame) -> DataFrame:
     """Every sound request's predictions, numbered from the largest absolute error down in ``row_no``."""
     # The input partition breaks ties, so that many copies of one row do not pile up in one task.

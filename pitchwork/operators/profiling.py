@@ -3,9 +3,9 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegralType, NumericType, StructField
 
 from pitchwork.domain import FEATURES, GROUP, NUMERIC_FEATURES, TARGET
 from pitchwork.errors import require_columns, require_integer
@@ -18,8 +18,9 @@ from pitchwork.operators.statistics import SAMPLE_STD, summarise_features, summa
 COLUMNS_PER_SCAN = 20
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+def numeric_columns(df: DataFrame, with_booleans: bool = False) -> list[str]:
+    kinds = (NumericType, BooleanType) if with_booleans else NumericType
+    return [field.name for field in df.schema if isinstance(field.dataType, kinds)]
 
 
 def _present(field: StructField) -> str:
@@ -150,16 +151,10 @@ def records_per_player(players: DataFrame) -> DataFrame:
     per_edition = players.groupBy(GROUP, "game_version").agg(*named(records="count(*)"))
     per_player = per_edition.groupBy(GROUP).agg(*named(records="sum(records)", editions="count(game_version)"))
     sizes = per_player.groupBy("records").agg(*named(players="count(*)", mean_editions="avg(editions)"))
-    # Different record counts add up to at most the table's n rows, so there are no more than sqrt(2n) of them.
-    all_sizes = Window.partitionBy(F.col("records") > 0)
-    rows = F.col("records") * F.col("players")
-    return sizes.select(
-        "records",
-        "players",
-        (F.col("players") / F.sum("players").over(all_sizes)).alias("player_share"),
-        (rows / F.sum(rows).over(all_sizes)).alias("row_share"),
-        "mean_editions",
-    )
+    # Different record counts add up to at most the table's n rows, so there are fewer than sqrt(2n) of them.
+    totals = named(all_players="sum(players)", all_rows="sum(records * players)", sizes="collect_list(struct(*))")
+    shares = named(player_share="players / all_players", row_share="records * players / all_rows")
+    return sizes.agg(*totals).selectExpr("*", "inline(sizes)").select("records", "players", *shares, "mean_editions")
 
 
 def feature_statistics(players: DataFrame) -> DataFrame:

@@ -79,11 +79,14 @@ def _ranks_per_feature(features: np.ndarray, kept: np.ndarray) -> np.ndarray:
 
 def _ranks_among_kept(values: np.ndarray, kept: np.ndarray) -> np.ndarray:
     """Centred mean ranks of ``values`` among the places that each row of ``kept`` marks; 0 in the other places."""
+    # Most features have no gaps, and so share the first ranking.
+    has_gaps = ~kept.all(axis=1)
+    masks = np.vstack([np.ones(len(values), bool), kept[has_gaps]])
     order = np.argsort(values)
-    counts = np.zeros((len(kept), len(values) + 1), np.int32)
-    np.cumsum(kept.take(order, axis=1), axis=1, out=counts[:, 1:])
+    counts = np.zeros((len(masks), len(values) + 1), np.int32)
+    np.cumsum(masks.take(order, axis=1), axis=1, out=counts[:, 1:])
     below, up_to = (counts.take(values[order].searchsorted(values, side), axis=1) for side in ("left", "right"))
-    return (below + up_to - counts[:, -1:]) * kept / 2
+    return ((below + up_to - counts[:, -1:]) * masks / 2)[has_gaps.cumsum() * has_gaps]
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchwork.errors import require_integer
+from pitchwork.operators.skew import is_small
 from pitchwork.session import checkpointed
 
 Order = Sequence[Column | str]
@@ -35,8 +36,10 @@ def with_running_totals(df: DataFrame, keys: Sequence[str], order: Order, *weigh
     range, and corrected by what the other ranges hold of the same group. Only the first and last group of a
     range can continue elsewhere, so there are at most two corrections per range and they can be broadcast.
 
-    The result is sorted by the keys and the order.
+    Small inputs take the plain window.
     """
+    if is_small(df):
+        return df.withColumns(_sums(keys, order, weights))
     ranges = checkpointed(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     range_count = ranges.rdd.getNumPartitions()
     if range_count <= 1:

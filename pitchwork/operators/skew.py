@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.functions.sql import named
-from pitchwork.session import checkpointed, work_folder
-from pitchwork.sources.tables import write_table
+from pitchwork.session import checkpointed
+from pitchwork.sources.tables import staged
 
 SALT = "_salt"
 ROWS_PER_TASK = 1_000_000
@@ -15,8 +15,8 @@ ROWS_PER_TASK = 1_000_000
 # Only the heaviest keys are salted. Any other key holds less than one part in this many of the rows.
 MAX_HOT_KEYS = 10_000
 
-# Inputs below this size are often fewer files or row groups than there are cores.
-NARROW_INPUT_BYTES = 32 * 1024**2
+# An input below this size is less than Spark gives one task to read, and often too few row groups for all cores.
+SMALL_INPUT_BYTES = 32 * 1024**2
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -29,11 +29,13 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_small(df: DataFrame) -> bool:
+    return estimated_bytes(df) < SMALL_INPUT_BYTES
+
+
 def spread(df: DataFrame, *by: str) -> DataFrame:
     """Deal a small input out to all cores, evenly or ``by`` columns, ahead of costly work. A large one stays put."""
-    if estimated_bytes(df) >= NARROW_INPUT_BYTES:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *by)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *by) if is_small(df) else df
 
 
 def salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -64,7 +66,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     really is too large, both sides are shuffled with the hot keys salted.
     """
     if not fits_broadcast(lookup):
-        lookup = write_table(lookup, work_folder(lookup.sparkSession, "lookup"))
+        lookup = staged(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     facts, lookup = salt_hot_keys(facts, lookup, keys)

@@ -4,15 +4,17 @@ A player appears in many editions with nearly the same values, so splitting by r
 on players it has seen. Whole players are placed instead, in the order of a seeded digest of their id.
 """
 
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.domain import GROUP, SPLITS, TARGET
-from pitchwork.errors import SettingsError, require_above, require_columns, require_integer
+from pitchwork.errors import DataError, SettingsError, require_above, require_columns, require_integer
 from pitchwork.functions.numeric import ceil_div, nan_to_null
 from pitchwork.functions.players import TARGET_MISSING, TRAINING_FAULT
 from pitchwork.functions.sql import array_of, choose, first_match, literal, named, quoted, struct_of
@@ -20,6 +22,8 @@ from pitchwork.operators.populations import usable_records, with_population
 from pitchwork.operators.ranking import top_k
 from pitchwork.session import run_together
 
+log = logging.getLogger(__name__)
+
 # Digests are counted in 16 ** 4 buckets by their first hex digits.
 BUCKET_DIGITS = 4
 OUTCOMES = (*SPLITS, "missing_target", "rejected")
@@ -54,8 +58,32 @@ class SplitRule:
         return {"test": test_groups, "val": f"{test_groups} + {val_groups}"}
 
 
-def exact_split(labelled: DataFrame, rule: SplitRule = SplitRule()) -> str:
-    """An expression that places each group of ``labelled`` in exact shares within its population.
+@dataclass(frozen=True)
+class Placement:
+    """An expression that gives a row's split, and the number of groups in each population and split."""
+
+    label: str
+    groups: dict[tuple[str, str], int]
+
+    @property
+    def empty_splits(self) -> list[str]:
+        return [f"{population} {split}" for (population, split), count in self.groups.items() if count == 0]
+
+    def require_filled(self, populations: Collection[str] = ()) -> None:
+        """Fail unless there is data, also for each named population, and no split is empty."""
+        if absent := [population for population in populations if (population, "test") not in self.groups]:
+            raise DataError(f"there are no usable rows for: {', '.join(absent)}")
+        if not self.groups:
+            raise DataError("there are no usable rows")
+        if self.empty_splits:
+            raise DataError(f"too few players; these splits are empty: {', '.join(self.empty_splits)}")
+
+    def apply(self, labelled: DataFrame) -> DataFrame:
+        return labelled.withColumn("split", F.expr(self.label))
+
+
+def exact_split(labelled: DataFrame, rule: SplitRule = SplitRule()) -> Placement:
+    """Place each group of ``labelled`` in exact shares within its population. Warns of any split left empty.
 
     Only two digests per population decide the split: the last of test and the last of validation. Digests are
     uniform, so counting them per bucket tells which two buckets hold these, and only those are sorted. Rows are
@@ -77,15 +105,25 @@ def exact_split(labelled: DataFrame, rule: SplitRule = SplitRule()) -> str:
     ends = array_of(
         struct_of(split=literal(split), place=f"{rank} - before") for split, rank in rule.last_ranks("groups").items()
     )
-    boundaries = placed.selectExpr("population", "bucket", "size", f"inline({ends})").where("place BETWEEN 1 AND size")
-    in_bucket = F.row_number().over(Window.partitionBy("population", "split").orderBy("digest"))
-    last = digests.join(F.broadcast(boundaries), ["population", "bucket"]).withColumn("number", in_bucket)
-
-    cuts: dict[str, dict[str, str]] = {}
-    for row in sorted(last.where("number = place").select("population", "split", "digest").collect()):
-        cuts.setdefault(row.population, {})[row.split] = f"{rule.digest} <= '{row.digest}'"
-    labels = {population: first_match(tests, otherwise="train") for population, tests in cuts.items()}
-    return choose("population", labels, otherwise="'train'")
+    boundaries = placed.selectExpr("*", f"inline({ends})").where("place BETWEEN 1 AND size")
+    last = (
+        digests.join(F.broadcast(boundaries), ["population", "bucket"])
+        .selectExpr("*", "row_number() OVER (PARTITION BY population, split ORDER BY digest) AS number")
+        .where("number = place")
+        .selectExpr("population", "before + place AS rank", "split", "digest", "groups")
+    )
+
+    tests: dict[str, dict[str, str]] = {}
+    sizes: dict[tuple[str, str], int] = {}
+    for population, rank, split, digest, total in sorted(last.collect()):
+        tests.setdefault(population, {})[split] = f"{rule.digest} <= '{digest}'"
+        sizes[population, split] = rank - sizes.get((population, "test"), 0)
+        sizes[population, "train"] = total - rank
+    labels = {population: first_match(own, otherwise="train") for population, own in tests.items()}
+    placement = Placement(choose("population", labels, otherwise="'train'"), sizes)
+    for split in placement.empty_splits:
+        log.warning("the %s split is empty", split)
+    return placement
 
 
 def stable_split(rule: SplitRule = SplitRule()) -> str:
@@ -98,13 +136,13 @@ def stable_split(rule: SplitRule = SplitRule()) -> str:
 def split_records(players: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
     """The usable records with their ``population`` and ``split``."""
     usable = usable_records(players)
-    return usable.withColumn("split", F.expr(exact_split(usable, rule)))
+    return exact_split(usable, rule).apply(usable)
 
 
 def assign_groups(players: DataFrame, rule: SplitRule = SplitRule(), stable: bool = False) -> DataFrame:
     """One row per population and group with its split and number of usable rows."""
     usable = usable_records(players)
-    split = stable_split(rule) if stable else exact_split(usable, rule)
+    split = stable_split(rule) if stable else exact_split(usable, rule).label
     groups = usable.groupBy("population", quoted(rule.group)).agg(*named(row_count="count(*)"))
     return groups.selectExpr("population", quoted(rule.group), f"{split} AS split", "row_count")
 
@@ -112,7 +150,7 @@ def assign_groups(players: DataFrame, rule: SplitRule = SplitRule(), stable: boo
 def split_statistics(players: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
     """Where every raw row went: five outcomes per population, empty ones too."""
     dropped = first_match({"missing_target": TARGET_MISSING, "rejected": f"{TRAINING_FAULT} IS NOT NULL"})
-    outcome = f"coalesce({dropped}, {exact_split(usable_records(players), rule)})"
+    outcome = f"coalesce({dropped}, {exact_split(usable_records(players), rule).label})"
     figures = struct_of(
         row_count="count(*)", players=f"count(DISTINCT {quoted(rule.group)})", mean=f"avg({nan_to_null(TARGET)})"
     )
@@ -147,7 +185,7 @@ def leak_audit(players: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
     """Players and rows shared by each pair of splits, for the grouped split and for a split by edition."""
     usable = usable_records(players)
     grouped, by_edition = run_together(
-        players.sparkSession, lambda: exact_split(usable, rule), lambda: edition_split(usable)
+        players.sparkSession, lambda: exact_split(usable, rule).label, lambda: edition_split(usable)
     )
     schemes = f"explode(map('grouped', {grouped}, 'by_edition', {by_edition})) AS (scheme, split)"
     per_player = (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from pitchwork.domain import FOOT, GROUP, TARGET
 from pitchwork.errors import DataError
@@ -55,13 +55,19 @@ def validation_summary(df: DataFrame, identity: Sequence[str] | None = None) ->
     )
 
 
-def validation_report(df: DataFrame, identity: Sequence[str] | None = None, strict: bool = False) -> dict:
-    """The summary as it appears in result documents. With ``strict``, a failed gate raises its issues."""
-    summary = validation_summary(df, identity).first()
-    if strict and not summary.passes_gate:
+def require_gate(summary: Row) -> None:
+    """Raise the issues of a :func:`validation_summary` that fails the gate."""
+    if not summary.passes_gate:
         issues = ", ".join(summary.target_issues) if summary.target_exists else "the column is absent"
         raise DataError(f"the target {TARGET} fails the gate: {issues}")
-    numeric = numeric_columns(df)
+
+
+def validation_report(df: DataFrame, identity: Sequence[str] | None = None, strict: bool = False) -> dict:
+    """The summary and the column kinds, as result documents hold them. With ``strict``, the gate must pass."""
+    summary = validation_summary(df, identity).first()
+    if strict:
+        require_gate(summary)
+    numeric = numeric_columns(df, with_booleans=True)
     return {
         "rows": summary.row_count,
         "columns": summary.column_count,

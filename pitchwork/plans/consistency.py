@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchwork.jobs import run_archive
-from pitchwork.operators import document_checks, prediction_checks
+from pitchwork.operators import document_checks, prediction_checks, release_checks
 from pitchwork.operators.documents import DOCUMENT_STATUS
 from pitchwork.plans import inputs
 from pitchwork.sources.tables import read_table
@@ -18,6 +18,11 @@ def validate_run_artifacts(spark: SparkSession, data_dir: str, output_dir: str |
     return run_archive.check_runs(*_archive(spark, data_dir), inputs.output(spark, output_dir)).summary
 
 
+def list_run_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation that the release check finds, with its rule and a readable detail, to tell what to repair."""
+    return release_checks.find_problems(*_archive(spark, data_dir))
+
+
 def load_evaluation_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-check each run's document and predictions, and tell which runs the explorer may show."""
     return run_archive.ExplorerData(*_archive(spark, data_dir)).status

@@ -5,6 +5,7 @@ Only valid predictions count: a known population, a player and finite values. Re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchwork.domain import PREDICTION_VALUES, RECORD_KEY
 from pitchwork.jobs import run_archive
 from pitchwork.operators import associations, error_analysis
 from pitchwork.operators.skew import spread
@@ -12,6 +13,12 @@ from pitchwork.plans import inputs
 from pitchwork.sources.tables import read_table
 
 
+def _with_players(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Valid predictions, cut to their population, record key and ``columns``, and the player records."""
+    predictions, players = inputs.tables(spark, data_dir, "predictions", "players")
+    return error_analysis.valid_predictions(predictions).select("population", *RECORD_KEY, *columns), players
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and R2 of every run and population."""
     return error_analysis.regression_metrics(inputs.valid(spark, data_dir))
@@ -34,22 +41,22 @@ def largest_errors(spark: SparkSession, data_dir: str, limit: int = 10) -> DataF
 
 def largest_errors_with_attributes(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The worst predictions with the player's age and build, but no identifiers."""
-    valid, players = inputs.valid(spark, data_dir), inputs.players(spark, data_dir)
+    valid, players = _with_players(spark, data_dir, "run_id", *PREDICTION_VALUES)
     observed = error_analysis.with_record(valid, players, *error_analysis.BUILD)
     return error_analysis.anonymous_largest_errors(observed, limit=limit)
 
 
 def feature_error_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, the exact rank correlation of each raw feature with the signed and the absolute error."""
-    valid = inputs.valid(spark, data_dir)
-    observations = associations.observe(spread(valid, *error_analysis.PER_RUN), inputs.players(spark, data_dir))
+    valid, players = _with_players(spark, data_dir, "run_id", "error", "absolute_error")
+    observations = associations.observe(spread(valid, *error_analysis.PER_RUN), players)
     return associations.rank_correlations(observations, error_analysis.PER_RUN, at_most=valid)
 
 
 def approx_feature_error_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlations pooled over all runs, to within 0.01, without sorting the rows."""
-    valid = spread(inputs.valid(spark, data_dir), "player_id", "error")
-    return associations.approximate_rank_correlations(associations.observe(valid, inputs.players(spark, data_dir)))
+    valid, players = _with_players(spark, data_dir, "error", "absolute_error")
+    return associations.approximate_rank_correlations(associations.observe(spread(valid, *valid.columns), players))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +66,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which editions and positions are predicted worst, over all runs."""
-    return error_analysis.errors_by_position(inputs.valid(spark, data_dir), inputs.players(spark, data_dir))
+    return error_analysis.errors_by_position(*_with_players(spark, data_dir, "error"))
 
 
 def player_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pitchwork.domain import SPLITS
 from pitchwork.jobs import evaluation, inference
 from pitchwork.operators import documents, scoring
 from pitchwork.plans import inputs
+from pitchwork.session import run_together
 from pitchwork.sources.models import load_models
 from pitchwork.sources.run_folders import EVALUATION_DOCUMENT, read_documents
 from pitchwork.sources.tables import local_table
@@ -59,8 +60,12 @@ def build_test_predictions(spark: SparkSession, data_dir: str, output_dir: str |
 def compare_official_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the baseline and final networks on the validation rows, leaving the test rows untouched."""
     path = inputs.models_path(data_dir)
-    records, final = evaluation.split_and_load(inputs.players(spark, data_dir), path, "final")
-    return scoring.compare_stages(records, {"baseline": load_models(spark, path, "baseline"), "final": final})
+    (records, final), baseline = run_together(
+        spark,
+        lambda: evaluation.split_and_load(inputs.players(spark, data_dir), path, "final"),
+        lambda: load_models(spark, path, "baseline"),
+    )
+    return scoring.compare_stages(records, {"baseline": baseline, "final": final})
 
 
 def apply_stored_preprocessing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

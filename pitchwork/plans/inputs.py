@@ -1,11 +1,13 @@
 """The tables of a data folder, in the forms that several queries need."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchwork.jobs.ingestion import Dataset, load_dataset
 from pitchwork.operators.documents import parse_runs
 from pitchwork.operators.error_analysis import valid_predictions
-from pitchwork.session import work_folder
+from pitchwork.session import run_together, work_folder
 from pitchwork.sources.tables import read_table, table_path
 
 
@@ -31,7 +33,7 @@ def parsed_runs(spark: SparkSession, data_dir: str, *documents: str) -> DataFram
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def output(spark: SparkSession, output_dir: str | None) -> str:

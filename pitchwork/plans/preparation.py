@@ -23,7 +23,7 @@ def select_population_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_split(spark: SparkSession, data_dir: str, rule: SplitRule = SplitRule()) -> DataFrame:
     """Place whole players in train, validation and test in exact shares, repeatably, within each population."""
-    return preparation.split_groups(inputs.players(spark, data_dir), rule)
+    return splitting.assign_groups(inputs.players(spark, data_dir), rule)
 
 
 def stable_group_split(spark: SparkSession, data_dir: str, rule: SplitRule = SplitRule()) -> DataFrame:

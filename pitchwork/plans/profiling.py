@@ -6,6 +6,7 @@ from pitchwork.domain import RECORD_KEY, TARGET
 from pitchwork.jobs import audit
 from pitchwork.operators import populations, profiling, validation
 from pitchwork.plans import inputs
+from pitchwork.session import checkpointed
 from pitchwork.sources.tables import local_table
 
 _PROFILE_SCHEMA = """
@@ -22,10 +23,14 @@ def profile_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
     return local_table(spark, [document["integrity"] | target], _PROFILE_SCHEMA)
 
 
-def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_dataset(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The report that precedes training: duplicates, gaps, target issues, and whether the gate passes."""
     dataset = inputs.player_dataset(spark, data_dir)
-    return validation.validation_summary(dataset.rows, dataset.identity)
+    summary = validation.validation_summary(dataset.rows, dataset.identity)
+    if strict:
+        summary = checkpointed(summary)
+        validation.require_gate(summary.first())
+    return summary
 
 
 def column_missingness(spark: SparkSession, data_dir: str) -> DataFrame:

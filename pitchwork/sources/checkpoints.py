@@ -18,6 +18,7 @@ from pitchwork.errors import ModelError
 from pitchwork.operators.checkpoint_saves import SAVE_FIELDS, with_verdicts
 from pitchwork.operators.preprocessing import FeatureState
 from pitchwork.operators.scoring import Model
+from pitchwork.operators.splitting import SplitRule
 from pitchwork.sources.files import Versions, read_text
 from pitchwork.sources.tables import local_table
 from pitchwork.training.network import Adam, Network
@@ -29,6 +30,7 @@ from pitchwork.training.trainer import Epoch, Trial
 class Checkpoint:
     trial: Trial
     state: FeatureState
+    rule: SplitRule
     shards: int
 
     @property
@@ -63,10 +65,6 @@ def model_metadata(model: Model) -> dict:
     }
 
 
-def save_checkpoint(spark: SparkSession, path: str, checkpoint: Checkpoint) -> None:
-    Versions(spark, path).add_text(_serialise(checkpoint))
-
-
 def has_checkpoint(spark: SparkSession, path: str) -> bool:
     return bool(Versions(spark, path).newest_first())
 
@@ -137,6 +135,7 @@ def _serialise(checkpoint: Checkpoint) -> str:
         "optimizer_steps": trial.optimizer.steps,
         "best_epoch": trial.best.epoch,
         "best_val_mae": trial.best.val_mae,
+        "split_rule": asdict(checkpoint.rule),
         "training_seconds": trial.seconds,
         "history": [epoch._asdict() for epoch in trial.history],
         "best_weights": _to_text(trial.best_network.parameters),
@@ -164,4 +163,5 @@ def _restore(stored: dict) -> Checkpoint:
         history=[Epoch(**epoch) for epoch in stored["history"]],
         seconds=stored["training_seconds"],
     )
-    return Checkpoint(trial, FeatureState(**stored["metadata"]["preprocessing_state"]), configuration["num_workers"])
+    state = FeatureState(**stored["metadata"]["preprocessing_state"])
+    return Checkpoint(trial, state, SplitRule(**stored["split_rule"]), configuration["num_workers"])

@@ -1,13 +1,16 @@
-"""Stored models: a Parquet table with one row per stage and population, or a folder of checkpoints."""
+"""Stored models and preprocessing states.
+
+Models come from a Parquet table with one row per stage and population, or from a folder of checkpoints.
+"""
 
 from dataclasses import asdict, dataclass, fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwork.domain import POPULATIONS
 from pitchwork.errors import ModelError
-from pitchwork.operators.preprocessing import FeatureState
+from pitchwork.operators.preprocessing import FeatureState, States, states_from_table
 from pitchwork.operators.scoring import Model, Models
 from pitchwork.sources.checkpoints import Checkpoint, checkpoint_path, has_checkpoint, load_checkpoint
 from pitchwork.sources.tables import local_table, read_parquet, write_table
@@ -18,6 +21,9 @@ MODEL_TABLE_SCHEMA = """
     fills array<double>, means array<double>, scales array<double>,
     w1 array<array<double>>, b1 array<double>, w2 array<array<double>>, b2 array<double>, w3 array<double>, b3 double
 """
+STATE_TABLE_SCHEMA = """
+    population string, feature string, feature_index int, fill double, mean double, scale double, schema_version int
+"""
 
 
 @dataclass(frozen=True)
@@ -46,7 +52,21 @@ def write_models(spark: SparkSession, path: str, stage: str, models: Models) ->
         {"model_name": f"{population}_{stage}", "stage": stage, **asdict(model.state), **model.network.to_lists()}
         for population, model in models.items()
     ]
-    write_table(local_table(spark, rows, MODEL_TABLE_SCHEMA), path)
+    write_table(local_table(spark, rows, MODEL_TABLE_SCHEMA).coalesce(1), path)
+
+
+def write_states(spark: SparkSession, path: str, states: States) -> DataFrame:
+    """Store fitted states with one row per population and feature, and return the table as stored."""
+    rows = []
+    for state in states.values():
+        for at, feature in enumerate(state.feature_names):
+            figures = {"fill": state.fills[at], "mean": state.means[at], "scale": state.scales[at]}
+            rows.append(asdict(state) | figures | {"feature": feature, "feature_index": at + 1})
+    return write_table(local_table(spark, rows, STATE_TABLE_SCHEMA).coalesce(1), path)
+
+
+def load_states(spark: SparkSession, path: str) -> dict[str, FeatureState]:
+    return states_from_table(read_parquet(spark, path))
 
 
 def _from_row(row: dict, path: str) -> StoredModel:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from pitchwork.domain import PREDICTION_COLUMNS
 from pitchwork.sources.files import require_path
 from pitchwork.sources.schemas import PREDICTIONS, subset
+from pitchwork.sources.tables import replacing
 
 ONE_RUN = subset(PREDICTIONS, *PREDICTION_COLUMNS)
 MANY_RUNS = subset(PREDICTIONS, "run_id", *PREDICTION_COLUMNS)
@@ -13,7 +14,7 @@ MANY_RUNS = subset(PREDICTIONS, "run_id", *PREDICTION_COLUMNS)
 
 def write_csv(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the files at ``path`` with ``df`` as UTF-8 CSV."""
-    df.write.mode("overwrite").partitionBy(*partition_by).csv(path, header=True, encoding="UTF-8")
+    replacing(df, path).partitionBy(*partition_by).csv(path, header=True, encoding="UTF-8")
 
 
 def read_predictions(spark: SparkSession, path: str, schema: StructType = ONE_RUN) -> DataFrame:

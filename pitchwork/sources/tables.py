@@ -1,13 +1,16 @@
 """Parquet tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pitchwork.sources.files import require_path
+from pitchwork.errors import DataError
+from pitchwork.session import work_folder
+from pitchwork.sources.files import names_in, require_path, without_scheme
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,9 +27,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, but neither ``df``'s own input nor anyone else's files."""
+    spark = df.sparkSession
+    names = names_in(spark, path)
+    if foreign := [name for name in names if not name.startswith(("part-", "_", ".")) and "=" not in name]:
+        raise DataError(f"will not replace {path}: it holds files that no job wrote, such as {foreign[0]}")
+    if names:
+        inside = f"{without_scheme(spark, path)}/"
+        if any(inside in unquote(uri) for uri in df.inputFiles()):
+            raise DataError(f"will not replace {path}: it is an input of this job")
+    return df.write.mode("overwrite")
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` as a new table in the shared folder. Unlike a checkpoint, that tells the optimizer its real size."""
+    path = work_folder(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it as stored."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing(df, path).partitionBy(*partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns) if partition_by else stored
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from pitchwork.domain import ALL_FEATURES, FEATURES, FIELD_SKILLS, KEEPER_SKILLS, POPULATIONS, PREDICTION_HEADER
 from pitchwork.operators.checkpoint_saves import SAVE_FIELDS
 from pitchwork.operators.documents import METRICS, SERIES
+from pitchwork.operators.filters import REQUEST_SCHEMA
 from pitchwork.sources import schemas
 from pitchwork.sources.models import MODEL_TABLE_SCHEMA
 from pitchwork.training.network import Network
@@ -32,8 +33,7 @@ SCHEMAS = {
     "player_lines": "file_name string, line_no bigint, line string",
     "eval_runs": """run_id bigint, reference_run_id bigint, prediction_header string, evaluation_json string,
         training_json string""",
-    "filter_requests": """request_id bigint, run_id bigint, population string, rating_low double, rating_high double,
-        error_low double, error_high double, direction string, player_id_text string""",
+    "filter_requests": REQUEST_SCHEMA,
     "trials": """trial_id bigint, search_id bigint, search_kind string, trial_index int, experiment_name string,
         population string, random_state int, batch_size int, learning_rate double, epochs int, patience int,
         device string, num_workers int, hidden_size1 int, hidden_size2 int""",
@@ -280,7 +280,8 @@ def odd_runs() -> list[dict]:
     for name, document in (("evaluation", evaluation_document()), ("training", training_record())):
         spoiled += [{name: changed(document, path, dice.choice(wrong))} for path in _paths(document)]
     ids = range(100, 100 + len(spoiled))
-    rows = [run(one, reference_run_id=dice.choice([None, 1, dice.choice(ids)]), **how) for one, how in zip(ids, spoiled)]
+    targets = [dice.choice([None, 1, dice.choice(ids)]) for _ in ids]
+    rows = [run(one, reference_run_id=target, **how) for one, target, how in zip(ids, targets, spoiled)]
     earlier = {1: None, 2: 2, 3: 1, 4: 777, 5: 2, 6: 3, 7: None, 8: None, 9: 1}
     return rows + [run(run_id, reference_run_id=other) for run_id, other in earlier.items()]
 
@@ -306,7 +307,8 @@ def save(save_id: int, **changes) -> dict:
     return {"save_id": save_id, **where, **figures, "metadata": metadata, **changes}
 
 
-ODD_PATHS = ["m.ckpt", "", "/", ".", "..", "../../../..", "a/../../lab/b", "/srv/lab", "//srv//lab/./é x", "/srv/lab2/x"]
+ODD_PATHS = ["m.ckpt", "", "/", ".", "..", "../../../..", "a/../../lab/b"]
+ODD_PATHS += ["/srv/lab", "//srv//lab/./é x", "/srv/lab2/x"]
 ODD_ROOTS = ["/srv/lab", "/srv/lab/", "srv/x/../lab", "/", "", "/SRV/lab"]
 
 

@@ -34,7 +34,7 @@ def as_if_large(spark):
     }
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
         patch.setattr(skew, "ROWS_PER_TASK", 20)
-        patch.setattr(skew, "NARROW_INPUT_BYTES", 0)
+        patch.setattr(skew, "SMALL_INPUT_BYTES", 0)
         patch.setattr(splitting, "BUCKET_DIGITS", 1)
         patch.setattr(associations, "MAX_TASK_GROUP", 30)
         patch.setattr(filters, "MAX_DIRECT_REQUESTS", 2)

@@ -68,7 +68,8 @@ def test_sketched_quantiles_are_values_near_their_rank(spark, request, folder):
 @both_folders
 def test_pooled_correlations_are_close_to_the_exact_ones(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(errors.approx_feature_error_spearman(spark, data_dir), POOLED_RANK_CORRELATIONS_SQL, data_dir, 0.01)
+    estimates = errors.approx_feature_error_spearman(spark, data_dir)
+    assert_matches_sql(estimates, POOLED_RANK_CORRELATIONS_SQL, data_dir, tolerance=0.01)
 
 
 def test_errors_too_close_for_buckets_are_ranked_exactly(table):

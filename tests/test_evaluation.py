@@ -40,6 +40,13 @@ def test_unsound_models_are_refused(spark, tmp_path, changes, message):
         load_models(spark, f"{tmp_path}/official_models.parquet", "final")
 
 
+def test_evaluation_refuses_reordered_features(spark, tmp_path):
+    models = [model | {"feature_names": model["feature_names"][::-1]} for model in made_up.models()]
+    folder = made_up.write_tables(tmp_path, players=made_up.clean_players(20), official_models=models)
+    with pytest.raises(ModelError, match="specified order"):
+        queries.build_test_predictions(spark, folder)
+
+
 def test_scoring_needs_no_target_and_ignores_column_order(spark, odd_dir, tmp_path):
     players, models = spark.read.parquet(f"{odd_dir}/players.parquet"), f"{odd_dir}/official_models.parquet"
     scores = inference.score(players, models, tmp_path).drop("overall").collect()
@@ -60,7 +67,7 @@ def test_the_written_evaluation_reads_back_and_a_rerun_replaces_it(spark, odd_di
     overview = by_key(queries.write_evaluation_document(spark, odd_dir, tmp_path), "population")
     for population, row in metrics.items():
         read = overview[population]
-        assert (read.train_size, read.validation_size, read.test_samples) == (row.train_rows, row.val_rows, row.test_rows)
+        assert (read.train_size, read.validation_size, read.test_samples) == row[1:4]
         assert (read.mae, read.r2, read.metrics_complete) == pytest.approx((row.mae, row.r2, True))
 
     predictions = read_predictions(spark, f"{tmp_path}/predictions")
@@ -71,7 +78,8 @@ def test_the_written_evaluation_reads_back_and_a_rerun_replaces_it(spark, odd_di
     assert '"/' not in text and json.loads(text)["evaluation"]["validation"]["out_of_range_rows"] > 0
     explorer = ExplorerData.from_folders(spark, tmp_path)
     assert [row.status for row in explorer.status.collect()] == ["ok"]
-    assert sum(row.samples for row in documents.stored_rating_bands(explorer.documents()).collect()) == predictions.count()
+    bands = documents.stored_rating_bands(explorer.documents()).collect()
+    assert sum(row.samples for row in bands) == predictions.count()
     worst = documents.stored_largest_errors(explorer.documents()).collect()
     assert len(worst) == 20 and all(row.entry_ok for row in worst)
     assert max(row.absolute_error for row in worst) == max(row.absolute_error for row in predictions.collect())
@@ -82,7 +90,8 @@ def test_error_report(spark, odd_dir, tmp_path):
     reports = evaluation.analyse_errors(players, f"{odd_dir}/official_models.parquet", tmp_path)
     samples = sum(row.samples for row in reports["metrics"].collect())
     assert sum(row.samples for row in reports["rating_bands"].collect()) == samples
-    assert (reports["histograms"].count(), sum(row.row_count for row in reports["histograms"].collect())) == (80, samples)
+    bins = reports["histograms"].collect()
+    assert (len(bins), sum(row.row_count for row in bins)) == (80, samples)
     assert reports["largest_errors"].count() == 20 and "player_id" not in reports["largest_errors"].columns
     outfield = [row for row in reports["associations"].collect() if row.population == "outfield"]
     strengths = [abs(row.absolute_error_spearman) for row in outfield]

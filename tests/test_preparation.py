@@ -8,11 +8,12 @@ import pytest
 
 from pitchwork.domain import FEATURES
 from pitchwork.errors import DataError, ModelError, SettingsError
-from pitchwork.jobs.preparation import fit_state, prepare, preprocess, split_groups
+from pitchwork.jobs.preparation import fit_state, prepare, preprocess
 from pitchwork.operators.populations import select_features
 from pitchwork.operators.preprocessing import FeatureState, fit_state_table, states_from_table
 from pitchwork.operators.splitting import SplitRule, assign_groups, split_records
 from pitchwork.plans import preparation as queries
+from pitchwork.sources.models import load_states
 from tests.made_up import NAN, clean_players, player
 from tests.support import by_key
 
@@ -57,7 +58,7 @@ def test_bad_split_rules_are_refused(changes):
 
 def test_an_empty_split_is_reported_or_refused(table, tmp_path, caplog):
     players = table("players", [player(1), player(2)])
-    assert split_groups(players).count() == 2
+    assert assign_groups(players).count() == 2
     assert "outfield train split is empty" in caplog.text
     with pytest.raises(DataError, match="empty: outfield train"):
         preprocess(players, tmp_path)
@@ -115,9 +116,11 @@ def test_preprocessing_accounts_for_every_row(spark, odd_dir, tmp_path):
     assert set(reasons) == {"target_out_of_range", "unexpected_foot", "infinite_feature"}
     assert kept + sum(reasons.values()) + report["dropped_rows"]["missing_target"] == players.count()
     assert sum(split["rows"] for split in report["splits"]) == kept
+    placed = Counter((row.population, row.split) for row in assign_groups(players).collect())
+    assert {(split["population"], split["split"]): split["players"] for split in report["splits"]} == placed
 
     stored = spark.read.parquet(f"{tmp_path}/state")
-    assert states_from_table(stored) == prepare(players).states
+    assert load_states(spark, f"{tmp_path}/state") == prepare(players).states
     with pytest.raises(ModelError, match="schema version 2"):
         states_from_table(stored.replace(1, 2, "schema_version"))
     with pytest.raises(DataError, match="unexpected_foot"):

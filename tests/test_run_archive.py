@@ -7,13 +7,16 @@ import random
 import pytest
 
 from pitchwork.domain import PREDICTION_COLUMNS
-from pitchwork.errors import DataError
+from pitchwork.errors import DataError, SettingsError
 from pitchwork.jobs import run_archive
+from pitchwork.operators.filters import filter_predictions
+from pitchwork.operators.release_checks import summarise_problems
 from pitchwork.plans import consistency, explorer
+from pitchwork.plans.consistency_sql import RUN_PROBLEM_COUNTS_SQL
 from pitchwork.sources.prediction_files import MANY_RUNS, read_predictions
 from tests import made_up
 from tests.made_up import changed, evaluation_document, prediction, run, sound_predictions, training_record
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_matches_sql, assert_same_rows, by_key
 
 KEEPER = "populations.goalkeeper"
 
@@ -22,6 +25,7 @@ def test_one_fault_gives_exactly_its_problem(table, tmp_path):
     def spoiled(path, value):
         return {"evaluation": changed(evaluation_document(), path, value)}
 
+    other_result = changed(training_record(), "outfield.best_validation_mae", 1)
     in_documents = {
         "unreadable": {"training_json": "{} trailing"},
         "absolute_path": spoiled("evaluation.dataset_path", "C:\\data\\a.csv"),
@@ -30,7 +34,7 @@ def test_one_fault_gives_exactly_its_problem(table, tmp_path):
         "best_mae": spoiled(f"{KEEPER}.training_history.best_validation_mae", 0.50000001),
         "stopped_early": spoiled(f"{KEEPER}.training_history.stopped_early", 0),
         "recorded_metric": spoiled(f"{KEEPER}.metrics.mae", 0.500002),
-        "not_reproduced": {"reference_run_id": 0, "training": changed(training_record(), "outfield.best_validation_mae", 1)},
+        "not_reproduced": {"reference_run_id": 0, "training": other_result},
         "feature_order": spoiled(f"{KEEPER}.checkpoint_metadata.feature_names.0", "Age"),
         "feature_count": spoiled(f"{KEEPER}.checkpoint_metadata.input_feature_count", "12"),
         "goalkeeper_count": spoiled(f"{KEEPER}.metrics.test_samples", 3),
@@ -55,9 +59,15 @@ def test_one_fault_gives_exactly_its_problem(table, tmp_path):
     assert [row.run_id for row in findings.summary.where("consistent").collect()] == [0]
 
 
+def test_listed_problems_add_up_to_the_counts_per_run(spark, odd_dir):
+    runs, problems = spark.read.parquet(f"{odd_dir}/eval_runs.parquet"), consistency.list_run_problems(spark, odd_dir)
+    assert_matches_sql(summarise_problems(runs, problems), RUN_PROBLEM_COUNTS_SQL, odd_dir)
+
+
 def test_odd_runs_reach_every_document_status(spark, odd_dir):
     statuses = {row.status for row in consistency.validate_evaluation_documents(spark, odd_dir).collect()}
-    assert statuses == set("missing not_json not_object bad_version missing_section bad_samples missing_list ok".split())
+    unreadable = {"missing", "not_json", "not_object"}
+    assert statuses == {*unreadable, "bad_version", "missing_section", "bad_samples", "missing_list", "ok"}
 
 
 def test_escaped_paths_are_found_and_keys_are_not(spark, tmp_path):
@@ -91,7 +101,8 @@ def test_exported_files_are_in_request_and_row_order(spark, odd_dir, tmp_path, l
     written = [(int(row["request_id"]), int(row["row_no"])) for rows in files for row in rows]
     assert len(files) > 1 and written == sorted(by_key(matches, "request_id", "row_no"))
     reasons = {row.reason for row in spark.read.parquet(f"{tmp_path}/refused_requests").collect()}
-    assert reasons == {"unknown_population", "unknown_direction", "bad_rating_range", "bad_error_range", "bad_player_id"}
+    unknown = {"unknown_population", "unknown_direction"}
+    assert reasons == {*unknown, "bad_rating_range", "bad_error_range", "bad_player_id"}
 
 
 def test_a_zero_error_is_neither_under_nor_over(table, tmp_path):
@@ -104,9 +115,24 @@ def test_a_zero_error_is_neither_under_nor_over(table, tmp_path):
     assert len(list(tmp_path.glob("matches/request_id=*"))) == 4
 
 
+def test_one_filter_applied_directly(table):
+    rows = table("predictions", [prediction(1, 1, 60, 61), prediction(1, 2, 70, 68), prediction(1, 3, 80, 80)])
+
+    def players(**asked):
+        return [row.player_id for row in filter_predictions(rows, **asked).collect()]
+
+    assert players() == players(player_id=" ") == players(population="outfield") == [2, 1, 3]
+    assert players(rating_range=(70, 80), error_range=(0, 1)) == players(player_id=3) == players(player_id=" 3 ") == [3]
+    assert players(direction="under") == [2] and players(player_id=10**30) == []
+    for unsound in ({"player_id": 12.5}, {"player_id": True}, {"rating_range": (80, 70)}, {"population": "both"}):
+        with pytest.raises(SettingsError):
+            players(**unsound)
+
+
 def test_published_doubles_come_back_to_the_last_digit(spark, table, tmp_path):
     dice = random.Random(0)
-    values = [5e-324, 1.7976931348623157e308, 0.1 + 0.2] + [dice.random() * 10.0 ** dice.randint(-30, 30) for _ in range(300)]
+    values = [5e-324, 1.7976931348623157e308, 0.1 + 0.2]
+    values += [dice.random() * 10.0 ** dice.randint(-30, 30) for _ in range(300)]
     sound = [prediction(1, at, 60, 60, error=value) for at, value in enumerate(values)]
     unsound = [prediction(1, None, 60, 60), prediction(1, 1, 60, made_up.INF), prediction(1, 1, 60, 60, "Outfield")]
     run_archive.publish(table("predictions", sound), tmp_path)
@@ -117,6 +143,7 @@ def test_published_doubles_come_back_to_the_last_digit(spark, table, tmp_path):
 
 
 def test_another_column_order_is_refused(spark, tmp_path):
-    made_up.write_run_folder(tmp_path, header="player_id,actual_overall,predicted_overall,absolute_error,error,population")
+    swapped = "player_id,actual_overall,predicted_overall,absolute_error,error,population"
+    made_up.write_run_folder(tmp_path, header=swapped)
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_predictions(spark, f"{tmp_path}/predictions").select("player_id").collect()

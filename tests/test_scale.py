@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitchwork.errors import DataError
 from pitchwork.operators.ranking import with_running_totals
 from pitchwork.operators.skew import SALT, lookup_join, salt_hot_keys
 from pitchwork.plans import errors, evaluation, explorer, profiling
 from pitchwork.session import checkpointed, shared_folder, work_folder
 from pitchwork.sources.files import Versions
+from pitchwork.sources.tables import write_table
 from tests.support import assert_same_rows
 
 
@@ -44,7 +46,8 @@ def test_running_totals_equal_a_window_but_share_out_a_large_group(skewed, large
     rows = skewed.selectExpr("nullif(key, 0) AS key", "id", "id % 5 AS weight")
     totals = with_running_totals(rows, ["key"], [F.desc("id")], "weight")
     group = Window.partitionBy("key")
-    plain = rows.select("*", F.sum("weight").over(group.orderBy(F.desc("id"))) - rows.weight, F.sum("weight").over(group))
+    before = F.sum("weight").over(group.orderBy(F.desc("id"))) - rows.weight
+    plain = rows.select("*", before, F.sum("weight").over(group))
     assert_same_rows(totals, plain)
     assert max(row["count"] for row in totals.groupBy(F.spark_partition_id()).count().collect()) < 400
 
@@ -81,6 +84,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in checkpointed(spark.range(3)).rdd.toDebugString().decode()
 
 
+def test_an_output_replaces_neither_its_input_nor_other_files(spark, tmp_path):
+    stored = write_table(spark.range(3), f"{tmp_path}/a b")
+    with pytest.raises(DataError, match="an input of this job"):
+        write_table(stored, f"{tmp_path}/a b")
+    (tmp_path / "a b" / "notes.txt").touch()
+    with pytest.raises(DataError, match="notes.txt"):
+        write_table(spark.range(1), f"{tmp_path}/a b")
+    assert stored.count() == 3
+
+
 def test_pruning_spares_what_other_runs_wrote(spark, tmp_path):
     Versions(spark, tmp_path).add_text("from an earlier run")
     versions = Versions(spark, tmp_path)

@@ -2,7 +2,8 @@
 
 import pytest
 
-from pitchwork.plans import streams, streams_sql
+from pitchwork.plans import streams
+from pitchwork.plans.streams_sql import ARRIVAL_SCORES_SQL, DAILY_ERRORS_SQL, EDITION_QUALITY_SQL, RUN_METRICS_SQL
 from pitchwork.sources.models import load_models
 from pitchwork.sources.snapshots import SnapshotTable
 from pitchwork.streaming import monitors
@@ -30,9 +31,9 @@ def run_in_two_sittings(spark, tmp_path, name, rows, schema, job):
 @pytest.mark.parametrize(
     ("job", "name", "schema", "kept", "sql"),
     [
-        (monitors.track_quality, "players", monitors.QUALITY_INPUT, "quality", streams_sql.EDITION_QUALITY_SQL),
-        (monitors.track_run_metrics, "predictions", monitors.METRICS_INPUT, "run_metrics", streams_sql.RUN_METRICS_SQL),
-        (monitors.track_daily_errors, "predictions", monitors.DAILY_INPUT, "daily_errors", streams_sql.DAILY_ERRORS_SQL),
+        (monitors.track_quality, "players", monitors.QUALITY_INPUT, "quality", EDITION_QUALITY_SQL),
+        (monitors.track_run_metrics, "predictions", monitors.METRICS_INPUT, "run_metrics", RUN_METRICS_SQL),
+        (monitors.track_daily_errors, "predictions", monitors.DAILY_INPUT, "daily_errors", DAILY_ERRORS_SQL),
     ],
     ids=["quality", "run_metrics", "daily_errors"],
 )
@@ -50,7 +51,7 @@ def test_scores_are_appended_exactly_once(spark, odd_dir, tmp_path):
 
     run_in_two_sittings(spark, tmp_path, "players", rows, monitors.SCORING_INPUT, job)
     scores = spark.read.parquet(f"{tmp_path}/scores")
-    assert_matches_sql(scores, streams_sql.ARRIVAL_SCORES_SQL, odd_dir)
+    assert_matches_sql(scores, ARRIVAL_SCORES_SQL, odd_dir)
     assert scores.count() + spark.read.parquet(f"{tmp_path}/quarantine").count() == len(rows)
 
 

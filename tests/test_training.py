@@ -11,6 +11,7 @@ from pitchwork.jobs.evaluation import evaluate, split_and_load
 from pitchwork.jobs.ingestion import Dataset
 from pitchwork.jobs.preparation import prepare
 from pitchwork.operators.preprocessing import model_rows, scaled_features
+from pitchwork.operators.splitting import SplitRule
 from pitchwork.plans import training as queries
 from pitchwork.sources.checkpoints import load_checkpoint
 from pitchwork.sources.models import load_models
@@ -46,6 +47,10 @@ def matrices(rows, population, split):
     return np.array([row.features for row in own]), np.array([row.target for row in own])
 
 
+def scores(errors, actual):
+    return np.abs(errors).mean(), np.square(errors).mean() ** 0.5, 1 - np.square(errors).mean() / actual.var()
+
+
 def test_gradient_matches_finite_differences():
     dice = np.random.default_rng(0)
     features, targets = dice.normal(size=(9, 4)), dice.normal(size=9)
@@ -114,8 +119,7 @@ def test_validation_metrics_cover_the_whole_split(prepared, many_shards):
     for checkpoint in training.run_trials(prepared, baseline_settings(**SHORT)):
         features, targets = matrices(rows, checkpoint.state.population, "val")
         errors = checkpoint.trial.best_network.predict(features) - targets
-        loss = np.square(errors).mean()
-        assert checkpoint.trial.best[2:] == pytest.approx((loss, np.abs(errors).mean(), loss**0.5, 1 - loss / targets.var()))
+        assert checkpoint.trial.best[2:] == pytest.approx((np.square(errors).mean(), *scores(errors, targets)))
 
 
 def test_history_obeys_the_stopping_rule(spark, odd_dir):
@@ -149,6 +153,8 @@ def test_training_job_leaves_checkpoints_that_give_the_recorded_metrics(spark, p
     training.run_experiments(players, baseline_settings(**SHORT), models_dir)
     assert len(final) == 2 and all(file.read_bytes() == content for file, content in final.items())
 
+    with pytest.raises(ModelError, match="another split"):
+        split_and_load(players, models_dir, "final", SplitRule(seed=1))
     for population, section in evaluate(dataset, models_dir, tmp_path)["populations"].items():
         recorded = record[population]["test"]
         assert {name: section["metrics"][name] for name in recorded} == pytest.approx(recorded, rel=1e-12)
@@ -193,10 +199,11 @@ def test_continued_training_equals_adam_on_one_machine(spark, odd_dir, players,
         weights, first, second, tried = model.network.parameters, 0, 0, []
         for epoch in range(1, 11):
             loss, total = Network(model.network.sizes, weights).loss_and_gradient(features, targets)
-            first, second = 0.9 * first + 0.1 * total / len(targets), 0.999 * second + 0.001 * (total / len(targets)) ** 2
+            first = 0.9 * first + 0.1 * total / len(targets)
+            second = 0.999 * second + 0.001 * (total / len(targets)) ** 2
             weights = weights - 0.001 * first / (1 - 0.9**epoch) / (np.sqrt(second / (1 - 0.999**epoch)) + 1e-8)
             errors = Network(model.network.sizes, weights).predict(val_features) - val_targets
-            expected.append((population, epoch, loss / len(targets), np.abs(errors).mean(), np.square(errors).mean() ** 0.5))
+            expected.append((population, epoch, loss / len(targets), *scores(errors, val_targets)[:2]))
             tried.append((expected[-1][3], weights))
         best[population] = min(tried, key=lambda pair: pair[0])[1]
 
@@ -217,8 +224,7 @@ def test_simple_baselines_equal_least_squares_with_dependent_columns(spark, tmp_
             for split in ("val", "test"):
                 others, actual = matrices(rows, population, split)
                 errors = (others - features.mean(axis=0)) @ used + targets.mean() - actual
-                figures = np.abs(errors).mean(), np.square(errors).mean() ** 0.5, 1 - np.square(errors).mean() / actual.var()
-                expected.append((population, model, split, len(actual), *figures))
+                expected.append((population, model, split, len(actual), *scores(errors, actual)))
     assert_same_rows(queries.fit_simple_baselines(spark, folder), expected)
 
 

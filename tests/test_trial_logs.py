@@ -1,7 +1,5 @@
 import json
 
-import pytest
-
 from pitchwork.functions.paths import portable
 from pitchwork.jobs import bookkeeping
 from pitchwork.operators import trial_logs
@@ -37,7 +35,8 @@ def test_early_stopping_by_hand(table):
 def test_run_records_are_complete_json_and_a_rerun_doubles_none(spark, odd_dir, tmp_path):
     count = trials.assemble_run_records(spark, odd_dir, tmp_path).count()
     trials.assemble_run_records(spark, odd_dir, tmp_path)
-    records = [json.loads(line) for file in tmp_path.glob("run_records/*.json") for line in file.read_text().splitlines()]
+    files = tmp_path.glob("run_records/*.json")
+    records = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert len(records) == count > 0
     for record in records:
         assert tuple(record["settings"]) == trial_logs.SETTINGS

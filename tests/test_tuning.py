@@ -41,7 +41,8 @@ def assert_only_the_best_is_tested(trials):
 
 
 @pytest.mark.parametrize(
-    "changes", [{"low": 0}, {"high": 0.0001}, {"high": NAN}, {"coarse_trials": 1}, {"fine_trials": 2.5}, {"refinement": 1}]
+    "changes",
+    [{"low": 0}, {"high": 0.0001}, {"high": NAN}, {"coarse_trials": 1}, {"fine_trials": 2.5}, {"refinement": 1}],
 )
 def test_bad_rate_searches_are_refused(changes):
     with pytest.raises(SettingsError):
@@ -64,7 +65,8 @@ def test_rate_grids():
 
 def test_the_earliest_trial_wins_a_tie():
     def candidate(index, mae):
-        return Candidate(index, "coarse", Trial(Settings("x", "outfield"), None, None, history=[Epoch(1, 0, 0, mae, 0, 0)]))
+        history = [Epoch(1, 0, 0, mae, 0, 0)]
+        return Candidate(index, "coarse", Trial(Settings("x", "outfield"), None, None, history=history))
 
     assert winner([candidate(3, 1.0), candidate(2, 1.0), candidate(1, 2.0)]).trial_index == 2
 

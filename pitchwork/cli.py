@@ -18,13 +18,13 @@ from pitchwork.operators.deliveries import gate_files
 from pitchwork.operators.splitting import SplitRule
 from pitchwork.operators.validation import validation_report
 from pitchwork.plans.catalog import named_queries
-from pitchwork.session import checkpointed, session_builder
+from pitchwork.session import checkpointed, start_session
 from pitchwork.sources.models import load_models
 from pitchwork.sources.run_folders import BASELINE_RECORD, TRAINING_RECORD
 from pitchwork.sources.tables import read_parquet, read_table, write_table
 from pitchwork.sources.text_files import read_csv_lines
 from pitchwork.streaming import monitors
-from pitchwork.streaming.feeds import wait_for, watch_folder
+from pitchwork.streaming.feeds import STATE_ON_DISK, Destination, wait_for, watch_folder
 from pitchwork.training.search import BatchSearch, RateSearch
 from pitchwork.training.settings import Settings, baseline_settings, final_settings
 
@@ -319,7 +319,8 @@ def _stream(spark: SparkSession, args: Args) -> None:
         static["models"] = load_models(spark, args.models, "final")
     if needed == "trials":
         static["trials"] = read_parquet(spark, args.trials)
-    wait_for(*job(watch_folder(spark, args.input, schema), **static, output_dir=args.output, follow=args.follow))
+    into = Destination(args.output, args.follow, STATE_ON_DISK)
+    wait_for(*job(watch_folder(spark, args.input, schema), into, **static))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -342,7 +343,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("pitchwork").setLevel(logging.INFO)
     try:
-        return COMMANDS[args.command][0](session_builder().getOrCreate(), args) or 0
+        return COMMANDS[args.command][0](start_session(), args) or 0
     except PitchworkError as error:
         print(f"pitchwork {args.command}: {error}", file=sys.stderr)
         return 2

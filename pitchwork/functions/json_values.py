@@ -33,6 +33,12 @@ def is_object(document: str, path: str = "$") -> str:
     return f"(try_variant_get({document}, '{path}', 'struct<probe: int>') IS NOT NULL)"
 
 
+def is_whole_number(document: str, path: str) -> str:
+    """A JSON integer, also one too long for 64 bits, which the variant type holds as a decimal."""
+    kind = f"schema_of_variant(variant_get({document}, '{path}'))"
+    return rf"(({kind} RLIKE r'^(BIGINT|DECIMAL\((19|[23]\d),0\))$') IS TRUE)"
+
+
 def list_size(document: str, path: str) -> str:
     """The length of the list at ``path``, whatever its items; null if there is no list."""
     return f"array_size(try_variant_get({document}, '{path}', 'array<struct<probe: int>>'))"

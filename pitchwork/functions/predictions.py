@@ -24,7 +24,9 @@ RESIDUAL = "(predicted_overall - actual_overall)"
 
 
 def error_sizes(error: str = "error") -> dict[str, str]:
-    return {"mean_error": f"avg({error})", "mae": f"avg(abs({error}))", "rmse": f"sqrt(avg({error} * {error}))"}
+    """When all errors are of one size, rounding could put the RMSE just below the MAE; it is kept from that."""
+    mae = f"avg(abs({error}))"
+    return {"mean_error": f"avg({error})", "mae": mae, "rmse": f"greatest(sqrt(avg({error} * {error})), {mae})"}
 
 
 def squared_deviations(value: str) -> str:

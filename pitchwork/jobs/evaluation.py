@@ -12,7 +12,7 @@ from pitchwork.functions.paths import portable
 from pitchwork.jobs.ingestion import Dataset
 from pitchwork.jobs.preparation import require_model_columns, screen
 from pitchwork.operators.associations import RAW_FEATURES, rank_correlations
-from pitchwork.operators.charts import error_histogram
+from pitchwork.operators.charts import error_histogram, rating_grid
 from pitchwork.operators.documents import BAND, COMPARISON, HISTORY, METRICS, SCORES, SERIES, SPLIT_SIZES, pick
 from pitchwork.operators.error_analysis import (
     BUILD,
@@ -160,10 +160,10 @@ def _provenance(model: StoredModel) -> dict:
 def analyse_errors(
     players: DataFrame, models_path: str, output_dir: str, stage: str = "baseline", rule: SplitRule = SplitRule()
 ) -> dict[str, DataFrame]:
-    """Explain a stage's test errors. Writes and returns five tables, all from one scoring of the test rows:
+    """Explain a stage's test errors. Writes and returns six tables, all from one scoring of the test rows:
 
-    ``metrics``, ``rating_bands``, ``largest_errors`` (without identifiers), ``histograms``, and ``associations``
-    with the features that go most with the absolute error first.
+    ``metrics``, ``rating_bands``, ``largest_errors`` (without identifiers), ``histograms``, ``rating_grid``, and
+    ``associations`` with the features that go most with the absolute error first.
     """
     require_model_columns(players, *RECORD_KEY)
     records, models = split_and_load(players, models_path, stage, rule)
@@ -187,6 +187,7 @@ def analyse_errors(
         "rating_bands": lambda: band_errors(observations, BY_POPULATION),
         "largest_errors": lambda: anonymous_largest_errors(observations, BY_POPULATION),
         "histograms": lambda: error_histogram(observations, chart="stage"),
+        "rating_grid": lambda: rating_grid(observations, chart="stage"),
     }
 
     def write(name: str) -> DataFrame:

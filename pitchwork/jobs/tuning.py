@@ -7,11 +7,12 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchwork.domain import TARGET
 from pitchwork.errors import SettingsError
 from pitchwork.functions.sql import choose, literal, unfused
 from pitchwork.jobs.preparation import prepare
 from pitchwork.jobs.training import populations_of, score_test_rows, trial_record
-from pitchwork.operators.preprocessing import scaled_features
+from pitchwork.operators.preprocessing import model_rows
 from pitchwork.operators.scoring import compare_predictors
 from pitchwork.operators.splitting import SplitRule
 from pitchwork.sources.files import write_document
@@ -95,11 +96,10 @@ def simple_baselines(players: DataFrame, rule: SplitRule = SplitRule()) -> DataF
     with prepared.blocks() as blocks:
         fits = least_squares(blocks)
     means, lines = {}, {}
-    for population, (intercept, coefficients) in fits.items():
+    for population, (intercept, coefficients, _) in fits.items():
         means[population] = literal(prepared.sizes[population, "train"].target_mean)
         terms = (f"{literal(coefficient)} * features[{at}]" for at, coefficient in enumerate(coefficients))
         lines[population] = " + ".join([literal(intercept), *terms])
-    features = f"cast({scaled_features(prepared.states)} AS array<float>) AS features"
-    held_out = prepared.records.where("split != 'train'").selectExpr("*", features)
+    held_out = model_rows(prepared.records.where("split != 'train'"), prepared.states, TARGET)
     predictors = {"mean": F.expr(choose("population", means)), "linear": F.expr(choose(unfused("population"), lines))}
     return compare_predictors(held_out, predictors, "model", "split").drop("loss")

@@ -68,6 +68,12 @@ def scatter_sample(valid: DataFrame, size: int = 500, seed: int = 42) -> DataFra
     )
 
 
+def rating_grid(valid: DataFrame, chart: str = "run_id") -> DataFrame:
+    """Actual against predicted as counts per pair of nearest whole ratings. Unlike a sample, it misses no outlier."""
+    cells = {f"{side}_rating": _whole("floor", f"({side}_overall + 0.5D)") for side in ("actual", "predicted")}
+    return valid.groupBy(chart, "population", *named(**cells)).agg(*named(row_count="count(*)"))
+
+
 def largest_error_bars(valid: DataFrame, limit: int = 10) -> DataFrame:
     """Each run's largest errors over both populations, as labelled signed bars."""
     bars = top_k(valid, ["run_id"], worst_first("population", GROUP), limit, "bar_no")

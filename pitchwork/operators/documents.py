@@ -14,6 +14,7 @@ from pitchwork.functions.json_values import (
     TEXT,
     Layout,
     is_object,
+    is_whole_number,
     list_size,
     parse_complete,
     typed,
@@ -57,7 +58,8 @@ COMPARISON = {**dict.fromkeys(SCORES, NUMBER), "test_samples": INTEGER}
 # Stands for each population's name in the expressions given to :func:`per_population`.
 EACH = "<population>"
 SECTION = f"$.populations.{EACH}"
-TEST_SAMPLES = typed("evaluation", f"{SECTION}.metrics.test_samples", INTEGER)
+_TEST_SAMPLES_PATH = f"{SECTION}.metrics.test_samples"
+TEST_SAMPLES = typed("evaluation", _TEST_SAMPLES_PATH, INTEGER)
 
 
 def parse_runs(runs: DataFrame, *documents: str) -> DataFrame:
@@ -102,7 +104,7 @@ DOCUMENT_STATUS = first_match(
         "not_object": f"NOT {is_object('evaluation')}",
         "bad_version": fails(f"{typed('evaluation', '$.schema_version', NUMBER)} = {DOCUMENT_VERSION}"),
         "missing_section": _in_either(*(f"NOT {is_object('evaluation', path)}" for path in _OBJECTS)),
-        "bad_samples": _in_either(f"{TEST_SAMPLES} IS NULL"),
+        "bad_samples": _in_either(f"NOT {is_whole_number('evaluation', _TEST_SAMPLES_PATH)}"),
         "missing_list": _in_either(*(f"{list_size('evaluation', path)} IS NULL" for path in _LISTS)),
     },
     otherwise="ok",

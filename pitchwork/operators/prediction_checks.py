@@ -79,7 +79,7 @@ def admission(parsed: DataFrame, predictions: DataFrame) -> DataFrame:
         "not_finite": "not_finite_rows > 0",
         "unknown_population": "unknown_rows > 0",
         "empty_population": any_of(f"{population}_rows = 0" for population in POPULATIONS),
-        "count_mismatch": any_of(f"{population}_rows != {population}_expected" for population in POPULATIONS),
+        "count_mismatch": any_of(f"NOT {population}_rows <=> {population}_expected" for population in POPULATIONS),
     }
     status = named(status=first_match(reasons, otherwise="ok"))
     return with_tallies(claims, predictions).select("run_id", *status, *POPULATION_ROWS)

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchwork.domain import FEATURES, FOOT, NUMERIC_FEATURES, RECORD_KEY, STATE_VERSION, TARGET
 from pitchwork.errors import DataError, ModelError
+from pitchwork.functions.numeric import is_finite
 from pitchwork.functions.players import feature_name, feature_value
-from pitchwork.functions.sql import array_of, choose, literal, named, unfused
+from pitchwork.functions.sql import all_of, array_of, choose, literal, named, unfused
 from pitchwork.operators.populations import scorable_records
 from pitchwork.operators.statistics import feature_values, summarise_features
 
@@ -105,10 +107,16 @@ def states_from_table(table: DataFrame) -> dict[str, FeatureState]:
     return states
 
 
+def _with_features(labelled: DataFrame, states: States, *kept: str, **others: str) -> DataFrame:
+    """The ``kept`` columns, single-precision ``features`` and the ``others``. A feature that is not finite fails."""
+    scaled = labelled.select(*kept, *named(features=f"cast({scaled_features(states)} AS array<float>)", **others))
+    finite = all_of(is_finite(f"{end}(features)") for end in ("array_min", "array_max"))
+    return scaled.withColumn("features", F.expr(f"if({finite}, features, raise_error('a feature is not finite'))"))
+
+
 def model_rows(records: DataFrame, states: States, *kept: str) -> DataFrame:
     """Split records as a network takes them: single-precision ``features`` and ``target``."""
-    inputs = named(features=f"cast({scaled_features(states)} AS array<float>)", target=f"float({TARGET})")
-    return records.select("population", "split", *kept, *inputs)
+    return _with_features(records, states, "population", "split", *kept, target=f"float({TARGET})")
 
 
 def apply_states(players: DataFrame, states: States) -> DataFrame:
@@ -117,11 +125,8 @@ def apply_states(players: DataFrame, states: States) -> DataFrame:
         population: " + ".join(f"int({feature_value(name)} IS NULL)" for name in state.feature_names)
         for population, state in states.items()
     }
-    return scorable_records(players).select(
-        "population",
-        *RECORD_KEY,
-        *named(features=f"cast({scaled_features(states)} AS array<float>)", filled_count=choose("population", gaps)),
-    )
+    records = scorable_records(players)
+    return _with_features(records, states, "population", *RECORD_KEY, filled_count=choose("population", gaps))
 
 
 def approximate_fills(records: DataFrame, accuracy: int = 10_000) -> DataFrame:

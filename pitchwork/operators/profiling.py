@@ -23,31 +23,36 @@ def numeric_columns(df: DataFrame, with_booleans: bool = False) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, kinds)]
 
 
+def candidate_columns(df: DataFrame) -> list[str]:
+    """The columns that could be model inputs: the numeric ones except the target and ids."""
+    return [name for name in numeric_columns(df) if name != TARGET and not name.endswith("_id")]
+
+
 def _present(field: StructField) -> str:
     """The column with NaN turned into null."""
     name = quoted(field.name)
     return nan_to_null(name) if isinstance(field.dataType, (FloatType, DoubleType)) else name
 
 
-def per_column(df: DataFrame, figures: Callable[[StructField], dict[str, str]]) -> DataFrame:
-    """One row per column: its ``column_name`` and the aggregates that ``figures`` gives for it.
+def per_column(df: DataFrame, figures: Callable[[StructField], dict[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """One row per column, within each group ``by``: its ``column_name`` and the aggregates that ``figures`` gives.
 
     Columns are aggregated in groups, each with a scan of its own columns. A columnar table is still read only
     once, and every group is narrow enough for whole-stage code generation, which gives up on very wide rows.
     """
-    fields = df.schema.fields
+    fields = [field for field in df.schema if field.name not in by]
     groups = []
     for start in range(0, len(fields), COLUMNS_PER_SCAN):
         group = fields[start : start + COLUMNS_PER_SCAN]
         rows = array_of(struct_of(column_name=literal(field.name), **figures(field)) for field in group)
-        groups.append(df.agg(*named(columns=rows)))
-    return reduce(lambda left, right: left.union(right), groups).selectExpr("inline_outer(columns)")
+        groups.append(df.groupBy(*by).agg(*named(columns=rows)))
+    return reduce(lambda left, right: left.union(right), groups).selectExpr(*by, "inline_outer(columns)")
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
-    """Per column the number of nulls and NaNs, beside the table's ``row_count``."""
-    counts = per_column(df, lambda field: {"present": f"count({_present(field)})", "row_count": "count(*)"})
-    return counts.selectExpr("column_name", "row_count - present AS missing_count", "row_count")
+def missing_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per column the number of nulls and NaNs, beside the ``row_count``."""
+    counts = per_column(df, lambda field: {"present": f"count({_present(field)})", "row_count": "count(*)"}, by)
+    return counts.selectExpr(*by, "column_name", "row_count - present AS missing_count", "row_count")
 
 
 def column_missingness(df: DataFrame) -> DataFrame:
@@ -69,6 +74,19 @@ def column_missingness(df: DataFrame) -> DataFrame:
     )
 
 
+def gaps_by_segment(players: DataFrame) -> DataFrame:
+    """The columns with gaps in each population and edition, and whether the population's model uses them.
+
+    A gap is ``structural`` if the column has no value at all there. Filling it gives every such record one value.
+    """
+    gaps = missing_counts(with_population(players), by=["population", "game_version"]).where("missing_count > 0")
+    return gaps.select("*", *named(structural="missing_count = row_count", is_feature=_is_feature("column_name")))
+
+
+def _is_feature(name: str) -> str:
+    return choose("population", {population: one_of(name, names) for population, names in FEATURES.items()})
+
+
 def count_copies(df: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
     """One row per set of equal rows, with its size as ``copies``.
 
@@ -177,7 +195,7 @@ def feature_statistics(players: DataFrame) -> DataFrame:
 
 def target_correlations(players: DataFrame) -> DataFrame:
     """Pearson correlation of each numeric column, ids aside, with the target, and whether the model uses it."""
-    candidates = [name for name in numeric_columns(players) if name != TARGET and not name.endswith("_id")]
+    candidates = candidate_columns(players)
     values = array_of(f"double({quoted(name)})" for name in candidates)
     cells = with_population(players).selectExpr("population", TARGET, f"posexplode({values}) AS (position, value)")
     paired = f"{TARGET_IN_RANGE} AND {is_finite('value')}"
@@ -189,8 +207,8 @@ def target_correlations(players: DataFrame) -> DataFrame:
         *named(pairs="count(x)", correlation=f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)")
     )
     name = f"{literal(candidates)}[position]"
-    used = choose("population", {population: one_of(name, names) for population, names in FEATURES.items()})
-    return moments.selectExpr("population", f"{name} AS column_name", "pairs", "correlation", f"{used} AS is_feature")
+    used = f"{_is_feature(name)} AS is_feature"
+    return moments.selectExpr("population", f"{name} AS column_name", "pairs", "correlation", used)
 
 
 def approximate_profile(df: DataFrame, distinct_bits: int = 14, quantile_size: int = 2000) -> DataFrame:

@@ -5,27 +5,34 @@ on players it has seen. Whole players are placed instead, in the order of a seed
 """
 
 import logging
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.domain import GROUP, SPLITS, TARGET
 from pitchwork.errors import DataError, SettingsError, require_above, require_columns, require_integer
-from pitchwork.functions.numeric import ceil_div, nan_to_null
+from pitchwork.functions.numeric import nan_to_null
 from pitchwork.functions.players import TARGET_MISSING, TRAINING_FAULT
 from pitchwork.functions.sql import array_of, choose, first_match, literal, named, quoted, struct_of
 from pitchwork.operators.populations import usable_records, with_population
 from pitchwork.operators.ranking import top_k
+from pitchwork.operators.skew import is_small
 from pitchwork.session import run_together
+from pitchwork.sources.tables import staged
 
 log = logging.getLogger(__name__)
 
-# Digests are counted in 16 ** 4 buckets by their first hex digits.
+# Each count tells this many more hex digits of a digest, and so returns at most 16 ** 4 rows per population.
+# Digests are uniform: two counts are enough for a billion groups.
 BUCKET_DIGITS = 4
+DIGEST_DIGITS = 32
 OUTCOMES = (*SPLITS, "missing_target", "rejected")
 
 
@@ -49,13 +56,12 @@ class SplitRule:
     def digest(self) -> str:
         return f"md5('{self.seed}:' || {quoted(self.group)})"
 
-    def last_ranks(self, groups: str) -> dict[str, str]:
-        """The rank of the last test group and of the last validation group, in exact integer arithmetic."""
-        test, val = (Fraction(share).limit_denominator(10_000) for share in (self.test_share, self.val_share))
-        of_rest = val / (1 - test)
-        test_groups = ceil_div(f"{groups} * {test.numerator}", test.denominator)
-        val_groups = ceil_div(f"({groups} - {test_groups}) * {of_rest.numerator}", of_rest.denominator)
-        return {"test": test_groups, "val": f"{test_groups} + {val_groups}"}
+    def sizes(self, groups: int) -> dict[str, int]:
+        """How many of the groups each split gets, in exact arithmetic."""
+        test_share, val_share = Fraction(str(self.test_share)), Fraction(str(self.val_share))
+        test = math.ceil(groups * test_share)
+        val = math.ceil((groups - test) * val_share / (1 - test_share))
+        return {"train": groups - test - val, "val": val, "test": test}
 
 
 @dataclass(frozen=True)
@@ -85,40 +91,24 @@ class Placement:
 def exact_split(labelled: DataFrame, rule: SplitRule = SplitRule()) -> Placement:
     """Place each group of ``labelled`` in exact shares within its population. Warns of any split left empty.
 
-    Only two digests per population decide the split: the last of test and the last of validation. Digests are
-    uniform, so counting them per bucket tells which two buckets hold these, and only those are sorted. Rows are
-    then labelled by comparison, with no global sort and no join back to the wide table.
+    Only two digests per population decide the split: the last of test and the last of validation. They are found
+    by counting, and rows are then labelled by comparison, with no sort and no join back to the wide table.
     """
     require_columns(labelled, [rule.group])
     groups = labelled.select("population", quoted(rule.group)).where(f"{quoted(rule.group)} IS NOT NULL").distinct()
-    digests = groups.select("population", *named(digest=rule.digest)).selectExpr(
-        "*", f"coalesce(left(digest, {BUCKET_DIGITS}), '') AS bucket"
-    )
-    buckets = digests.groupBy("population", "bucket").agg(*named(size="count(*)"))
-    placed = buckets.select(
-        "*",
-        *named(
-            before="sum(size) OVER (PARTITION BY population ORDER BY bucket) - size",
-            groups="sum(size) OVER (PARTITION BY population)",
-        ),
-    )
-    ends = array_of(
-        struct_of(split=literal(split), place=f"{rank} - before") for split, rank in rule.last_ranks("groups").items()
-    )
-    boundaries = placed.selectExpr("*", f"inline({ends})").where("place BETWEEN 1 AND size")
-    last = (
-        digests.join(F.broadcast(boundaries), ["population", "bucket"])
-        .selectExpr("*", "row_number() OVER (PARTITION BY population, split ORDER BY digest) AS number")
-        .where("number = place")
-        .selectExpr("population", "before + place AS rank", "split", "digest", "groups")
-    )
+    digests = (groups if is_small(groups) else staged(groups)).select("population", *named(digest=rule.digest))
+
+    sizes, searches = {}, {}
+    for population, buckets in _count_buckets(digests, BUCKET_DIGITS).groupby("population"):
+        own = rule.sizes(int(buckets["count"].sum()))
+        sizes |= {(population, split): count for split, count in own.items()}
+        members = digests.where(F.col("population") == population)
+        for split, rank in (("test", own["test"]), ("val", own["test"] + own["val"])):
+            searches[population, split] = partial(_prefix_at, members, buckets, rank)
 
     tests: dict[str, dict[str, str]] = {}
-    sizes: dict[tuple[str, str], int] = {}
-    for population, rank, split, digest, total in sorted(last.collect()):
-        tests.setdefault(population, {})[split] = f"{rule.digest} <= '{digest}'"
-        sizes[population, split] = rank - sizes.get((population, "test"), 0)
-        sizes[population, "train"] = total - rank
+    for (population, split), prefix in zip(searches, run_together(labelled.sparkSession, *searches.values())):
+        tests.setdefault(population, {})[split] = f"{rule.digest} <= '{prefix.ljust(DIGEST_DIGITS, 'f')}'"
     labels = {population: first_match(own, otherwise="train") for population, own in tests.items()}
     placement = Placement(choose("population", labels, otherwise="'train'"), sizes)
     for split in placement.empty_splits:
@@ -126,6 +116,22 @@ def exact_split(labelled: DataFrame, rule: SplitRule = SplitRule()) -> Placement
     return placement
 
 
+def _count_buckets(digests: DataFrame, digits: int) -> pd.DataFrame:
+    counts = digests.groupBy("population", *named(prefix=f"left(digest, {digits})")).count()
+    return counts.toArrow().sort_by("prefix").to_pandas()
+
+
+def _prefix_at(digests: DataFrame, buckets: pd.DataFrame, rank: int) -> str:
+    """A prefix up to which exactly ``rank`` digests lie. A bucket that straddles the rank is counted more finely."""
+    ends = buckets["count"].cumsum().to_numpy()
+    at = ends.searchsorted(rank)
+    prefix = buckets["prefix"].iloc[at]
+    if ends[at] == rank or len(prefix) == DIGEST_DIGITS:
+        return prefix
+    inside = digests.where(f"startswith(digest, '{prefix}')")
+    return _prefix_at(inside, _count_buckets(inside, len(prefix) + BUCKET_DIGITS), rank - (ends[at - 1] if at else 0))
+
+
 def stable_split(rule: SplitRule = SplitRule()) -> str:
     """An expression that places a group by its own digest alone: approximate shares that survive new data."""
     ends = {"test": rule.test_share, "val": rule.test_share + rule.val_share}

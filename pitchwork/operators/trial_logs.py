@@ -14,7 +14,7 @@ from pitchwork.errors import SettingsError, require_integer
 from pitchwork.functions.numeric import INFINITY, finite_or_null, is_finite
 from pitchwork.functions.sql import first_match, literal, named, struct_of
 from pitchwork.operators.ranking import top_k
-from pitchwork.operators.skew import lookup_join
+from pitchwork.operators.skew import is_small, lookup_join
 from pitchwork.session import checkpointed
 from pitchwork.training.search import SAME_RATE, RateSearch
 
@@ -59,14 +59,20 @@ def epoch_train_loss(batch_logs: DataFrame) -> DataFrame:
     )
 
 
+def within_greatest_cap(epoch_logs: DataFrame, trials: DataFrame) -> DataFrame:
+    """The logs without the epochs that no trial can reach. Works on streams."""
+    return epoch_logs.where(F.col("epoch") <= (trials.agg(F.max("epochs")).first()[0] or 0))
+
+
 def trace_epochs(trials: DataFrame, epoch_logs: DataFrame) -> DataFrame:
     """Each known trial's distinct epochs up to its cap, beside its settings, with what the rule looks at.
 
     ``stall`` counts the epochs since the last one that ``improved``, and ``longest_stall`` is the greatest stall
-    before this epoch. Neither depends on the patience, so one trace serves every patience. Repeats are removed
-    before the join and the cap applies before the window, which thus never holds more rows than the cap.
+    before this epoch. Neither depends on the patience, so one trace serves every patience. Repeats and epochs
+    beyond every cap are removed first, so no trial brings more rows than that to the join or the window.
     """
-    logs = epoch_logs.drop("logged_at").dropDuplicates(["trial_id", "epoch"])
+    capped = epoch_logs if is_small(epoch_logs) else within_greatest_cap(epoch_logs, trials)
+    logs = capped.drop("logged_at").dropDuplicates(["trial_id", "epoch"])
     mae = finite_or_null("val_mae")
     return (
         logs.join(trials, "trial_id")

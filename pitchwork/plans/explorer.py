@@ -52,6 +52,11 @@ def scatter_sample(spark: SparkSession, data_dir: str, size: int = 500) -> DataF
     return charts.scatter_sample(inputs.valid(spark, data_dir), size)
 
 
+def actual_vs_predicted_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actual-versus-predicted chart over all of a run's predictions, as counts per pair of whole ratings."""
+    return charts.rating_grid(inputs.valid(spark, data_dir))
+
+
 def largest_error_bars(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Each run's largest errors across both populations, as labelled signed bars."""
     return charts.largest_error_bars(inputs.valid(spark, data_dir), limit)

@@ -121,6 +121,13 @@ SELECT run_id, population, bin, coalesce(size, 0) AS row_count, row_count / (n *
 FROM slots JOIN ranges USING (run_id) LEFT JOIN counts USING (run_id, population, bin)
 """
 
+RATING_GRID_SQL = f"""
+WITH {VALID}
+SELECT run_id, population, floor(actual_overall + 0.5) AS actual_rating,
+    floor(predicted_overall + 0.5) AS predicted_rating, count(*) AS row_count
+FROM valid GROUP BY ALL
+"""
+
 ERROR_BARS_SQL = f"""
 WITH {VALID}
 SELECT run_id, row_number() OVER (PARTITION BY run_id

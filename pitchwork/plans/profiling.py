@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchwork.domain import RECORD_KEY, TARGET
 from pitchwork.jobs import audit
-from pitchwork.operators import populations, profiling, validation
+from pitchwork.operators import populations, profiling, redundancy, validation
 from pitchwork.plans import inputs
 from pitchwork.session import checkpointed
 from pitchwork.sources.tables import local_table
@@ -38,6 +38,11 @@ def column_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_missingness(inputs.players(spark, data_dir))
 
 
+def missingness_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell columns that a whole population or edition lacks from those with scattered gaps."""
+    return profiling.gaps_by_segment(inputs.players(spark, data_dir))
+
+
 def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the overall rating in ten equal-width bins."""
     return profiling.target_distribution(inputs.players(spark, data_dir))
@@ -68,6 +73,11 @@ def target_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.target_correlations(inputs.players(spark, data_dir))
 
 
+def redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each unused numeric column the features already explain, to judge whether it would add anything."""
+    return redundancy.explained_by_features(inputs.players(spark, data_dir))
+
+
 def cross_population_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players with records in both populations, whom splitting each population on its own does not isolate."""
     return populations.cross_population_players(inputs.players(spark, data_dir))

@@ -55,6 +55,18 @@ SELECT *, CASE WHEN missing_count = 0 THEN 'none' WHEN missing_pct < 10 THEN 'un
 FROM shares
 """
 
+SEGMENT_GAPS_SQL = f"""
+WITH {LABELLED}, {SPECIFICATION},
+counts AS (
+    SELECT population, game_version AS edition, count(*) AS row_count, {_GAP_COUNTS} FROM labelled GROUP BY 1, 2),
+gaps AS (
+    UNPIVOT counts ON COLUMNS(* EXCLUDE (population, edition, row_count)) INTO NAME column_name VALUE missing_count)
+SELECT population, edition AS game_version, column_name, missing_count, row_count,
+    missing_count = row_count AS structural,
+    (population, column_name) IN (SELECT (population, feature) FROM specification) AS is_feature
+FROM gaps WHERE missing_count > 0
+"""
+
 TARGET_DISTRIBUTION_SQL = """
 WITH rated AS (
     SELECT overall, min(overall) OVER () AS lo, max(overall) OVER () AS hi FROM players WHERE overall IS NOT NULL),

@@ -8,48 +8,45 @@ from pitchwork.sources.models import load_models
 from pitchwork.sources.snapshots import SnapshotTable
 from pitchwork.sources.tables import read_table, table_path
 from pitchwork.streaming import monitors
-from pitchwork.streaming.feeds import replay_table, wait_for
+from pitchwork.streaming.feeds import Destination, backfill, wait_for
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, schema: StructType, folder: str) -> DataFrame:
-    return replay_table(spark, table_path(data_dir, table), schema, f"{folder}/arrivals")
+def _backfill(
+    spark: SparkSession, data_dir: str, table: str, schema: StructType, output_dir: str | None
+) -> tuple[DataFrame, Destination]:
+    return backfill(spark, table_path(data_dir, table), schema, inputs.output(spark, output_dir))
 
 
 def stream_score_players(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score player records as they arrive and append the predictions to a table."""
-    folder, models = inputs.output(spark, output_dir), load_models(spark, inputs.models_path(data_dir), "final")
-    arrivals = _replay(spark, data_dir, "players", monitors.SCORING_INPUT, folder)
-    wait_for(*monitors.score_arrivals(arrivals, models, folder))
-    return spark.read.schema(monitors.SCORES_OUTPUT).parquet(f"{folder}/scores")
+    arrivals, into = _backfill(spark, data_dir, "players", monitors.SCORING_INPUT, output_dir)
+    wait_for(*monitors.score_arrivals(arrivals, into, load_models(spark, inputs.models_path(data_dir), "final")))
+    return spark.read.schema(monitors.SCORES_OUTPUT).parquet(f"{into.folder}/scores")
 
 
 def stream_dataset_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each edition's validation counts and gate current while records arrive."""
-    folder = inputs.output(spark, output_dir)
-    arrivals = _replay(spark, data_dir, "players", monitors.QUALITY_INPUT, folder)
-    wait_for(*monitors.track_quality(arrivals, folder))
-    return SnapshotTable(spark, f"{folder}/quality").read()
+    arrivals, into = _backfill(spark, data_dir, "players", monitors.QUALITY_INPUT, output_dir)
+    wait_for(*monitors.track_quality(arrivals, into))
+    return SnapshotTable(spark, f"{into.folder}/quality").read()
 
 
 def stream_prediction_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each run's accuracy and error direction current while its predictions arrive."""
-    folder = inputs.output(spark, output_dir)
-    arrivals = _replay(spark, data_dir, "predictions", monitors.METRICS_INPUT, folder)
-    wait_for(*monitors.track_run_metrics(arrivals, folder))
-    return SnapshotTable(spark, f"{folder}/run_metrics").read()
+    arrivals, into = _backfill(spark, data_dir, "predictions", monitors.METRICS_INPUT, output_dir)
+    wait_for(*monitors.track_run_metrics(arrivals, into))
+    return SnapshotTable(spark, f"{into.folder}/run_metrics").read()
 
 
 def stream_daily_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch errors by scoring day and rating band, counting late rows on their own day."""
-    folder = inputs.output(spark, output_dir)
-    arrivals = _replay(spark, data_dir, "predictions", monitors.DAILY_INPUT, folder)
-    wait_for(*monitors.track_daily_errors(arrivals, folder))
-    return SnapshotTable(spark, f"{folder}/daily_errors").read()
+    arrivals, into = _backfill(spark, data_dir, "predictions", monitors.DAILY_INPUT, output_dir)
+    wait_for(*monitors.track_daily_errors(arrivals, into))
+    return SnapshotTable(spark, f"{into.folder}/daily_errors").read()
 
 
 def stream_early_stop_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the epoch logs of running trials and tell which should stop, despite late and repeated rows."""
-    folder = inputs.output(spark, output_dir)
-    arrivals = _replay(spark, data_dir, "epoch_logs", monitors.EPOCH_INPUT, folder)
-    wait_for(*monitors.track_trials(arrivals, read_table(spark, data_dir, "trials"), folder))
-    return SnapshotTable(spark, f"{folder}/trial_status").read()
+    arrivals, into = _backfill(spark, data_dir, "epoch_logs", monitors.EPOCH_INPUT, output_dir)
+    wait_for(*monitors.track_trials(arrivals, into, read_table(spark, data_dir, "trials")))
+    return SnapshotTable(spark, f"{into.folder}/trial_status").read()

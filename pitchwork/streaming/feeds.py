@@ -1,17 +1,35 @@
 """Where streams come from and how their results are stored."""
 
 import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pitchwork.errors import require_columns, require_integer
+from pitchwork.operators.skew import estimated_bytes, is_small
+from pitchwork.session import SHUFFLE_PARTITIONS
 from pitchwork.sources.files import require_path
 from pitchwork.sources.snapshots import SnapshotTable
 from pitchwork.sources.tables import read_parquet
 
+FEWEST_STATE_PARTITIONS = 4
+INPUT_BYTES_PER_STATE_PARTITION = 4 * 1024**2
+
+# Keeps state in RocksDB on the executors' disks instead of on their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.Lock()
+
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files in a folder, and those added later, as a stream."""
@@ -20,53 +38,87 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
-def replay_table(spark: SparkSession, path: str, schema: StructType, staging: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+@dataclass(frozen=True)
+class Destination:
+    """The folder in which a streaming job keeps its tables and its progress, so that starting it again resumes it.
+
+    The job ends when it has caught up, unless told to ``follow`` its input. ``settings`` are Spark settings
+    for this job alone; those that shape its state are fixed by its first start.
+    """
+
+    folder: str
+    follow: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def append(self, rows: DataFrame, name: str) -> StreamingQuery:
+        """Append rows to a Parquet table exactly once; its log hides the files of a batch that was cut short."""
+        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+        return self._start(rows.sparkSession, writer, name)
+
+    def keep_current(
+        self,
+        totals: DataFrame,
+        keys: Sequence[str],
+        name: str,
+        finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    ) -> StreamingQuery:
+        """After each batch, upsert the changed rows of a streaming aggregate into a versioned table.
+
+        The rows carry totals, not increments, so a batch that runs again after a stop changes nothing.
+        """
+        table = SnapshotTable(totals.sparkSession, f"{self.folder}/{name}")
+        writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(finish(rows), keys))
+        return self._start(totals.sparkSession, writer, name)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
+        with _while_starting(spark, self.settings):
+            return (writer if self.follow else writer.trigger(availableNow=True)).start()
+
+
+def backfill(
+    spark: SparkSession, path: str, schema: StructType, output_dir: str, batches: int = 3
+) -> tuple[DataFrame, Destination]:
+    """A stored table as a stream of about ``batches`` batches, and a destination with state sized for it.
 
     A table of enough files is read where it lies. One of fewer is first cut, unchanged, into shorter files in
-    ``staging``. A restarted backfill finds them there and so reads no row twice.
+    ``arrivals``. A restarted backfill finds them there and so reads no row twice.
     """
     require_integer("batches", batches, minimum=2)
     table = read_parquet(spark, path)
     require_columns(table, schema.names)
     if len(table.inputFiles()) < batches:
-        pieces = SnapshotTable(spark, staging)
+        pieces = SnapshotTable(spark, f"{output_dir}/arrivals")
         if pieces.current_path() is None:
             pieces.replace(table.to(schema), maxRecordsPerFile=math.ceil(table.count() / batches))
         path = pieces.current_path()
         table = spark.read.schema(schema).parquet(path)
-    return watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
-
-
-def start(writer: DataStreamWriter, output_dir: str, name: str, follow: bool) -> StreamingQuery:
-    """Start a query whose progress is kept beside its output, so that starting it again resumes it.
-
-    It ends when it has caught up, unless told to ``follow`` its input.
-    """
-    writer = writer.option("checkpointLocation", f"{output_dir}/progress/{name}")
-    return (writer if follow else writer.trigger(availableNow=True)).start()
-
-
-def append_to_table(rows: DataFrame, output_dir: str, name: str, follow: bool) -> StreamingQuery:
-    """Append rows to a Parquet table exactly once; its log hides the files of a batch that was cut short."""
-    return start(rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}"), output_dir, name, follow)
-
-
-def keep_table_current(
-    totals: DataFrame,
-    keys: Sequence[str],
-    output_dir: str,
-    name: str,
-    follow: bool,
-    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-) -> StreamingQuery:
-    """After each batch, upsert the changed rows of a streaming aggregate into a versioned table.
-
-    The rows carry totals, not increments, so a batch that runs again after a stop changes nothing.
-    """
-    table = SnapshotTable(totals.sparkSession, f"{output_dir}/{name}")
-    writer = totals.writeStream.outputMode("update")
-    return start(writer.foreachBatch(lambda changed, _: table.upsert(finish(changed), keys)), output_dir, name, follow)
+    stream = watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+    return stream, Destination(output_dir, settings=_state_settings(table))
+
+
+def _state_settings(table: DataFrame) -> dict[str, str]:
+    """State to suit a stored table. Each partition costs files in every batch, and Spark never merges them."""
+    most = int(table.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    enough = max(FEWEST_STATE_PARTITIONS, estimated_bytes(table) // INPUT_BYTES_PER_STATE_PARTITION)
+    return {SHUFFLE_PARTITIONS: str(min(most, enough)), **({} if is_small(table) else STATE_ON_DISK)}
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need only change for that moment."""
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each takes a stream and an output folder, and returns its running queries.
+"""The streaming jobs. Each takes a stream and a destination, and returns its running queries.
 
 None uses a watermark: a row counts however late it comes, so the stored result always equals what the batch
 operator gives on the rows seen so far. State is per result row unless noted.
@@ -23,10 +23,10 @@ from pitchwork.functions.sql import named
 from pitchwork.operators.error_analysis import PER_RUN, band_errors, error_summary, valid_predictions
 from pitchwork.operators.populations import MODEL_COLUMNS, faulty_records, scorable_records
 from pitchwork.operators.scoring import Models, with_errors
-from pitchwork.operators.trial_logs import trial_status
+from pitchwork.operators.trial_logs import trial_status, within_greatest_cap
 from pitchwork.sources.run_folders import QUARANTINE
 from pitchwork.sources.schemas import EPOCH_LOGS, PLAYERS, PREDICTIONS, subset
-from pitchwork.streaming.feeds import append_to_table, keep_table_current
+from pitchwork.streaming.feeds import Destination
 
 # The columns that each job reads.
 SCORING_INPUT = subset(PLAYERS, *MODEL_COLUMNS)
@@ -38,20 +38,20 @@ EPOCH_INPUT = subset(EPOCH_LOGS, "trial_id", "epoch", "val_mae")
 SCORES_OUTPUT = subset(PREDICTIONS, "population", *RECORD_KEY, "predicted_overall", "error")
 
 
-def score_arrivals(players: DataFrame, models: Models, output_dir: str, follow: bool = False) -> list[StreamingQuery]:
+def score_arrivals(players: DataFrame, into: Destination, models: Models) -> list[StreamingQuery]:
     """Append each record's prediction to ``scores``, or the record to ``quarantine``. Keeps no state."""
     scores = with_errors(scorable_records(players), models).select(*SCORES_OUTPUT.names)
     return [
-        append_to_table(scores, output_dir, "scores", follow),
-        append_to_table(faulty_records(players, SCORING_FAULT), output_dir, QUARANTINE, follow),
+        into.append(scores, "scores"),
+        into.append(faulty_records(players, SCORING_FAULT), QUARANTINE),
     ]
 
 
-def track_quality(players: DataFrame, output_dir: str, follow: bool = False) -> list[StreamingQuery]:
+def track_quality(players: DataFrame, into: Destination) -> list[StreamingQuery]:
     """Keep each edition's fault counts and gate current in ``quality``.
 
     Telling a copy from a new record needs every record key seen so far. That state grows with the table, so give
-    the session the RocksDB state store for large ones.
+    the destination the ``STATE_ON_DISK`` settings for large ones.
     """
     faults = {
         "missing_targets": TARGET_MISSING,
@@ -74,7 +74,7 @@ def track_quality(players: DataFrame, output_dir: str, follow: bool = False) ->
         )
         .selectExpr("*", "out_of_range_targets = 0 AS passes_gate")
     )
-    return [keep_table_current(report, ["game_version"], output_dir, "quality", follow)]
+    return [into.keep_current(report, ["game_version"], "quality")]
 
 
 def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,34 +83,31 @@ def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
-def track_run_metrics(predictions: DataFrame, output_dir: str, follow: bool = False) -> list[StreamingQuery]:
+def track_run_metrics(predictions: DataFrame, into: Destination) -> list[StreamingQuery]:
     """Keep each run's and population's accuracy and error direction current in ``run_metrics``."""
     figures = ("samples", "mae", "rmse", "r2", "mean_error", "under_count", "over_count")
     metrics = error_summary(valid_predictions(predictions)).select(*PER_RUN, *figures)
-    return [keep_table_current(metrics, PER_RUN, output_dir, "run_metrics", follow)]
+    return [into.keep_current(metrics, PER_RUN, "run_metrics")]
 
 
-def track_daily_errors(predictions: DataFrame, output_dir: str, follow: bool = False) -> list[StreamingQuery]:
+def track_daily_errors(predictions: DataFrame, into: Destination) -> list[StreamingQuery]:
     """Keep errors by scoring day, population and rating band current in ``daily_errors``."""
     dated = valid_predictions(predictions).withColumn("scored_on", F.to_date("scored_at"))
     keys = ["scored_on", "population", "rating_range"]
     errors = band_errors(dated, keys[:2]).select(*keys, "samples", "mean_error", "mae", "rmse")
-    return [keep_table_current(errors, keys, output_dir, "daily_errors", follow)]
+    return [into.keep_current(errors, keys, "daily_errors")]
 
 
-def track_trials(
-    epoch_logs: DataFrame, trials: DataFrame, output_dir: str, follow: bool = False
-) -> list[StreamingQuery]:
+def track_trials(epoch_logs: DataFrame, into: Destination, trials: DataFrame) -> list[StreamingQuery]:
     """Keep whether each trial should stop, has finished or is running current in ``trial_status``.
 
     A late epoch can revise any earlier decision, so the state is the set of a trial's epochs, and the trials that a
     batch touches are judged afresh. The greatest epoch cap bounds that set.
     """
-    longest = trials.agg(F.max("epochs")).first()[0] or 0
     logged = named(logged="collect_set(struct(epoch, nanvl(val_mae, NULL) AS val_mae))")
-    histories = epoch_logs.where(f"epoch <= {longest}").groupBy("trial_id").agg(*logged)
+    histories = within_greatest_cap(epoch_logs, trials).groupBy("trial_id").agg(*logged)
 
     def judge(changed: DataFrame) -> DataFrame:
         return trial_status(trials, changed.selectExpr("trial_id", "inline(logged)"))
 
-    return [keep_table_current(histories, ["trial_id"], output_dir, "trial_status", follow, judge)]
+    return [into.keep_current(histories, ["trial_id"], "trial_status", judge)]

@@ -15,7 +15,7 @@ from pitchwork.training.trainer import error_sums, validation_metrics
 # Rows per matrix product, which bounds the memory taken by hidden activations.
 CHUNK_ROWS = 1024
 
-# Directions with less than this share of the greatest variance are numerical noise, not information.
+# A variance below this share of the mean square it was computed from is numerical noise, not information.
 RANK_TOLERANCE = 1e-12
 
 
@@ -67,19 +67,33 @@ def _gradient_and_errors(networks: Mapping[str, Network], block: Block) -> Itera
         yield f"train/{block.population}", sum(parts)
 
 
-def least_squares(blocks: Blocks) -> dict[str, tuple[float, list[float]]]:
-    """Each population's intercept and coefficients; of equally good fits, the one with the smallest coefficients.
+class Line(NamedTuple):
+    """A linear fit, and the share of the target's variance it explains; None if the target is constant."""
 
-    Executors sum the products of the columns with each other, and only that small matrix is solved here.
+    intercept: float
+    coefficients: list[float]
+    r2: float | None
+
+
+def solve_line(sums: np.ndarray) -> Line:
+    """Least squares from the summed products of the columns (1, features, target) with each other.
+
+    Of equally good fits it gives the one with the smallest coefficients.
     """
-    fits = {}
-    for population, sums in blocks.total(_column_products).items():
-        products = sums.reshape(math.isqrt(len(sums)), -1)
-        means = products[0, 1:] / products[0, 0]
-        covariance = products[1:, 1:] / products[0, 0] - np.outer(means, means)
-        coefficients = np.linalg.pinv(covariance[:-1, :-1], RANK_TOLERANCE, hermitian=True) @ covariance[:-1, -1]
-        fits[population] = float(means[-1] - means[:-1] @ coefficients), coefficients.tolist()
-    return fits
+    products = sums.reshape(math.isqrt(len(sums)), -1) / sums[0]
+    means = products[0, 1:]
+    covariance = products[1:, 1:] - np.outer(means, means)
+    variances, directions = np.linalg.eigh(covariance[:-1, :-1])
+    real = variances > RANK_TOLERANCE * np.trace(products[1:-1, 1:-1])
+    coefficients = directions[:, real] @ (covariance[:-1, -1] @ directions[:, real] / variances[real])
+    varies = covariance[-1, -1] > RANK_TOLERANCE * products[-1, -1]
+    r2 = min(1.0, float(coefficients @ covariance[:-1, -1] / covariance[-1, -1])) if varies else None
+    return Line(float(means[-1] - means[:-1] @ coefficients), coefficients.tolist(), r2)
+
+
+def least_squares(blocks: Blocks) -> dict[str, Line]:
+    """Each population's linear fit to its train rows. Executors sum the products; only their small matrix is solved."""
+    return {population: solve_line(sums) for population, sums in blocks.total(_column_products).items()}
 
 
 def _column_products(block: Block) -> Iterator[tuple[str, np.ndarray]]:

@@ -31,6 +31,7 @@ SQL_OF = {
     profiling.profile_dataset: profiling_sql.DATASET_PROFILE_SQL,
     profiling.validate_dataset: profiling_sql.VALIDATION_SUMMARY_SQL,
     profiling.column_missingness: profiling_sql.COLUMN_MISSINGNESS_SQL,
+    profiling.missingness_by_segment: profiling_sql.SEGMENT_GAPS_SQL,
     profiling.target_distribution: profiling_sql.TARGET_DISTRIBUTION_SQL,
     profiling.records_per_player: profiling_sql.RECORDS_PER_PLAYER_SQL,
     profiling.duplicate_records: profiling_sql.DUPLICATE_RECORDS_SQL,
@@ -89,6 +90,7 @@ SQL_OF = {
     explorer.stored_largest_errors: explorer_sql.STORED_LARGEST_ERRORS_SQL,
     explorer.population_comparison_panels: explorer_sql.COMPARISON_PANELS_SQL,
     explorer.error_histogram: explorer_sql.ERROR_HISTOGRAM_SQL,
+    explorer.actual_vs_predicted_grid: explorer_sql.RATING_GRID_SQL,
     explorer.largest_error_bars: explorer_sql.ERROR_BARS_SQL,
     explorer.prediction_filter_bounds: explorer_sql.FILTER_BOUNDS_SQL,
     explorer.filter_match_counts: explorer_sql.MATCH_COUNTS_SQL,

@@ -81,7 +81,8 @@ def test_the_other_commands_store_their_results(spark, delivery, odd_dir, tmp_pa
         "matches": ["export", "--requests", f"{odd_dir}/filter_requests.parquet", *predictions],
         "predictions": ["publish", *predictions],
         "scores": ["stream", "scores", "--input", arrivals, *models],
+        "quality": ["stream", "quality", "--input", arrivals],
     }
     runs = [lambda name=name: run(*commands[name], "--output", tmp_path / name) for name in commands]
-    assert run_together(spark, *runs, lambda: run("experiment", *data, "--epochs", 1)) == [0] * 11
+    assert run_together(spark, *runs, lambda: run("experiment", *data, "--epochs", 1)) == [0] * 12
     assert [name for name in commands if not (tmp_path / name / name).exists()] == []

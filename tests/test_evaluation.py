@@ -62,6 +62,13 @@ def test_an_overflowing_prediction_fails(spark, tmp_path):
         queries.score_players(spark, folder).collect()
 
 
+def test_a_feature_beyond_single_precision_fails(spark, tmp_path):
+    players = [made_up.player(1, mentality_composure=1e300)]
+    folder = made_up.write_tables(tmp_path, players=players, official_models=made_up.models())
+    with pytest.raises(Exception, match="feature is not finite"):
+        queries.apply_stored_preprocessing(spark, folder).collect()
+
+
 def test_the_written_evaluation_reads_back_and_a_rerun_replaces_it(spark, odd_dir, tmp_path):
     metrics = by_key(queries.evaluate_final_models(spark, odd_dir, tmp_path), "population")
     overview = by_key(queries.write_evaluation_document(spark, odd_dir, tmp_path), "population")

@@ -1,15 +1,19 @@
 import json
 import math
 
+import numpy as np
 import pytest
 
+from pitchwork.domain import NUMERIC_FEATURES
 from pitchwork.errors import DataError
 from pitchwork.operators import profiling
+from pitchwork.operators.populations import with_population
+from pitchwork.operators.redundancy import explained_by_features
 from pitchwork.operators.statistics import summarise_values
 from pitchwork.operators.validation import unexpected_feet, validation_report
 from pitchwork.plans import profiling as queries
-from tests.made_up import INF, NAN, player
-from tests.support import by_key
+from tests.made_up import INF, NAN, odd_players, player
+from tests.support import assert_same_rows, by_key
 
 
 @pytest.mark.parametrize(
@@ -73,6 +77,23 @@ def test_strict_category_check_names_the_values(table):
         unexpected_feet(table("players", [player(1, preferred_foot="Both"), player(2, preferred_foot="")]), strict=True)
 
 
+def test_redundancy_equals_a_fit_on_one_machine(table):
+    extras = [{"pace": float(row["height_cm"] + 2 * row["weak_foot"]), "wage_eur": 0.1} for row in odd_players()]
+    players = table("players", [row | extra for row, extra in zip(odd_players(), extras)]).repartition(3)
+    records, expected = with_population(players).toPandas().replace([INF, -INF], NAN), []
+    for population, features in NUMERIC_FEATURES.items():
+        for name in set(profiling.candidate_columns(players)) - set(features):
+            rows = records.loc[records.population == population, [*features, name]].dropna().to_numpy(float)
+            if len(rows):
+                inputs, target = np.column_stack([np.ones(len(rows)), rows[:, :-1]]), rows[:, -1]
+                residuals = target - inputs @ np.linalg.lstsq(inputs, target)[0]
+                r2 = 1 - residuals.var() / target.var() if np.ptp(target) else None
+                expected.append((population, name, len(rows), r2))
+    found = by_key(explained_by_features(players), "population", "column_name")
+    assert_same_rows(found.values(), expected, tolerance=1e-7)
+    assert (found["outfield", "pace"].r2, found["outfield", "wage_eur"].r2) == (pytest.approx(1), None)
+
+
 def test_profile_document(spark, odd_dir, tmp_path):
     headline = queries.profile_dataset(spark, odd_dir, tmp_path).first()
     document = json.loads((tmp_path / "profile.json").read_text())

@@ -1,5 +1,7 @@
 """A streaming job that is stopped and started again ends with exactly the batch result."""
 
+from functools import partial
+
 import pytest
 
 from pitchwork.plans import streams
@@ -7,7 +9,7 @@ from pitchwork.plans.streams_sql import ARRIVAL_SCORES_SQL, DAILY_ERRORS_SQL, ED
 from pitchwork.sources.models import load_models
 from pitchwork.sources.snapshots import SnapshotTable
 from pitchwork.streaming import monitors
-from pitchwork.streaming.feeds import wait_for, watch_folder
+from pitchwork.streaming.feeds import Destination, wait_for, watch_folder
 from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -25,7 +27,7 @@ def run_in_two_sittings(spark, tmp_path, name, rows, schema, job):
     for sitting in range(2):
         made_up.write_file(tmp_path / "in" / f"{sitting}.parquet", name, rows[sitting::2])
         forget_last_commit(tmp_path)
-        wait_for(*job(watch_folder(spark, tmp_path / "in", schema, files_per_batch=1), output_dir=tmp_path))
+        wait_for(*job(watch_folder(spark, tmp_path / "in", schema, files_per_batch=1), Destination(tmp_path)))
 
 
 @pytest.mark.parametrize(
@@ -45,10 +47,7 @@ def test_totals_survive_a_restart(spark, odd_dir, tmp_path, job, name, schema, k
 
 def test_scores_are_appended_exactly_once(spark, odd_dir, tmp_path):
     rows, models = made_up.odd_players(), load_models(spark, f"{odd_dir}/official_models.parquet", "final")
-
-    def job(arrivals, output_dir):
-        return monitors.score_arrivals(arrivals, models, output_dir)
-
+    job = partial(monitors.score_arrivals, models=models)
     run_in_two_sittings(spark, tmp_path, "players", rows, monitors.SCORING_INPUT, job)
     scores = spark.read.parquet(f"{tmp_path}/scores")
     assert_matches_sql(scores, ARRIVAL_SCORES_SQL, odd_dir)
@@ -61,7 +60,8 @@ def test_a_late_epoch_revises_a_stop(spark, table, tmp_path):
     steps = [([logs[0], logs[1], logs[3]], ("stop", 4, 1, 3.0)), ([logs[2], logs[1]], ("running", 4, 3, 2.0))]
     for number, (arrived, expected) in enumerate(steps):
         made_up.write_file(tmp_path / "in" / f"{number}.parquet", "epoch_logs", arrived)
-        wait_for(*monitors.track_trials(watch_folder(spark, tmp_path / "in", monitors.EPOCH_INPUT), trials, tmp_path))
+        arrivals = watch_folder(spark, tmp_path / "in", monitors.EPOCH_INPUT)
+        wait_for(*monitors.track_trials(arrivals, Destination(tmp_path), trials))
         assert_same_rows(SnapshotTable(spark, tmp_path / "trial_status").read(), [(1, *expected)])
 
 
@@ -69,3 +69,5 @@ def test_a_backfill_takes_several_batches_and_running_it_again_adds_nothing(spar
     first = streams.stream_daily_errors(spark, odd_dir, tmp_path).collect()
     assert_same_rows(streams.stream_daily_errors(spark, odd_dir, tmp_path), first)
     assert len(list(tmp_path.glob("progress/daily_errors/commits/[0-9]*"))) == 3
+    assert len(list(tmp_path.glob("progress/daily_errors/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -66,7 +66,7 @@ def filter_predictions(
 ) -> DataFrame:
     """The predictions that match one filter, largest absolute error first. An unsound filter is an error.
 
-    The filter is judged by the same rules as a stored request, and becomes predicates that reach the scan.
+    The filter is checked by the same rules as a stored request, and becomes predicates that reach the scan.
     """
     ends = [None if end is None else float(end) for pair in (rating_range, error_range) for end in pair or (None, None)]
     asked = dict(zip(("rating_low", "rating_high", "error_low", "error_high"), ends, strict=True))

@@ -16,21 +16,28 @@ ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 # An input below this size is less than Spark gives one task to read, and often too few row groups for all cores.
-SMALL_INPUT_BYTES = 32 * 1024**2
+SMALL_INPUT_BYTES = 16 * 1024**2
 
+# Parquet written like this is about as large as its rows are in memory.
+UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size of ``df``. For a stored table this is its real size."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of everything that ``df`` reads, known without running a job.
+
+    The optimizer's figure for ``df`` itself is no bound: it takes every array to hold a single item.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def is_small(df: DataFrame) -> bool:
-    return estimated_bytes(df) < SMALL_INPUT_BYTES
+    return input_bytes(df) < SMALL_INPUT_BYTES
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
@@ -61,12 +68,12 @@ def salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> t
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many facts to the few rows of their key. ``how`` is inner, left, left_semi or left_anti.
 
-    The lookup is broadcast if its size allows, so the facts are not shuffled. The optimizer takes an aggregate or
-    a filter to be as large as its input, so a lookup that seems too large is first stored and measured. If it
-    really is too large, both sides are shuffled with the hot keys salted.
+    The lookup is broadcast if its size allows, so the facts are not shuffled. One that comes from a larger
+    input may still be small, so it is stored without compression and measured. If it really is too large, both
+    sides are shuffled with the hot keys salted.
     """
     if not fits_broadcast(lookup):
-        lookup = staged(lookup)
+        lookup = staged(lookup, **UNCOMPRESSED)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     facts, lookup = salt_hot_keys(facts, lookup, keys)

@@ -56,7 +56,7 @@ contents AS (
         bool_or(try_cast(target AS DOUBLE) NOT BETWEEN 0 AND 100) AS wild,
         bool_or(foot NOT IN ('Right', 'Left')) AS odd_foot
     FROM (SELECT file_name, {_text("overall")} AS target, {_text("preferred_foot")} AS foot FROM data) GROUP BY ALL),
-judged AS (
+described AS (
     SELECT *, list_contains(header, 'overall') AS has_target, list_sort(list_filter(
         {text_list(["player_id", "overall", *ALL_FEATURES])}, lambda x: NOT list_contains(header, x))) AS lacking
     FROM files LEFT JOIN contents USING (file_name))
@@ -69,7 +69,7 @@ SELECT file_name,
     if(readable, lacking, NULL) AS missing_columns, if(readable, row_count, NULL) AS row_count,
     if(readable, len(header), NULL)::INT AS column_count,
     if(readable AND has_target, row_count - coalesce(targets, 0), NULL) AS missing_targets
-FROM judged
+FROM described
 """
 
 COLUMN_TYPES_SQL = f"""

@@ -74,7 +74,7 @@ def target_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each unused numeric column the features already explain, to judge whether it would add anything."""
+    """How much of each unused numeric column the features already explain, to tell whether it would add anything."""
     return redundancy.explained_by_features(inputs.players(spark, data_dir))
 
 

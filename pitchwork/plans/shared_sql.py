@@ -98,12 +98,12 @@ def walked(trials: str = "trials") -> str:
     streaks AS (
         SELECT *, count(*) FILTER (improved) OVER (PARTITION BY trial_id, patience ORDER BY epoch) AS streak
         FROM marked),
-    judged AS (
+    decided AS (
         SELECT *, patience IS NOT NULL AND greatest(patience, 1) <=
             count(*) FILTER (NOT improved) OVER (PARTITION BY trial_id, patience, streak ORDER BY epoch) AS stops
         FROM streaks),
     walked AS (
-        SELECT * FROM judged
+        SELECT * FROM decided
         QUALIFY epoch <= coalesce(min(epoch) FILTER (stops) OVER (PARTITION BY trial_id, patience), epoch))"""
 
 

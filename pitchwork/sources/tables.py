@@ -40,10 +40,10 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite")
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, **options: str) -> DataFrame:
     """``df`` as a new table in the shared folder. Unlike a checkpoint, that tells the optimizer its real size."""
     path = work_folder(df.sparkSession, "staged")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

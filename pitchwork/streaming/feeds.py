@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pitchwork.errors import require_columns, require_integer
-from pitchwork.operators.skew import estimated_bytes, is_small
+from pitchwork.operators.skew import input_bytes, is_small
 from pitchwork.session import SHUFFLE_PARTITIONS
 from pitchwork.sources.files import require_path
 from pitchwork.sources.snapshots import SnapshotTable
@@ -100,7 +100,7 @@ def backfill(
 def _state_settings(table: DataFrame) -> dict[str, str]:
     """State to suit a stored table. Each partition costs files in every batch, and Spark never merges them."""
     most = int(table.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    enough = max(FEWEST_STATE_PARTITIONS, estimated_bytes(table) // INPUT_BYTES_PER_STATE_PARTITION)
+    enough = max(FEWEST_STATE_PARTITIONS, input_bytes(table) // INPUT_BYTES_PER_STATE_PARTITION)
     return {SHUFFLE_PARTITIONS: str(min(most, enough)), **({} if is_small(table) else STATE_ON_DISK)}
 
 

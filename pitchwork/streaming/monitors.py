@@ -102,12 +102,12 @@ def track_trials(epoch_logs: DataFrame, into: Destination, trials: DataFrame) ->
     """Keep whether each trial should stop, has finished or is running current in ``trial_status``.
 
     A late epoch can revise any earlier decision, so the state is the set of a trial's epochs, and the trials that a
-    batch touches are judged afresh. The greatest epoch cap bounds that set.
+    batch touches are decided afresh. The greatest epoch cap bounds that set.
     """
     logged = named(logged="collect_set(struct(epoch, nanvl(val_mae, NULL) AS val_mae))")
     histories = within_greatest_cap(epoch_logs, trials).groupBy("trial_id").agg(*logged)
 
-    def judge(changed: DataFrame) -> DataFrame:
+    def decide(changed: DataFrame) -> DataFrame:
         return trial_status(trials, changed.selectExpr("trial_id", "inline(logged)"))
 
-    return [into.keep_current(histories, ["trial_id"], "trial_status", judge)]
+    return [into.keep_current(histories, ["trial_id"], "trial_status", decide)]

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder("pitchwork-tests").master("local[*]").config(map=settings).getOrCreate()
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = session_builder("pitchwork-tests").master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -14,7 +14,7 @@ from pitchwork.plans import errors, evaluation, explorer, profiling
 from pitchwork.session import checkpointed, shared_folder, work_folder
 from pitchwork.sources.files import Versions
 from pitchwork.sources.tables import write_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 
 def plan_of(df, capsys) -> str:
@@ -36,6 +36,14 @@ def test_a_salted_join_gives_the_plain_result(spark, skewed, large_plans, capsys
     assert_same_rows(joined, skewed.join(lookup, "key", how))
 
 
+def test_a_lookup_is_broadcast_by_its_own_uncompressed_size(spark, skewed, tmp_path, capsys):
+    source = write_table(spark.range(50_000).toDF("key"), f"{tmp_path}/source")
+    few, wide = source.where("key < 9"), source.where("key < 2000").selectExpr("key", "array_repeat(0D, 40) AS zeros")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert SALT not in plan_of(lookup_join(skewed, few, ["key"]), capsys)
+        assert SALT in plan_of(lookup_join(skewed, wide, ["key"]), capsys)
+
+
 def test_only_the_hot_key_is_split(spark, skewed, large_plans):
     facts, lookup = salt_hot_keys(skewed, spark.range(99).toDF("key"), ["key"])
     assert max(Counter((row.key, row[SALT]) for row in facts.collect()).values()) < 40

@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from pitchwork.domain import POPULATIONS
 from pitchwork.errors import DataError, ModelError, SettingsError, TrainingError
@@ -99,6 +100,22 @@ def test_blocks_hold_every_row_once_and_spread_copies(prepared, many_shards):
     assert max(size[0] for size in sizes.values()) < 90
 
 
+def test_lost_caches_and_retried_tasks_change_no_sum(spark, prepared, many_shards):
+    def column_sums(block):
+        yield block.population, block.features.sum(axis=0)
+
+    def failing_once(block):
+        yield from column_sums(block)
+        if block.shard % 2 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a made-up executor failure")
+
+    with prepared.blocks() as blocks:
+        undisturbed = blocks.total(column_sums)
+        spark.catalog.clearCache()
+        disturbed = blocks.total(failing_once)
+    assert all(np.array_equal(undisturbed[population], disturbed[population]) for population in POPULATIONS)
+
+
 def test_training_is_the_same_however_the_rows_lie_and_whatever_the_test_rows_hold(spark, table, prepared, many_shards):
     first = training.run_trials(prepared, baseline_settings(**SHORT))
     tested = {(row.player_id, row.game_version) for row in prepared.records.where("split = 'test'").collect()}
@@ -213,6 +230,14 @@ def test_continued_training_equals_adam_on_one_machine(spark, odd_dir, players,
         assert model.network.parameters == pytest.approx(best[population], abs=1e-9)
 
 
+@pytest.mark.parametrize("outfield_players", [2, 9])
+def test_continued_training_skips_a_population_without_train_rows(spark, tmp_path, outfield_players):
+    rows = [made_up.player(0, keeper=True), *(made_up.player(one + 1) for one in range(outfield_players))]
+    folder = made_up.write_tables(tmp_path, players=rows, official_models=made_up.models())
+    updates = queries.continue_stored_model_training(spark, folder).collect()
+    assert [row.population for row in updates] == ["outfield"] * (10 if outfield_players > 2 else 0)
+
+
 def test_simple_baselines_equal_least_squares_with_dependent_columns(spark, tmp_path):
     folder = made_up.write_tables(tmp_path, players=[row | {"weight_kg": row["age"]} for row in made_up.odd_players()])
     prepared = prepare(spark.read.parquet(f"{folder}/players.parquet"))

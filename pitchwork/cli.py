@@ -12,14 +12,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchwork.domain import POPULATIONS
 from pitchwork.errors import PitchworkError, SettingsError
 from pitchwork.jobs import audit, evaluation, inference, ingestion, preparation, release, run_archive, training, tuning
 from pitchwork.operators.deliveries import gate_files
+from pitchwork.operators.error_analysis import valid_predictions
+from pitchwork.operators.filters import DIRECTIONS, filter_predictions
 from pitchwork.operators.splitting import SplitRule
 from pitchwork.operators.validation import validation_report
 from pitchwork.plans.catalog import named_queries
 from pitchwork.session import checkpointed, start_session
 from pitchwork.sources.models import load_models
+from pitchwork.sources.prediction_files import read_predictions, write_csv
 from pitchwork.sources.run_folders import BASELINE_RECORD, TRAINING_RECORD
 from pitchwork.sources.tables import read_parquet, read_table, write_table
 from pitchwork.sources.text_files import read_csv_lines
@@ -88,6 +92,8 @@ def _stage(default: str) -> list[tuple]:
 
 
 def command(name: str, *options: list[tuple]) -> Callable:
+    """Register a function as a command. Its docstring is the help text, and what it returns the exit status."""
+
     def register(run: Callable) -> Callable:
         COMMANDS[name] = run, [option for group in options for option in group]
         return run
@@ -293,6 +299,26 @@ def _export(spark: SparkSession, args: Args) -> None:
     run_archive.export_matches(requests, predictions, args.output, args.folder_per_request)
 
 
+@command(
+    "filter",
+    _path("--predictions", "prediction CSV files, as the evaluate command writes them"),
+    OUTPUT,
+    _option("--population", choices=POPULATIONS),
+    _option("--rating-range", type=float, nargs=2, metavar=("LOW", "HIGH"), help="of the actual rating"),
+    _option("--error-range", type=float, nargs=2, metavar=("LOW", "HIGH"), help="of the absolute error"),
+    _option("--direction", choices=list(DIRECTIONS), default="all"),
+    _option("--player-id"),
+    SHOW,
+)
+def _filter(spark: SparkSession, args: Args) -> None:
+    """Write the predictions of one run that match a filter as CSV, largest error first."""
+    valid = valid_predictions(read_predictions(spark, args.predictions))
+    ranges = args.rating_range, args.error_range
+    matches = filter_predictions(valid, args.population, *ranges, args.direction, args.player_id)
+    write_csv(matches, f"{args.output}/matches")
+    matches.show(args.show)
+
+
 @command("publish", PREDICTIONS, OUTPUT)
 def _publish(spark: SparkSession, args: Args) -> None:
     """Write valid predictions as CSV and quarantine the others."""

@@ -117,6 +117,7 @@ def trial_record(trial: Trial) -> dict:
 
 
 def populations_of(settings: Sequence[Settings]) -> list[str]:
+    """The populations that the settings are for. None may occur twice."""
     populations = [own.population for own in settings]
     if not 0 < len(populations) == len(set(populations)):
         raise SettingsError("give one set of settings for each population to train")

@@ -61,6 +61,7 @@ def error_summary(valid: DataFrame, keys: Sequence[str] = PER_RUN) -> DataFrame:
 
 
 def error_direction(valid: DataFrame, keys: Sequence[str] = PER_RUN) -> DataFrame:
+    """The mean error, and the counts and rates of under-, over- and exact predictions."""
     return error_summary(valid, keys).drop(*accuracy())
 
 
@@ -85,6 +86,7 @@ def worst_first(*identity: str) -> list[Column | str]:
 
 
 def largest_errors(valid: DataFrame, keys: Sequence[str] = PER_RUN, limit: int = 10) -> DataFrame:
+    """The ``limit`` worst predictions of each group. Repeated rows take a rank each."""
     worst = top_k(valid, keys, worst_first(GROUP), limit, "error_rank")
     return worst.select(*keys, "error_rank", GROUP, *PREDICTION_VALUES)
 

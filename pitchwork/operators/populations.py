@@ -19,6 +19,7 @@ MODEL_COLUMNS = (*RECORD_KEY, *KEEPER_TESTS, TARGET, *ALL_FEATURES)
 
 
 def with_population(players: DataFrame) -> DataFrame:
+    """Label every record as goalkeeper or outfield."""
     return players.withColumn("population", F.expr(population_label(players.columns)))
 
 
@@ -39,8 +40,9 @@ def faulty_rows(df: DataFrame, fault: str) -> DataFrame:
 
 
 def faulty_records(players: DataFrame, fault: str) -> DataFrame:
-    """Faulty player records, cut to their key and what a model reads, so that no other column has to be scanned."""
-    return faulty_rows(players.select(*(name for name in players.columns if name in MODEL_COLUMNS)), fault)
+    """Faulty player records, cut to their origin and what a model reads, so that no other column is scanned."""
+    kept = [name for name in players.columns if name in (*MODEL_COLUMNS, "file_name", "line_no")]
+    return faulty_rows(players.selectExpr(*kept), fault)
 
 
 def select_features(players: DataFrame) -> DataFrame:

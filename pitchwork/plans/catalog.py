@@ -35,6 +35,7 @@ MODULES = (
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the query modules, by its name."""
     return {
         name: function
         for module in MODULES

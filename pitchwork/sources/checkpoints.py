@@ -28,6 +28,8 @@ from pitchwork.training.trainer import Epoch, Trial
 
 @dataclass(frozen=True)
 class Checkpoint:
+    """A trial with the preprocessing, the split and the number of shards it was trained on."""
+
     trial: Trial
     state: FeatureState
     rule: SplitRule

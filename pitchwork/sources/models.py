@@ -48,6 +48,7 @@ def load_models(spark: SparkSession, path: str, stage: str) -> dict[str, StoredM
 
 
 def write_models(spark: SparkSession, path: str, stage: str, models: Models) -> None:
+    """Store models as a table of their own, which :func:`load_models` reads under ``stage``."""
     rows = [
         {"model_name": f"{population}_{stage}", "stage": stage, **asdict(model.state), **model.network.to_lists()}
         for population, model in models.items()
@@ -66,6 +67,7 @@ def write_states(spark: SparkSession, path: str, states: States) -> DataFrame:
 
 
 def load_states(spark: SparkSession, path: str) -> dict[str, FeatureState]:
+    """Restore stored states. Another schema version is refused."""
     return states_from_table(read_parquet(spark, path))
 
 

@@ -30,6 +30,8 @@ SplitSizes = Mapping[tuple[str, str], Row]
 
 
 class Block(NamedTuple):
+    """One shard of a split: a matrix with a row of features per record, and their targets."""
+
     population: str
     split: str
     shard: int

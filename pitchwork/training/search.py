@@ -19,6 +19,8 @@ SAME_RATE = 1e-9
 
 
 class Candidate(NamedTuple):
+    """A trial and its place, from 1, in its population's search."""
+
     trial_index: int
     stage: str
     trial: Trial

@@ -26,6 +26,8 @@ AMPLE_STEPS = 1000
 
 
 class Epoch(NamedTuple):
+    """An epoch's sample-weighted batch loss, and the metrics on all validation rows after it."""
+
     epoch: int
     train_loss: float
     val_loss: float
@@ -123,6 +125,7 @@ def train(
 
 
 def error_sums(network: Network, block: Block) -> np.ndarray:
+    """The block's summed absolute and squared errors."""
     errors = network.predict(block.features) - block.targets
     return np.array([np.abs(errors).sum(), np.square(errors).sum()])
 

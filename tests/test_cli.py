@@ -55,6 +55,15 @@ def test_check_sets_the_exit_status(odd_dir, tmp_path):
     assert run("check", "--output", tmp_path) == 2
 
 
+def test_filter_writes_the_matches_of_one_run(tmp_path):
+    made_up.write_run_folder(tmp_path)
+    paths = ["--predictions", tmp_path / "predictions", "--output", tmp_path]
+    assert run("filter", *paths, "--direction", "under", "--error-range", 1, 9) == 0
+    files = sorted(tmp_path.glob("matches/*.csv"))
+    assert [row["player_id"] for file in files for row in csv.DictReader(file.read_text().splitlines())] == ["4", "2"]
+    assert run("filter", *paths, "--player-id", "12.5") == 2
+
+
 def test_from_a_delivery_to_a_checked_release(spark, delivery, tmp_path):
     release = tmp_path / "release"
     paths = ["--data", tmp_path / "records", "--models", release / "models", "--output", release]

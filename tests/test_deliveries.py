@@ -21,7 +21,7 @@ HEADER = "player_id,game_version,game_update,overall"
 
 def test_fields_are_cut_as_the_standard_library_cuts_them(spark):
     dice = random.Random(0)
-    lines = {"".join(dice.choices('"",,aé ', k=dice.randint(1, 10))) for _ in range(4000)}
+    lines = {"".join(dice.choices('"",,aé𝔸 ', k=dice.randint(1, 10))) for _ in range(4000)}
     shape = outline("line")
     rows = spark.createDataFrame([(line,) for line in lines], "line string").selectExpr(
         "line", has_open_quote(shape), field_count(shape), field_texts("line")

@@ -1,5 +1,7 @@
 """Answering explorer filter requests against the valid predictions of their run."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,11 +11,11 @@ from pitchwork.domain import GROUP, POPULATIONS, PREDICTION_COLUMNS
 from pitchwork.errors import SettingsError
 from pitchwork.functions.numeric import INFINITY, is_finite
 from pitchwork.functions.predictions import KNOWN_POPULATION
-from pitchwork.functions.sql import all_of, choose, first_match, literal, named, one_of
+from pitchwork.functions.sql import all_of, choose, first_match, literal, named, one_of, struct_of
 from pitchwork.operators.error_analysis import worst_first
 from pitchwork.operators.ranking import with_running_totals
-from pitchwork.operators.skew import SALT, lookup_join, salt_hot_keys
-from pitchwork.sources.tables import local_table
+from pitchwork.operators.skew import SALT, UNCOMPRESSED, lookup_join, salt_hot_keys, spread
+from pitchwork.sources.tables import local_table, staged
 
 REQUEST_SCHEMA = """
     request_id bigint, run_id bigint, population string, rating_low double, rating_high double,
@@ -23,13 +25,29 @@ REQUEST_SCHEMA = """
 # The signs of the error that each direction admits.
 DIRECTIONS = {"all": (-1, 0, 1), "under": (-1,), "over": (1,)}
 
-# Counting compares a prediction with at most this many requests one by one.
+# Up to this many requests in one scope are simply compared with each of its predictions.
 MAX_DIRECT_REQUESTS = 64
 
 # A request looks either at a whole run or at one player in it. Joining on this keeps player requests cheap.
 SCOPE = ["run_id", "whole_run", "wanted_player"]
 
 _ID_TEXT = r"r'\A\p{IsWhite_Space}*+([+-]?+[0-9]++)?+\p{IsWhite_Space}*+\z'"
+
+# Whole rating points by tenths of a point of error: at most 101 * 51 cells per population and sign.
+_CELL = struct_of(
+    population="population",
+    sign="int(signum(error))",
+    rating="int(least(100, greatest(0, actual_overall)))",
+    error="int(10 * least(5, greatest(0, absolute_error)))",
+)
+_OVERLAPS = all_of(
+    [
+        "array_contains(populations, cell.population)",
+        "array_contains(signs, cell.sign)",
+        "least_rating <= rating_high AND greatest_rating >= rating_low",
+        "least_error <= error_high AND greatest_error >= error_low",
+    ]
+)
 _MATCHES = all_of(
     [
         "array_contains(populations, population)",
@@ -89,12 +107,15 @@ def filter_predictions(
 
 
 def matching_predictions(requests: DataFrame, valid: DataFrame) -> DataFrame:
-    """Every sound request's predictions, numbered from the largest absolute error down in ``row_no``."""
+    """Every sound request's predictions, numbered from the largest absolute error down in ``row_no``.
+
+    In a much-asked run, a request meets only the predictions in the grid cells that it overlaps.
+    """
     # The input partition breaks ties, so that many copies of one row do not pile up in one task.
     offered = _offer(valid.selectExpr("run_id", *PREDICTION_COLUMNS, "spark_partition_id() AS origin"))
-    matches = _matches(_filters(requests), offered).selectExpr("request_id", *PREDICTION_COLUMNS, "origin", "1 AS rows")
-    numbered = with_running_totals(matches, ["request_id"], [*worst_first(GROUP), "population", "origin"], "rows")
-    return numbered.selectExpr("request_id", "rows_before + 1 AS row_no", *PREDICTION_COLUMNS)
+    matches = _answer(_filters(requests), offered, _matches_by_cell, *PREDICTION_COLUMNS, "origin")
+    numbered = with_running_totals(matches, ["request_id"], [*worst_first(GROUP), "population", "origin"], "found")
+    return numbered.selectExpr("request_id", "found_before + 1 AS row_no", *PREDICTION_COLUMNS)
 
 
 def match_counts(requests: DataFrame, valid: DataFrame) -> DataFrame:
@@ -103,15 +124,8 @@ def match_counts(requests: DataFrame, valid: DataFrame) -> DataFrame:
     Comparing every request of a much-asked run with every prediction would be quadratic. Such runs are counted
     with a range index per block of predictions instead.
     """
-    filters = _filters(requests)
     offered = _offer(valid.select("run_id", GROUP, "population", "actual_overall", "error", "absolute_error"))
-    busy = filters.groupBy(*SCOPE).count().where(f"count > {MAX_DIRECT_REQUESTS}").select(*SCOPE)
-    if busy.isEmpty():
-        found = _matches(filters, offered).selectExpr("request_id", "1L AS found")
-    else:
-        direct = _matches(lookup_join(filters, busy, SCOPE, "left_anti"), offered)
-        indexed = _count_by_index(*(lookup_join(side, busy, SCOPE, "left_semi") for side in (filters, offered)))
-        found = direct.selectExpr("request_id", "1L AS found").union(indexed)
+    found = _answer(_filters(requests), offered, _count_by_index)
 
     per_population = {population: f"count_if(population = '{population}')" for population in POPULATIONS}
     sizes = valid.groupBy("run_id").agg(*named(everyone="count(*)", **per_population))
@@ -149,8 +163,33 @@ def _offer(valid: DataFrame) -> DataFrame:
     return valid.selectExpr("*", f"stack(2, true, 0L, false, bigint({GROUP})) AS (whole_run, wanted_player)")
 
 
-def _matches(filters: DataFrame, offered: DataFrame) -> DataFrame:
-    return lookup_join(offered, filters, SCOPE).where(_MATCHES)
+def _answer(filters: DataFrame, offered: DataFrame, if_busy: Callable[..., DataFrame], *columns: str) -> DataFrame:
+    """``request_id``, the rows ``found`` and ``columns``: through ``if_busy`` where a scope has many requests."""
+    columns = ("request_id", "found", *columns)
+    busy = filters.groupBy(*SCOPE).count().where(f"count > {MAX_DIRECT_REQUESTS}").select(*SCOPE)
+    if busy.isEmpty():
+        return _matches(filters, offered, SCOPE).select(*columns)
+    direct = _matches(lookup_join(filters, busy, SCOPE, "left_anti"), offered, SCOPE)
+    indexed = if_busy(*(lookup_join(side, busy, SCOPE, "left_semi") for side in (filters, offered)))
+    return direct.select(*columns).union(indexed.select(*columns))
+
+
+def _matches(filters: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
+    return lookup_join(offered, filters, keys).where(_MATCHES).selectExpr("*", "1L AS found")
+
+
+def _matches_by_cell(filters: DataFrame, offered: DataFrame) -> DataFrame:
+    placed = spread(offered).select("*", *named(cell=_CELL))
+    extents = named(
+        least_rating="min(actual_overall)",
+        greatest_rating="max(actual_overall)",
+        least_error="min(absolute_error)",
+        greatest_error="max(absolute_error)",
+    )
+    cells = placed.groupBy(*SCOPE, "cell").agg(*extents)
+    overlapped = lookup_join(spread(filters), cells, SCOPE).where(_OVERLAPS).select(*filters.columns, "cell")
+    # This outgrows its inputs, so their size says nothing about it.
+    return _matches(staged(overlapped, **UNCOMPRESSED), placed, [*SCOPE, "cell"])
 
 
 def _count_by_index(filters: DataFrame, offered: DataFrame) -> DataFrame:

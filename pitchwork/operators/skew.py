@@ -70,7 +70,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     The lookup is broadcast if its size allows, so the facts are not shuffled. One that comes from a larger
     input may still be small, so it is stored without compression and measured. If it really is too large, both
-    sides are shuffled with the hot keys salted.
+    sides are shuffled with the hot keys salted. A lookup that multiplies the rows it reads must be stored first.
     """
     if not fits_broadcast(lookup):
         lookup = staged(lookup, **UNCOMPRESSED)

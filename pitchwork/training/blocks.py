@@ -13,9 +13,9 @@ from pitchwork.functions.predictions import squared_deviations
 from pitchwork.functions.sql import choose, named
 from pitchwork.session import checkpointed
 
-# A split is dealt over up to COMMON_SHARDS shards while each gets enough rows to be worth a task.
-# Beyond that, shards are added to keep every block small enough for one task's memory.
-MIN_SHARD_ROWS = 512
+# From one shard of MIN_SHARD_ROWS rows, shards grow in number and size alike until there are COMMON_SHARDS.
+# Beyond that, they are added only to keep every block small enough for one task's memory.
+MIN_SHARD_ROWS = 1500
 MAX_SHARD_ROWS = 250_000
 COMMON_SHARDS = 8
 
@@ -47,7 +47,7 @@ def measure_splits(records: DataFrame) -> SplitSizes:
 
 def shard_count(rows: int) -> int:
     """Depends on the data alone, never on the cluster, so training gives the same model anywhere."""
-    return max(min(math.ceil(rows / MIN_SHARD_ROWS), COMMON_SHARDS), math.ceil(rows / MAX_SHARD_ROWS))
+    return max(min(math.ceil(math.sqrt(rows / MIN_SHARD_ROWS)), COMMON_SHARDS), math.ceil(rows / MAX_SHARD_ROWS))
 
 
 class Blocks:

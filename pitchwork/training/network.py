@@ -85,14 +85,9 @@ class Network:
         at_output = 2 * errors
         at_second = at_output[:, None] * w3 * (second > 0)
         at_first = at_second @ w2 * (first > 0)
-        gradients = (
-            at_first.T @ features,
-            at_first.sum(axis=0),
-            at_second.T @ first,
-            at_second.sum(axis=0),
-            at_output @ second,
-            at_output.sum(),
-        )
+        ones = np.ones_like(at_output)
+        layers = ((at_first, features), (at_second, first), (at_output, second))
+        gradients = [part for slopes, inputs in layers for part in (slopes.T @ inputs, ones @ slopes)]
         return float(errors @ errors), np.concatenate(gradients, axis=None)
 
 
@@ -112,5 +107,6 @@ class Adam:
         self.steps += 1
         self.first_moment += (1 - FIRST_DECAY) * (gradient - self.first_moment)
         self.second_moment += (1 - SECOND_DECAY) * (gradient * gradient - self.second_moment)
-        spread = np.sqrt(self.second_moment / (1 - SECOND_DECAY**self.steps)) + EPSILON
-        network.parameters -= learning_rate / (1 - FIRST_DECAY**self.steps) * self.first_moment / spread
+        correction = math.sqrt(1 - SECOND_DECAY**self.steps)
+        step_size = learning_rate * correction / (1 - FIRST_DECAY**self.steps)
+        network.parameters -= step_size * self.first_moment / (np.sqrt(self.second_moment) + EPSILON * correction)

@@ -150,22 +150,28 @@ def _work(positions: dict[int, _Position], block: Block) -> Iterator[tuple[str,
 def _train_shard(position: _Position, block: Block) -> np.ndarray:
     """One shuffled pass over a shard: its mean loss, step count, weights and moments, each times its rows."""
     settings, rows = position.settings, len(block.targets)
-    network = Network(position.network.sizes, position.network.parameters.astype(np.float32))
+    network = Network(position.network.sizes, _single_precision(position.network.parameters))
     moments = (position.optimizer.first_moment, position.optimizer.second_moment)
-    optimizer = Adam(*(moment.copy() for moment in moments), position.optimizer.steps)
+    optimizer = Adam(*map(_single_precision, moments), position.optimizer.steps)
 
     batches, own_batches = (math.ceil(count / settings.batch_size) for count in (position.train_rows, rows))
     steps = min(batches, max(AMPLE_STEPS, own_batches), rows)
     order = np.random.default_rng([settings.random_state, position.epoch, block.shard]).permutation(rows)
     total_loss = 0.0
-    for share in np.array_split(order, steps):
-        loss, gradient = network.loss_and_gradient(block.features[share], block.targets[share])
-        optimizer.update(network, gradient / len(share), settings.learning_rate)
+    shares = (np.array_split(values.take(order, axis=0), steps) for values in (block.features, block.targets))
+    for features, targets in zip(*shares):
+        loss, gradient = network.loss_and_gradient(features, targets)
+        optimizer.update(network, gradient / len(targets), settings.learning_rate)
         total_loss += loss
     state = (network.parameters, optimizer.first_moment, optimizer.second_moment)
     return rows * np.concatenate([[total_loss / rows, optimizer.steps], *state])
 
 
+def _single_precision(vector: np.ndarray) -> np.ndarray:
+    """The moments of idle units fade towards subnormal numbers, which CPUs are slow at, so those become zero."""
+    return np.where(np.abs(vector) < 1e-30, 0, vector).astype(np.float32)
+
+
 def _average(position: _Position, sums: np.ndarray) -> _Position:
     means = sums / position.train_rows
     parameters, first_moment, second_moment = np.split(means[2:], 3)

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from functools import partial
 
 import pytest
 
@@ -17,6 +18,10 @@ def run(*words) -> int:
     return main([str(word) for word in words])
 
 
+def run_all(spark, *commands) -> list[int]:
+    return run_together(spark, *(partial(run, *words) for words in commands))
+
+
 @pytest.fixture
 def delivery(tmp_path):
     rows = made_up.clean_players(60, versions=2)
@@ -34,27 +39,28 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert all(query.__doc__ for query in named_queries().values())
 
 
-def test_gates_set_the_exit_status(delivery, odd_dir, tmp_path, capsys):
-    assert run("gate", "--csv", delivery) == 0
-    (delivery / "empty.csv").touch()
-    assert run("gate", "--csv", delivery) == 1
-    assert run("validate", "--data", delivery / "players.csv") == 0
-    assert run("validate", "--data", f"{odd_dir}/players.parquet", "--keyed") == 1
-    assert run("profile", "--data", tmp_path / "absent", "--output", tmp_path) == 2
+def test_gates_and_checks_set_the_exit_status(spark, delivery, odd_dir, tmp_path, capsys):
+    new, same, other = (tmp_path / name for name in ("new", "same", "other"))
+    for folder in (new, same, other):
+        made_up.write_run_folder(folder)
+    changed = made_up.changed(made_up.training_record(), "outfield.best_epoch", 1)
+    (other / "training.json").write_text(json.dumps(changed))
+    (tmp_path / "empty.csv").touch()
+    expected = {
+        ("gate", "--csv", delivery): 0,
+        ("gate", "--csv", tmp_path / "empty.csv"): 1,
+        ("validate", "--data", delivery / "players.csv"): 0,
+        ("validate", "--data", f"{odd_dir}/players.parquet", "--keyed"): 1,
+        ("profile", "--data", tmp_path / "absent", "--output", tmp_path): 2,
+        ("check", "--runs", new, "--reproduces", same, "--output", tmp_path / "first"): 0,
+        ("check", "--runs", new, "--reproduces", other, "--output", tmp_path / "second"): 1,
+        ("check", "--tables", odd_dir, "--output", tmp_path / "third"): 1,
+        ("check", "--output", tmp_path): 2,
+    }
+    assert dict(zip(expected, run_all(spark, *expected))) == expected
     assert "does not exist" in capsys.readouterr().err
 
 
-def test_check_sets_the_exit_status(odd_dir, tmp_path):
-    new, old = tmp_path / "new", tmp_path / "old"
-    made_up.write_run_folder(new)
-    made_up.write_run_folder(old)
-    assert run("check", "--runs", new, "--reproduces", old, "--output", tmp_path) == 0
-    (old / "training.json").write_text(json.dumps(made_up.changed(made_up.training_record(), "outfield.best_epoch", 1)))
-    assert run("check", "--runs", new, "--reproduces", old, "--output", tmp_path) == 1
-    assert run("check", "--tables", odd_dir, "--output", tmp_path) == 1
-    assert run("check", "--output", tmp_path) == 2
-
-
 def test_filter_writes_the_matches_of_one_run(tmp_path):
     made_up.write_run_folder(tmp_path)
     paths = ["--predictions", tmp_path / "predictions", "--output", tmp_path]
@@ -92,6 +98,6 @@ def test_the_other_commands_store_their_results(spark, delivery, odd_dir, tmp_pa
         "scores": ["stream", "scores", "--input", arrivals, *models],
         "quality": ["stream", "quality", "--input", arrivals],
     }
-    runs = [lambda name=name: run(*commands[name], "--output", tmp_path / name) for name in commands]
-    assert run_together(spark, *runs, lambda: run("experiment", *data, "--epochs", 1)) == [0] * 12
+    storing = [[*words, "--output", tmp_path / name] for name, words in commands.items()]
+    assert run_all(spark, *storing, ["experiment", *data, "--epochs", 1]) == [0] * 12
     assert [name for name in commands if not (tmp_path / name / name).exists()] == []

@@ -16,7 +16,7 @@ from pitchwork.operators.preprocessing import model_rows
 from pitchwork.operators.scoring import compare_predictors
 from pitchwork.operators.splitting import SplitRule
 from pitchwork.sources.files import write_document
-from pitchwork.training.full_batch import least_squares
+from pitchwork.training.linear import least_squares
 from pitchwork.training.search import BatchSearch, RateSearch, winner
 from pitchwork.training.settings import Settings
 from pitchwork.training.trainer import Trial, train
@@ -93,8 +93,7 @@ def compare_durations(
 def simple_baselines(players: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
     """Validation and test accuracy of predicting the train mean and of least squares on the networks' features."""
     prepared = prepare(players, rule=rule)
-    with prepared.blocks() as blocks:
-        fits = least_squares(blocks)
+    fits = least_squares(model_rows(prepared.records.where("split = 'train'"), prepared.states))
     means, lines = {}, {}
     for population, (intercept, coefficients, _) in fits.items():
         means[population] = literal(prepared.sizes[population, "train"].target_mean)

@@ -16,7 +16,7 @@ from pitchwork.errors import require_columns
 from pitchwork.functions.sql import array_of, named, quoted
 from pitchwork.operators.populations import with_population
 from pitchwork.operators.profiling import candidate_columns
-from pitchwork.training.full_batch import solve_line
+from pitchwork.training.linear import add_up, solve_line
 
 
 def explained_by_features(players: DataFrame) -> DataFrame:
@@ -28,17 +28,10 @@ def explained_by_features(players: DataFrame) -> DataFrame:
     require_columns(players, ALL_FEATURES)
     columns = candidate_columns(players)
     values = named(values=array_of(f"double({quoted(name)})" for name in columns))
-    keys = ["population", "column_name"]
-    return (
-        with_population(players)
-        .select("population", *values)
-        .mapInArrow(partial(_sum_products, columns), "population string, column_name string, sums array<double>")
-        .selectExpr(*keys, "posexplode(sums) AS (cell, total)")
-        .groupBy(*keys, "cell")
-        .agg(*named(total="sum(total)"))
-        .groupBy(*keys)
-        .applyInArrow(_fit, "population string, column_name string, pairs bigint, r2 double")
-    )
+    keys, keyed = ["population", "column_name"], "population string, column_name string"
+    rows = with_population(players).select("population", *values)
+    partials = rows.mapInArrow(partial(_sum_products, columns), f"{keyed}, sums array<double>")
+    return add_up(partials, *keys).groupBy(*keys).applyInArrow(_fit, f"{keyed}, pairs bigint, r2 double")
 
 
 def _sum_products(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +51,7 @@ def _sum_products(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iter
         yield pa.record_batch({"population": [population], "column_name": [name], "sums": [products.ravel()]})
 
 
-def _fit(key: tuple, cells: pa.Table) -> pa.Table:
-    sums = cells.sort_by("cell")["total"].to_numpy()
+def _fit(key: tuple, total: pa.Table) -> pa.Table:
+    sums = total["sums"][0].values.to_numpy()
     r2 = pa.array([solve_line(sums).r2], pa.float64())
     return pa.table({"population": [key[0]], "column_name": [key[1]], "pairs": [int(sums[0])], "r2": r2})

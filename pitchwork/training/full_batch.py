@@ -1,4 +1,4 @@
-"""Fits whose every step uses the exact sum over all train rows."""
+"""Training in which every update uses the exact gradient over all train rows."""
 
 import math
 from collections.abc import Iterator, Mapping
@@ -15,9 +15,6 @@ from pitchwork.training.trainer import error_sums, validation_metrics
 # Rows per matrix product, which bounds the memory taken by hidden activations.
 CHUNK_ROWS = 1024
 
-# A variance below this share of the mean square it was computed from is numerical noise, not information.
-RANK_TOLERANCE = 1e-12
-
 
 class Update(NamedTuple):
     """The train loss before an update, and the validation errors and weights after it."""
@@ -65,38 +62,3 @@ def _gradient_and_errors(networks: Mapping[str, Network], block: Block) -> Itera
         chunks = (slice(start, start + CHUNK_ROWS) for start in range(0, len(block.targets), CHUNK_ROWS))
         parts = (np.hstack(network.loss_and_gradient(block.features[rows], block.targets[rows])) for rows in chunks)
         yield f"train/{block.population}", sum(parts)
-
-
-class Line(NamedTuple):
-    """A linear fit, and the share of the target's variance it explains; None if the target is constant."""
-
-    intercept: float
-    coefficients: list[float]
-    r2: float | None
-
-
-def solve_line(sums: np.ndarray) -> Line:
-    """Least squares from the summed products of the columns (1, features, target) with each other.
-
-    Of equally good fits it gives the one with the smallest coefficients.
-    """
-    products = sums.reshape(math.isqrt(len(sums)), -1) / sums[0]
-    means = products[0, 1:]
-    covariance = products[1:, 1:] - np.outer(means, means)
-    variances, directions = np.linalg.eigh(covariance[:-1, :-1])
-    real = variances > RANK_TOLERANCE * np.trace(products[1:-1, 1:-1])
-    coefficients = directions[:, real] @ (covariance[:-1, -1] @ directions[:, real] / variances[real])
-    varies = covariance[-1, -1] > RANK_TOLERANCE * products[-1, -1]
-    r2 = min(1.0, float(coefficients @ covariance[:-1, -1] / covariance[-1, -1])) if varies else None
-    return Line(float(means[-1] - means[:-1] @ coefficients), coefficients.tolist(), r2)
-
-
-def least_squares(blocks: Blocks) -> dict[str, Line]:
-    """Each population's linear fit to its train rows. Executors sum the products; only their small matrix is solved."""
-    return {population: solve_line(sums) for population, sums in blocks.total(_column_products).items()}
-
-
-def _column_products(block: Block) -> Iterator[tuple[str, np.ndarray]]:
-    if block.split == "train":
-        columns = np.column_stack([np.ones(len(block.targets)), block.features, block.targets])
-        yield block.population, (columns.T @ columns).ravel()

@@ -1,10 +1,13 @@
 """Small files and folder listings, through the same Hadoop file systems that Spark reads and writes with."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from pitchwork.errors import DataError
+from pitchwork.session import work_folder
 
 
 def _locate(spark: SparkSession, path: str):
@@ -61,6 +64,18 @@ def write_document(spark: SparkSession, path: str, document: dict) -> None:
     write_text(spark, path, json.dumps(document, indent=2, allow_nan=False) + "\n")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared one. It is removed, with all that was written to it, when the block ends."""
+    folder = work_folder(spark, "temporary")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 class Versions:
     """Numbered entries in a folder. Nothing is changed in place, so a stop never damages an earlier entry."""
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwork.llm import line_dedup, mixing, packing
+from pitchwork.llm import embedding_dedup, jaccard_join, line_dedup, mixing, packing, substring_dedup, top_k_search
 from pitchwork.llm.rows import word_count
 from pitchwork.llm.storage import stored
 from pitchwork.operators.skew import spread
@@ -15,6 +15,8 @@ from pitchwork.sources.tables import read_table
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+QUERY_STRIDE = 20
+NEIGHBOURS = 20
 
 
 def default_curriculum(sources: Iterable[str | None]) -> mixing.Curriculum:
@@ -45,6 +47,35 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one of the group to keep."""
+    linked = embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if their five-word shingles have a similarity of 0.8 or more."""
+    return jaccard_join.jaccard_groups(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 among all other vectors that have the highest inner product with it."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_k_search.search_top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 400 bytes are removed, with a digest of what it keeps."""
+    cleaned = substring_dedup.remove_repeated_substrings(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three lines that occurred earlier in the corpus."""
     cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))

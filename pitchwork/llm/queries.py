@@ -6,7 +6,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwork.llm import embedding_dedup, jaccard_join, line_dedup, mixing, packing, substring_dedup, top_k_search
+from pitchwork.llm import (
+    embedding_dedup,
+    html_extraction,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    substring_dedup,
+    top_k_search,
+    toxicity,
+)
+from pitchwork.llm.labelled import Sample, is_held_out, labelled_sample
 from pitchwork.llm.rows import word_count
 from pitchwork.llm.storage import stored
 from pitchwork.operators.skew import spread
@@ -17,6 +29,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 QUERY_STRIDE = 20
 NEIGHBOURS = 20
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
 
 
 def default_curriculum(sources: Iterable[str | None]) -> mixing.Curriculum:
@@ -31,6 +45,11 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def training_sample(docs: DataFrame, data_dir: str, label_col: str) -> Sample:
+    """Examples from ``docs`` with the data folder's labels, none of them from the held-out quarter."""
+    return labelled_sample(docs, read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()), label_col)
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes and when, in the order in which training first sees them."""
     docs = spread(read_table(spark, data_dir, "documents"))
@@ -76,7 +95,33 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality, and whether that reaches 0.7."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality(training_sample(docs, data_dir, "quality"))
+    return _verdicts(quality.score_quality(docs, model), QUALITY_THRESHOLD)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without the menus, adverts, comments and other parts around it."""
+    tree = html_extraction.default_block_classifier(spark)
+    extracted = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"), tree)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that reaches 0.3."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(training_sample(docs, data_dir, "toxic"))
+    return _verdicts(toxicity.score_toxicity(docs, model), TOXICITY_THRESHOLD)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three lines that occurred earlier in the corpus."""
     cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
+
+
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

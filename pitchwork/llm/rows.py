@@ -17,6 +17,11 @@ def utf8(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
 
 
+def decoded(text: pa.BinaryScalar) -> str:
+    """In a task, the text that ``utf8`` sent. Bytes that are not UTF-8 become replacement characters."""
+    return text.as_py().decode(errors="replace")
+
+
 def word_count(text_col: str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")

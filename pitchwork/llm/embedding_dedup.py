@@ -30,6 +30,8 @@ TABLES_PER_PASS = 16
 CROWD_SAMPLE = 2048
 CROWD_HITS = 8
 
+LINKS_SCHEMA = "node long, root long, links long"
+
 
 @dataclass(frozen=True)
 class Hyperplanes:
@@ -117,7 +119,7 @@ def _find_links(distinct: DataFrame, threshold: float, miss_rate: float, seed: i
         coded = hashed.select("*", F.posexplode(F.slice("codes", first + 1, TABLES_PER_PASS)).alias("place", "code"))
         bucket = F.struct((F.col("place") + first).alias("table"), "code", F.array_size("vector").alias("length"))
         members = coded.select(bucket.alias("bucket"), "family", *plain.columns)
-        found.append(store(compare_in_tiles(members, verify, "node long, root long, links long", F.lit(TILE_ROWS), store)))
+        found.append(store(compare_in_tiles(members, verify, LINKS_SCHEMA, F.lit(TILE_ROWS), store)))
     return reduce(DataFrame.unionByName, found)
 
 

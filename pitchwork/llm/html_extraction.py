@@ -1,9 +1,12 @@
 """The main text of web pages, from shallow features of text blocks (Kohlschütter, Fankhauser and Nejdl, 2010)."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from pitchwork.errors import DataError, require_columns
 from pitchwork.llm.decision_tree import Split, as_column, grow_tree
@@ -16,11 +19,7 @@ from pitchwork.sources.tables import local_table
 # The tree is grown in one process. A labelled table with more blocks is refused.
 MAX_LABELLED_BLOCKS = 1_000_000
 
-BLOCKS_TYPE = pa.list_(
-    pa.struct(
-        {"text": pa.string(), "words": pa.int32(), "link_density": pa.float64(), "zone": pa.int32(), "heading": pa.int32()}
-    )
-)
+BLOCKS_TYPE = "array<struct<text: string, words: int, link_density: double, zone: int, heading: int>>"
 
 
 def fit_block_classifier(labelled: DataFrame, html_col: str = "html", text_col: str = "main_text") -> Split | bool:
@@ -57,16 +56,17 @@ def extract_main_text(pages: DataFrame, tree: Split | bool, html_col: str = "htm
     return spread(pages).withColumn("text", F.array_join(main, "\n"))
 
 
-def _map_blocks(html_col: str, use) -> Column:
+def _map_blocks(html_col: str, use: Callable[[Column, dict[str, Column]], Column]) -> Column:
     """An array with ``use(block, features)`` for each block of a page."""
+    arrow_type = to_arrow_type(DataType.fromDDL(BLOCKS_TYPE))
 
     def parse(pages: pa.Array) -> pa.Array:
-        return pa.array((text_blocks(decoded(html)) for html in pages), BLOCKS_TYPE)
+        return pa.array((text_blocks(decoded(html)) for html in pages), arrow_type)
 
     def each(blocks: Column, best_zone: Column) -> Column:
         return F.transform(blocks, lambda block, at: use(block, _features(blocks, at, best_zone)))
 
-    parsed = F.arrow_udf(parse, from_arrow_type(BLOCKS_TYPE))(utf8(html_col))
+    parsed = F.arrow_udf(parse, BLOCKS_TYPE)(utf8(html_col))
     return once(parsed, lambda blocks: once(_best_zone(blocks), lambda best_zone: each(blocks, best_zone)))
 
 

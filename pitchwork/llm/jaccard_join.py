@@ -48,7 +48,8 @@ def jaccard_groups(
 
     Documents link if the similarity of their sets of ``width``-word shingles is at least ``threshold``.
     """
-    return _grouped(docs, threshold, width, id_col, text_col).select(F.col("id").alias(id_col), "n_shingles", "component_id")
+    groups = _grouped(docs, threshold, width, id_col, text_col)
+    return groups.select(F.col("id").alias(id_col), "n_shingles", "component_id")
 
 
 def drop_near_duplicates(
@@ -58,7 +59,7 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of ``jaccard_groups``. Rows equal in id and text count as one."""
+    """Keep the row with the smallest id of each of the ``jaccard_groups``. Rows equal in id and text are one row."""
     row = free_name(docs, "row")
     leading = _grouped(docs, threshold, width, id_col, text_col).where("leads").select(F.struct("key", "id").alias(row))
     keyed = docs.withColumn(row, F.struct(digest(utf8(text_col)).alias("key"), F.col(id_col).alias("id")))
@@ -90,7 +91,7 @@ def similar_pairs(
         schema = f"one {text_type}, other {text_type}, similarity double"
         strangers = members.withColumn("family", F.lit(None).cast("long"))
         found = compare_in_tiles(strangers, pairs, schema, _rows_per_task(TILE_ROWS), store)
-        links = found.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"), "similarity")
+        links = found.withColumns({"one": F.least("one", "other"), "other": F.greatest("one", "other")})
         return stored(links.distinct().selectExpr("one.id AS left_id", "other.id AS right_id", "similarity"))
 
 
@@ -116,35 +117,41 @@ def _candidates(
     """The set size of each row; a ``node`` for each distinct text; and each neighbourhood's members with their sets."""
     require_columns(docs, [id_col, text_col])
     require_integer("width", width)
-    texts = spread(docs.select(digest(utf8(text_col)).alias("key"), F.col(id_col).alias("id"), utf8(text_col).alias("text")))
-    owner = F.col("key.high").alias("owner")
+    text, owner = utf8(text_col), F.col("key.high").alias("owner")
+    texts = spread(docs.select(digest(text).alias("key"), F.col(id_col).alias("id"), text.alias("text")))
+    sizes = store(_set_sizes(texts, width))
+    rows, shingles = sizes.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    distinct = sizes.where("n_shingles > 0").groupBy("key").agg(F.min("id").alias("id"))
+    distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+    places = find_neighbourhoods(texts.select(owner, "text"), rows, shingles, width, threshold)
+    places = store(places.select("owner", F.struct("band", "leader").alias("bucket")))
+    inhabited = store(places.groupBy("bucket").agg(F.count("*").alias("bucket_rows")).where("bucket_rows > 1"))
+    places = store(places.join(inhabited, "bucket").join(distinct.select("*", owner), "owner"))
+    sets = store(_sets(texts, places, width))
+    return sizes, distinct, places.select("bucket", "bucket_rows", "node", "id").join(sets, "node")
+
 
+def _set_sizes(texts: DataFrame, width: int) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             counts = [len(shingle_set(text, width)) for text in batch["text"].to_pylist()]
             yield pa.record_batch({"key": batch["key"], "id": batch["id"], "n_shingles": counts})
 
+    return texts.mapInArrow(measure, StructType([*texts.drop("text").schema, StructField("n_shingles", LongType())]))
+
+
+def _sets(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """The shingles of each node in ``places``. Matching the id too takes one copy of a text and spreads the others."""
+
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             sets = [shingle_set(text, width).tobytes() for text in batch["text"].to_pylist()]
             yield pa.record_batch({"node": batch["node"], "shingles": sets})
 
-    sizes = store(texts.mapInArrow(measure, StructType([*texts.schema[:2], StructField("n_shingles", LongType())])))
-    rows, shingles = sizes.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
-    distinct = sizes.where("n_shingles > 0").groupBy("key").agg(F.min("id").alias("id"))
-    distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-    places = find_neighbourhoods(texts.select(owner, "text"), rows, shingles, width, threshold)
-    places = store(places.select("owner", F.struct("band", "leader").alias("bucket")))
-    crowds = store(places.groupBy("bucket").agg(F.count("*").alias("bucket_rows")).where("bucket_rows > 1"))
-    places = store(places.join(crowds, "bucket").join(distinct.select("*", owner), "owner"))
-    needed = texts.join(places.select("key", "id", "node").distinct().toDF("same_key", "same_id", "node"), _same_row())
-    sets = store(spread(needed.select("node", "text").dropDuplicates(["node"])).mapInArrow(shingle, "node long, shingles binary"))
-    return sizes, distinct, places.select("bucket", "bucket_rows", "node", "id").join(sets, "node")
-
-
-def _same_row() -> Column:
-    return (F.col("key") == F.col("same_key")) & F.col("id").eqNullSafe(F.col("same_id"))
+    row = F.struct("key", "id").alias("row")
+    needed = texts.select(row, "text").join(places.select(row, "node").distinct(), "row").drop("row")
+    return needed.dropDuplicates(["node"]).mapInArrow(shingle, "node long, shingles binary")
 
 
 def _rows_per_task(most: int) -> Column:
@@ -160,8 +167,8 @@ def _spanning_links(members: DataFrame, threshold: Fraction, store: Store) -> Da
     forest = partial(_forest, threshold=threshold)
     slices = F.ceil(F.col("bucket_rows") / _rows_per_task(SLICE_ROWS))
     dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least(slices, F.lit(2)))))
-    sliced = dealt.withColumn("slice", F.pmod(F.xxhash64("node", "deal", "bucket"), slices)).groupBy("bucket", "deal", "slice")
-    links = sliced.applyInArrow(lambda rows: forest(Block.within(rows)), EDGE_SCHEMA)
+    sliced = dealt.withColumn("slice", F.pmod(F.xxhash64("node", "deal", "bucket"), slices))
+    links = sliced.groupBy("bucket", "deal", "slice").applyInArrow(lambda rows: forest(Block.within(rows)), EDGE_SCHEMA)
     roots = connected_components(links, store)
     unsettled = members.where(slices > 1).join(roots, "node", "left").withColumn("family", F.coalesce("root", "node"))
     return roots.union(compare_in_tiles(unsettled, forest, EDGE_SCHEMA, _rows_per_task(TILE_ROWS), store))

@@ -58,7 +58,7 @@ def labelled_sample(
     with workspace(docs.sparkSession) as store:
         marks = store(marks.where("label IN (0, 1)").join(texts, "id", "left_semi"))
         totals = dict(map(tuple, marks.groupBy("label").count().collect()))
-        drawn = [marks.where(F.col("label") == label).orderBy(F.xxhash64("id")).limit(max_class_rows) for label in (0, 1)]
+        drawn = [marks.where(f"label = {label}").orderBy(F.xxhash64("id")).limit(max_class_rows) for label in (0, 1)]
         examples = texts.join(F.broadcast(drawn[0].union(drawn[1])), "id").select("label", "text")
         examples = examples.where(F.octet_length("text") <= max_class_bytes).distinct()
         examples = store(examples.withColumn("lot", F.xxhash64("label", "text")))
@@ -75,7 +75,7 @@ def labelled_sample(
 
 
 def with_score(docs: DataFrame, log_odds: Callable[[str], float], text_col: str) -> DataFrame:
-    """Add or replace ``score``, the probability for which ``log_odds`` of the whole text stands. Nothing is shuffled."""
+    """Add or replace ``score``, the probability for which ``log_odds`` of the whole text stands."""
 
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(logistic(np.array([log_odds(decoded(text)) for text in texts], np.float64)))

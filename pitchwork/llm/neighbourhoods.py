@@ -5,7 +5,7 @@ packed into arrays, and only the shared ones come back. All holders of a signatu
 lowest holder, so a text is in few neighbourhoods however many signatures it shares.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -29,7 +29,7 @@ SAMPLE_HITS = 50
 MAX_HOT_SIGNATURES = 1_000_000
 
 HOLDER = np.dtype([("owner", "<i8"), ("band", "i1"), ("spare", "<i4")])
-SHARED_SCHEMA = "owner long, band byte, spare int, commonness int, leader long, signatures long"
+SHARED_SCHEMA = "owner long, band byte, spare int, commonness int, leader long"
 
 
 class HotSignatures(NamedTuple):
@@ -63,8 +63,9 @@ def find_neighbourhoods(texts: DataFrame, rows: int, shingles: int, width: int,
 
     packs = texts.mapInArrow(deal, "shard long, keys binary, holders binary")
     shared = packs.groupBy("shard").applyInArrow(shared_in_shard, SHARED_SCHEMA)
+    summed = shared.groupBy(*shared.columns).agg(F.count("*").alias("signatures"))
     commonest_first = Window.partitionBy("owner", "band").orderBy(F.desc("commonness"), F.desc("leader"))
-    counted = shared.withColumn("so_far", F.sum("signatures").over(commonest_first))
+    counted = summed.withColumn("so_far", F.sum("signatures").over(commonest_first))
     return counted.where("so_far > spare").select("owner", "band", "leader").distinct()
 
 
@@ -91,7 +92,7 @@ def _signed(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction)
         yield flushed()
 
 
-def _hot_signatures(texts: DataFrame, rows: int, sign) -> HotSignatures:
+def _hot_signatures(texts: DataFrame, rows: int, sign: Callable) -> HotSignatures:
     """The sample decides only where signatures are sent. Every holder of every signature is still found."""
     if rows < HOT_HOLDERS:
         return HotSignatures(*np.empty((3, 0), np.int64))
@@ -129,7 +130,7 @@ def _run_bounds(values: np.ndarray) -> np.ndarray:
 
 
 def _shared(keys: np.ndarray, holders: np.ndarray, hot: HotSignatures) -> pa.Table:
-    """For each holder, how many signatures it shares, by their leader and the magnitude of their number of holders.
+    """A row for each holder of each shared signature, with its leader and the magnitude of its number of holders.
 
     Within a shard, 32 bits stand for a signature. If two collide, they only make a needless candidate.
     """
@@ -146,5 +147,4 @@ def _shared(keys: np.ndarray, holders: np.ndarray, hot: HotSignatures) -> pa.Tab
     totals[is_hot], leaders[is_hot] = hot.holders[places], hot.leaders[places]
     columns = {name: sharing[name].copy() for name in HOLDER.names}
     columns |= {"commonness": np.repeat(np.frexp(totals)[1], counts), "leader": np.repeat(leaders, counts)}
-    summed = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-    return summed.rename_columns([*columns, "signatures"])
+    return pa.table(columns)

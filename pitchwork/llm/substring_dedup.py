@@ -83,7 +83,8 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int]
     crowd = excerpts.where("crowded").withColumn("variant", digest("data"))
     within = store(_variant_spans(crowd, length, anchor_lengths[1:], lots, store)).toDF("variant", "spans")
     placed = crowd.select("key", F.col("start").alias("base"), "variant").join(within, "variant")
-    spans = placed.select("key", "base", F.inline("spans")).selectExpr("key", "base + start AS start", "base + end AS end")
+    relative = placed.select("key", "base", F.inline("spans"))
+    spans = relative.selectExpr("key", "base + start AS start", "base + end AS end")
     return _merged(spans.union(_sorted_repeats(excerpts.where("NOT crowded"), length, lots)))
 
 
@@ -154,7 +155,8 @@ def _sorted_repeats(excerpts: DataFrame, length: int, lots: int) -> DataFrame:
         run_counts = np.diff(first_runs)[variant_of]
         rows, runs = np.repeat(np.arange(lot.num_rows), run_counts), ranges(first_runs[variant_of], run_counts)
         shift = (lot["start"].to_numpy() - bounds[variant_of])[rows]
-        return pa.table({"key": lot["key"].take(rows), "start": starts[runs] + shift, "end": stops[runs] + shift + length - 1})
+        ends = stops[runs] + shift + length - 1
+        return pa.table({"key": lot["key"].take(rows), "start": starts[runs] + shift, "end": ends})
 
     dealt = excerpts.select(F.pmod("anchor", F.lit(lots)).alias("lot"), "key", "start", "data")
     return dealt.groupBy("lot").applyInArrow(sort_lot, _keyed_schema(excerpts, "start long, end long"))
@@ -162,7 +164,8 @@ def _sorted_repeats(excerpts: DataFrame, length: int, lots: int) -> DataFrame:
 
 def _merged(spans: DataFrame) -> DataFrame:
     """Join each key's spans that overlap or touch. With starts and ends sorted apart, a gap shows between them."""
-    edges = spans.distinct().groupBy("key").agg(*(F.sort_array(F.collect_list(x)).alias(f"{x}s") for x in ("start", "end")))
+    lists = [F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")]
+    edges = spans.distinct().groupBy("key").agg(*lists)
     starts = F.filter("starts", lambda start, at: F.coalesce(start > F.get("ends", at - 1), F.lit(True)))
     ends = F.filter("ends", lambda end, at: F.coalesce(end < F.get("starts", at + 1), F.lit(True)))
     return edges.select("key", F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
@@ -173,4 +176,5 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         starts, ends = [0, *(span["end"] for span in removed)], [*(span["start"] for span in removed), len(text)]
         return b"".join(text[start:end] for start, end in zip(starts, ends))
 
-    return pa.array([text and remainder(text, cut) for text, cut in zip(texts.to_pylist(), spans.to_pylist())], pa.binary())
+    pairs = zip(texts.to_pylist(), spans.to_pylist())
+    return pa.array([removed and remainder(text, removed) for text, removed in pairs], pa.binary())

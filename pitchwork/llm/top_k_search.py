@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitchwork.errors import require_above, require_columns, require_integer
 from pitchwork.llm.sorted_lists import SortedLists
@@ -65,7 +66,7 @@ def search_top_k(
     asked = queries.select("*", length, _every(shards).alias("shard"), _one_of(blocks).alias("block"))
     held = candidates.select("*", length, _one_of(shards).alias("shard"), _every(blocks).alias("block"))
     keys = "length", "shard", "block"
-    winners = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(search, "query_id long, id long, score long")
+    winners = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(search, from_arrow_schema(MATCH_SCHEMA))
     best = top_k(winners, ["query_id"], [F.desc("score"), "id"], k, "rank")
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
@@ -75,7 +76,8 @@ def _quantized(vectors: DataFrame, scale: float, id_col: str, vector_col: str) -
     steps = F.transform(vector_col, lambda x: x.cast("double") * scale)
     square = F.aggregate(steps, F.lit(0.0), lambda total, step: total + F.pow(F.abs(step) + 1, 2))
     usable = vectors.where(F.col(id_col).isNotNull() & is_sound(vector_col) & (square < 9.2e18))
-    return usable.select(F.col(id_col).cast("long").alias("id"), F.transform(steps, lambda x: F.floor(x)).alias("vector"))
+    whole_steps = F.transform(steps, lambda step: F.floor(step))
+    return usable.select(F.col(id_col).cast("long").alias("id"), whole_steps.alias("vector"))
 
 
 def _part_count(vectors: DataFrame, components_per_part: int) -> int:

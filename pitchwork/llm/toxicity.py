@@ -54,7 +54,8 @@ class ToxicityModel:
 
     def log_odds(self, text: str) -> float:
         found = features(text)
-        return self.bias + self.length_weight * _length(found) + math.fsum(map(self.weights.get, self.weights.keys() & found))
+        offence = math.fsum(map(self.weights.get, self.weights.keys() & found))
+        return self.bias + self.length_weight * _length(found) + offence
 
 
 class SparseRows(NamedTuple):

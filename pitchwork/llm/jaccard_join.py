@@ -22,7 +22,7 @@ from pitchwork.errors import SettingsError, require_columns, require_integer
 from pitchwork.llm.components import EDGE_SCHEMA, connected_components, smallest_reachable, with_representatives
 from pitchwork.llm.neighbourhoods import find_neighbourhoods
 from pitchwork.llm.partenum import shingle_set
-from pitchwork.llm.rows import digest, free_name, in_slices, utf8
+from pitchwork.llm.rows import by_shuffle, digest, free_name, in_slices, utf8
 from pitchwork.llm.storage import Store, stored, workspace
 from pitchwork.llm.tiles import Block, compare_in_tiles
 from pitchwork.operators.skew import spread
@@ -63,7 +63,7 @@ def drop_near_duplicates(
     row = free_name(docs, "row")
     leading = _grouped(docs, threshold, width, id_col, text_col).where("leads").select(F.struct("key", "id").alias(row))
     keyed = docs.withColumn(row, F.struct(digest(utf8(text_col)).alias("key"), F.col(id_col).alias("id")))
-    return keyed.dropDuplicates([row]).join(leading.distinct(), row).drop(row)
+    return keyed.dropDuplicates([row]).join(by_shuffle(leading.distinct()), row).drop(row)
 
 
 def similar_pairs(
@@ -129,7 +129,7 @@ def _candidates(
     inhabited = store(places.groupBy("bucket").agg(F.count("*").alias("bucket_rows")).where("bucket_rows > 1"))
     places = store(places.join(inhabited, "bucket").join(distinct.select("*", owner), "owner"))
     sets = store(_sets(texts, places, width))
-    return sizes, distinct, places.select("bucket", "bucket_rows", "node", "id").join(sets, "node")
+    return sizes, distinct, sets.join(by_shuffle(places.select("bucket", "bucket_rows", "node", "id")), "node")
 
 
 def _set_sizes(texts: DataFrame, width: int) -> DataFrame:
@@ -150,7 +150,7 @@ def _sets(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"node": batch["node"], "shingles": sets})
 
     row = F.struct("key", "id").alias("row")
-    needed = texts.select(row, "text").join(places.select(row, "node").distinct(), "row").drop("row")
+    needed = texts.select(row, "text").join(by_shuffle(places.select(row, "node").distinct()), "row").drop("row")
     return needed.dropDuplicates(["node"]).mapInArrow(shingle, "node long, shingles binary")
 
 

@@ -20,7 +20,8 @@ from pitchwork.llm.partenum import shingle_set, signatures
 from pitchwork.llm.rows import in_slices
 from pitchwork.session import SHUFFLE_PARTITIONS
 
-SIGNATURES_PER_SHARD = 1_500_000
+# A shard takes about 250 MB in the task that sorts it.
+SIGNATURES_PER_SHARD = 3_000_000
 SIGNATURES_PER_FLUSH = 1_000_000
 
 # A signature with about this many holders is hot. They are found in a sample that holds SAMPLE_HITS of them.

@@ -50,6 +50,14 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def by_shuffle(lookup: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as one that grows with the corpus.
+
+    Spark then neither broadcasts it, on the strength of its compressed size, nor sorts the wide side.
+    """
+    return lookup.hint("shuffle_hash")
+
+
 def with_found(
     df: DataFrame, key: Column, found: DataFrame, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:

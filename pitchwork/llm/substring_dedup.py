@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchwork.errors import require_columns, require_integer
-from pitchwork.llm.rows import digest, in_slices, row_key, utf8, with_found
+from pitchwork.llm.rows import by_shuffle, digest, in_slices, row_key, utf8, with_found
 from pitchwork.llm.storage import Store, stored, workspace
 from pitchwork.llm.suffixes import DIGIT_BYTES, anchored_stretches, ranges, repeated_suffixes
 from pitchwork.operators.skew import spread
@@ -75,7 +75,7 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int]
 
     cuts = F.collect_set(F.struct("anchor", "crowded", "start", "windows")).alias("cuts")
     wanted = store(stretches.join(buckets, "anchor").groupBy("key").agg(cuts))
-    excerpts = _excerpts(texts.join(wanted, "key"), length)
+    excerpts = _excerpts(texts.join(by_shuffle(wanted), "key"), length)
     if not any_crowded:
         return _merged(_sorted_repeats(excerpts, length, lots))
 

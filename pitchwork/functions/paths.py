@@ -1,10 +1,14 @@
 """Recognising and removing machine-specific paths. Everything works on the text; no file system is asked."""
 
 import posixpath
+import re
 
 # A drive letter and a separator, or one or two separators and the start of a name.
 ABSOLUTE_PATH = r"\A(?:[A-Za-z]:[\\/]|[\\/]{1,2}[^\\/\p{IsWhite_Space}])"
 
+# A scheme with any host, if there is one, and the path within that file system.
+_LOCATION = re.compile(r"(?:([A-Za-z][\w+.-]*):(?://([^/]*))?(?=/|\Z))?(.*)", re.DOTALL)
+
 
 def looks_absolute(text: str) -> str:
     return f"({text} RLIKE r'{ABSOLUTE_PATH}')"
@@ -19,6 +23,8 @@ def segments(path: str) -> str:
 
 
 def portable(path: str, project_root: str) -> str:
-    """One of a job's own paths as it may be recorded: relative to the root if inside it, else its last name."""
-    relative = posixpath.relpath(path, project_root)
-    return posixpath.basename(posixpath.abspath(path)) if relative.split("/")[0] == ".." else relative
+    """An absolute path or URI as it may be recorded: relative to the root if inside it, else its last name."""
+    (*system, inner), (*root_system, root) = (_LOCATION.match(text).groups("") for text in (path, project_root))
+    relative = posixpath.relpath(f"/{inner}", f"/{root}")
+    inside = system == root_system and relative.split("/")[0] != ".."
+    return relative if inside else posixpath.basename(posixpath.normpath(f"/{inner}"))

@@ -1,6 +1,7 @@
 """Measuring stored models on the held-out test rows."""
 
 import time
+from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pitchwork.domain import DOCUMENT_VERSION, FEATURES, PREDICTION_COLUMNS, RECORD_KEY, SPLITS
 from pitchwork.errors import ModelError
-from pitchwork.functions.paths import portable
 from pitchwork.jobs.ingestion import Dataset
 from pitchwork.jobs.preparation import require_model_columns, screen
 from pitchwork.operators.associations import RAW_FEATURES, rank_correlations
@@ -25,12 +25,14 @@ from pitchwork.operators.scoring import with_errors
 from pitchwork.operators.splitting import SplitRule, split_records
 from pitchwork.session import checkpointed, run_together
 from pitchwork.sources.checkpoints import model_metadata
-from pitchwork.sources.files import write_document
-from pitchwork.sources.models import StoredModel, load_models
+from pitchwork.sources.files import recorded_path, write_document
+from pitchwork.sources.models import StoredModel, load_histories, load_models
 from pitchwork.sources.prediction_files import write_csv
 from pitchwork.sources.run_folders import EVALUATION_DOCUMENT, PREDICTION_FILES
 from pitchwork.sources.tables import write_table
 from pitchwork.training.blocks import measure_splits
+from pitchwork.training.settings import Settings
+from pitchwork.training.trainer import Epoch
 
 BY_POPULATION = ["population"]
 
@@ -74,10 +76,12 @@ def evaluate(
     stage: str = "final",
     rule: SplitRule = SplitRule(),
     project_root: str = ".",
+    histories_path: str | None = None,
 ) -> dict:
     """Score the test rows once; write them to ``predictions`` as CSV, and write and return ``evaluation.json``.
 
     Nothing is refitted. Unusable rows go to ``quarantine``, and recorded paths are relative to ``project_root``.
+    A checkpoint knows its training history; those of a model table can be given in the table ``histories_path``.
     """
     spark, started = dataset.spark, time.perf_counter()
     predictions_path = f"{output_dir}/{PREDICTION_FILES}"
@@ -86,8 +90,9 @@ def evaluate(
         records, models = split_and_load(dataset.rows, models_path, stage, rule)
         scored = with_errors(records.where("split = 'test'"), models).select(*PREDICTION_COLUMNS)
         predictions, sizes = run_together(spark, lambda: checkpointed(scored), lambda: measure_splits(records))
-        summaries, bands, worst, _ = run_together(
+        histories, summaries, bands, worst, _ = run_together(
             spark,
+            lambda: load_histories(spark, histories_path, models_path, stage) if histories_path else {},
             lambda: error_summary(predictions, BY_POPULATION).collect(),
             lambda: sorted(band_errors(predictions, BY_POPULATION).collect(), key=lambda row: row.band_order),
             lambda: sorted(largest_errors(predictions, BY_POPULATION).collect(), key=lambda row: row.error_rank),
@@ -99,7 +104,7 @@ def evaluate(
             rows = [sizes[population, split].rows if (population, split) in sizes else 0 for split in SPLITS]
             sections[population] = {
                 "population": population,
-                "checkpoint_path": portable(model.path, project_root),
+                "checkpoint_path": recorded_path(spark, model.path, project_root),
                 "split_sizes": dict(zip(SPLIT_SIZES, rows)),
                 "metrics": _metrics(summary),
                 "error_analysis": {
@@ -108,7 +113,7 @@ def evaluate(
                         pick(row, *PREDICTION_COLUMNS) for row in worst if row.population == population
                     ],
                 },
-                **_provenance(model),
+                **_provenance(model, histories.get(population)),
             }
         return sections
 
@@ -116,14 +121,14 @@ def evaluate(
     document = {
         "schema_version": DOCUMENT_VERSION,
         "evaluation": {
-            "dataset_path": portable(dataset.path, project_root),
+            "dataset_path": recorded_path(spark, dataset.path, project_root),
             "dataset_rows": screened["rows"],
             "dropped_rows": screened["dropped_rows"],
             "validation": screened["validation"],
             "test_size": rule.test_share,
             "validation_size": rule.val_share,
             "split_random_state": rule.seed,
-            "prediction_csv": portable(predictions_path, project_root),
+            "prediction_csv": recorded_path(spark, predictions_path, project_root),
             "runtime_seconds": time.perf_counter() - started,
         },
         "populations": sections,
@@ -139,21 +144,20 @@ def _metrics(summary: Row) -> dict:
     return {key: summary[column] for key, column in zip(METRICS, columns, strict=True)}
 
 
-def _provenance(model: StoredModel) -> dict:
-    """How the model was trained. A row of a model table does not say, so its history is empty rather than guessed."""
-    history = dict.fromkeys(HISTORY) | {name: [] for name in SERIES}
-    metadata = model_metadata(model)
+def _provenance(model: StoredModel, stored: Row | None) -> dict:
+    """How the model was trained, by its checkpoint or its ``stored`` history. With neither, the history is empty."""
+    series, ending, metadata = [[]] * len(SERIES), [None] * (len(HISTORY) - len(SERIES)), model_metadata(model)
     if model.checkpoint:
         trial = model.checkpoint.trial
         _, *series = zip(*trial.history)
-        history = {
-            **{name: list(values) for name, values in zip(SERIES, series, strict=True)},
-            "best_epoch": trial.best.epoch,
-            "best_validation_mae": trial.best.val_mae,
-            "epochs_completed": trial.epochs_completed,
-            "stopped_early": trial.stopped_early,
-        }
+        ending = trial.best.epoch, trial.best.val_mae, trial.epochs_completed, trial.stopped_early
         metadata["experiment_config"] = model.checkpoint.configuration
+    elif stored:
+        series = [stored[name] for name in Epoch._fields[1:]]
+        ending = stored.best_epoch, stored.best_val_mae, stored.epochs_completed, stored.stopped_early
+        settings = [field.name for field in fields(Settings)]
+        metadata["experiment_config"] = pick(stored, *settings, "device", "num_workers")
+    history = dict(zip(HISTORY, [*map(list, series), *ending], strict=True))
     return {"training_history": history, "checkpoint_metadata": metadata}
 
 

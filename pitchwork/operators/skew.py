@@ -21,6 +21,9 @@ SMALL_INPUT_BYTES = 16 * 1024**2
 # Parquet written like this is about as large as its rows are in memory.
 UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
+# A lookup is broadcast unmeasured only if all that it reads could be this many times larger and still be.
+COMPRESSION_MARGIN = 16
+
 
 def input_bytes(df: DataFrame) -> int:
     """The size of everything that ``df`` reads, known without running a job.
@@ -31,9 +34,9 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(df: DataFrame, margin: int = 1) -> bool:
+    """Whether ``margin`` times all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return margin * input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def is_small(df: DataFrame) -> bool:
@@ -68,11 +71,11 @@ def salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> t
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many facts to the few rows of their key. ``how`` is inner, left, left_semi or left_anti.
 
-    The lookup is broadcast if its size allows, so the facts are not shuffled. One that comes from a larger
-    input may still be small, so it is stored without compression and measured. If it really is too large, both
-    sides are shuffled with the hot keys salted. A lookup that multiplies the rows it reads must be stored first.
+    The lookup is broadcast if its size allows, so the facts are not shuffled. Unless its input is tiny, it is
+    stored without compression and measured for that. If it is too large, both sides are shuffled with the hot keys
+    salted. A lookup that multiplies the rows it reads must be stored first.
     """
-    if not fits_broadcast(lookup):
+    if not fits_broadcast(lookup, COMPRESSION_MARGIN):
         lookup = staged(lookup, **UNCOMPRESSED)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)

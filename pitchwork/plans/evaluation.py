@@ -7,9 +7,10 @@ from pitchwork.jobs import evaluation, inference
 from pitchwork.operators import documents, scoring
 from pitchwork.plans import inputs
 from pitchwork.session import run_together
+from pitchwork.sources.files import exists
 from pitchwork.sources.models import load_models
 from pitchwork.sources.run_folders import EVALUATION_DOCUMENT, read_documents
-from pitchwork.sources.tables import local_table
+from pitchwork.sources.tables import local_table, table_path
 
 _EVALUATION_SCHEMA = """
     population string, train_rows bigint, val_rows bigint, test_rows bigint, mae double, rmse double, r2 double,
@@ -39,10 +40,19 @@ def evaluate_final_models(spark: SparkSession, data_dir: str, output_dir: str |
     return local_table(spark, rows, _EVALUATION_SCHEMA)
 
 
-def write_evaluation_document(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the final models' nested evaluation document, and return what the explorer reads from the file."""
+def _write_release(spark: SparkSession, data_dir: str, folder: str, models_dir: str | None = None) -> None:
+    histories = table_path(data_dir, "official_histories")
+    histories = histories if models_dir is None and exists(spark, histories) else None
+    dataset, models = inputs.player_dataset(spark, data_dir), models_dir or inputs.models_path(data_dir)
+    evaluation.evaluate(dataset, models, folder, histories_path=histories)
+
+
+def write_evaluation_document(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Write the evaluation document of the final models, or of checkpoints, and return what the explorer reads."""
     folder = inputs.output(spark, output_dir)
-    evaluation.evaluate(inputs.player_dataset(spark, data_dir), inputs.models_path(data_dir), folder)
+    _write_release(spark, data_dir, folder, models_dir)
     written = documents.parse_runs(read_documents(spark, folder, EVALUATION_DOCUMENT), "evaluation")
     return documents.overview(written).drop("run_id")
 

@@ -1,12 +1,16 @@
 """Small files and folder listings, through the same Hadoop file systems that Spark reads and writes with."""
 
+import itertools
 import json
+import posixpath
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from pitchwork.errors import DataError
+from pitchwork.functions.paths import portable
 from pitchwork.session import work_folder
 
 
@@ -32,12 +36,38 @@ def without_scheme(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def recorded_path(spark: SparkSession, path: str, project_root: str) -> str:
+    """One of a job's own paths as documents hold it, without a scheme, a host or any folder outside the root."""
+    located = (_locate(spark, text) for text in (path, project_root))
+    return portable(*(system.makeQualified(location).toString() for system, location in located))
+
+
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    """The paths in a listing, fetched in one call however many there are."""
+    if not statuses:
+        return []
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(statuses))
+    return hadoop.util.StringUtils.join("\0\0", paths).split("\0\0")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob."""
+    system, location = _locate(spark, pattern)
+    return _paths_of(spark, system.globStatus(location))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(map(posixpath.basename, _paths_of(spark, system.listStatus(location))))
+
+
+def levels_under(spark: SparkSession, path: str) -> Iterator[list[str]]:
+    """The full paths at ``path``, then those inside them, and so on down. Unlike Spark, this skips no name."""
+    return itertools.takewhile(bool, (matching(spark, str(path) + "/*" * depth) for depth in itertools.count()))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -60,8 +90,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a result document as strict, readable JSON."""
-    write_text(spark, path, json.dumps(document, indent=2, allow_nan=False) + "\n")
+    """Write a result document as strict, readable JSON. An earlier one stays whole until the new one is."""
+    draft_path = f"{path}.{uuid.uuid4().hex}.partial"
+    write_text(spark, draft_path, json.dumps(document, indent=2, allow_nan=False) + "\n")
+    (system, location), (_, draft) = _locate(spark, path), _locate(spark, draft_path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    if system.getUri().getScheme() != "file" and system.exists(location):
+        # Only a local rename replaces its target without being told to.
+        rename = getattr(hadoop, "Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+    elif not system.rename(draft, location):
+        raise DataError(f"could not publish {path}")
 
 
 @contextmanager

@@ -5,7 +5,7 @@ Models come from a Parquet table with one row per stage and population, or from
 
 from dataclasses import asdict, dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwork.domain import POPULATIONS
@@ -47,6 +47,12 @@ def load_models(spark: SparkSession, path: str, stage: str) -> dict[str, StoredM
     return {row.population: _from_row(row.asDict(), path) for row in sorted(rows, key=lambda row: row.population)}
 
 
+def load_histories(spark: SparkSession, path: str, models_path: str, stage: str) -> dict[str, Row]:
+    """By population, the row of the history table at ``path`` for each of a model table's models of a stage."""
+    names = read_parquet(spark, models_path).where(F.col("stage") == stage)
+    return {row.population: row for row in read_parquet(spark, path).join(names, "model_name", "left_semi").collect()}
+
+
 def write_models(spark: SparkSession, path: str, stage: str, models: Models) -> None:
     """Store models as a table of their own, which :func:`load_models` reads under ``stage``."""
     rows = [

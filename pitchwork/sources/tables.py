@@ -1,6 +1,9 @@
 """Parquet tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -10,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from pitchwork.errors import DataError
 from pitchwork.session import work_folder
-from pitchwork.sources.files import names_in, require_path, without_scheme
+from pitchwork.sources.files import names_in, require_path, temporary_folder, without_scheme
+
+_STAGING_FOLDER: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,22 +32,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``path``, but neither ``df``'s own input nor anyone else's files."""
-    spark = df.sparkSession
+def require_replaceable(path: str, *inputs: DataFrame) -> None:
+    """Fail if ``path`` holds anyone else's files, or any that one of the ``inputs`` reads."""
+    spark = inputs[0].sparkSession
     names = names_in(spark, path)
     if foreign := [name for name in names if not name.startswith(("part-", "_", ".")) and "=" not in name]:
         raise DataError(f"will not replace {path}: it holds files that no job wrote, such as {foreign[0]}")
     if names:
         inside = f"{without_scheme(spark, path)}/"
-        if any(inside in unquote(uri) for uri in df.inputFiles()):
+        if any(inside in unquote(uri) for df in inputs for uri in df.inputFiles()):
             raise DataError(f"will not replace {path}: it is an input of this job")
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, but neither ``df``'s own input nor anyone else's files."""
+    require_replaceable(path, df)
     return df.write.mode("overwrite")
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that were ``staged`` in it. For work whose results are written."""
+    with temporary_folder(spark) as folder:
+        outer = _STAGING_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _STAGING_FOLDER.reset(outer)
+
+
 def staged(df: DataFrame, **options: str) -> DataFrame:
     """``df`` as a new table in the shared folder. Unlike a checkpoint, that tells the optimizer its real size."""
-    path = work_folder(df.sparkSession, "staged")
+    folder = _STAGING_FOLDER.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(df.sparkSession, "staged")
     df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

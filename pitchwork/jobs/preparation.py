@@ -34,8 +34,8 @@ class Prepared:
     sizes: SplitSizes
     states: States
 
-    def blocks(self) -> Blocks:
-        return Blocks(model_rows(self.records, self.states), self.sizes)
+    def blocks(self, shards: int | None = None) -> Blocks:
+        return Blocks(model_rows(self.records, self.states), self.sizes, shards)
 
     def rows(self, population: str, split: str) -> int:
         return self.sizes[population, split].rows

@@ -2,12 +2,12 @@
 
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchwork.domain import DOCUMENT_VERSION, SPLITS, TARGET
 from pitchwork.errors import ModelError, SettingsError, require_above, require_integer
-from pitchwork.functions.paths import portable
 from pitchwork.functions.sql import named
 from pitchwork.jobs.evaluation import split_and_load
 from pitchwork.jobs.ingestion import Dataset
@@ -25,7 +25,7 @@ from pitchwork.sources.checkpoints import (
     has_checkpoint,
     load_checkpoint,
 )
-from pitchwork.sources.files import write_document
+from pitchwork.sources.files import recorded_path, write_document
 from pitchwork.sources.models import write_models
 from pitchwork.sources.run_folders import TRAINING_RECORD
 from pitchwork.training.blocks import Blocks, measure_splits
@@ -40,12 +40,17 @@ def run_trials(
     models_dir: str | None = None,
     saved: Sequence[Checkpoint] = (),
     pause_after: int | None = None,
+    shards: int | None = None,
 ) -> list[Checkpoint]:
     """Train one model per setting, going on from any ``saved`` state. With a folder, every epoch is checkpointed."""
     if len({own.experiment_name for own in settings}) != len(settings):
         raise SettingsError("every experiment needs a name of its own")
     begun = {checkpoint.trial.settings: checkpoint.trial for checkpoint in saved}
-    with prepared.blocks() as blocks:
+    with prepared.blocks(shards) as blocks:
+        for earlier in saved:
+            if earlier.shards != (now := blocks.shards[earlier.state.population, "train"]):
+                name = earlier.trial.settings.experiment_name
+                raise ModelError(f"{name} began on {earlier.shards} shards and cannot go on with {now}")
 
         def checkpoint(trial: Trial) -> Checkpoint:
             population = trial.settings.population
@@ -67,11 +72,13 @@ def run_experiments(
     resume: bool = False,
     pause_after: int | None = None,
     rule: SplitRule = SplitRule(),
+    shards: int | None = None,
 ) -> list[Checkpoint]:
     """Train from raw records without ever scoring a test row.
 
     With ``resume``, experiments that have a checkpoint in ``models_dir`` go on from it, behind the preprocessing
-    that it saved, and end exactly where an unbroken run would. ``pause_after`` stops after that epoch.
+    that it saved, and end exactly where an unbroken run would. Other settings or another number of ``shards`` are
+    refused. ``pause_after`` stops after that epoch.
     """
     if pause_after is not None:
         require_integer("pause_after", pause_after)
@@ -80,7 +87,7 @@ def run_experiments(
     saved = _resumable(players.sparkSession, settings, rule, models_dir) if resume else []
     states = {checkpoint.state.population: checkpoint.state for checkpoint in saved}
     prepared = prepare(players, [own.population for own in settings], rule, states)
-    return run_trials(prepared, settings, models_dir, saved, pause_after)
+    return run_trials(prepared, settings, models_dir, saved, pause_after, shards)
 
 
 def _resumable(spark: SparkSession, settings: Sequence[Settings], rule: SplitRule, models_dir: str) -> list[Checkpoint]:
@@ -133,6 +140,7 @@ def train_models(
     rule: SplitRule = SplitRule(),
     project_root: str = ".",
     record_name: str = TRAINING_RECORD,
+    shards: int | None = None,
 ) -> dict:
     """Validate, train and test one model per population; write and return the training record.
 
@@ -143,22 +151,36 @@ def train_models(
     screened, prepared = run_together(
         dataset.spark, lambda: screen(dataset, output_dir, strict), lambda: prepare(dataset.rows, populations, rule)
     )
-    checkpoints = run_trials(prepared, settings, models_dir)
-    tests = score_test_rows(prepared, [checkpoint.trial for checkpoint in checkpoints])
+    checkpoints = run_trials(prepared, settings, models_dir, shards=shards)
+    record = training_record(dataset, screened, prepared, checkpoints, models_dir, project_root)
+    record["runtime_seconds"] = time.perf_counter() - started
+    write_document(dataset.spark, f"{output_dir}/{record_name}", record)
+    return record
+
 
-    record = {"schema_version": DOCUMENT_VERSION, "dataset": {"path": portable(dataset.path, project_root), **screened}}
-    for own, checkpoint in zip(settings, checkpoints):
+def training_record(
+    dataset: Dataset,
+    screened: dict,
+    prepared: Prepared,
+    checkpoints: Sequence[Checkpoint],
+    models_dir: str,
+    project_root: str,
+) -> dict:
+    """Test one saved model per population, and describe the data and each model."""
+    tests = score_test_rows(prepared, [checkpoint.trial for checkpoint in checkpoints])
+    recorded = partial(recorded_path, dataset.spark, project_root=project_root)
+    record = {"schema_version": DOCUMENT_VERSION, "dataset": {"path": recorded(dataset.path), **screened}}
+    for checkpoint in checkpoints:
+        own = checkpoint.trial.settings
         record[own.population] = {
             "configuration": checkpoint.configuration,
-            "checkpoint_path": portable(checkpoint_path(models_dir, own.experiment_name), project_root),
+            "checkpoint_path": recorded(checkpoint_path(models_dir, own.experiment_name)),
             "feature_names": checkpoint.state.feature_names,
             "feature_count": len(checkpoint.state.feature_names),
             "split_sizes": {f"{split}_size": prepared.rows(own.population, split) for split in SPLITS},
             **trial_record(checkpoint.trial),
             "test": tests[own.population],
         }
-    record["runtime_seconds"] = time.perf_counter() - started
-    write_document(dataset.spark, f"{output_dir}/{record_name}", record)
     return record
 
 

@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from pitchwork.domain import TARGET
+from pitchwork.errors import SettingsError, require_integer
 from pitchwork.functions.predictions import squared_deviations
 from pitchwork.functions.sql import choose, named
 from pitchwork.session import checkpointed
 
 # From one shard of MIN_SHARD_ROWS rows, shards grow in number and size alike until there are COMMON_SHARDS.
 # Beyond that, they are added only to keep every block small enough for one task's memory.
-MIN_SHARD_ROWS = 1500
+MIN_SHARD_ROWS = 2000
 MAX_SHARD_ROWS = 250_000
 COMMON_SHARDS = 8
 
@@ -39,15 +40,21 @@ class Block(NamedTuple):
     targets: np.ndarray
 
 
-def measure_splits(records: DataFrame) -> SplitSizes:
+def measure_splits(records: DataFrame, target: str = TARGET) -> SplitSizes:
     """``rows``, ``target_mean`` and the target's ``squared_deviations`` by population and split."""
-    figures = named(rows="count(*)", target_mean=f"avg({TARGET})", squared_deviations=squared_deviations(TARGET))
+    figures = named(rows="count(*)", target_mean=f"avg({target})", squared_deviations=squared_deviations(target))
     return {(row.population, row.split): row for row in records.groupBy("population", "split").agg(*figures).collect()}
 
 
-def shard_count(rows: int) -> int:
-    """Depends on the data alone, never on the cluster, so training gives the same model anywhere."""
-    return max(min(math.ceil(math.sqrt(rows / MIN_SHARD_ROWS)), COMMON_SHARDS), math.ceil(rows / MAX_SHARD_ROWS))
+def shard_count(rows: int, asked: int | None = None) -> int:
+    """Unless ``asked`` for, it depends on the data alone, so training gives the same model on any cluster."""
+    fewest = math.ceil(rows / MAX_SHARD_ROWS)
+    if asked is None:
+        return max(min(math.ceil(math.sqrt(rows / MIN_SHARD_ROWS)), COMMON_SHARDS), fewest)
+    require_integer("shards", asked)
+    if asked < fewest:
+        raise SettingsError(f"{rows} rows need at least {fewest} shards to fit into memory, got {asked}")
+    return asked
 
 
 class Blocks:
@@ -57,10 +64,15 @@ class Blocks:
     shared folder and cached; use the object as a context manager to release the cache.
     """
 
-    def __init__(self, rows: DataFrame, sizes: SplitSizes):
-        """``rows`` has ``population``, ``split``, ``features`` and ``target``, both floats or both doubles."""
+    def __init__(self, rows: DataFrame, sizes: SplitSizes, shards: int | None = None):
+        """``rows`` has ``population``, ``split``, ``features`` and ``target``, both floats or both doubles.
+
+        ``shards`` fixes into how many parts each population's train rows are dealt.
+        """
         self.sizes = {key: size for key, size in sizes.items() if size.split != "test"}
-        self.shards = {key: shard_count(size.rows) for key, size in self.sizes.items()}
+        self.shards = {
+            key: shard_count(size.rows, shards if size.split == "train" else None) for key, size in self.sizes.items()
+        }
         self._dtype = np.float32 if dict(rows.dtypes)["target"] == "float" else np.float64
         self._partitions = max(self.shards.values(), default=1)
         dealt = _deal(rows.where("split != 'test'"), self.shards).repartitionById(self._partitions, "shard")

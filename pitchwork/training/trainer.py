@@ -1,8 +1,9 @@
 """Mini-batch training of many trials at once, with early stopping on validation MAE.
 
-In an epoch every shard starts from the same weights and works through its share of each batch. The shards'
-weights and optimizer moments are then averaged by row count (Zinkevich et al., 2010; Stich, 2019). One Spark job
-does this for all trials of all populations, and validates the previous epoch's weights in the same pass.
+In an epoch every shard starts from the same weights and works through its own rows in batches of ``batch_size``,
+however large the data is. The shards' weights and optimizer moments are then averaged by row count (Zinkevich et al.,
+2010; Stich, 2019). One Spark job does this for all trials of all populations, and validates the previous epoch's
+weights in the same pass.
 """
 
 import math
@@ -20,10 +21,6 @@ from pitchwork.training.blocks import Block, Blocks
 from pitchwork.training.network import Adam, Network
 from pitchwork.training.settings import Settings
 
-# With this many steps between two averagings, more steps add cost but no progress. On larger splits a shard's
-# share of a batch grows instead, until it takes whole batches.
-AMPLE_STEPS = 1000
-
 
 class Epoch(NamedTuple):
     """An epoch's sample-weighted batch loss, and the metrics on all validation rows after it."""
@@ -38,7 +35,10 @@ class Epoch(NamedTuple):
 
 @dataclass
 class Trial:
-    """The whole state of one training run: enough to use its best model or to go on training."""
+    """The whole state of one training run: enough to use its best model or to go on training.
+
+    ``seconds`` is the time that tasks spent training and validating this trial, summed over its shards.
+    """
 
     settings: Settings
     network: Network
@@ -107,13 +107,11 @@ def train(
             )
 
     while positions:
-        started = time.perf_counter()
         sums = blocks.total(partial(_work, positions))
-        share = (time.perf_counter() - started) / len(positions)
         advanced = {}
         for number, position in positions.items():
             trial = trials[number]
-            trial.seconds += share
+            trial.seconds += float(sums[f"seconds/{number}"][0])
             if position.train_loss is not None:
                 metrics = validation_metrics(sums[f"val/{number}"], blocks.sizes[trial.settings.population, "val"])
                 trial.record(Epoch(position.epoch, position.train_loss, *metrics), position.network, position.optimizer)
@@ -141,10 +139,12 @@ def _work(positions: dict[int, _Position], block: Block) -> Iterator[tuple[str,
     for number, position in positions.items():
         if position.settings.population != block.population:
             continue
+        started = time.perf_counter()
         if block.split == "val" and position.train_loss is not None:
             yield f"val/{number}", error_sums(position.network, block)
         if block.split == "train" and position.epoch < position.last_epoch:
             yield f"train/{number}", _train_shard(position, block)
+        yield f"seconds/{number}", np.array([time.perf_counter() - started])
 
 
 def _train_shard(position: _Position, block: Block) -> np.ndarray:
@@ -154,12 +154,11 @@ def _train_shard(position: _Position, block: Block) -> np.ndarray:
     moments = (position.optimizer.first_moment, position.optimizer.second_moment)
     optimizer = Adam(*map(_single_precision, moments), position.optimizer.steps)
 
-    batches, own_batches = (math.ceil(count / settings.batch_size) for count in (position.train_rows, rows))
-    steps = min(batches, max(AMPLE_STEPS, own_batches), rows)
     order = np.random.default_rng([settings.random_state, position.epoch, block.shard]).permutation(rows)
     total_loss = 0.0
-    shares = (np.array_split(values.take(order, axis=0), steps) for values in (block.features, block.targets))
-    for features, targets in zip(*shares):
+    cuts = range(settings.batch_size, rows, settings.batch_size)
+    batches = (np.split(values.take(order, axis=0), cuts) for values in (block.features, block.targets))
+    for features, targets in zip(*batches):
         loss, gradient = network.loss_and_gradient(features, targets)
         optimizer.update(network, gradient / len(targets), settings.learning_rate)
         total_loss += loss

@@ -3,27 +3,30 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from pitchwork.domain import RECORD_KEY
-from pitchwork.errors import DataError
-from pitchwork.functions.sql import all_of, choose, named
+from pitchwork.errors import require_columns
+from pitchwork.functions.sql import all_of
 from pitchwork.operators.deliveries import (
-    infer_column_types,
+    collapse_copies,
     inspect_files,
+    latest_records,
     merge_actions,
     merge_records,
     parse_records,
 )
+from pitchwork.operators.skew import lookup_join
 from pitchwork.session import run_together
+from pitchwork.sources.csv_tables import read_csv_table
 from pitchwork.sources.run_folders import QUARANTINE
 from pitchwork.sources.schemas import DELIVERED_PLAYERS
 from pitchwork.sources.snapshots import SnapshotTable
-from pitchwork.sources.tables import read_parquet, staged, write_table
-from pitchwork.sources.text_files import CSV_SUFFIXES, read_csv_lines
+from pitchwork.sources.tables import read_parquet, require_replaceable, staged, staging, write_table
+from pitchwork.sources.text_files import holds_csv
 
-# Inferred types, each able to hold the values of those before it.
-INFERRED_TYPES = {"integer": LongType(), "float": DoubleType(), "text": StringType()}
+REFUSED_FILES = f"{QUARANTINE}/files"
+KEYLESS_LINES = f"{QUARANTINE}/lines_without_key"
+CHANGES = "changes"
 
 
 @dataclass(frozen=True)
@@ -40,67 +43,67 @@ class Dataset:
 
 
 def load_dataset(spark: SparkSession, path: str, keyed: bool = False) -> Dataset:
-    """Player records from a Parquet table, a merged table, or CSV with types inferred from all its values.
+    """Player records from a Parquet table, a merged table, or CSV files with types inferred from all values.
 
     Pass ``keyed`` if rows with the same record key are known to be copies; duplicates are then found by the key.
     """
     path = str(path)
-    if path.endswith(CSV_SUFFIXES):
-        rows = _read_inferred(read_csv_lines(spark, path))
+    if holds_csv(spark, path):
+        rows = read_csv_table(spark, path)
     else:
         rows = read_parquet(spark, SnapshotTable(spark, path).current_path() or path)
     return Dataset(rows, path, RECORD_KEY if keyed and set(RECORD_KEY) <= set(rows.columns) else None)
 
 
-def _read_inferred(lines: DataFrame) -> DataFrame:
-    files = staged(inspect_files(lines))
-    if refused := files.where("reason IS NOT NULL").first():
-        raise DataError(f"cannot parse {refused.file_name}: {refused.reason}")
-    generality = choose("inferred_type", {name: str(level) for level, name in enumerate(INFERRED_TYPES)})
-    columns = (
-        infer_column_types(lines, files)
-        .groupBy("column_name")
-        .agg(*named(place="min(column_no)", level=f"max({generality})"))
-        .orderBy("place", "column_name")
-        .collect()
-    )
-    if not columns:
-        raise DataError("the CSV input has a header but no data")
-    types = list(INFERRED_TYPES.values())
-    schema = StructType([StructField(column.column_name, types[column.level]) for column in columns])
-    return staged(parse_records(lines, files, schema).to(schema))
-
-
 def ingest_files(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write delivered files as the typed table ``records`` and return it.
 
     Files that cannot be parsed give no rows; ``quarantine/files`` lists them with the reason.
     """
-    files = staged(inspect_files(lines))
-    refused = files.where("reason IS NOT NULL").select("file_name", "reason", "row_count")
-    records, _ = run_together(
-        lines.sparkSession,
-        lambda: write_table(parse_records(lines, files, DELIVERED_PLAYERS), f"{output_dir}/records"),
-        lambda: write_table(refused, f"{output_dir}/{QUARANTINE}/files"),
-    )
+    with staging(lines.sparkSession):
+        files = staged(inspect_files(lines))
+        records, _ = run_together(
+            lines.sparkSession,
+            lambda: write_table(parse_records(lines, files, DELIVERED_PLAYERS), f"{output_dir}/records"),
+            lambda: _list_refused(files, output_dir),
+        )
     return records
 
 
 def merge_files(players: DataFrame, lines: DataFrame, output_dir: str) -> DataFrame:
     """Upsert delivered files into the versioned table ``players``; return its rows with what happened to each.
 
-    The first merge starts from the given records and later ones from the table itself. Refused files and lines
-    without a full record key go to ``quarantine``.
+    The first merge starts from the given records, with their copies collapsed, and later ones from the table itself.
+    A delivered record always replaces the stored one whole. ``changes`` lists the keys that this merge touched.
+    Refused files and lines without a full record key go to ``quarantine``. The given records are never changed.
     """
     spark = lines.sparkSession
+    require_columns(players, RECORD_KEY)
+    for name in (REFUSED_FILES, KEYLESS_LINES, CHANGES):
+        require_replaceable(f"{output_dir}/{name}", players, lines)
     table = SnapshotTable(spark, f"{output_dir}/players")
-    stored = table.read() if table.current_path() else players
-    delivered = ingest_files(lines, output_dir)
+    before = table.read() if table.current_path() else players
     has_key = all_of(f"{name} IS NOT NULL" for name in RECORD_KEY)
-    keyed, keyless = delivered.where(has_key), delivered.where(f"NOT {has_key}")
-    run_together(
-        spark,
-        lambda: table.replace(merge_records(stored, keyed)),
-        lambda: write_table(keyless, f"{output_dir}/{QUARANTINE}/lines_without_key"),
-    )
-    return table.read().join(merge_actions(stored, keyed), list(RECORD_KEY))
+
+    def receive() -> tuple[DataFrame, DataFrame, DataFrame]:
+        files = staged(inspect_files(lines))
+        parsed = staged(parse_records(lines, files, DELIVERED_PLAYERS))
+        return files, latest_records(parsed.where(has_key)), parsed.where(f"NOT {has_key}")
+
+    with staging(spark):
+        (files, delivered, keyless), stored = run_together(
+            spark, receive, lambda: collapse_copies(before) if before is players else before
+        )
+        changes, *_ = run_together(
+            spark,
+            lambda: write_table(merge_actions(before, delivered), f"{output_dir}/{CHANGES}"),
+            lambda: table.replace(merge_records(stored, delivered)),
+            lambda: write_table(keyless, f"{output_dir}/{KEYLESS_LINES}"),
+            lambda: _list_refused(files, output_dir),
+        )
+    return lookup_join(table.read(), changes, RECORD_KEY, "left").fillna("kept", "action")
+
+
+def _list_refused(files: DataFrame, output_dir: str) -> None:
+    refused = files.where("reason IS NOT NULL").select("file_name", "reason", "row_count")
+    write_table(refused, f"{output_dir}/{REFUSED_FILES}")

@@ -1,7 +1,8 @@
 """Delivered CSV files of player records, given as lines: ``file_name``, ``line_no`` from 1, and ``line``.
 
 Each file is read by its own header. Lines are parsed where they lie and meet their header in a join, so a file of
-any size is spread over the cluster. Empty lines are skipped and short ones are padded with nulls.
+any size is spread over the cluster. Empty lines are skipped and short ones are padded with nulls. A line numbered 0
+stands for a file that could not be opened.
 """
 
 from pyspark.sql import DataFrame
@@ -22,13 +23,19 @@ from pitchwork.functions.csv_fields import (
 from pitchwork.functions.players import KEEPER_TESTS, UNEXPECTED_FOOT, population_from
 from pitchwork.functions.sql import choose, first_match, literal, named, quoted
 from pitchwork.operators.ranking import top_k
-from pitchwork.operators.skew import lookup_join, spread
+from pitchwork.operators.skew import UNCOMPRESSED, lookup_join, spread
+from pitchwork.sources.tables import staged
 
 TRAINING_COLUMNS = sorted({GROUP, TARGET, *ALL_FEATURES})
 
 # Why a file is refused whole; null when it can be read.
 _REFUSAL = first_match(
-    {"no_header": "header IS NULL", "unclosed_quote": "unclosed", "too_many_fields": "widest > size(header)"}
+    {
+        "unreadable_name": "skipped",
+        "no_header": "header IS NULL",
+        "unclosed_quote": "unclosed",
+        "too_many_fields": "widest > size(header)",
+    }
 )
 _IS_DATA = "(line_no != 1 AND line != '')"
 
@@ -39,14 +46,15 @@ def headers(lines: DataFrame) -> DataFrame:
     return first_lines.select("file_name", *named(header=field_texts("line")))
 
 
-def inspect_files(lines: DataFrame) -> DataFrame:
-    """One row per file: its ``header``, its ``row_count`` and the ``reason`` to refuse it, if there is one."""
-    return _inspect(lines, headers(lines))
+def inspect_files(lines: DataFrame, **figures: str) -> DataFrame:
+    """One row per file: its ``header``, ``row_count``, any further ``figures``, and any ``reason`` to refuse it."""
+    return _inspect(lines, headers(lines), **figures)
 
 
 def _inspect(lines: DataFrame, file_headers: DataFrame, **figures: str) -> DataFrame:
     shape = {
         "row_count": f"count_if({_IS_DATA})",
+        "skipped": "bool_or(line_no = 0)",
         "unclosed": f"bool_or({has_open_quote('outline')})",
         "widest": f"max({field_count('outline')})",
     }
@@ -163,19 +171,31 @@ def parse_records(lines: DataFrame, files: DataFrame, schema: StructType) -> Dat
     )
 
 
+def latest_records(records: DataFrame) -> DataFrame:
+    """One row per record key. If rows tell where they came from, the last file by name wins, then its last line."""
+    order = [F.desc(name) for name in ("file_name", "line_no") if name in records.columns]
+    return top_k(records, RECORD_KEY, order or RECORD_KEY, limit=1, rank="_place").drop("_place")
+
+
+def collapse_copies(stored: DataFrame) -> DataFrame:
+    """The same as :func:`latest_records`, but only the rows of repeated keys are shuffled. Keyless rows all stay."""
+    repeated = staged(stored.groupBy(*RECORD_KEY).count().where("count > 1").drop("count"), **UNCOMPRESSED)
+    single, copies = (lookup_join(stored, repeated, RECORD_KEY, how) for how in ("left_anti", "left_semi"))
+    return single.union(latest_records(copies)).selectExpr(*map(quoted, stored.columns))
+
+
 def merge_records(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Stored records with delivered ones put in their place, one row per record key.
+    """Stored records with the ``delivered`` ones, one per key, put in their place whatever file they came from.
 
-    Of several delivered records the last file by name wins, then its last line. Both sides are shuffled once,
-    already reduced to one row per key and input partition.
+    As long as the delivered keys are few enough to broadcast, the stored rows are not shuffled.
     """
-    rows = stored.unionByName(delivered, allowMissingColumns=True)
-    winners = top_k(rows, RECORD_KEY, [F.desc("file_name"), F.desc("line_no")], limit=1, rank="_place")
-    return winners.selectExpr(*map(quoted, stored.columns))
+    kept = lookup_join(stored, delivered.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+    return kept.unionByName(delivered, allowMissingColumns=True).selectExpr(*map(quoted, stored.columns))
 
 
 def merge_actions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """What :func:`merge_records` does with each record key, and the file its surviving record comes from."""
-    keys = stored.select(*RECORD_KEY).unionByName(delivered.select(*RECORD_KEY, "file_name"), allowMissingColumns=True)
-    actions = {"kept": "count(file_name) = 0", "inserted": "count(file_name) = count(*)"}
-    return keys.groupBy(*RECORD_KEY).agg(*named(action=first_match(actions, "updated"), source_file="max(file_name)"))
+    """Whether each of the ``delivered`` records is 'updated' or 'inserted', and the file that it comes from."""
+    sources = delivered.selectExpr(*RECORD_KEY, "file_name AS source_file")
+    known = lookup_join(stored.select(*RECORD_KEY), sources, RECORD_KEY, "left_semi").distinct()
+    updated = known.selectExpr("*", "'updated' AS action")
+    return sources.join(updated, list(RECORD_KEY), "left").fillna("inserted", "action")

@@ -1,31 +1,55 @@
 """Text files as numbered lines."""
 
+import logging
+import posixpath
+import re
+from itertools import chain
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchwork.errors import DataError
 from pitchwork.functions.sql import literal, named
 from pitchwork.operators.skew import lookup_join
 from pitchwork.session import checkpointed
-from pitchwork.sources.files import require_path, without_scheme
+from pitchwork.sources.files import levels_under, require_path, without_scheme
 from pitchwork.sources.tables import local_table
 
-CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+log = logging.getLogger(__name__)
+
+CSV_NAME = re.compile(r"\.csv(\.gz|\.bz2)?\Z", re.IGNORECASE)
+_READABLE_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
+_SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 
 
 def plain_path(uri: str) -> str:
     """An expression: a file's URI, as Spark reports it, without its scheme, host and percent escapes."""
-    return f"url_decode(replace(regexp_replace({uri}, '^[^/]*:(//[^/]*)?', ''), '+', '%2B'))"
+    return f"url_decode(replace(regexp_replace({uri}, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
+
+
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the topmost data files at ``path`` are CSV files rather than Parquet files."""
+    for level in levels_under(spark, path):
+        if any(name.endswith(".parquet") for name in level):
+            return False
+        if any(map(CSV_NAME.search, level)):
+            return True
+    return False
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``file_name``, ``line_no`` and ``line`` of a CSV file, or of all CSV files at any depth of a folder.
 
-    Names are relative to the folder. Large files are read in blocks by many tasks, and the lines of a block are
-    numbered on from the blocks before it. A file of no bytes shows as one empty line, so that it is not overlooked.
+    Names are relative to the folder, and ``.csv`` may be in any case. Lines end at ``line_end``, by default at any
+    kind of line break. Large files are read in blocks by many tasks, and the lines of a block are numbered on from
+    the blocks before it.
+
+    No file is overlooked. One of no bytes shows as an empty line. One that Spark will not open, such as any whose
+    name starts with ``_`` or ``.``, shows as a null line numbered 0. Files of other kinds are logged.
     """
     require_path(spark, path)
-    text = spark.read.text(str(path), pathGlobFilter="*{" + ",".join(CSV_SUFFIXES) + "}", recursiveFileLookup=True)
-    listing = [{"uri": uri} for uri in text.inputFiles()]
+    text = spark.read.text(str(path), lineSep=line_end, pathGlobFilter=_READABLE_NAMES, recursiveFileLookup=True)
+    listing = _listing(spark, path, {unquote(re.sub(_SCHEME_AND_HOST, "", uri)) for uri in text.inputFiles()})
     if not listing:
         raise DataError(f"no CSV files at {path}")
 
@@ -35,9 +59,19 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     lines_before = "sum(size) OVER (PARTITION BY uri ORDER BY start) - size"
     shifts = blocks.selectExpr("uri", "start", f"{lines_before} - opening AS shift")
     lines = lookup_join(pieces, shifts, ["uri", "start"]).selectExpr("uri", "serial + shift + 1 AS line_no", "line")
-    listed = local_table(spark, listing, "uri string").select(*named(uri=plain_path("uri")))
-    empty = listed.join(blocks, "uri", "left_anti").selectExpr("uri", "1L", "''")
+    lineless = local_table(spark, listing, "uri string, line_no long, line string").join(blocks, "uri", "left_anti")
 
     root = literal(without_scheme(spark, path) + "/")
     name = f"if(startswith(uri, {root}), substr(uri, length({root}) + 1), uri) AS file_name"
-    return lines.union(empty).selectExpr(name, "line_no", "line")
+    return lines.union(lineless).selectExpr(name, "line_no", "line")
+
+
+def _listing(spark: SparkSession, path: str, readable: set[str]) -> list[dict]:
+    """For each CSV file, the line that stands for it if it gives none."""
+    entries = {re.sub(_SCHEME_AND_HOST, "", entry) for entry in chain.from_iterable(levels_under(spark, path))}
+    unread = sorted(entries - set(map(posixpath.dirname, entries)) - readable)
+    for other in unread:
+        if not CSV_NAME.search(other) and posixpath.basename(other) != "_SUCCESS":
+            log.warning("not a CSV file, so not read: %s", other)
+    skipped = [{"uri": uri, "line_no": 0, "line": None} for uri in filter(CSV_NAME.search, unread)]
+    return [{"uri": uri, "line_no": 1, "line": ""} for uri in readable] + skipped

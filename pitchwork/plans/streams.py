@@ -1,4 +1,10 @@
-"""Queries that backfill a streaming job from a stored table and return the table that the job keeps."""
+"""Queries that backfill a streaming job from a stored table and return the table that the job keeps.
+
+Run again with the same ``output_dir``, a query reads only the files that are new. ``state`` may hold the result of
+``state_settings``; without it, the session's settings shape the job's state.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,11 +16,14 @@ from pitchwork.sources.tables import read_table, table_path
 from pitchwork.streaming import monitors
 from pitchwork.streaming.feeds import Destination, backfill, wait_for
 
+State = Mapping[str, str] | None
+
 
 def _backfill(
-    spark: SparkSession, data_dir: str, table: str, schema: StructType, output_dir: str | None
+    spark: SparkSession, data_dir: str, table: str, schema: StructType, output_dir: str | None, state: State = None
 ) -> tuple[DataFrame, Destination]:
-    return backfill(spark, table_path(data_dir, table), schema, inputs.output(spark, output_dir))
+    folder = inputs.output(spark, output_dir)
+    return backfill(spark, table_path(data_dir, table), schema, folder), Destination(folder, settings=state or {})
 
 
 def stream_score_players(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,29 +33,37 @@ def stream_score_players(spark: SparkSession, data_dir: str, output_dir: str | N
     return spark.read.schema(monitors.SCORES_OUTPUT).parquet(f"{into.folder}/scores")
 
 
-def stream_dataset_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_dataset_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: State = None
+) -> DataFrame:
     """Keep each edition's validation counts and gate current while records arrive."""
-    arrivals, into = _backfill(spark, data_dir, "players", monitors.QUALITY_INPUT, output_dir)
+    arrivals, into = _backfill(spark, data_dir, "players", monitors.QUALITY_INPUT, output_dir, state)
     wait_for(*monitors.track_quality(arrivals, into))
     return SnapshotTable(spark, f"{into.folder}/quality").read()
 
 
-def stream_prediction_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_prediction_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: State = None
+) -> DataFrame:
     """Keep each run's accuracy and error direction current while its predictions arrive."""
-    arrivals, into = _backfill(spark, data_dir, "predictions", monitors.METRICS_INPUT, output_dir)
+    arrivals, into = _backfill(spark, data_dir, "predictions", monitors.METRICS_INPUT, output_dir, state)
     wait_for(*monitors.track_run_metrics(arrivals, into))
     return SnapshotTable(spark, f"{into.folder}/run_metrics").read()
 
 
-def stream_daily_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: State = None
+) -> DataFrame:
     """Watch errors by scoring day and rating band, counting late rows on their own day."""
-    arrivals, into = _backfill(spark, data_dir, "predictions", monitors.DAILY_INPUT, output_dir)
+    arrivals, into = _backfill(spark, data_dir, "predictions", monitors.DAILY_INPUT, output_dir, state)
     wait_for(*monitors.track_daily_errors(arrivals, into))
     return SnapshotTable(spark, f"{into.folder}/daily_errors").read()
 
 
-def stream_early_stop_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_early_stop_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: State = None
+) -> DataFrame:
     """Follow the epoch logs of running trials and tell which should stop, despite late and repeated rows."""
-    arrivals, into = _backfill(spark, data_dir, "epoch_logs", monitors.EPOCH_INPUT, output_dir)
+    arrivals, into = _backfill(spark, data_dir, "epoch_logs", monitors.EPOCH_INPUT, output_dir, state)
     wait_for(*monitors.track_trials(arrivals, into, read_table(spark, data_dir, "trials")))
     return SnapshotTable(spark, f"{into.folder}/trial_status").read()

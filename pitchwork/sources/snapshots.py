@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwork.errors import DataError
+from pitchwork.operators.skew import lookup_join
 from pitchwork.sources.files import Versions, exists
+from pitchwork.sources.tables import staged, staging
 
 
 class SnapshotTable:
@@ -29,18 +31,34 @@ class SnapshotTable:
             raise DataError(f"no complete table version in {self._versions.folder}")
         return self.spark.read.parquet(path)
 
-    def replace(self, df: DataFrame, **options) -> None:
+    def replace(self, df: DataFrame) -> None:
         """Make ``df`` the current version. The one before it stays for readers that have already started."""
-        writer = df.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._versions.next_path())
         self._versions.prune(keep=2)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], newest: Sequence[str] = ()) -> None:
-        """Keep one row per key: the greatest by the ``newest`` columns, and on a tie the changed one."""
-        rows = changes.withColumn("_changed", F.lit(True))
-        if path := self.current_path():
-            stored = self.spark.read.schema(changes.schema).parquet(path)
-            rows = rows.unionByName(stored.withColumn("_changed", F.lit(False)))
-        values = F.struct(*(name for name in changes.columns if name not in keys))
-        winners = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*newest, "_changed")).alias("_values"))
-        self.replace(winners.select(*keys, "_values.*").select(*changes.columns))
+        """Keep one row per key: the greatest by the ``newest`` columns, and on a tie the changed one.
+
+        Without ``newest``, ``changes`` must hold each key once. Stored rows of other keys are copied, not shuffled,
+        as long as the changed keys are few enough to broadcast.
+        """
+
+        def winners(rows: DataFrame) -> DataFrame:
+            values = F.struct(*(name for name in changes.columns if name not in keys))
+            best = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*newest, "_changed")).alias("_values"))
+            return best.select(*keys, "_values.*").select(*changes.columns)
+
+        path = self.current_path()
+        if path is None:
+            self.replace(winners(changes.withColumn("_changed", F.lit(True))) if newest else changes)
+            return
+        with staging(self.spark):
+            # As a struct, a key matches even where parts of it are null.
+            key, rows = F.struct(*keys).alias("_key"), staged(changes)
+            stored = self.spark.read.schema(changes.schema).parquet(path).select("*", key)
+            untouched = lookup_join(stored, rows.select(key), ["_key"], "left_anti").drop("_key")
+            if newest:
+                rivals = lookup_join(stored, rows.select(key), ["_key"], "left_semi").drop("_key")
+                rows = winners(rows.selectExpr("*", "true AS _changed").union(rivals.selectExpr("*", "false")))
+            self.replace(untouched.union(rows))

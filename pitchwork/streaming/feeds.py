@@ -1,6 +1,7 @@
 """Where streams come from and how their results are stored."""
 
 import math
+import posixpath
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,15 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pitchwork.errors import require_columns, require_integer
-from pitchwork.operators.skew import input_bytes, is_small
 from pitchwork.session import SHUFFLE_PARTITIONS
-from pitchwork.sources.files import require_path
+from pitchwork.sources.files import matching, require_path
 from pitchwork.sources.snapshots import SnapshotTable
 from pitchwork.sources.tables import read_parquet
 
-FEWEST_STATE_PARTITIONS = 4
-INPUT_BYTES_PER_STATE_PARTITION = 4 * 1024**2
-
 # Keeps state in RocksDB on the executors' disks instead of on their heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,9 +47,9 @@ class Destination:
     follow: bool = False
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def append(self, rows: DataFrame, name: str) -> StreamingQuery:
+    def append(self, rows: DataFrame, name: str, **options) -> StreamingQuery:
         """Append rows to a Parquet table exactly once; its log hides the files of a batch that was cut short."""
-        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+        writer = rows.writeStream.format("parquet").options(path=f"{self.folder}/{name}", **options)
         return self._start(rows.sparkSession, writer, name)
 
     def keep_current(
@@ -76,32 +73,34 @@ class Destination:
             return (writer if self.follow else writer.trigger(availableNow=True)).start()
 
 
-def backfill(
-    spark: SparkSession, path: str, schema: StructType, output_dir: str, batches: int = 3
-) -> tuple[DataFrame, Destination]:
-    """A stored table as a stream of about ``batches`` batches, and a destination with state sized for it.
+def state_settings(partitions: int | None = None, on_disk: bool = True) -> dict[str, str]:
+    """Settings for a job's state. Its first start fixes both for life, so choose them for the data it will reach.
+
+    Without ``partitions``, there are as many as the session has shuffle partitions.
+    """
+    settings = dict(STATE_ON_DISK) if on_disk else {}
+    if partitions is not None:
+        require_integer("partitions", partitions)
+        settings[SHUFFLE_PARTITIONS] = str(partitions)
+    return settings
+
+
+def backfill(spark: SparkSession, path: str, schema: StructType, folder: str, batches: int = 3) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches, however many files it has.
 
-    A table of enough files is read where it lies. One of fewer is first cut, unchanged, into shorter files in
-    ``arrivals``. A restarted backfill finds them there and so reads no row twice.
+    The ``schema`` columns of every file not seen before are first relayed, exactly once and cut short enough, to
+    ``arrivals`` in the job's ``folder``. The stream always reads from there, so the table may grow between runs.
+    To read a folder where it lies, use :func:`watch_folder`.
     """
     require_integer("batches", batches, minimum=2)
     table = read_parquet(spark, path)
     require_columns(table, schema.names)
-    if len(table.inputFiles()) < batches:
-        pieces = SnapshotTable(spark, f"{output_dir}/arrivals")
-        if pieces.current_path() is None:
-            pieces.replace(table.to(schema), maxRecordsPerFile=math.ceil(table.count() / batches))
-        path = pieces.current_path()
-        table = spark.read.schema(schema).parquet(path)
-    stream = watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
-    return stream, Destination(output_dir, settings=_state_settings(table))
-
-
-def _state_settings(table: DataFrame) -> dict[str, str]:
-    """State to suit a stored table. Each partition costs files in every batch, and Spark never merges them."""
-    most = int(table.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    enough = max(FEWEST_STATE_PARTITIONS, input_bytes(table) // INPUT_BYTES_PER_STATE_PARTITION)
-    return {SHUFFLE_PARTITIONS: str(min(most, enough)), **({} if is_small(table) else STATE_ON_DISK)}
+    # As a pattern, the path can name a single file as well as a folder.
+    parent, name = posixpath.split(str(path).rstrip("/"))
+    unseen = spark.readStream.schema(schema).parquet(posixpath.join(parent, f"{{{name}}}"))
+    wait_for(Destination(folder).append(unseen, "arrivals", maxRecordsPerFile=math.ceil(table.count() / batches)))
+    files = len(matching(spark, f"{folder}/arrivals/part-*"))
+    return watch_folder(spark, f"{folder}/arrivals", schema, max(files // batches, 1))
 
 
 @contextmanager

@@ -16,6 +16,7 @@ from pitchwork.domain import POPULATIONS
 from pitchwork.errors import PitchworkError, SettingsError
 from pitchwork.jobs import audit, evaluation, inference, ingestion, preparation, release, run_archive, training, tuning
 from pitchwork.operators.deliveries import gate_files
+from pitchwork.operators.document_checks import EXACT
 from pitchwork.operators.error_analysis import valid_predictions
 from pitchwork.operators.filters import DIRECTIONS, filter_predictions
 from pitchwork.operators.splitting import SplitRule
@@ -24,11 +25,11 @@ from pitchwork.plans.catalog import named_queries
 from pitchwork.session import checkpointed, start_session
 from pitchwork.sources.models import load_models
 from pitchwork.sources.prediction_files import read_predictions, write_csv
-from pitchwork.sources.run_folders import BASELINE_RECORD, TRAINING_RECORD
-from pitchwork.sources.tables import read_parquet, read_table, write_table
+from pitchwork.sources.run_folders import BASELINE_RECORD, TRAINING_RECORD, RunFiles
+from pitchwork.sources.tables import read_parquet, read_table, staging, write_table
 from pitchwork.sources.text_files import read_csv_lines
 from pitchwork.streaming import monitors
-from pitchwork.streaming.feeds import STATE_ON_DISK, Destination, wait_for, watch_folder
+from pitchwork.streaming.feeds import Destination, state_settings, wait_for, watch_folder
 from pitchwork.training.search import BatchSearch, RateSearch
 from pitchwork.training.settings import Settings, baseline_settings, final_settings
 
@@ -64,7 +65,7 @@ TUNABLE = {"learning_rate": float, "patience": _patience} | dict.fromkeys(
     ("batch_size", "epochs", "random_state", "hidden_size1", "hidden_size2"), int
 )
 
-DATA = _path("--data", "player records: a Parquet table, a merged table or a CSV file")
+DATA = _path("--data", "player records: a Parquet table, a merged table, a CSV file or a folder of them")
 KEYED = _switch("--keyed", "rows with the same record key are copies, so duplicates can be found by key")
 CSV = _path("--csv", "a delivered CSV file, or a folder of them")
 OUTPUT = _path("--output", "folder for the results")
@@ -73,6 +74,7 @@ PREDICTIONS = _path("--predictions", "Parquet table of stored predictions")
 STRICT = _switch("--strict", "stop at unusable rows instead of setting them aside")
 ROOT = _option("--project-root", default=".", metavar="PATH", help="recorded paths are relative to this folder")
 SHOW = _option("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+SHARDS = _option("--shards", type=int, help="parts of the train rows that learn side by side (default: by their size)")
 SPLIT = [
     *_option("--test-share", type=float, default=SplitRule.test_share, help="share of players held out for testing"),
     *_option("--val-share", type=float, default=SplitRule.val_share, help="share of players held out for validation"),
@@ -184,11 +186,12 @@ def _preprocess(spark: SparkSession, args: Args) -> None:
     splits.groupBy("population", "split").count().orderBy("population", "split").show()
 
 
-@command("train", DATA, KEYED, MODELS, OUTPUT, _stage("final"), STRICT, ROOT, SPLIT, CHANGES)
+@command("train", DATA, KEYED, MODELS, OUTPUT, _stage("final"), STRICT, ROOT, SPLIT, SHARDS, CHANGES)
 def _train(spark: SparkSession, args: Args) -> None:
     """Train and test the final or the baseline models; store checkpoints and the training record."""
     settings = _settings(args, args.stage)
     options = {"rule": _rule(args), "project_root": args.project_root, "record_name": STAGES[args.stage][1]}
+    options["shards"] = args.shards
     record = training.train_models(_dataset(spark, args), settings, args.models, args.output, args.strict, **options)
     _print({own.population: record[own.population]["test"] for own in settings})
 
@@ -200,12 +203,14 @@ def _train(spark: SparkSession, args: Args) -> None:
     _switch("--resume", "go on from the checkpoints in that folder"),
     _stage("baseline"),
     SPLIT,
+    SHARDS,
     CHANGES,
 )
 def _experiment(spark: SparkSession, args: Args) -> None:
     """Train with any settings, without scoring test rows, and print the best epochs."""
     settings, players = _settings(args, args.stage), _dataset(spark, args).rows
-    checkpoints = training.run_experiments(players, settings, args.models, args.resume, rule=_rule(args))
+    options = {"rule": _rule(args), "shards": args.shards}
+    checkpoints = training.run_experiments(players, settings, args.models, args.resume, **options)
     _print({checkpoint.state.population: checkpoint.trial.best._asdict() for checkpoint in checkpoints})
 
 
@@ -264,6 +269,11 @@ def _regenerate(spark: SparkSession, args: Args) -> int:
     "check",
     _path("--runs", "a run folder, or a glob of them", required=False),
     _path("--reproduces", "folder with the training record that those runs should reproduce", required=False),
+    _option("--tolerance", type=float, default=EXACT, help="by how much a reproduced result may differ"),
+    *(
+        _option(f"--{kind}-file", default=name, metavar="PATH", help=f"within a run folder (default: {name})")
+        for kind, name in RunFiles()._asdict().items()
+    ),
     _path("--tables", "instead of run folders: a folder with the tables eval_runs and predictions", required=False),
     OUTPUT,
     SHOW,
@@ -273,10 +283,11 @@ def _check(spark: SparkSession, args: Args) -> int:
     if bool(args.runs) == bool(args.tables) or (args.tables and args.reproduces):
         raise SettingsError("give either --runs, optionally with --reproduces, or --tables")
     if args.runs:
-        findings = run_archive.check_run_folders(spark, args.runs, args.output, args.reproduces)
+        names = RunFiles(args.evaluation_file, args.training_file, args.predictions_file)
+        findings = run_archive.check_run_folders(spark, args.runs, args.output, args.reproduces, args.tolerance, names)
     else:
         runs, predictions = (read_table(spark, args.tables, name) for name in ("eval_runs", "predictions"))
-        findings = run_archive.check_runs(runs, predictions, args.output)
+        findings = run_archive.check_runs(runs, predictions, args.output, tolerance=args.tolerance)
     return _report_faults(findings.problems, "problems", args)
 
 
@@ -333,6 +344,8 @@ def _publish(spark: SparkSession, args: Args) -> None:
     _path("--models", "for scores: the stored models", required=False),
     _path("--trials", "for trial-status: Parquet table of trial settings", required=False),
     _switch("--follow", "keep running instead of ending when caught up"),
+    _option("--state-partitions", type=int, help="fixed by the first start (default: the shuffle partitions)"),
+    _switch("--state-on-heap", "keep the state in memory instead of on the executors' disks"),
 )
 def _stream(spark: SparkSession, args: Args) -> None:
     """Keep a table current from arriving files. Running it again resumes where it stopped."""
@@ -345,7 +358,7 @@ def _stream(spark: SparkSession, args: Args) -> None:
         static["models"] = load_models(spark, args.models, "final")
     if needed == "trials":
         static["trials"] = read_parquet(spark, args.trials)
-    into = Destination(args.output, args.follow, STATE_ON_DISK)
+    into = Destination(args.output, args.follow, state_settings(args.state_partitions, not args.state_on_heap))
     wait_for(*job(watch_folder(spark, args.input, schema), into, **static))
 
 
@@ -368,8 +381,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("pitchwork").setLevel(logging.INFO)
+    spark = start_session()
     try:
-        return COMMANDS[args.command][0](start_session(), args) or 0
+        with staging(spark):
+            return COMMANDS[args.command][0](spark, args) or 0
     except PitchworkError as error:
         print(f"pitchwork {args.command}: {error}", file=sys.stderr)
         return 2

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchwork.errors import DataError
 from pitchwork.functions.predictions import PREDICTION_FAULT
+from pitchwork.operators.document_checks import EXACT
 from pitchwork.operators.documents import parse_runs
 from pitchwork.operators.error_analysis import valid_predictions
 from pitchwork.operators.filters import REQUEST_FAULT, matching_predictions
@@ -16,14 +17,8 @@ from pitchwork.operators.release_checks import find_problems, summarise_problems
 from pitchwork.operators.skew import lookup_join, spread
 from pitchwork.session import run_together
 from pitchwork.sources.prediction_files import MANY_RUNS, read_predictions, write_csv
-from pitchwork.sources.run_folders import (
-    PREDICTION_FILES,
-    QUARANTINE,
-    TRAINING_RECORD,
-    read_documents,
-    read_run_folders,
-)
-from pitchwork.sources.tables import write_table
+from pitchwork.sources.run_folders import PREDICTION_FILES, QUARANTINE, RunFiles, read_documents, read_run_folders
+from pitchwork.sources.tables import staging, write_table
 
 
 class Findings(NamedTuple):
@@ -33,22 +28,34 @@ class Findings(NamedTuple):
     problems: DataFrame
 
 
-def check_runs(runs: DataFrame, predictions: DataFrame, output_dir: str, earlier: DataFrame | None = None) -> Findings:
+def check_runs(
+    runs: DataFrame, predictions: DataFrame, output_dir: str, earlier: DataFrame | None = None, tolerance: float = EXACT
+) -> Findings:
     """The release check. Writes the table ``problems``; needs neither models nor player records."""
-    problems = write_table(find_problems(runs, predictions, earlier).hint("rebalance"), f"{output_dir}/problems")
+    with staging(runs.sparkSession):
+        found = find_problems(runs, predictions, earlier, tolerance)
+        problems = write_table(found.hint("rebalance"), f"{output_dir}/problems")
     return Findings(summarise_problems(runs, problems), problems)
 
 
-def check_run_folders(spark: SparkSession, folders: str, output_dir: str, reproduces: str | None = None) -> Findings:
+def check_run_folders(
+    spark: SparkSession,
+    folders: str,
+    output_dir: str,
+    reproduces: str | None = None,
+    tolerance: float = EXACT,
+    names: RunFiles = RunFiles(),
+) -> Findings:
     """The release check on run folders, optionally against the training record in the folder ``reproduces``."""
-    runs, predictions = read_run_folders(spark, folders)
+    runs, predictions = read_run_folders(spark, folders, names)
     if reproduces is None:
         return check_runs(runs, predictions, output_dir)
-    earlier = read_documents(spark, reproduces, TRAINING_RECORD)
+    earlier = read_documents(spark, reproduces, names.training, "training_json")
     found = parse_runs(earlier, "training").where("training IS NOT NULL").select("run_id").take(2)
     if len(found) != 1:
-        raise DataError(f"{reproduces} must hold exactly one readable {TRAINING_RECORD}")
-    return check_runs(runs.withColumn("reference_run_id", F.lit(found[0].run_id)), predictions, output_dir, earlier)
+        raise DataError(f"{reproduces} must hold exactly one readable {names.training}")
+    referring = runs.withColumn("reference_run_id", F.lit(found[0].run_id))
+    return check_runs(referring, predictions, output_dir, earlier, tolerance)
 
 
 class ExplorerData:

@@ -28,7 +28,7 @@ def candidate_columns(df: DataFrame) -> list[str]:
     return [name for name in numeric_columns(df) if name != TARGET and not name.endswith("_id")]
 
 
-def _present(field: StructField) -> str:
+def present(field: StructField) -> str:
     """The column with NaN turned into null."""
     name = quoted(field.name)
     return nan_to_null(name) if isinstance(field.dataType, (FloatType, DoubleType)) else name
@@ -51,7 +51,7 @@ def per_column(df: DataFrame, figures: Callable[[StructField], dict[str, str]],
 
 def missing_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per column the number of nulls and NaNs, beside the ``row_count``."""
-    counts = per_column(df, lambda field: {"present": f"count({_present(field)})", "row_count": "count(*)"}, by)
+    counts = per_column(df, lambda field: {"present": f"count({present(field)})", "row_count": "count(*)"}, by)
     return counts.selectExpr(*by, "column_name", "row_count - present AS missing_count", "row_count")
 
 
@@ -223,9 +223,9 @@ def approximate_profile(df: DataFrame, distinct_bits: int = 14, quantile_size: i
         if isinstance(field.dataType, NumericType):
             sketch = f"kll_sketch_agg_double({finite_or_null(name)}, {quantile_size})"
             median = f"if(count({finite_or_null(name)}) > 0, kll_sketch_get_quantile_double({sketch}, 0.5), NULL)"
-        hashed = f"if({_present(field)} IS NULL, NULL, xxhash64({name}))"
+        hashed = f"if({present(field)} IS NULL, NULL, xxhash64({name}))"
         return {
-            "present_count": f"count({_present(field)})",
+            "present_count": f"count({present(field)})",
             "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {distinct_bits}))",
             "approx_median": median,
         }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pitchwork.domain import POPULATIONS
 from pitchwork.functions.sql import array_of, literal, named, struct_of
 from pitchwork.operators import document_checks
-from pitchwork.operators.document_checks import BOTH_READABLE
+from pitchwork.operators.document_checks import BOTH_READABLE, EXACT
 from pitchwork.operators.documents import parse_runs
 from pitchwork.operators.prediction_checks import (
     EXPECTED_ROWS,
@@ -29,11 +29,14 @@ def _problems(violations: DataFrame, area: str, rule: str, detail: str) -> DataF
     return violations.select("run_id", *named(area=literal(area), rule=rule, detail=detail))
 
 
-def find_problems(runs: DataFrame, predictions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def find_problems(
+    runs: DataFrame, predictions: DataFrame, earlier: DataFrame | None = None, tolerance: float = EXACT
+) -> DataFrame:
     """One row per violation: ``run_id``, ``area``, ``rule`` and ``detail``.
 
     Documents are parsed once for all rules. A run whose documents cannot be read gets that one problem. ``earlier``
     may hold further training records (``run_id``, ``training_json``) that runs refer to but that are not checked.
+    A run reproduces the one it refers to if their results agree within ``tolerance``.
     """
     with_texts = parse_runs(runs, "evaluation", "training")
     parsed = checkpointed(with_texts.drop("evaluation_json", "training_json"))
@@ -63,7 +66,7 @@ def find_problems(runs: DataFrame, predictions: DataFrame, earlier: DataFrame |
             _message("%s test %s is %s but was recorded as %s", "population", "metric", "evaluated", "recorded"),
         ),
         _problems(
-            document_checks.reproduction_violations(records),
+            document_checks.reproduction_violations(records, tolerance),
             "reference",
             "'not_reproduced'",
             _message("%s %s changed from %s to %s", "population", "measure", "reference_value", "new_value"),

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructField
 
 from pitchwork.domain import FOOT, GROUP, TARGET
 from pitchwork.errors import DataError
 from pitchwork.functions.players import TARGET_OUT_OF_RANGE, UNEXPECTED_FOOT
 from pitchwork.functions.sql import all_matches, literal, named
 from pitchwork.operators.populations import with_population
-from pitchwork.operators.profiling import count_copies, missing_counts, numeric_columns
+from pitchwork.operators.profiling import count_copies, numeric_columns, per_column, present
 
 VALUES_NAMED_IN_ERRORS = 50
 
@@ -21,11 +22,14 @@ def validation_summary(df: DataFrame, identity: Sequence[str] | None = None) ->
     """
     has_target, numeric_target = TARGET in df.columns, TARGET in numeric_columns(df)
     gap = "if(missing_count > 0, struct(column_name AS name, missing_count AS missing), NULL)"
-    wild = f"count_if({TARGET_OUT_OF_RANGE})" if numeric_target else "count(NULL)"
+
+    def counts(field: StructField) -> dict[str, str]:
+        wild = f"count_if({TARGET_OUT_OF_RANGE})" if numeric_target and field.name == TARGET else "0L"
+        return {"missing_count": f"count(*) - count({present(field)})", "row_count": "count(*)", "wild": wild}
+
     figures = (
-        missing_counts(df)
+        per_column(df, counts)
         .unionByName(count_copies(df, identity).agg(*named(extra="sum(copies - 1)")), allowMissingColumns=True)
-        .unionByName(df.agg(*named(wild=wild)), allowMissingColumns=True)
         .agg(
             *named(
                 row_count="max(row_count)",
@@ -86,7 +90,9 @@ def unexpected_feet(players: DataFrame, strict: bool = False) -> DataFrame:
     """Foot values that have no code, per population. With ``strict``, any such value is an error."""
     offenders = with_population(players).where(UNEXPECTED_FOOT)
     if strict:
-        values = offenders.select(FOOT).distinct().orderBy(FOOT).take(VALUES_NAMED_IN_ERRORS)
-        if values:
-            raise DataError(f"unexpected values of {FOOT} include: {', '.join(repr(row[0]) for row in values)}")
+        values = offenders.select(FOOT).distinct()
+        if first := values.orderBy(FOOT).take(VALUES_NAMED_IN_ERRORS):
+            total, names = values.count(), ", ".join(repr(row[0]) for row in first)
+            rest = f" and {total - len(first)} more" if total > len(first) else ""
+            raise DataError(f"{FOOT} has {total} unexpected values: {names}{rest}")
     return offenders.groupBy("population", FOOT).agg(*named(row_count="count(*)", players=f"count(DISTINCT {GROUP})"))

@@ -1,8 +1,10 @@
 """The files that one run leaves in its folder, and reading any number of such folders as tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchwork.functions.sql import named
+from pitchwork.functions.sql import literal, named
 from pitchwork.sources.files import exists, require_path
 from pitchwork.sources.prediction_files import ONE_RUN
 from pitchwork.sources.text_files import plain_path
@@ -15,32 +17,42 @@ QUARANTINE = "quarantine"
 MODELS = "models"
 
 
+class RunFiles(NamedTuple):
+    """Where a run keeps its files, relative to its folder."""
+
+    evaluation: str = EVALUATION_DOCUMENT
+    training: str = TRAINING_RECORD
+    predictions: str = PREDICTION_FILES
+
+
 def _folder_above(name: str) -> str:
-    return f"regexp_extract({plain_path('_metadata.file_path')}, '^(.*)/{name}')"
+    """An expression: the folder of a file that is, or lies directly in, ``name``."""
+    pattern = rf"^(.*?)/\Q{name}\E(?:/[^/]*)?$"
+    return f"regexp_extract({plain_path('_metadata.file_path')}, {literal(pattern)})"
 
 
-def read_documents(spark: SparkSession, folders: str, name: str) -> DataFrame:
+def read_documents(spark: SparkSession, folders: str, name: str, column: str | None = None) -> DataFrame:
     """The whole text of the document ``name`` in each folder, as ``run_id`` and for instance ``training_json``."""
     require_path(spark, f"{folders}/{name}")
     texts = spark.read.text(f"{folders}/{name}", wholetext=True)
-    return texts.select(*named(run_id=_folder_above(name), **{name.replace(".", "_"): "value"}))
+    return texts.select(*named(run_id=_folder_above(name), **{column or name.replace(".", "_"): "value"}))
 
 
-def read_run_folders(spark: SparkSession, folders: str) -> tuple[DataFrame, DataFrame]:
+def read_run_folders(spark: SparkSession, folders: str, names: RunFiles = RunFiles()) -> tuple[DataFrame, DataFrame]:
     """The runs and predictions of one folder or a glob of them. A run's id is its folder.
 
-    Only these fixed file names are opened; paths stored inside the documents are never followed. Nothing is
+    Only the files in ``names`` are opened; paths stored inside the documents are never followed. Nothing is
     refused here, so that the checks can report a broken run without stopping the others.
     """
-    runs = read_documents(spark, folders, EVALUATION_DOCUMENT)
-    if exists(spark, f"{folders}/{TRAINING_RECORD}"):
-        runs = runs.join(read_documents(spark, folders, TRAINING_RECORD), "run_id", "full")
+    runs = read_documents(spark, folders, names.evaluation, "evaluation_json")
+    if exists(spark, f"{folders}/{names.training}"):
+        runs = runs.join(read_documents(spark, folders, names.training, "training_json"), "run_id", "full")
     else:
         runs = runs.selectExpr("*", "string(NULL) AS training_json")
 
-    files = f"{folders}/{PREDICTION_FILES}"
+    files = f"{folders}/{names.predictions}"
     require_path(spark, files)
-    owner = named(run_id=_folder_above(PREDICTION_FILES))
+    owner = named(run_id=_folder_above(names.predictions))
     headers = (
         spark.read.text(files)
         .where("_metadata.file_block_start = 0")

@@ -46,9 +46,8 @@ def _paths_of(spark: SparkSession, statuses) -> list[str]:
     """The paths in a listing, fetched in one call however many there are."""
     if not statuses:
         return []
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(statuses))
-    return hadoop.util.StringUtils.join("\0\0", paths).split("\0\0")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -94,13 +93,11 @@ def write_document(spark: SparkSession, path: str, document: dict) -> None:
     draft_path = f"{path}.{uuid.uuid4().hex}.partial"
     write_text(spark, draft_path, json.dumps(document, indent=2, allow_nan=False) + "\n")
     (system, location), (_, draft) = _locate(spark, path), _locate(spark, draft_path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    if system.getUri().getScheme() != "file" and system.exists(location):
-        # Only a local rename replaces its target without being told to.
-        rename = getattr(hadoop, "Options$Rename")
+    if system.exists(location):
+        context, rename = (getattr(spark._jvm, f"org.apache.hadoop.fs.{x}") for x in ("FileContext", "Options$Rename"))
         options = spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+        context.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
     elif not system.rename(draft, location):
         raise DataError(f"could not publish {path}")
 

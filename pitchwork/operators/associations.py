@@ -5,7 +5,7 @@ the rows where it is finite, and so are the errors it is compared with. Ties sha
 centred on zero, which makes a correlation a ratio of plain sums of products.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,8 +18,9 @@ from pitchwork.functions.numeric import finite_or_null
 from pitchwork.functions.sql import array_of, choose, literal, named, one_of, unfused
 from pitchwork.operators.rank_kernels import ERRORS, FEATURE_COLUMNS, POSITIONS, group_products, stretch_cells
 from pitchwork.operators.ranking import with_running_totals
-from pitchwork.operators.skew import lookup_join
+from pitchwork.operators.skew import UNCOMPRESSED, lookup_join, measured
 from pitchwork.session import checkpointed
+from pitchwork.sources.tables import staged
 
 _FINITE_FEATURES = [finite_or_null(name) for name in FEATURE_COLUMNS]
 RAW_FEATURES = f"{array_of([unfused(_FINITE_FEATURES[0]), *_FINITE_FEATURES[1:]])} AS features"
@@ -38,26 +39,34 @@ _KINDS = "stack(2, " + ", ".join(f"'{kind}', {column}" for kind, column in ERROR
 _CENTRE = "(size_before + (size - size_total) / 2)"
 
 
+def observer(players: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives predictions their record's features, and drops those without a record."""
+    records = players.select(*RECORD_KEY, *FEATURE_COLUMNS).distinct().selectExpr(*RECORD_KEY, RAW_FEATURES)
+    return partial(lookup_join, lookup=measured(records), keys=RECORD_KEY, is_measured=True)
+
+
 def observe(predictions: DataFrame, players: DataFrame) -> DataFrame:
-    """Predictions with their record's features, which are gathered once per record. Those without one are dropped."""
-    records = players.select(*RECORD_KEY, *FEATURE_COLUMNS).distinct()
-    return lookup_join(predictions, records.selectExpr(*RECORD_KEY, RAW_FEATURES), RECORD_KEY)
+    return observer(players)(predictions)
 
 
-def rank_correlations(observations: DataFrame, keys: Sequence[str], at_most: DataFrame | None = None) -> DataFrame:
+def rank_correlations(
+    rows: DataFrame, keys: Sequence[str], with_features: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Exact correlations per group and feature that takes at least two values. ``keys`` includes ``population``.
 
-    Most groups are small and cost one shuffle. Those too large for a task are sorted across the cluster. Groups
-    are sized by ``at_most`` if given: rows that include the observations and are cheaper to count.
+    Most groups are small and cost one shuffle. Those too large for a task are sorted across the cluster. ``rows`` are
+    observations, or narrow predictions that ``with_features`` widens only after the two kinds have been parted.
     """
     keys = list(keys)
-    rows = observations.select(*keys, *ERRORS.values(), "features")
-    large = (at_most or rows).groupBy(*keys).count().where(f"count > {MAX_TASK_GROUP}").select(*keys)
+
+    def observations(part: DataFrame) -> DataFrame:
+        return with_features(part).select(*keys, *ERRORS.values(), "features")
+
+    large = staged(rows.groupBy(*keys).count().where(f"count > {MAX_TASK_GROUP}").select(*keys), **UNCOMPRESSED)
     if large.isEmpty():
-        return _correlations(_products_within_tasks(rows, keys), keys)
-    large = checkpointed(large)
-    small_groups = _products_within_tasks(lookup_join(rows, large, keys, "left_anti"), keys)
-    large_groups = _products_across_tasks(lookup_join(rows, large, keys, "left_semi"), keys)
+        return _correlations(_products_within_tasks(observations(rows), keys), keys)
+    small_groups = _products_within_tasks(observations(lookup_join(rows, large, keys, "left_anti")), keys)
+    large_groups = _products_across_tasks(staged(observations(lookup_join(rows, large, keys, "left_semi"))), keys)
     return _correlations(small_groups.unionByName(large_groups), keys)
 
 

@@ -1,71 +1,124 @@
 """The small tables behind the explorer's charts and sliders, computed from valid predictions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitchwork.domain import GROUP
-from pitchwork.errors import require_integer
+from pitchwork.domain import GROUP, POPULATIONS
+from pitchwork.errors import SettingsError, require_integer
 from pitchwork.functions.sql import named
-from pitchwork.operators.error_analysis import worst_first
+from pitchwork.operators.error_analysis import PER_RUN, worst_first
 from pitchwork.operators.ranking import top_k
-from pitchwork.operators.skew import lookup_join
+from pitchwork.operators.skew import UNCOMPRESSED, lookup_join
+from pitchwork.sources.tables import staged
+
+BOTH = "both"
+POINT = ("run_id", "population", GROUP, "actual_overall", "predicted_overall")
+
+_AXES = {
+    "axis_low": "min(least(actual_overall, predicted_overall))",
+    "axis_high": "max(greatest(actual_overall, predicted_overall))",
+}
+
+
+def of_population(valid: DataFrame, choice: str) -> DataFrame:
+    """The predictions of one population, or of 'both'. Charts then bin, rank and sample within that choice."""
+    if choice not in (*POPULATIONS, BOTH):
+        raise SettingsError(f"population must be one of {(*POPULATIONS, BOTH)}, got {choice!r}")
+    return valid if choice == BOTH else valid.where(F.col("population") == choice)
 
 
 def error_histogram(valid: DataFrame, chart: str = "run_id", bins: int = 40) -> DataFrame:
     """Equal-width error histograms, on edges that the populations of one chart share. Empty bins are included."""
+    histograms = _histograms(valid, [chart], bins).selectExpr("*", "posexplode(bin_counts) AS (bin, row_count)")
+    density = f"try_divide(row_count, total_rows * ((range_high - range_low) / {bins})) AS density"
+    figures = "bin", "row_count", density, "range_low", "range_high", "mean_error"
+    return histograms.selectExpr(chart, "population", *figures)
+
+
+def _histograms(valid: DataFrame, chart: Sequence[str], bins: int) -> DataFrame:
     require_integer("bins", bins)
-    errors = valid.select(chart, "population", "error")
+    lines = list(dict.fromkeys([*chart, "population"]))
+    errors, series = valid.select(*lines, "error"), [*lines, "range_low", "range_high"]
     margin = "if(min(error) = max(error), 0.5D, 0D)"
-    ranges = errors.groupBy(chart).agg(*named(range_low=f"min(error) - {margin}", range_high=f"max(error) + {margin}"))
+    ranges = errors.groupBy(*chart).agg(*named(range_low=f"min(error) - {margin}", range_high=f"max(error) + {margin}"))
     bin_of_error = f"int(least({bins - 1}, floor(try_divide({bins} * (error - range_low), range_high - range_low))))"
-    series = [chart, "population", "range_low", "range_high"]
-    histograms = (
-        lookup_join(errors, ranges, [chart])
+    return (
+        lookup_join(errors, ranges, chart)
         .groupBy(*series, *named(bin=bin_of_error))
         .agg(*named(size="count(*)", signed="sum(error)"))
         .groupBy(*series)
         .agg(*named(sizes="map_from_entries(collect_list(struct(bin, size)))", total="sum(size)", signed="sum(signed)"))
-    )
-    return histograms.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin").selectExpr(
-        chart,
-        "population",
-        "bin",
-        "coalesce(sizes[bin], 0) AS row_count",
-        f"try_divide(coalesce(sizes[bin], 0), total * ((range_high - range_low) / {bins})) AS density",
-        "range_low",
-        "range_high",
-        "signed / total AS mean_error",
+        .selectExpr(
+            *series,
+            "total AS total_rows",
+            "signed / total AS mean_error",
+            f"transform(sequence(0, {bins - 1}), bin -> coalesce(sizes[bin], 0)) AS bin_counts",
+        )
     )
 
 
-def scatter_sample(valid: DataFrame, size: int = 500, seed: int = 42) -> DataFrame:
-    """A uniform sample of ``size`` rows of each run, without replacement, with common limits for both axes.
+def draw_sample(valid: DataFrame, keys: Sequence[str], size: int, seed: int = 42) -> DataFrame:
+    """A uniform sample of ``size`` points of each group, without replacement, beside the group's ``total_rows``.
 
-    Every row gets a random arrival time from a hash of its values, and the earliest are drawn, so the sample does
-    not depend on input order. Identical rows must arrive independently: among c of them the gap before the j-th
-    is exponential with rate c - j + 1, so only their first ``size`` arrivals need to be generated.
+    A group's rows are thought of as lined up by a hash bucket and then by value, which does not depend on the input
+    order, and ``size`` places in that line are drawn. The buckets' counts tell which buckets hold those places, so
+    all other rows are dropped before they are shuffled. With sqrt(rows * size) buckets, both steps stay that small.
     """
     require_integer("size", size)
     require_integer("seed", seed, minimum=0)
-    point = ["run_id", "population", GROUP, "actual_overall", "predicted_overall"]
-    listed = ", ".join(point)
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, {listed}, turn), 11) + 1) / {float(2**53)}D"
-    arrivals = (
-        valid.groupBy(*point)
-        .agg(*named(copies="count(*)"))
-        .selectExpr("*", f"explode(sequence(0L, least(copies, {size}) - 1)) AS turn")
-        .selectExpr(*point, f"sum(-ln({uniform}) / (copies - turn)) OVER (PARTITION BY {listed} ORDER BY turn) AS due")
-    )
-    drawn = top_k(arrivals, ["run_id"], ["due", *point[1:]], size, "place")
-    totals = valid.groupBy("run_id").agg(*named(total_rows="count(*)"))
-    return drawn.join(totals, "run_id").select(
-        *point,
-        "total_rows",
-        *named(
-            shown_rows=f"least(total_rows, {size})",
-            axis_low="min(least(actual_overall, predicted_overall)) OVER (PARTITION BY run_id)",
-            axis_high="max(greatest(actual_overall, predicted_overall)) OVER (PARTITION BY run_id)",
-        ),
+    group, cell = ", ".join(keys), [*keys, "bucket"]
+    totals = staged(valid.groupBy(*keys).agg(*named(total_rows="count(*)")), **UNCOMPRESSED)
+    points = lookup_join(valid.select(*POINT), totals, keys)
+    bucket = f"pmod(xxhash64({seed}, {', '.join(POINT)}), ceil(sqrt(total_rows * {size})))"
+    too_many = points.where(f"total_rows > {size}").select("*", *named(bucket=bucket))
+
+    first_place = f"sum(count) OVER (PARTITION BY {group} ORDER BY bucket) - count AS place"
+    starts = too_many.groupBy(*cell).count().selectExpr(*cell, first_place)
+    draws = totals.where(f"total_rows > {size}").selectExpr(*keys, f"explode({_places(group, size, seed)}) AS place")
+    home = f"max(nvl2(bucket, struct(place, bucket), NULL)) OVER (PARTITION BY {group} ORDER BY place) AS home"
+    located = starts.unionByName(draws, allowMissingColumns=True).selectExpr("*", home).where("bucket IS NULL")
+    hit = located.groupBy(*keys, "home.bucket").agg(*named(places="collect_list(place - home.place)"))
+    hit = staged(hit, **UNCOMPRESSED)
+
+    end = f"sum(count) OVER (PARTITION BY {group}, bucket ORDER BY {', '.join(POINT)}) AS end"
+    candidates = lookup_join(too_many, hit, cell, "left_semi").groupBy(*too_many.columns).count().selectExpr("*", end)
+    own_places = "explode(filter(places, place -> place BETWEEN end - count AND end - 1))"
+    drawn = candidates.join(hit, cell).selectExpr(*points.columns, own_places).select(*points.columns)
+    return points.where(f"total_rows <= {size}").union(drawn)
+
+
+def _places(group: str, size: int, seed: int) -> str:
+    """``size`` different random places below ``total_rows``: by shuffling few, or by drawing amply among many."""
+    lot = f"xxhash64({seed}, {group}, turn)"
+    shuffled = f"sort_array(transform(sequence(0L, total_rows - 1), turn -> struct({lot} AS lot, turn AS turn))).turn"
+    drawn = f"array_distinct(transform(sequence(1L, {2 * size + 100}L), turn -> pmod({lot}, total_rows)))"
+    return f"slice(if(total_rows <= {4 * size}, {shuffled}, {drawn}), 1, {size})"
+
+
+def scatter_sample(valid: DataFrame, size: int = 500, seed: int = 42) -> DataFrame:
+    """A repeatable sample of each run for the actual-versus-predicted chart, with common limits for both axes."""
+    axes = {name: f"{limit} OVER (PARTITION BY run_id)" for name, limit in _AXES.items()}
+    drawn = draw_sample(valid, ["run_id"], size, seed)
+    return drawn.select(*POINT, "total_rows", *named(shown_rows=f"least(total_rows, {size})", **axes))
+
+
+def population_charts(valid: DataFrame, size: int = 5000, bars: int = 10, bins: int = 40) -> DataFrame:
+    """One row per run and population with its histogram, largest errors and scatter points, from its own rows alone."""
+    worst = top_k(valid, PER_RUN, worst_first("population", GROUP), bars, "bar_no").groupBy(*PER_RUN)
+    worst = worst.agg(*named(bars=f"sort_array(collect_list(struct(bar_no, {GROUP}, error)))"))
+    scatter = draw_sample(valid, PER_RUN, size).groupBy(*PER_RUN)
+    scatter = scatter.agg(*named(points="sort_array(collect_list(struct(actual_overall, predicted_overall)))", **_AXES))
+    charts = _histograms(valid, PER_RUN, bins).join(worst, list(PER_RUN)).join(scatter, list(PER_RUN))
+    lists = named(
+        bar_player_ids=f"bars.{GROUP}",
+        bar_errors="bars.error",
+        shown_rows="bigint(size(points))",
+        scatter_actual="points.actual_overall",
+        scatter_predicted="points.predicted_overall",
     )
+    return charts.select(*PER_RUN, "total_rows", "range_low", "range_high", "mean_error", "bin_counts", *lists, *_AXES)
 
 
 def rating_grid(valid: DataFrame, chart: str = "run_id") -> DataFrame:

@@ -112,9 +112,10 @@ def matching_predictions(requests: DataFrame, valid: DataFrame) -> DataFrame:
     In a much-asked run, a request meets only the predictions in the grid cells that it overlaps.
     """
     # The input partition breaks ties, so that many copies of one row do not pile up in one task.
-    offered = _offer(valid.selectExpr("run_id", *PREDICTION_COLUMNS, "spark_partition_id() AS origin"))
-    matches = _answer(_filters(requests), offered, _matches_by_cell, *PREDICTION_COLUMNS, "origin")
-    numbered = with_running_totals(matches, ["request_id"], [*worst_first(GROUP), "population", "origin"], "found")
+    filters, order = _filters(requests), [*worst_first(GROUP), "population", "origin"]
+    offered = _offer(valid.selectExpr("run_id", *PREDICTION_COLUMNS, "spark_partition_id() AS origin"), filters)
+    matches = _answer(filters, offered, _matches_by_cell, *PREDICTION_COLUMNS, "origin")
+    numbered = with_running_totals(matches, ["request_id"], order, "found", in_ranges=True)
     return numbered.selectExpr("request_id", "found_before + 1 AS row_no", *PREDICTION_COLUMNS)
 
 
@@ -124,8 +125,9 @@ def match_counts(requests: DataFrame, valid: DataFrame) -> DataFrame:
     Comparing every request of a much-asked run with every prediction would be quadratic. Such runs are counted
     with a range index per block of predictions instead.
     """
-    offered = _offer(valid.select("run_id", GROUP, "population", "actual_overall", "error", "absolute_error"))
-    found = _answer(_filters(requests), offered, _count_by_index)
+    filters = _filters(requests)
+    offered = _offer(valid.select("run_id", GROUP, "population", "actual_overall", "error", "absolute_error"), filters)
+    found = _answer(filters, offered, _count_by_index)
 
     per_population = {population: f"count_if(population = '{population}')" for population in POPULATIONS}
     sizes = valid.groupBy("run_id").agg(*named(everyone="count(*)", **per_population))
@@ -158,9 +160,17 @@ def _filters(requests: DataFrame) -> DataFrame:
     return sound.select("request_id", "run_id", *spelled_out).where("wanted_player IS NOT NULL")
 
 
-def _offer(valid: DataFrame) -> DataFrame:
-    """Each prediction under both scopes that can ask for it."""
-    return valid.selectExpr("*", f"stack(2, true, 0L, false, bigint({GROUP})) AS (whole_run, wanted_player)")
+def _offer(valid: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each prediction under those of its two scopes that somebody asks for.
+
+    The asked runs and players are far narrower than the requests, so they can be broadcast long after those cannot.
+    """
+    runs = filters.groupBy("run_id").agg(*named(run_asked="bool_or(whole_run)"))
+    players = filters.where("NOT whole_run").selectExpr("run_id", f"wanted_player AS {GROUP}", "true AS player_asked")
+    asked = lookup_join(lookup_join(valid, runs, ["run_id"]), players.distinct(), ["run_id", GROUP], "left")
+    scopes = "if(player_asked, if(run_asked, array(true, false), array(false)), if(run_asked, array(true), NULL))"
+    offered = asked.selectExpr(*valid.columns, f"explode({scopes}) AS whole_run")
+    return offered.selectExpr("*", f"if(whole_run, 0L, bigint({GROUP})) AS wanted_player")
 
 
 def _answer(filters: DataFrame, offered: DataFrame, if_busy: Callable[..., DataFrame], *columns: str) -> DataFrame:

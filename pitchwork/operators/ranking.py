@@ -29,16 +29,18 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: st
     return best(df, *keys)
 
 
-def with_running_totals(df: DataFrame, keys: Sequence[str], order: Order, *weights: str) -> DataFrame:
+def with_running_totals(
+    df: DataFrame, keys: Sequence[str], order: Order, *weights: str, in_ranges: bool = False
+) -> DataFrame:
     """For each weight column add ``<weight>_before``, its sum over the group's earlier rows, and ``<weight>_total``.
 
     A plain window would sort each group in one task. Here the rows are cut into equal ranges, summed within each
     range, and corrected by what the other ranges hold of the same group. Only the first and last group of a
     range can continue elsewhere, so there are at most two corrections per range and they can be broadcast.
 
-    Small inputs take the plain window.
+    Small inputs take the plain window, unless the result is needed ``in_ranges`` of its keys and order.
     """
-    if is_small(df):
+    if not in_ranges and is_small(df):
         return df.withColumns(_sums(keys, order, weights))
     ranges = checkpointed(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     range_count = ranges.rdd.getNumPartitions()

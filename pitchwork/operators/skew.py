@@ -68,15 +68,20 @@ def salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> t
     )
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def measured(lookup: DataFrame) -> DataFrame:
+    """The lookup in a form whose size can be trusted: stored without compression, unless its input is tiny."""
+    return lookup if fits_broadcast(lookup, COMPRESSION_MARGIN) else staged(lookup, **UNCOMPRESSED)
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", is_measured: bool = False
+) -> DataFrame:
     """Join many facts to the few rows of their key. ``how`` is inner, left, left_semi or left_anti.
 
-    The lookup is broadcast if its size allows, so the facts are not shuffled. Unless its input is tiny, it is
-    stored without compression and measured for that. If it is too large, both sides are shuffled with the hot keys
-    salted. A lookup that multiplies the rows it reads must be stored first.
+    The lookup is broadcast if its :func:`measured` size allows, so the facts are not shuffled. If it is too large,
+    both sides are shuffled with the hot keys salted. A lookup that multiplies the rows it reads must be stored first.
     """
-    if not fits_broadcast(lookup, COMPRESSION_MARGIN):
-        lookup = staged(lookup, **UNCOMPRESSED)
+    lookup = lookup if is_measured else measured(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     facts, lookup = salt_hot_keys(facts, lookup, keys)

@@ -49,8 +49,8 @@ def largest_errors_with_attributes(spark: SparkSession, data_dir: str, limit: in
 def feature_error_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, the exact rank correlation of each raw feature with the signed and the absolute error."""
     valid, players = _with_players(spark, data_dir, "run_id", "error", "absolute_error")
-    observations = associations.observe(spread(valid, *error_analysis.PER_RUN), players)
-    return associations.rank_correlations(observations, error_analysis.PER_RUN, at_most=valid)
+    keys = error_analysis.PER_RUN
+    return associations.rank_correlations(spread(valid, *keys), keys, associations.observer(players))
 
 
 def approx_feature_error_spearman(spark: SparkSession, data_dir: str) -> DataFrame:

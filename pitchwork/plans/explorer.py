@@ -42,14 +42,25 @@ def population_comparison_panels(spark: SparkSession, data_dir: str) -> DataFram
     return documents.comparison_panels(_documents(spark, data_dir))
 
 
-def error_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
-    """Error histograms per run, on edges shared by both populations, with density and mean marker."""
-    return charts.error_histogram(inputs.valid(spark, data_dir), bins=bins)
+def _chosen(spark: SparkSession, data_dir: str, population: str) -> DataFrame:
+    return charts.of_population(inputs.valid(spark, data_dir), population)
 
 
-def scatter_sample(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
+def error_histogram(spark: SparkSession, data_dir: str, bins: int = 40, population: str = charts.BOTH) -> DataFrame:
+    """Error histograms per run, on edges shared by the chosen populations, with density and mean marker."""
+    return charts.error_histogram(_chosen(spark, data_dir, population), bins=bins)
+
+
+def scatter_sample(spark: SparkSession, data_dir: str, size: int = 500, population: str = charts.BOTH) -> DataFrame:
     """A repeatable random sample of each run for the actual-versus-predicted chart, with its axis limits."""
-    return charts.scatter_sample(inputs.valid(spark, data_dir), size)
+    return charts.scatter_sample(_chosen(spark, data_dir, population), size)
+
+
+def population_chart_data(
+    spark: SparkSession, data_dir: str, size: int = 5000, bars: int = 10, population: str = charts.BOTH
+) -> DataFrame:
+    """Histogram, largest-error bars and scatter points of each run and population, from that population alone."""
+    return charts.population_charts(_chosen(spark, data_dir, population), size, bars)
 
 
 def actual_vs_predicted_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +68,9 @@ def actual_vs_predicted_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.rating_grid(inputs.valid(spark, data_dir))
 
 
-def largest_error_bars(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Each run's largest errors across both populations, as labelled signed bars."""
-    return charts.largest_error_bars(inputs.valid(spark, data_dir), limit)
+def largest_error_bars(spark: SparkSession, data_dir: str, limit: int = 10, population: str = charts.BOTH) -> DataFrame:
+    """Each run's largest errors across the chosen populations, as labelled signed bars."""
+    return charts.largest_error_bars(_chosen(spark, data_dir, population), limit)
 
 
 def prediction_filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,12 @@ A player appears in many editions with nearly the same values, so splitting by r
 on players it has seen. Whole players are placed instead, in the order of a seeded digest of their id.
 """
 
+import itertools
 import logging
 import math
 from collections.abc import Collection
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
-from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,21 +19,24 @@ from pitchwork.domain import GROUP, SPLITS, TARGET
 from pitchwork.errors import DataError, SettingsError, require_above, require_columns, require_integer
 from pitchwork.functions.numeric import nan_to_null
 from pitchwork.functions.players import TARGET_MISSING, TRAINING_FAULT
-from pitchwork.functions.sql import array_of, choose, first_match, literal, named, quoted, struct_of
+from pitchwork.functions.sql import any_of, array_of, choose, first_match, literal, named, quoted, struct_of
 from pitchwork.operators.populations import usable_records, with_population
-from pitchwork.operators.ranking import top_k
-from pitchwork.operators.skew import is_small
+from pitchwork.operators.ranking import top_k, with_running_totals
+from pitchwork.operators.skew import is_small, lookup_join
 from pitchwork.session import run_together
 from pitchwork.sources.tables import staged
 
 log = logging.getLogger(__name__)
 
-# Each count tells this many more hex digits of a digest, and so returns at most 16 ** 4 rows per population.
-# Digests are uniform: two counts are enough for a billion groups.
-BUCKET_DIGITS = 4
+# Each count tells this many more hex digits of a digest, and so returns at most 16 ** 5 rows per boundary.
+# Digests are uniform: one count is enough for 100,000 groups or so, and two for a hundred billion.
+BUCKET_DIGITS = 5
 DIGEST_DIGITS = 32
 OUTCOMES = (*SPLITS, "missing_target", "rejected")
 
+# A population, and the split that ends there.
+Boundary = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -94,20 +96,26 @@ def exact_split(labelled: DataFrame, rule: SplitRule = SplitRule()) -> Placement
     Only two digests per population decide the split: the last of test and the last of validation. They are found
     by counting, and rows are then labelled by comparison, with no sort and no join back to the wide table.
     """
+    return _place(count_groups(labelled, rule), rule)
+
+
+def count_groups(labelled: DataFrame, rule: SplitRule) -> DataFrame:
+    """One row per population and group, with its ``digest`` and ``row_count``. A large table is read only once."""
     require_columns(labelled, [rule.group])
-    groups = labelled.select("population", quoted(rule.group)).where(f"{quoted(rule.group)} IS NOT NULL").distinct()
-    digests = (groups if is_small(groups) else staged(groups)).select("population", *named(digest=rule.digest))
+    members = labelled.where(f"{quoted(rule.group)} IS NOT NULL").groupBy("population", quoted(rule.group))
+    groups = members.agg(*named(row_count="count(*)")).select("*", *named(digest=rule.digest))
+    return groups if is_small(groups) else staged(groups)
+
 
-    sizes, searches = {}, {}
-    for population, buckets in _count_buckets(digests, BUCKET_DIGITS).groupby("population"):
-        own = rule.sizes(int(buckets["count"].sum()))
+def _place(groups: DataFrame, rule: SplitRule) -> Placement:
+    buckets, sizes, ranks = _count_buckets(groups, BUCKET_DIGITS), {}, {}
+    for population, count in buckets.groupby("population")["count"].sum().items():
+        own = rule.sizes(int(count))
         sizes |= {(population, split): count for split, count in own.items()}
-        members = digests.where(F.col("population") == population)
-        for split, rank in (("test", own["test"]), ("val", own["test"] + own["val"])):
-            searches[population, split] = partial(_prefix_at, members, buckets, rank)
+        ranks |= {(population, "test"): own["test"], (population, "val"): own["test"] + own["val"]}
 
     tests: dict[str, dict[str, str]] = {}
-    for (population, split), prefix in zip(searches, run_together(labelled.sparkSession, *searches.values())):
+    for (population, split), prefix in _prefixes_at(groups, buckets, ranks).items():
         tests.setdefault(population, {})[split] = f"{rule.digest} <= '{prefix.ljust(DIGEST_DIGITS, 'f')}'"
     labels = {population: first_match(own, otherwise="train") for population, own in tests.items()}
     placement = Placement(choose("population", labels, otherwise="'train'"), sizes)
@@ -116,20 +124,38 @@ def exact_split(labelled: DataFrame, rule: SplitRule = SplitRule()) -> Placement
     return placement
 
 
-def _count_buckets(digests: DataFrame, digits: int) -> pd.DataFrame:
-    counts = digests.groupBy("population", *named(prefix=f"left(digest, {digits})")).count()
+def _count_buckets(groups: DataFrame, digits: int) -> pd.DataFrame:
+    counts = groups.groupBy("population", *named(prefix=f"left(digest, {digits})")).count()
     return counts.toArrow().sort_by("prefix").to_pandas()
 
 
-def _prefix_at(digests: DataFrame, buckets: pd.DataFrame, rank: int) -> str:
-    """A prefix up to which exactly ``rank`` digests lie. A bucket that straddles the rank is counted more finely."""
-    ends = buckets["count"].cumsum().to_numpy()
-    at = ends.searchsorted(rank)
-    prefix = buckets["prefix"].iloc[at]
-    if ends[at] == rank or len(prefix) == DIGEST_DIGITS:
-        return prefix
-    inside = digests.where(f"startswith(digest, '{prefix}')")
-    return _prefix_at(inside, _count_buckets(inside, len(prefix) + BUCKET_DIGITS), rank - (ends[at - 1] if at else 0))
+def _prefixes_at(groups: DataFrame, buckets: pd.DataFrame, ranks: dict[Boundary, int]) -> dict[Boundary, str]:
+    """For each boundary, a prefix up to which exactly its rank of the population's digests lie.
+
+    The buckets that straddle a rank are counted more finely, all in one job, until none does.
+    """
+    prefixes, ranks = dict.fromkeys(ranks, ""), dict(ranks)
+    for digits in itertools.count(2 * BUCKET_DIGITS, BUCKET_DIGITS):
+        for boundary, rank in list(ranks.items()):
+            own = buckets.iloc[buckets["prefix"].searchsorted(prefixes[boundary]) :]
+            own = own[own["population"] == boundary[0]]
+            ends = own["count"].cumsum().to_numpy()
+            at = ends.searchsorted(rank)
+            prefixes[boundary], ranks[boundary] = own["prefix"].iloc[at], rank - (ends[at - 1] if at else 0)
+            if ends[at] == rank or len(prefixes[boundary]) == DIGEST_DIGITS:
+                del ranks[boundary]
+        if not ranks:
+            return prefixes
+        straddling = any_of(f"startswith(digest, '{prefixes[boundary]}')" for boundary in ranks)
+        buckets = _count_buckets(groups.where(straddling), digits)
+
+
+def with_folds(labelled: DataFrame, folds: int, rule: SplitRule = SplitRule()) -> DataFrame:
+    """Add ``fold``, from 1. Each population's groups are dealt to the folds in turn, in the order of their digests."""
+    groups = count_groups(labelled, rule).selectExpr("*", "1L AS groups")
+    ranked = with_running_totals(groups, ["population"], ["digest"], "groups")
+    dealt = ranked.selectExpr("population", quoted(rule.group), f"int(groups_before % {folds}) + 1 AS fold")
+    return lookup_join(labelled, dealt, ["population", rule.group])
 
 
 def stable_split(rule: SplitRule = SplitRule()) -> str:
@@ -147,9 +173,8 @@ def split_records(players: DataFrame, rule: SplitRule = SplitRule()) -> DataFram
 
 def assign_groups(players: DataFrame, rule: SplitRule = SplitRule(), stable: bool = False) -> DataFrame:
     """One row per population and group with its split and number of usable rows."""
-    usable = usable_records(players)
-    split = stable_split(rule) if stable else exact_split(usable, rule).label
-    groups = usable.groupBy("population", quoted(rule.group)).agg(*named(row_count="count(*)"))
+    groups = count_groups(usable_records(players), rule)
+    split = stable_split(rule) if stable else _place(groups, rule).label
     return groups.selectExpr("population", quoted(rule.group), f"{split} AS split", "row_count")
 
 
@@ -207,7 +232,7 @@ def leak_audit(players: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
             shared_players=f"count_if({first} > 0 AND {second} > 0)",
             leaked_rows=f"sum(if({first} > 0, {second}, 0))",
         )
-        for first, second in combinations(SPLITS, 2)
+        for first, second in itertools.combinations(SPLITS, 2)
     )
     audited = per_player.groupBy("scheme", "population").agg(*named(pairs=pairs))
     return audited.selectExpr("scheme", "population", "inline(pairs)")

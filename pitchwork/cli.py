@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchwork.domain import POPULATIONS
 from pitchwork.errors import PitchworkError, SettingsError
-from pitchwork.jobs import audit, evaluation, inference, ingestion, preparation, release, run_archive, training, tuning
+from pitchwork.jobs import (
+    audit,
+    evaluation,
+    inference,
+    ingestion,
+    preparation,
+    release,
+    run_archive,
+    studies,
+    training,
+    tuning,
+)
 from pitchwork.operators.deliveries import gate_files
 from pitchwork.operators.document_checks import EXACT
 from pitchwork.operators.error_analysis import valid_predictions
@@ -23,6 +34,8 @@ from pitchwork.operators.splitting import SplitRule
 from pitchwork.operators.validation import validation_report
 from pitchwork.plans.catalog import named_queries
 from pitchwork.session import checkpointed, start_session
+from pitchwork.sources.csv_tables import read_csv_table
+from pitchwork.sources.files import read_text
 from pitchwork.sources.models import load_models
 from pitchwork.sources.prediction_files import read_predictions, write_csv
 from pitchwork.sources.run_folders import BASELINE_RECORD, TRAINING_RECORD, RunFiles
@@ -114,7 +127,11 @@ def _rule(args: Args) -> SplitRule:
 def _settings(args: Args, stage: str) -> list[Settings]:
     if stage not in STAGES:
         raise SettingsError(f"there are settings only for the stages {', '.join(STAGES)}")
-    return STAGES[stage][0](**{name: value for name, value in vars(args).items() if name in TUNABLE})
+    return STAGES[stage][0](**_changes(args))
+
+
+def _changes(args: Args) -> dict:
+    return {name: value for name, value in vars(args).items() if name in TUNABLE}
 
 
 def _print(document: object) -> None:
@@ -157,6 +174,12 @@ def _ingest(spark: SparkSession, args: Args) -> None:
     print("records:", ingestion.ingest_files(read_csv_lines(spark, args.csv), args.output).count())
 
 
+@command("load", CSV, OUTPUT)
+def _load(spark: SparkSession, args: Args) -> None:
+    """Store any CSV files with a header as one table, with types inferred from all their values."""
+    write_table(read_csv_table(spark, args.csv), f"{args.output}/records").printSchema()
+
+
 @command("merge", DATA, CSV, OUTPUT)
 def _merge(spark: SparkSession, args: Args) -> None:
     """Upsert delivered files into the player table by record key."""
@@ -227,6 +250,32 @@ def _search(spark: SparkSession, args: Args) -> None:
     _print([trial for trial in record["trials"] if trial["test"]])
 
 
+@command("tune", DATA, KEYED, MODELS, OUTPUT, ROOT, SPLIT)
+def _tune(spark: SparkSession, args: Args) -> None:
+    """Run all three searches in turn, and store the winners as the final models."""
+    options = {"rule": _rule(args), "project_root": args.project_root}
+    report = tuning.tune_and_train(_dataset(spark, args), args.models, args.output, **options)
+    _print([trial for trial in report["trials"] if trial["test"]])
+
+
+@command("cross-validate", DATA, OUTPUT, _option("--folds", type=int, default=5), _stage("final"), CHANGES)
+def _cross_validate(spark: SparkSession, args: Args) -> None:
+    """Train and test once per fold of players, and store every row's held-out prediction."""
+    results = studies.cross_validate(_dataset(spark, args).rows, _settings(args, args.stage), args.output, args.folds)
+    _print([{name: result[name] for name in ("population", "fold", "test")} for result in results])
+
+
+@command("study", DATA, _path("--specification", "JSON with target, group, populations and features"), OUTPUT, CHANGES)
+def _study(spark: SparkSession, args: Args) -> None:
+    """Train and test models for a target, group, populations and features of your own."""
+    try:
+        specification = studies.Specification(**json.loads(read_text(spark, args.specification)))
+    except (TypeError, json.JSONDecodeError) as error:
+        raise SettingsError(f"{args.specification} is no specification: {error}") from error
+    document = studies.train_specified(_dataset(spark, args).rows, specification, args.output, **_changes(args))
+    _print({population: entry["test"] for population, entry in document["populations"].items()})
+
+
 @command("continue", DATA, MODELS, OUTPUT, _stage("baseline"), SPLIT)
 def _continue(spark: SparkSession, args: Args) -> None:
     """Train stored models further with exact whole-split updates."""
@@ -291,6 +340,18 @@ def _check(spark: SparkSession, args: Args) -> int:
     return _report_faults(findings.problems, "problems", args)
 
 
+@command(
+    "register",
+    _path("--release", "folder that the evaluate command wrote"),
+    _option("--run-id", type=int, required=True, help="the id that the release gets"),
+    _path("--tables", "folder with the tables eval_runs and predictions"),
+    OUTPUT,
+)
+def _register(spark: SparkSession, args: Args) -> None:
+    """Write the run tables with a release added, for the explorer's queries."""
+    run_archive.register_release(spark, args.release, args.run_id, args.tables, args.output)
+
+
 @command("admit", _path("--runs", "a run folder, or a glob of them"), SHOW)
 def _admit(spark: SparkSession, args: Args) -> None:
     """Tell which stored runs an explorer may show."""

@@ -49,7 +49,7 @@ def load_dataset(spark: SparkSession, path: str, keyed: bool = False) -> Dataset
     """
     path = str(path)
     if holds_csv(spark, path):
-        rows = read_csv_table(spark, path)
+        rows = staged(read_csv_table(spark, path))
     else:
         rows = read_parquet(spark, SnapshotTable(spark, path).current_path() or path)
     return Dataset(rows, path, RECORD_KEY if keyed and set(RECORD_KEY) <= set(rows.columns) else None)

@@ -1,5 +1,7 @@
 """Jobs over the stored documents and predictions of past runs."""
 
+from datetime import datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pitchwork.operators.skew import lookup_join, spread
 from pitchwork.session import run_together
 from pitchwork.sources.prediction_files import MANY_RUNS, read_predictions, write_csv
 from pitchwork.sources.run_folders import PREDICTION_FILES, QUARANTINE, RunFiles, read_documents, read_run_folders
-from pitchwork.sources.tables import staging, write_table
+from pitchwork.sources.tables import read_table, require_replaceable, staging, table_path, write_table
 
 
 class Findings(NamedTuple):
@@ -79,6 +81,30 @@ class ExplorerData:
         return lookup_join(self._predictions, self._sound, ["run_id"], "left_semi")
 
 
+def register_release(spark: SparkSession, release_dir: str, run_id: int, tables_dir: str, output_dir: str) -> None:
+    """Write ``eval_runs`` and ``predictions`` to ``output_dir``: those of ``tables_dir``, with the release as a run.
+
+    Rows that already have ``run_id`` are replaced, so a rerun doubles nothing. A release whose document and
+    predictions do not agree is refused. Neither the release nor the given tables are changed.
+    """
+    run, predictions = read_run_folders(spark, release_dir)
+    statuses = [row.status for row in ExplorerData(run, predictions).status.take(2)]
+    if statuses != ["ok"]:
+        raise DataError(f"{release_dir} is not one sound release: {', '.join(statuses)}")
+    now = F.lit(datetime.now(timezone.utc))
+    added = {"eval_runs": run.withColumn("started_at", now), "predictions": predictions.withColumn("scored_at", now)}
+    given = {name: read_table(spark, tables_dir, name) for name in added}
+    for name in added:
+        require_replaceable(table_path(output_dir, name), *given.values(), *added.values())
+
+    def extend(name: str) -> None:
+        new, old = added[name].withColumn("run_id", F.lit(run_id)), given[name]
+        values = [(new[column] if column in new.columns else F.lit(None)).cast(kind) for column, kind in old.dtypes]
+        write_table(old.where(~old.run_id.eqNullSafe(run_id)).union(new.select(values)), table_path(output_dir, name))
+
+    run_together(spark, *(partial(extend, name) for name in added))
+
+
 def export_matches(
     requests: DataFrame, predictions: DataFrame, output_dir: str, folder_per_request: bool = False
 ) -> DataFrame:
@@ -87,17 +113,19 @@ def export_matches(
     Unsound requests are listed with the reason in ``refused_requests``. A folder per request suits a handful of
     downloads; for many requests it makes as many tiny files.
     """
+    spark = requests.sparkSession
 
     def export() -> DataFrame:
-        matches = matching_predictions(requests, valid_predictions(predictions))
-        ordered = matches.sortWithinPartitions("request_id", "row_no")
-        write_csv(ordered, f"{output_dir}/matches", *(["request_id"] if folder_per_request else []))
-        return matches
+        with staging(spark):
+            matches = matching_predictions(requests, valid_predictions(predictions))
+            ordered = matches.sortWithinPartitions("request_id", "row_no")
+            write_csv(ordered, f"{output_dir}/matches", *(["request_id"] if folder_per_request else []))
+        return spark.read.csv(f"{output_dir}/matches", matches.schema, header=True).select(*matches.columns)
 
     def report() -> None:
         write_table(faulty_rows(requests, REQUEST_FAULT), f"{output_dir}/refused_requests")
 
-    return run_together(requests.sparkSession, export, report)[0]
+    return run_together(spark, export, report)[0]
 
 
 def publish(predictions: DataFrame, output_dir: str) -> DataFrame:

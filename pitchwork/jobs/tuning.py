@@ -1,28 +1,30 @@
 """Choosing settings on validation rows, and the simple models that the networks have to beat."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.domain import TARGET
+from pitchwork.domain import POPULATIONS, TARGET
 from pitchwork.errors import SettingsError
 from pitchwork.functions.sql import choose, literal, unfused
-from pitchwork.jobs.preparation import prepare
-from pitchwork.jobs.training import populations_of, score_test_rows, trial_record
+from pitchwork.jobs.ingestion import Dataset
+from pitchwork.jobs.preparation import prepare, screen
+from pitchwork.jobs.training import populations_of, score_test_rows, training_record, trial_record
 from pitchwork.operators.preprocessing import model_rows
 from pitchwork.operators.scoring import compare_predictors
 from pitchwork.operators.splitting import SplitRule
+from pitchwork.session import run_together
+from pitchwork.sources.checkpoints import Checkpoint, CheckpointWriter
 from pitchwork.sources.files import write_document
+from pitchwork.sources.run_folders import TRAINING_RECORD
 from pitchwork.training.linear import least_squares
-from pitchwork.training.search import BatchSearch, RateSearch, winner
-from pitchwork.training.settings import Settings
+from pitchwork.training.search import EPOCH_CAPS, BatchSearch, Candidates, DurationSearch, RateSearch, winner
+from pitchwork.training.settings import Settings, baseline_settings
 from pitchwork.training.trainer import Trial, train
 
-EPOCH_CAPS = (30, 50)
-
 
 def run_search(
     players: DataFrame,
@@ -39,23 +41,70 @@ def run_search(
     prepared = prepare(players, populations_of(bases), rule)
     with prepared.blocks() as blocks:
         tried = search.run(blocks, bases)
-    winners = {population: winner(candidates) for population, candidates in tried.items()}
-    tests = score_test_rows(prepared, [best.trial for best in winners.values()])
-    trials = [
+    tests = score_test_rows(prepared, [winner(candidates).trial for candidates in tried.values()])
+    trials = _trial_entries(tried, tests)
+    record = {"search": asdict(search), "trials": trials, "runtime_seconds": time.perf_counter() - started}
+    write_document(players.sparkSession, f"{output_dir}/search.json", record)
+    return record
+
+
+def _trial_entries(tried: Candidates, tests: Mapping[str, dict]) -> list[dict]:
+    return [
         {
             "trial_index": candidate.trial_index,
             "stage": candidate.stage,
             "configuration": asdict(candidate.trial.settings),
             **trial_record(candidate.trial),
-            "selected": candidate is winners[population],
-            "test": tests[population] if candidate is winners[population] else None,
+            "selected": candidate is winner(candidates),
+            "test": tests.get(population) if candidate is winner(candidates) else None,
         }
         for population, candidates in tried.items()
         for candidate in candidates
     ]
-    record = {"search": asdict(search), "trials": trials, "runtime_seconds": time.perf_counter() - started}
-    write_document(players.sparkSession, f"{output_dir}/search.json", record)
-    return record
+
+
+def tune_and_train(
+    dataset: Dataset,
+    models_dir: str,
+    output_dir: str,
+    rates: RateSearch = RateSearch(),
+    batches: BatchSearch = BatchSearch(),
+    durations: DurationSearch = DurationSearch(),
+    rule: SplitRule = SplitRule(),
+    project_root: str = ".",
+) -> dict:
+    """Search the learning rate, the batch size and the epoch cap in turn, each from the winner before it.
+
+    The last winners are saved and tested as the final models, with a training record as ``train_models`` writes it.
+    Writes and returns ``tuning.json`` with every trial.
+    """
+    spark, started = dataset.spark, time.perf_counter()
+    searches = {"learning_rate": rates, "batch_size": batches, "duration": durations}
+    screened, prepared = run_together(
+        spark, lambda: screen(dataset, output_dir), lambda: prepare(dataset.rows, POPULATIONS, rule)
+    )
+    bases, tried = baseline_settings(), {}
+    with prepared.blocks() as blocks:
+        for name, search in searches.items():
+            tried[name] = search.run(blocks, bases)
+            bases = [winner(candidates).trial.settings for candidates in tried[name].values()]
+
+    checkpoints = []
+    with CheckpointWriter(spark, models_dir) as writer:
+        for population, candidates in tried["duration"].items():
+            best = winner(candidates).trial
+            final = replace(best, settings=replace(best.settings, experiment_name=f"{population}_final"))
+            checkpoints.append(Checkpoint(final, prepared.states[population], rule, blocks.shards[population, "train"]))
+            writer.save(checkpoints[-1])
+    record = training_record(dataset, screened, prepared, checkpoints, models_dir, project_root)
+    runtime = {"runtime_seconds": time.perf_counter() - started}
+    write_document(spark, f"{output_dir}/{TRAINING_RECORD}", record | runtime)
+
+    tests = {"duration": {population: record[population]["test"] for population in POPULATIONS}}
+    trials = [{"search": name} | entry for name in tried for entry in _trial_entries(tried[name], tests.get(name, {}))]
+    report = {"searches": {name: asdict(search) for name, search in searches.items()}, "trials": trials, **runtime}
+    write_document(spark, f"{output_dir}/tuning.json", report)
+    return report
 
 
 def compare_durations(

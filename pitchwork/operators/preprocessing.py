@@ -1,7 +1,7 @@
 """Imputation, encoding and scaling: fitted on train rows only, then applied as a plain projection."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from pitchwork.operators.statistics import feature_values, summarise_features
 
 
 @dataclass(frozen=True)
-class FeatureState:
+class Scaling:
     """What one population's preprocessing learned: a fill, a mean and a scale for each feature."""
 
     population: str
@@ -30,15 +30,9 @@ class FeatureState:
     def __post_init__(self):
         if self.schema_version != STATE_VERSION:
             raise ModelError(f"preprocessing state has schema version {self.schema_version}, not {STATE_VERSION}")
-        if self.population not in FEATURES:
-            raise ModelError(f"preprocessing state is for the unknown population {self.population!r}")
-        expected = FEATURES[self.population]
-        if sorted(self.feature_names) != sorted(expected):
-            missing = [name for name in expected if name not in self.feature_names]
-            extra = [name for name in self.feature_names if name not in expected or self.feature_names.count(name) > 1]
-            raise ModelError(f"wrong {self.population} features: missing {missing}, extra {extra}")
         for values in (self.fills, self.means, self.scales):
-            if len(values) != len(expected) or not all(value is not None and math.isfinite(value) for value in values):
+            finite = all(value is not None and math.isfinite(value) for value in values)
+            if len(values) != len(self.feature_names) or not finite:
                 raise ModelError(f"{self.population} state needs one finite fill, mean and scale per feature")
         if min(self.scales) <= 0:
             raise ModelError(f"{self.population} state has a scale that is not positive")
@@ -51,7 +45,23 @@ class FeatureState:
         )
 
 
-States = Mapping[str, FeatureState]
+@dataclass(frozen=True)
+class FeatureState(Scaling):
+    """The preprocessing of a rating model, which must have exactly its population's features."""
+
+    def __post_init__(self):
+        if self.population not in FEATURES:
+            raise ModelError(f"preprocessing state is for the unknown population {self.population!r}")
+        expected = FEATURES[self.population]
+        if sorted(self.feature_names) != sorted(expected):
+            missing = [name for name in expected if name not in self.feature_names]
+            extra = [name for name in self.feature_names if name not in expected or self.feature_names.count(name) > 1]
+            raise ModelError(f"wrong {self.population} features: missing {missing}, extra {extra}")
+        super().__post_init__()
+
+
+States = Mapping[str, Scaling]
+FeatureLists = Mapping[str, Sequence[str]]
 
 
 def scaled_features(states: States) -> str:
@@ -60,14 +70,14 @@ def scaled_features(states: States) -> str:
     return choose(unfused("population"), arrays, otherwise="cast(NULL AS array<double>)")
 
 
-def fit_state_table(records: DataFrame) -> DataFrame:
+def fit_state_table(records: DataFrame, features: FeatureLists = FEATURES) -> DataFrame:
     """Fill, mean and scale per population and feature, from the train rows of split ``records``.
 
     Mean and scale describe the column after filling. They follow from the statistics of the present values and
     the number of gaps, so one pass is enough. The median of the foot's 0/1 code, rounded down, is its commonest
     value with ties going to 0.
     """
-    summary = summarise_features(records.where("split = 'train'"), FEATURES)
+    summary = summarise_features(records.where("split = 'train'"), features)
     filled = summary.select(
         "*",
         *named(
@@ -90,9 +100,9 @@ def fit_state_table(records: DataFrame) -> DataFrame:
     )
 
 
-def states_from_table(table: DataFrame) -> dict[str, FeatureState]:
+def states_from_table(table: DataFrame, features: FeatureLists = FEATURES, kind: type[Scaling] = FeatureState) -> dict:
     """Restore the states from a table with one row per population and feature."""
-    most = sum(map(len, FEATURES.values()))
+    most = sum(map(len, features.values()))
     rows = table.orderBy("population", "feature_index").take(most + 1)
     if len(rows) > most:
         raise ModelError(f"a preprocessing state table has at most {most} rows")
@@ -103,7 +113,7 @@ def states_from_table(table: DataFrame) -> dict[str, FeatureState]:
     states = {}
     for population in dict.fromkeys(row.population for row in rows):
         columns = zip(*((row.feature, row.fill, row.mean, row.scale) for row in rows if row.population == population))
-        states[population] = FeatureState(population, *map(list, columns))
+        states[population] = kind(population, *map(list, columns))
     return states
 
 
@@ -114,9 +124,9 @@ def _with_features(labelled: DataFrame, states: States, *kept: str, **others: st
     return scaled.withColumn("features", F.expr(f"if({finite}, features, raise_error('a feature is not finite'))"))
 
 
-def model_rows(records: DataFrame, states: States, *kept: str) -> DataFrame:
+def model_rows(records: DataFrame, states: States, *kept: str, target: str = TARGET) -> DataFrame:
     """Split records as a network takes them: single-precision ``features`` and ``target``."""
-    return _with_features(records, states, "population", "split", *kept, target=f"float({TARGET})")
+    return _with_features(records, states, "population", "split", *kept, target=f"float({target})")
 
 
 def apply_states(players: DataFrame, states: States) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchwork.domain import SPLITS
-from pitchwork.jobs import evaluation, inference
-from pitchwork.operators import documents, scoring
+from pitchwork.domain import POPULATIONS, SPLITS
+from pitchwork.functions.sql import literal
+from pitchwork.jobs import evaluation, inference, run_archive
+from pitchwork.operators import documents, error_analysis, importance, scoring
 from pitchwork.plans import inputs
 from pitchwork.session import run_together
 from pitchwork.sources.files import exists
@@ -57,6 +58,27 @@ def write_evaluation_document(
     return documents.overview(written).drop("run_id")
 
 
+def register_release(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: int = 0) -> DataFrame:
+    """Evaluate a release, add it to copies of the run tables, and show every run's stored and recomputed accuracy."""
+    folder = inputs.output(spark, output_dir)
+    release, tables = f"{folder}/release", f"{folder}/tables"
+    _write_release(spark, data_dir, release)
+    run_archive.register_release(spark, release, run_id, data_dir, tables)
+
+    parsed, keys = inputs.parsed_runs(spark, tables, "evaluation"), list(error_analysis.PER_RUN)
+    status = run_archive.ExplorerData(*inputs.tables(spark, tables, "eval_runs", "predictions")).status
+    stored = documents.overview(parsed).selectExpr(*keys, "test_samples AS stored_samples", "mae AS stored_mae")
+    recomputed = error_analysis.regression_metrics(inputs.valid(spark, tables)).select(*keys, "samples", "mae")
+    sections = status.selectExpr("run_id", f"explode({literal(POPULATIONS)}) AS population", "status")
+    return sections.join(stored.distinct(), keys, "left").join(recomputed, keys, "left").fillna(0, "samples")
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which features the final networks rely on, by how much shuffling each raises the validation error."""
+    records, models = evaluation.split_and_load(inputs.players(spark, data_dir), inputs.models_path(data_dir), "final")
+    return importance.permutation_importance(records.where("split = 'val'"), models)
+
+
 def analyze_baseline_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the report on the baseline models' held-out errors, and return which features go with error."""
     return evaluation.analyse_errors(*_arguments(spark, data_dir, output_dir))["associations"]

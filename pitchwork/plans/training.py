@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchwork.domain import SPLITS
-from pitchwork.jobs import release, training, tuning
+from pitchwork.domain import FOOT, SPLITS
+from pitchwork.functions.players import TRAINING_FAULT
+from pitchwork.jobs import release, studies, training, tuning
 from pitchwork.plans import inputs
 from pitchwork.session import run_together
 from pitchwork.sources.checkpoints import checkpoint_path, load_checkpoint
@@ -14,16 +15,29 @@ from pitchwork.sources.tables import local_table
 from pitchwork.training.search import BatchSearch, RateSearch
 from pitchwork.training.settings import Settings, baseline_settings, final_settings
 
+_SIZES = "train_rows bigint, val_rows bigint, test_rows bigint"
 _VAL = "val_mae double, val_rmse double, val_r2 double"
 _TEST = "test_mae double, test_rmse double, test_r2 double"
 _ENDING = "epochs_completed int, best_epoch int, stopped_early boolean"
 
+# A player's potential, for nations that the model has not seen.
+POTENTIAL_STUDY = studies.Specification(
+    target="potential",
+    group="nationality_id",
+    populations={"youth": "age <= 23", "senior": "true"},
+    features={
+        "youth": ("age", "overall", FOOT, "movement_reactions", "mentality_composure"),
+        "senior": ("age", "overall", "height_cm"),
+    },
+    fault=TRAINING_FAULT,
+)
+
 
 def _flat(entry: dict) -> dict:
     """A trial's entry in a result document, as the fields of one row."""
     return {
-        **entry,
         **entry["configuration"],
+        **entry,
         **entry["early_stopping"],
         **{f"val_{name}": value for name, value in entry["validation"].items()},
         **{f"test_{name}": value for name, value in (entry["test"] or {}).items()},
@@ -36,7 +50,7 @@ def _train(spark: SparkSession, data_dir: str, folder: str, settings: Sequence[S
     dataset, models_dir = inputs.player_dataset(spark, data_dir), f"{folder}/{MODELS}"
     record = training.train_models(dataset, settings, models_dir, folder, project_root=folder, record_name=name)
     schema = f"""population string, learning_rate double, batch_size int, feature_count int,
-        train_rows bigint, val_rows bigint, test_rows bigint, {_ENDING}, {_VAL}, {_TEST}"""
+        {_SIZES}, {_ENDING}, {_VAL}, {_TEST}"""
     return local_table(spark, [_flat(record[own.population]) for own in settings], schema)
 
 
@@ -121,6 +135,39 @@ def compare_training_duration(spark: SparkSession, data_dir: str, output_dir: st
     return local_table(spark, map(_flat, record["trials"]), schema)
 
 
+def tune_and_train_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Search the learning rate, the batch size and the epoch cap in turn, and store the winners as final models."""
+    dataset, folder = inputs.player_dataset(spark, data_dir), inputs.output(spark, output_dir)
+    report = tuning.tune_and_train(dataset, f"{folder}/{MODELS}", folder, project_root=folder)
+    schema = f"""population string, search string, trial_index int, learning_rate double, batch_size int,
+        epoch_cap int, best_epoch int, val_mae double, winner boolean, {_TEST}"""
+    return local_table(spark, [_flat(entry) | {"winner": entry["selected"]} for entry in report["trials"]], schema)
+
+
+def cross_validate_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5, **changes
+) -> DataFrame:
+    """Cross-validate the final settings by player, to show how much their accuracy owes to one held-out split."""
+    players, folder = inputs.players(spark, data_dir), inputs.output(spark, output_dir)
+    results = studies.cross_validate(players, final_settings(**changes), folder, folds)
+    schema = f"population string, fold int, {_SIZES}, mean_predictor_mae double, best_epoch int, {_TEST}"
+    across = "OVER (PARTITION BY population)"
+    pooled = f"sum(test_mae * test_rows) {across} / sum(test_rows) {across} AS pooled_mae"
+    spread = f"stddev_samp(test_mae) {across} AS mae_std"
+    return local_table(spark, map(_flat, results), schema).selectExpr("*", pooled, spread)
+
+
+def train_from_specification(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: studies.Specification = POTENTIAL_STUDY
+) -> DataFrame:
+    """Prepare, train and test with a target, group, populations and features of one's own choice."""
+    document = studies.train_specified(inputs.players(spark, data_dir), study, inputs.output(spark, output_dir))
+    rows = [_flat(entry) | entry["preprocessing"] for entry in document["populations"].values()]
+    schema = f"""population string, {_SIZES}, fills array<double>, means array<double>, scales array<double>,
+        mean_predictor_mae double, epochs_completed int, best_epoch int, val_mae double, {_TEST}"""
+    return local_table(spark, rows, schema)
+
+
 def regenerate_artifacts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a release, then back it up, retrain, evaluate and check it, to show that its results reproduce."""
     dataset, folder = inputs.player_dataset(spark, data_dir), inputs.output(spark, output_dir)

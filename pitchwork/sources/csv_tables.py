@@ -62,7 +62,7 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
             columns = [_as(texts[f.name], f.type) if f.name in texts else pa.nulls(count, f.type) for f in schema]
             yield pa.record_batch(columns, schema)
 
-    return staged(rows.mapInArrow(convert, from_arrow_schema(schema)))
+    return rows.mapInArrow(convert, from_arrow_schema(schema))
 
 
 def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ from pitchwork.training.settings import Settings
 from pitchwork.training.trainer import Trial, train
 
 BATCH_SIZES = (64, 128, 256, 512, 1024)
+EPOCH_CAPS = (30, 50)
 
 # Rates closer than this, relatively, are the same rate.
 SAME_RATE = 1e-9
@@ -44,6 +45,13 @@ def _run_stage(blocks: Blocks, tried: Candidates, stage: str, proposals: Sequenc
     train(blocks, trials)
 
 
+def _require_choices(name: str, values: Sequence[int]) -> None:
+    for value in values:
+        require_integer(f"each of {name}", value)
+    if not 0 < len(values) == len(set(values)):
+        raise SettingsError(f"{name} must be one or more different values, got {values!r}")
+
+
 @dataclass(frozen=True)
 class RateSearch:
     """A coarse logarithmic grid over the range, then a fine one within a factor of the coarse winner."""
@@ -88,13 +96,26 @@ class BatchSearch:
     batch_sizes: Sequence[int] = BATCH_SIZES
 
     def __post_init__(self):
-        for size in self.batch_sizes:
-            require_integer("a batch size", size)
-        if not 0 < len(self.batch_sizes) == len(set(self.batch_sizes)):
-            raise SettingsError(f"batch_sizes must be one or more different sizes, got {self.batch_sizes!r}")
+        _require_choices("batch_sizes", self.batch_sizes)
 
     def run(self, blocks: Blocks, bases: Sequence[Settings]) -> Candidates:
         tried: Candidates = {}
         proposals = [replace(base, batch_size=size) for base in bases for size in sorted(self.batch_sizes)]
         _run_stage(blocks, tried, "batch", proposals)
         return tried
+
+
+@dataclass(frozen=True)
+class DurationSearch:
+    """Every epoch cap once, smallest first, so that a tie goes to the shorter run."""
+
+    epoch_caps: Sequence[int] = EPOCH_CAPS
+
+    def __post_init__(self):
+        _require_choices("epoch_caps", self.epoch_caps)
+
+    def run(self, blocks: Blocks, bases: Sequence[Settings]) -> Candidates:
+        tried: Candidates = {}
+        proposals = [replace(base, epochs=cap) for base in bases for cap in sorted(self.epoch_caps)]
+        _run_stage(blocks, tried, "duration", proposals)
+        return tried

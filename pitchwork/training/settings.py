@@ -32,8 +32,7 @@ class Settings:
     def __post_init__(self):
         if not self.experiment_name.strip():
             raise SettingsError("experiment_name is blank")
-        if self.population not in POPULATIONS:
-            raise SettingsError(f"population must be one of {POPULATIONS}, got {self.population!r}")
+        require_integer("the number of features", self.input_size)
         require_above("learning_rate", self.learning_rate)
         require_integer("random_state", self.random_state, minimum=0)
         for name in ("batch_size", "epochs", "hidden_size1", "hidden_size2"):
@@ -41,9 +40,26 @@ class Settings:
         if self.patience is not None:
             require_integer("patience", self.patience, minimum=0)
 
+    @property
+    def input_size(self) -> int:
+        if self.population not in POPULATIONS:
+            raise SettingsError(f"population must be one of {POPULATIONS}, got {self.population!r}")
+        return len(FEATURES[self.population])
+
     @property
     def layer_sizes(self) -> tuple[int, int, int]:
-        return len(FEATURES[self.population]), self.hidden_size1, self.hidden_size2
+        return self.input_size, self.hidden_size1, self.hidden_size2
+
+
+@dataclass(frozen=True)
+class CustomSettings(Settings):
+    """Settings for a population of the caller's own, with its features."""
+
+    features: tuple[str, ...] = ()
+
+    @property
+    def input_size(self) -> int:
+        return len(self.features)
 
 
 def baseline_settings(**changes) -> list[Settings]:

@@ -9,7 +9,9 @@ import pytest
 from pitchwork.errors import DataError
 from pitchwork.functions.csv_fields import field_count, field_texts, has_open_quote, outline
 from pitchwork.jobs.ingestion import ingest_files, load_dataset, merge_files
+from pitchwork.operators.deliveries import gate_files, merge_records
 from pitchwork.plans import deliveries
+from pitchwork.sources import csv_tables
 from pitchwork.sources.schemas import PLAYERS
 from pitchwork.sources.snapshots import SnapshotTable
 from pitchwork.sources.text_files import read_csv_lines
@@ -110,3 +112,59 @@ def test_a_csv_data_set_gets_types_from_all_its_values(spark, tmp_path):
     path.write_text('overall\n"80\n')
     with pytest.raises(DataError, match="unclosed_quote"):
         load_dataset(spark, path)
+
+
+@pytest.mark.parametrize("output", ["lake", "elsewhere"])
+def test_a_correction_beats_an_ingested_record_and_leaves_the_input_alone(spark, table, tmp_path, output):
+    first = file_lines("y.csv", HEADER, "2,1,1,59") + file_lines("z.csv", HEADER, "1,1,1,50", "2,1,1,60", ",1,1,7")
+    stored = ingest_files(table("player_lines", first), tmp_path / "lake")
+    merged = merge_files(stored, table("player_lines", file_lines("a.csv", HEADER, "1,1,1,99")), tmp_path / output)
+    expected = [(1, 99.0, "updated", "a.csv"), (2, 60.0, "kept", None), (None, 7.0, "kept", None)]
+    assert_same_rows(merged.select("player_id", "overall", "action", "source_file"), expected)
+    assert spark.read.parquet(f"{tmp_path}/lake/records").count() == 4
+
+
+def test_a_merge_refuses_before_any_write_to_replace_one_of_its_inputs(table, tmp_path):
+    lines = table("player_lines", file_lines("a", HEADER, "1,1,1,70"))
+    table("players", [player(1)]).write.parquet(f"{tmp_path}/changes")
+    with pytest.raises(DataError, match="an input of this job"):
+        merge_files(lines.sparkSession.read.parquet(f"{tmp_path}/changes"), lines, tmp_path)
+    assert [path.name for path in tmp_path.iterdir()] == ["changes"]
+
+
+def test_a_merge_does_not_shuffle_the_stored_rows(spark, table, sample_dir, capsys):
+    merge_records(spark.read.parquet(f"{sample_dir}/players.parquet"), table("players", [player(1)])).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_every_delivered_file_is_read_or_reported(spark, tmp_path, caplog):
+    (tmp_path / "in" / "_later").mkdir(parents=True)
+    for name in ("a.csv", "B.CSV", "_c.csv", "_later/d.csv", "notes.txt"):
+        (tmp_path / "in" / name).write_text(f"{HEADER}\n1,1,1,70\n")
+    lines = read_csv_lines(spark, tmp_path / "in")
+    assert "notes.txt" in caplog.text
+    verdicts = {row.file_name: row.verdict == "unreadable" for row in gate_files(lines).collect()}
+    assert verdicts == {"a.csv": False, "B.CSV": False, "_c.csv": True, "_later/d.csv": True}
+    assert ingest_files(lines, tmp_path / "out").count() == 2
+    refused = spark.read.parquet(f"{tmp_path}/out/quarantine/files")
+    assert_same_rows(refused, [("_c.csv", "unreadable_name", 0), ("_later/d.csv", "unreadable_name", 0)])
+
+
+def test_a_folder_of_csv_files_loads_with_columns_matched_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"id,x,empty,id\n{2**53 + 1},inf,,9\n\nNA,-1.5e1\n")
+    (tmp_path / "B.CSV").write_bytes("﻿note,id\r\n \\n , +7 \r\n".encode())
+    rows = load_dataset(spark, tmp_path).rows
+    assert rows.dtypes == [("id", "bigint"), ("note", "string"), ("x", "double"), ("empty", "double")]
+    assert_same_rows(rows.drop("empty"), [(2**53 + 1, None, float("inf")), (None, None, -15.0), (7, " \\n ", None)])
+
+
+def test_quoted_line_breaks_survive_when_a_file_is_read_in_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_tables, "LINES_PER_STRETCH", 7)
+    dice = random.Random(0)
+    rows = [(at, "".join(dice.choices('",\n\n\ré \\', k=dice.randint(1, 40)))) for at in range(200)]
+    with open(tmp_path / "raw.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("id", "two\nlines"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        loaded = load_dataset(spark, tmp_path / "raw.csv").rows
+    assert loaded.columns == ["id", "two\nlines"]
+    assert_same_rows(loaded, rows)

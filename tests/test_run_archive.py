@@ -14,9 +14,10 @@ from pitchwork.operators.release_checks import summarise_problems
 from pitchwork.plans import consistency, explorer
 from pitchwork.plans.consistency_sql import RUN_PROBLEM_COUNTS_SQL
 from pitchwork.sources.prediction_files import MANY_RUNS, read_predictions
+from pitchwork.sources.run_folders import RunFiles
 from tests import made_up
 from tests.made_up import changed, evaluation_document, prediction, run, sound_predictions, training_record
-from tests.support import assert_matches_sql, assert_same_rows, by_key
+from tests.support import assert_matches_sql, assert_same_rows, by_key, session_settings
 
 KEEPER = "populations.goalkeeper"
 
@@ -147,3 +148,47 @@ def test_another_column_order_is_refused(spark, tmp_path):
     made_up.write_run_folder(tmp_path, header=swapped)
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_predictions(spark, f"{tmp_path}/predictions").select("player_id").collect()
+
+
+def test_a_prediction_file_may_be_named_like_its_folder(spark, tmp_path):
+    made_up.write_run_folder(tmp_path / "r1")
+    (tmp_path / "r1/predictions/part.csv").rename(tmp_path / "r1/predictions/predictions.csv")
+    status = run_archive.ExplorerData.from_folders(spark, f"{tmp_path}/*").status
+    assert_same_rows(status.select("run_id", "status"), [(f"{tmp_path}/r1", "ok")])
+
+
+def test_the_release_check_takes_other_file_names_and_a_tolerance(spark, tmp_path):
+    made_up.write_run_folder(tmp_path / "new")
+    (tmp_path / "new/evaluation.json").rename(tmp_path / "new/final (1).json")
+    earlier = made_up.training_record()
+    earlier["outfield"]["best_validation_mae"] += 1e-4
+    (tmp_path / "training.json").write_text(json.dumps(earlier))
+    names = RunFiles(evaluation="final (1).json", predictions="predictions/part.csv")
+    for tolerance, rules in ((1e-9, {"not_reproduced"}), (1e-3, set())):
+        found = run_archive.check_run_folders(spark, tmp_path / "new", tmp_path / "out", tmp_path, tolerance, names)
+        assert {row.rule for row in found.problems.collect()} == rules
+
+
+def test_small_exports_are_in_request_and_row_order_too(spark, odd_dir, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        explorer.export_filtered_predictions(spark, odd_dir, tmp_path)
+    files = [list(csv.DictReader(file.read_text().splitlines())) for file in sorted(tmp_path.glob("matches/*.csv"))]
+    written = [(int(row["request_id"]), int(row["row_no"])) for rows in files for row in rows]
+    assert len(files) > 1 and written == sorted(written)
+
+
+def test_a_sound_release_replaces_its_run_and_an_unsound_one_is_refused(spark, tmp_path):
+    earlier = made_up.sound_predictions(1) * 2 + made_up.sound_predictions(7)[:1]
+    given = made_up.write_tables(tmp_path / "given", eval_runs=[made_up.run(1), made_up.run(7)], predictions=earlier)
+    made_up.write_run_folder(tmp_path / "sound")
+    made_up.write_run_folder(tmp_path / "short", rows=made_up.sound_predictions(1)[1:])
+    for _ in range(2):
+        run_archive.register_release(spark, tmp_path / "sound", 7, given, tmp_path / "out")
+    runs, predictions = (spark.read.parquet(f"{tmp_path}/out/{name}.parquet") for name in ("eval_runs", "predictions"))
+    assert predictions.dtypes == spark.read.parquet(f"{given}/predictions.parquet").dtypes
+    assert_same_rows(predictions.groupBy("run_id").agg({"scored_at": "count"}), [(1, 8), (7, 4)])
+    assert_same_rows(runs.selectExpr("run_id", "training_json IS NULL"), [(1, False), (7, False)])
+    with pytest.raises(DataError, match="count_mismatch"):
+        run_archive.register_release(spark, tmp_path / "short", 8, given, tmp_path / "out")
+    with pytest.raises(DataError, match="an input of this job"):
+        run_archive.register_release(spark, tmp_path / "sound", 8, tmp_path / "out", tmp_path / "out")

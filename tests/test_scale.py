@@ -8,12 +8,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchwork.errors import DataError
+from pitchwork.operators import charts, filters
 from pitchwork.operators.ranking import with_running_totals
 from pitchwork.operators.skew import SALT, lookup_join, salt_hot_keys
 from pitchwork.plans import errors, evaluation, explorer, profiling
-from pitchwork.session import checkpointed, shared_folder, work_folder
-from pitchwork.sources.files import Versions
-from pitchwork.sources.tables import write_table
+from pitchwork.session import checkpointed, run_together, shared_folder, work_folder
+from pitchwork.sources import files
+from pitchwork.sources.files import Versions, exists, write_document
+from pitchwork.sources.snapshots import SnapshotTable
+from pitchwork.sources.tables import staged, staging, write_table
 from tests.support import assert_same_rows, session_settings
 
 
@@ -109,3 +112,69 @@ def test_pruning_spares_what_other_runs_wrote(spark, tmp_path):
         versions.add_text(text)
         versions.prune(keep=1)
     assert [file.read_text() for file in sorted(tmp_path.glob("v*"))] == ["from an earlier run", "c"]
+
+
+def test_a_document_stays_whole_if_writing_the_next_one_stops(spark, tmp_path, monkeypatch):
+    for version in (1, 2):
+        write_document(spark, f"{tmp_path}/report.json", {"version": version})
+    assert [file.name for file in tmp_path.glob("report*")] == ["report.json"]
+
+    def stop_midway(spark, path, text):
+        (tmp_path / path).write_text(text[:3])
+        raise OSError("stopped")
+
+    monkeypatch.setattr(files, "write_text", stop_midway)
+    with pytest.raises(OSError, match="stopped"):
+        write_document(spark, f"{tmp_path}/report.json", {"version": 3})
+    assert '"version": 2' in files.read_text(spark, f"{tmp_path}/report.json")
+
+
+def test_staged_tables_are_removed_when_their_job_ends(spark):
+    def stage() -> str:
+        return staged(spark.range(3)).inputFiles()[0]
+
+    with staging(spark):
+        inside = [stage(), *run_together(spark, stage)]
+    assert [exists(spark, file) for file in (*inside, stage())] == [False, False, True]
+
+
+def test_an_upsert_of_one_key_shuffles_no_stored_row(spark, tmp_path, monkeypatch, capsys):
+    table, publish = SnapshotTable(spark, tmp_path), SnapshotTable.replace
+    table.upsert(spark.range(4).selectExpr("nullif(id, 0) AS key", "'old' AS value"), ["key"])
+    monkeypatch.setattr(SnapshotTable, "replace", lambda self, df: df.explain() or publish(self, df))
+    table.upsert(spark.sql("SELECT bigint(NULL) AS key, 'new' AS value"), ["key"])
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(table.read(), [(None, "new"), (1, "old"), (2, "old"), (3, "old")])
+
+
+def shuffled_rows(df) -> int:
+    """Run ``df`` and count the rows that its exchanges wrote."""
+    df.collect()
+    written, nodes = 0, [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            written += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return written
+
+
+@pytest.fixture
+def many_predictions(spark):
+    values = [f"double(id % 50) AS {name}" for name in ("actual_overall", "predicted_overall", "error")]
+    identity = "id div 100000 AS run_id", "'outfield' AS population", "id AS player_id"
+    return spark.range(200_100).selectExpr(*identity, *values, "1D AS absolute_error")
+
+
+def test_a_sample_is_cut_before_its_rows_are_shuffled(many_predictions):
+    assert 30 <= shuffled_rows(charts.scatter_sample(many_predictions, size=10)) < 10_000
+
+
+def test_only_asked_predictions_meet_the_requests(table, many_predictions, monkeypatch):
+    asked = [{"request_id": 1, "run_id": 2}, {"request_id": 2, "run_id": 0, "player_id_text": "7"}]
+    offered, answer = [], filters._answer
+    monkeypatch.setattr(filters, "_answer", lambda *given: offered.append(given[1].count()) or answer(*given))
+    counts = filters.match_counts(table("filter_requests", asked), many_predictions)
+    assert_same_rows(counts, [(1, True, 100, 100), (2, True, 100_000, 1)])
+    assert offered == [101]

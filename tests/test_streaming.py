@@ -1,7 +1,9 @@
 """A streaming job that is stopped and started again ends with exactly the batch result."""
 
+import shutil
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from pitchwork.plans import streams
@@ -9,8 +11,9 @@ from pitchwork.plans.streams_sql import ARRIVAL_SCORES_SQL, DAILY_ERRORS_SQL, ED
 from pitchwork.sources.models import load_models
 from pitchwork.sources.snapshots import SnapshotTable
 from pitchwork.streaming import monitors
-from pitchwork.streaming.feeds import Destination, wait_for, watch_folder
+from pitchwork.streaming.feeds import Destination, state_settings, wait_for, watch_folder
 from tests import made_up
+from tests.sql_pairs import SQL_OF
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -66,8 +69,32 @@ def test_a_late_epoch_revises_a_stop(spark, table, tmp_path):
 
 
 def test_a_backfill_takes_several_batches_and_running_it_again_adds_nothing(spark, odd_dir, tmp_path):
-    first = streams.stream_daily_errors(spark, odd_dir, tmp_path).collect()
+    first = streams.stream_daily_errors(spark, odd_dir, tmp_path, state_settings(4, on_disk=False)).collect()
     assert_same_rows(streams.stream_daily_errors(spark, odd_dir, tmp_path), first)
     assert len(list(tmp_path.glob("progress/daily_errors/commits/[0-9]*"))) == 3
     assert len(list(tmp_path.glob("progress/daily_errors/state/0/[0-9]*"))) == 4
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (streams.stream_score_players, "players"),
+        (streams.stream_dataset_quality, "players"),
+        (streams.stream_prediction_metrics, "predictions"),
+        (streams.stream_daily_errors, "predictions"),
+        (streams.stream_early_stop_monitor, "epoch_logs"),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_a_backfill_keeps_up_with_a_table_that_grows_from_one_file_to_four(spark, odd_dir, tmp_path, query, name):
+    tables = shutil.copytree(odd_dir, tmp_path / "tables", ignore=shutil.ignore_patterns(f"{name}.parquet"))
+    whole, folder = pq.read_table(f"{odd_dir}/{name}.parquet"), tables / f"{name}.parquet"
+    folder.mkdir()
+    for new_files in ([0], [1], [2, 3]):
+        for number in new_files:
+            pq.write_table(whole.take(list(range(number, len(whole), 4))), folder / f"{number}.parquet")
+        result = query(spark, str(tables), str(tmp_path / "out"))
+    assert_matches_sql(result, SQL_OF[query], tables)
+    jobs = [job for job in (tmp_path / "out/progress").iterdir() if job.name != "arrivals"]
+    assert min(len(list(job.glob("commits/[0-9]*"))) for job in jobs) >= 5

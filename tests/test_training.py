@@ -1,5 +1,6 @@
 import json
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -17,9 +18,10 @@ from pitchwork.plans import training as queries
 from pitchwork.sources.checkpoints import load_checkpoint
 from pitchwork.sources.models import load_models
 from pitchwork.training import blocks as blocks_module
+from pitchwork.training.blocks import Block, shard_count
 from pitchwork.training.network import Network
 from pitchwork.training.settings import Settings, baseline_settings, final_settings
-from pitchwork.training.trainer import Epoch, Trial
+from pitchwork.training.trainer import Epoch, Trial, train
 from tests import made_up
 from tests.support import assert_same_rows, by_key, session_settings
 
@@ -260,3 +262,59 @@ def test_trained_models_are_far_better_than_the_mean_on_held_out_players(spark,
     for row in rows.values():
         assert row.test_r2 > 0.95 and row.test_mae <= row.test_rmse and row.val_mae <= row.val_rmse
         assert (row.epochs_completed, row.stopped_early) == (min(30, row.best_epoch + 7), row.best_epoch <= 23)
+
+
+def train_one_shard(train_rows: int, settings: list[Settings]) -> list[Trial]:
+    """Train on one shard of a split that large, as if all its shards were alike."""
+    shards, dice = shard_count(train_rows), np.random.default_rng(0)
+    features = dice.normal(size=(train_rows // shards, 12)).astype(np.float32)
+    parts = [Block("goalkeeper", "train", 0, features, features[:, 0])]
+    parts.append(Block("goalkeeper", "val", 0, features[:9], features[:9, 0]))
+
+    def total(work):
+        sums = {}
+        for key, vector in (entry for block in parts for entry in work(block)):
+            sums[key] = sums.get(key, 0) + shards * vector
+        return sums
+
+    size = SimpleNamespace(rows=train_rows, target_mean=0.0, squared_deviations=train_rows)
+    blocks = SimpleNamespace(sizes={block[:2]: size for block in parts}, total=total)
+    trials = [Trial.start(own, blocks) for own in settings]
+    train(blocks, trials)
+    return trials
+
+
+@pytest.mark.parametrize("train_rows", [256_000, 1_024_000, 20_000_000])
+def test_every_step_takes_a_whole_batch_however_large_the_split(train_rows, monkeypatch):
+    seen, gradient, sizes = [], Network.loss_and_gradient, (64, 128, 256, 512, 1024)
+    monkeypatch.setattr(Network, "loss_and_gradient", lambda *given: seen.append(len(given[2])) or gradient(*given))
+    tiny = {"epochs": 1, "hidden_size1": 4, "hidden_size2": 4}
+    trials = train_one_shard(train_rows, [Settings("one", "goalkeeper", batch_size=size, **tiny) for size in sizes])
+    rows = train_rows // shard_count(train_rows)
+    assert seen == [min(size, rows - start) for size in sizes for start in range(0, rows, size)]
+    assert len({trial.best.val_mae for trial in trials}) == 5
+
+
+def test_a_trial_with_more_work_records_more_time():
+    slow, quick = train_one_shard(256_000, [Settings("one", "goalkeeper", batch_size=n, epochs=1) for n in (8, 1024)])
+    assert slow.seconds > 2 * quick.seconds > 0
+
+
+def test_resuming_on_another_number_of_shards_is_refused(players, tmp_path):
+    settings = baseline_settings(**SHORT)[:1]
+    assert training.run_experiments(players, settings, tmp_path, pause_after=1, shards=2)[0].shards == 2
+    with pytest.raises(ModelError, match="began on 2 shards and cannot go on with 1"):
+        training.run_experiments(players, settings, tmp_path, resume=True)
+    with pytest.raises(SettingsError, match="at least 4 shards"):
+        shard_count(1_000_000, asked=3)
+
+
+def test_documents_of_jobs_on_uris_hold_no_scheme_and_no_outside_folder(spark, clean_dir, tmp_path):
+    path, release = f"file://{clean_dir}/players.parquet", tmp_path.as_uri()
+    dataset = Dataset(spark.read.parquet(path), path)
+    record = training.train_models(dataset, final_settings(epochs=1), f"{release}/models", release)
+    document = evaluate(dataset, f"{release}/models", release, project_root=str(tmp_path))
+    assert record["dataset"]["path"] == document["evaluation"]["dataset_path"] == "players.parquet"
+    assert record["outfield"]["checkpoint_path"] == "outfield_final.ckpt"
+    assert document["populations"]["outfield"]["checkpoint_path"] == "models/outfield_final.ckpt"
+    assert "file:" not in json.dumps([record, document])

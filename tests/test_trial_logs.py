@@ -71,3 +71,5 @@ def test_portable_paths_by_hand(table):
     assert [row.portable_path for row in rewritten] == [portable(path, "/srv/lab") for path in expected]
     assert [row.portable_path for row in rewritten] == list(expected.values())
     assert portable("hdfs://cluster/lab/models/a", "hdfs://cluster/lab") == "models/a"
+    assert portable("hdfs://other/lab/x/a", "hdfs://cluster/lab") == portable("hdfs:///lab/x/a", "file:/lab") == "a"
+    assert portable("file:///lab/x/a", "file:/lab") == portable("s3a://bucket/x/a", "s3a://bucket") == "x/a"

@@ -18,7 +18,7 @@ class Split(NamedTuple):
     high: "Split | bool"
 
 
-def grow_tree(features: pd.DataFrame, labels: np.ndarray, max_depth: int = 9, min_leaf: int = 4) -> Split | bool:
+def grow_tree(features: pd.DataFrame, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 4) -> Split | bool:
     """Split by entropy until a node is pure, too deep or too small. Of equally good splits the first wins."""
     splits = [(*found, name) for name in features if (found := _best_cut(features[name].to_numpy(), labels, min_leaf))]
     if not max_depth or not splits or labels.all() or not labels.any():

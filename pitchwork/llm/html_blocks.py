@@ -14,13 +14,16 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Headings by their prominence; other text has 0.
+HEADINGS = {f"h{level}": 7 - level for level in range(1, 7)}
 
 # Elements whose end tag may be left out before another of their kind.
 SIBLING_TAGS = frozenset("dd dt li p td th tr".split())
 
 # Element names, roles and words in class names or ids that say what a part of a page is for.
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
 ASIDE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising alertdialog aside breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation "
@@ -34,6 +37,9 @@ DESCRIBING_WORDS = frozenset("category has no tag with".split())
 
 CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Python refuses to convert a number of thousands of digits, and no character has even ten.
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
+
 
 class Zone:
     """What the markup says about a block, in rising order of its chance to be main text."""
@@ -60,7 +66,7 @@ class _Element(NamedTuple):
 def text_blocks(html: str) -> list[TextBlock]:
     """The visible text between block-level tags, with references decoded and white space made single spaces."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(OVERLONG_REFERENCE.sub("&#65533", html))
     parser.close()
     parser.end_block()
     return parser.blocks
@@ -72,7 +78,7 @@ class _BlockParser(HTMLParser):
         self.blocks: list[TextBlock] = []
         self._open, self._open_tags = [_Element("", Zone.PLAIN, False, False, 0)], Counter()
         self._pieces, self._linked = [], 0
-        self._first = self._open[0]
+        self._home = self._open[0]
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag == "br":
@@ -97,8 +103,8 @@ class _BlockParser(HTMLParser):
         element = self._open[-1]
         if element.unseen or (not self._pieces and data.isspace()):
             return
-        if not self._pieces:
-            self._first = element
+        if not self._pieces or element.zone > self._home.zone:
+            self._home = element
         self._pieces.append(data)
         self._linked += len("".join(data.split())) if element.link else 0
 
@@ -109,7 +115,7 @@ class _BlockParser(HTMLParser):
     def end_block(self) -> None:
         if words := "".join(self._pieces).split():
             density = self._linked / sum(map(len, words))
-            self.blocks.append(TextBlock(" ".join(words), len(words), density, self._first.zone, self._first.heading))
+            self.blocks.append(TextBlock(" ".join(words), len(words), density, self._home.zone, self._home.heading))
         self._pieces, self._linked = [], 0
 
 
@@ -118,7 +124,7 @@ def _enter(parent: _Element, tag: str, attributes: dict) -> _Element:
     words = set() if tag in ("html", "body") or not attributes else _class_words(attributes)
     style = (attributes.get("style") or "").replace(" ", "").lower()
     unseen = parent.unseen or tag in UNSEEN_TAGS or "hidden" in attributes or "display:none" in style
-    heading = int(tag[1]) if tag in HEADING_TAGS else parent.heading
+    heading = HEADINGS.get(tag, parent.heading)
     link = parent.link or (tag == "a" and "href" in attributes)
     return _Element(tag, _zone(parent.zone, names, set() if heading else words), unseen, link, heading)
 
@@ -138,7 +144,7 @@ def _zone(outer: int, names: set, words: set[str]) -> int:
     if "article" in names:
         return Zone.ARTICLE
     framing = FRAME_NAMES & (names | words)
-    titles_content = framing == {"header"} and (outer == Zone.ARTICLE or not words.isdisjoint(CONTENT_WORDS - {"main"}))
+    titles_content = framing == {"header"} and (outer == Zone.ARTICLE or not words.isdisjoint(ARTICLE_WORDS))
     if framing and not titles_content:
         return Zone.FRAME
     return Zone.CONTENT if outer == Zone.PLAIN and not CONTENT_WORDS.isdisjoint(words) else outer

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from pitchwork.errors import DataError, require_columns
 from pitchwork.llm.decision_tree import Split, as_column, grow_tree
-from pitchwork.llm.html_blocks import text_blocks
+from pitchwork.llm.html_blocks import Zone, text_blocks
 from pitchwork.llm.page_layouts import labelled_pages
 from pitchwork.llm.rows import decoded, once, utf8
 from pitchwork.operators.skew import spread
@@ -22,8 +22,12 @@ MAX_LABELLED_BLOCKS = 1_000_000
 BLOCKS_TYPE = "array<struct<text: string, words: int, link_density: double, zone: int, heading: int>>"
 
 
-def fit_block_classifier(labelled: DataFrame, html_col: str = "html", text_col: str = "main_text") -> Split | bool:
-    """Grow a tree on pages whose main text is known. A block counts as main if it is a line of that text."""
+def fit_block_classifier(labelled: DataFrame, html_col: str = "html", text_col: str = "main_text") -> Split:
+    """Grow a tree on pages whose main text is known. A block counts as main if it is a line of that text.
+
+    Blocks that the markup calls content are learned apart from the others. Otherwise the rules that bare pages need,
+    such as dropping a few words after a menu, would spill over to them.
+    """
     require_columns(labelled, [html_col, text_col])
 
     def example(block: Column, features: dict[str, Column]) -> Column:
@@ -33,15 +37,17 @@ def fit_block_classifier(labelled: DataFrame, html_col: str = "html", text_col:
     table = labelled.select(F.inline(_map_blocks(html_col, example))).limit(MAX_LABELLED_BLOCKS + 1).toArrow()
     if table.num_rows > MAX_LABELLED_BLOCKS:
         raise DataError(f"the labelled pages have more than {MAX_LABELLED_BLOCKS} blocks; use fewer pages")
-    return grow_tree(table.drop_columns("is_main").to_pandas(), table["is_main"].to_numpy())
+    features, labels = table.drop_columns("is_main").to_pandas(), table["is_main"].to_numpy()
+    bare = table["zone"].to_numpy() <= Zone.PLAIN
+    return Split("zone", Zone.PLAIN, *(grow_tree(features[rows], labels[rows]) for rows in (bare, ~bare)))
 
 
-def default_block_classifier(spark: SparkSession) -> Split | bool:
+def default_block_classifier(spark: SparkSession) -> Split:
     """A tree grown on the common layouts of ``page_layouts``."""
     return fit_block_classifier(local_table(spark, labelled_pages(), "html string, main_text string").coalesce(1))
 
 
-def extract_main_text(pages: DataFrame, tree: Split | bool, html_col: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, tree: Split, html_col: str = "html") -> DataFrame:
     """Every row with ``text``, its page's main blocks joined by line breaks, which replaces a column of that name.
 
     A page is flattened into blocks, and ``tree`` judges each by its own and its neighbours' word count and link
@@ -71,8 +77,9 @@ def _map_blocks(html_col: str, use: Callable[[Column, dict[str, Column]], Column
 
 
 def _best_zone(blocks: Column) -> Column:
-    """The most promising zone that holds any prose, as opposed to links only."""
-    return F.coalesce(F.array_max(F.filter(blocks, lambda block: block["link_density"] < 0.5)["zone"]), F.lit(0))
+    """The most promising zone that holds any prose, as opposed to links only. Asides never count."""
+    prose = F.filter(blocks, lambda block: block["link_density"] < 0.5)
+    return F.greatest(F.array_max(prose["zone"]), F.lit(Zone.FRAME))
 
 
 def _features(blocks: Column, at: Column, best_zone: Column) -> dict[str, Column]:

@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-PAGES = 300
+PAGES = 450
 
 
 class Part(NamedTuple):
@@ -23,16 +23,18 @@ class Part(NamedTuple):
 
 LINK = '<a href="/">{1-2}</a>'
 TEASER = '<li><a href="/">{4-9}</a></li>'
+MENU = Part("nav", "menu", "<ul>" + f"<li>{LINK}</li>" * 4 + "</ul>")
 
 BEFORE = (
     Part("div", "cookie-notice", "<p>{8-25} " + LINK + "</p>"),
     Part("header", "site-header", f"<div>{LINK}</div><div>{{2-7}}</div>"),
-    Part("nav", "menu", "<ul>" + f"<li>{LINK}</li>" * 4 + "</ul>"),
+    MENU,
     Part("form", "search", "<label>{1-3}</label><input>"),
     Part("div", "ad", "{2-14}"),
     Part("nav", "breadcrumbs", " / ".join([LINK] * 3)),
 )
 AFTER = (
+    MENU,
     Part("div", "share", " ".join([LINK] * 3)),
     Part("section", "related", "<h3>{1-3}</h3><ul>" + TEASER * 3 + "</ul>"),
     Part("section", "comments", "<h3>{1-2}</h3>" + f"<div>{LINK} {{1-3}}</div><p>{{4-45}}</p><div>{LINK}</div>" * 2),
@@ -42,7 +44,7 @@ AFTER = (
 )
 INSERTS = (Part("div", "advert", "{2-20}"), Part("aside", "related", "<p>{1-2}: " + '<a href="/">{6-12}</a></p>'))
 
-TITLE = "<h1>{2-12}</h1>"
+TITLES = {"<h1>{2-12}</h1>": 6, "<h2>{2-12}</h2>": 1, '<h1><a href="/">{2-12}</a></h1>': 1, "": 2}
 PARAGRAPH = "<p>{25-140}</p>"
 
 # What an article is made of, and how often.
@@ -58,14 +60,14 @@ PASSAGES = {
     "<blockquote>{8-40}</blockquote>": 2,
 }
 
-# How the main text is wrapped, and how much markup says about the other parts.
+# How the main text is wrapped, and how much markup says about the other parts. Bare pages are the hard ones.
 STYLES = (
     ("<article>{}</article>", "element"),
-    ("<main>{}</main>", "element"),
-    ('<div class="post">{}</div>', "class"),
-    ("<article>{}</article>", "nothing"),
+    ("<main><div>{3-12}</div><article>{}</article><p>{5-40}</p></main>", "nothing"),
+    ("<main>{}<ul>" + TEASER + "</ul></main>", "element"),
+    ('<div class="post">{}<div>' + LINK + "</div></div>", "class"),
     ("<div>{}</div>", "class"),
-    ("<div>{}</div>", "nothing"),
+    *[("<div>{}</div>", "nothing")] * 4,
 )
 
 
@@ -84,11 +86,11 @@ def labelled_pages(count: int = PAGES, seed: int = 0) -> Iterator[dict[str, str]
 
     for wrapper, marking in itertools.islice(itertools.cycle(STYLES), count):
         chosen = chance.choices(list(PASSAGES), list(PASSAGES.values()), k=chance.randint(1, 9))
-        passages = [filled(template) for template in (TITLE, *chosen)]
+        passages = [filled(template) for template in chance.choices(list(TITLES), list(TITLES.values())) + chosen]
         body = "".join(passage + some(INSERTS, marking, 0 if marking == "nothing" else 0.05) for passage in passages)
         blocks = re.split(r"<[^>]*>", re.sub(r"</?a\b[^>]*>", "", "".join(passages)))
         yield {
-            "html": some(BEFORE, marking, 0.6) + wrapper.format(body) + some(AFTER, marking, 0.6),
+            "html": some(BEFORE, marking, 0.6) + filled(wrapper).format(body) + some(AFTER, marking, 0.6),
             "main_text": "\n".join(filter(None, blocks)),
         }
 

@@ -19,14 +19,17 @@ from pitchwork.sources.tables import local_table
 # The tree is grown in one process. A labelled table with more blocks is refused.
 MAX_LABELLED_BLOCKS = 1_000_000
 
+# From this link density, a block is navigation rather than prose when a page's landmarks are sought.
+MOSTLY_LINKS = 0.85
+
 BLOCKS_TYPE = "array<struct<text: string, words: int, link_density: double, zone: int, heading: int>>"
 
 
 def fit_block_classifier(labelled: DataFrame, html_col: str = "html", text_col: str = "main_text") -> Split:
     """Grow a tree on pages whose main text is known. A block counts as main if it is a line of that text.
 
-    Blocks that the markup calls content are learned apart from the others. Otherwise the rules that bare pages need,
-    such as dropping a few words after a menu, would spill over to them.
+    The first two splits are given: blocks that the markup calls content, those it sets aside, and those of bare pages
+    are learned apart. Otherwise a rule that bare pages need, such as keeping a large heading, would reach the others.
     """
     require_columns(labelled, [html_col, text_col])
 
@@ -38,8 +41,10 @@ def fit_block_classifier(labelled: DataFrame, html_col: str = "html", text_col:
     if table.num_rows > MAX_LABELLED_BLOCKS:
         raise DataError(f"the labelled pages have more than {MAX_LABELLED_BLOCKS} blocks; use fewer pages")
     features, labels = table.drop_columns("is_main").to_pandas(), table["is_main"].to_numpy()
-    bare = table["zone"].to_numpy() <= Zone.PLAIN
-    return Split("zone", Zone.PLAIN, *(grow_tree(features[rows], labels[rows]) for rows in (bare, ~bare)))
+    marked, outranked = table["zone"].to_numpy() > Zone.PLAIN, table["zones_above"].to_numpy() > 0
+    strata = ~outranked & ~marked, ~outranked & marked, outranked
+    bare, content, aside = (grow_tree(features[rows], labels[rows]) for rows in strata)
+    return Split("zones_above", 0, Split("zone", Zone.PLAIN, bare, content), aside)
 
 
 def default_block_classifier(spark: SparkSession) -> Split:
@@ -51,8 +56,8 @@ def extract_main_text(pages: DataFrame, tree: Split, html_col: str = "html") ->
     """Every row with ``text``, its page's main blocks joined by line breaks, which replaces a column of that name.
 
     A page is flattened into blocks, and ``tree`` judges each by its own and its neighbours' word count and link
-    density, and by what the enclosing markup says. Scripts, styles, comments and hidden elements are no blocks.
-    Character references are decoded, and white space and ``<br>`` become single spaces.
+    density, by whether links part it from the longest prose, and by what the enclosing markup says. Scripts, styles
+    and hidden elements are no blocks. Character references are decoded, and white space and ``<br>`` become one space.
 
     Broken markup is read as far as it goes. A null or empty page, or one without main blocks, gives an empty text.
     Each row is handled on its own, so repeated rows get the same text, and nothing needs a shuffle.
@@ -69,24 +74,36 @@ def _map_blocks(html_col: str, use: Callable[[Column, dict[str, Column]], Column
     def parse(pages: pa.Array) -> pa.Array:
         return pa.array((text_blocks(decoded(html)) for html in pages), arrow_type)
 
-    def each(blocks: Column, best_zone: Column) -> Column:
-        return F.transform(blocks, lambda block, at: use(block, _features(blocks, at, best_zone)))
+    def each(blocks: Column, page: Column) -> Column:
+        return F.transform(blocks, lambda block, at: use(block, _features(blocks, at, page)))
 
     parsed = F.arrow_udf(parse, BLOCKS_TYPE)(utf8(html_col))
-    return once(parsed, lambda blocks: once(_best_zone(blocks), lambda best_zone: each(blocks, best_zone)))
+    return once(parsed, lambda blocks: once(_landmarks(blocks), lambda page: each(blocks, page)))
+
+
+def _landmarks(blocks: Column) -> Column:
+    """A page's most promising zone with any prose, and the nearest blocks of links around its longest prose."""
+    prose = F.filter(blocks, lambda block: block["link_density"] < MOSTLY_LINKS)
+    sizes = F.transform(blocks, lambda block: F.when(block["link_density"] < MOSTLY_LINKS, block["words"]))
+    links = F.transform(blocks, lambda block, at: F.when(block["link_density"] >= MOSTLY_LINKS, at))
 
+    def around(longest: Column) -> Column:
+        return F.struct(
+            F.greatest(F.array_max(prose["zone"]), F.lit(Zone.FRAME)).alias("best_zone"),
+            F.array_max(F.filter(links, lambda at: at < longest)).alias("links_before"),
+            F.array_min(F.filter(links, lambda at: at > longest)).alias("links_after"),
+        )
 
-def _best_zone(blocks: Column) -> Column:
-    """The most promising zone that holds any prose, as opposed to links only. Asides never count."""
-    prose = F.filter(blocks, lambda block: block["link_density"] < 0.5)
-    return F.greatest(F.array_max(prose["zone"]), F.lit(Zone.FRAME))
+    return once(F.array_position(sizes, F.array_max(sizes)) - 1, around)
 
 
-def _features(blocks: Column, at: Column, best_zone: Column) -> dict[str, Column]:
+def _features(blocks: Column, at: Column, page: Column) -> dict[str, Column]:
     """Beyond the ends of a page, a neighbour has no words and only links."""
     block = blocks[at]
     features = {"words": block["words"], "link_density": block["link_density"]}
     for side, neighbour in ("previous", F.get(blocks, at - 1)), ("next", F.get(blocks, at + 1)):
         features[f"{side}_words"] = F.coalesce(neighbour["words"], F.lit(0))
         features[f"{side}_link_density"] = F.coalesce(neighbour["link_density"], F.lit(1.0))
-    return features | {"zones_above": best_zone - block["zone"], "zone": block["zone"], "heading": block["heading"]}
+    features["beyond_links"] = F.when((at < page["links_before"]) | (at > page["links_after"]), 1).otherwise(0)
+    features["zones_above"] = page["best_zone"] - block["zone"]
+    return features | {"zone": block["zone"], "heading": block["heading"]}

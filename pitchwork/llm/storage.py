@@ -1,6 +1,7 @@
 """Intermediate tables in the shared folder, where a lost executor cannot take them away."""
 
 import itertools
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -18,6 +19,9 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_LOCK = threading.Lock()
+_WRITES: dict[SparkSession, list[dict[str, str]]] = {}
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a table that stays, for results that the caller reads later."""
@@ -33,13 +37,25 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
-    before = {name: spark.conf.get(name) for name in WRITE_SETTINGS}
-    try:
+    with _write_settings(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """Of writes that overlap in a session, the first changes its settings and the last puts them back."""
+    with _LOCK:
+        writes = _WRITES.setdefault(spark, [])
+        writes.append(writes[0] if writes else {name: spark.conf.get(name) for name in WRITE_SETTINGS})
         for name, value in WRITE_SETTINGS.items():
             spark.conf.set(name, value)
-        df.write.parquet(path)
+    try:
+        yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-    return spark.read.schema(df.schema).parquet(path)
+        with _LOCK:
+            before = writes.pop()
+            if not writes:
+                del _WRITES[spark]
+                for name, value in before.items():
+                    spark.conf.set(name, value)

@@ -25,6 +25,10 @@ class SortedLists:
         self._rounds: list[Knowledge] = []
         self._exact: np.ndarray | None = None
 
+    @property
+    def rounds_read(self) -> int:
+        return len(self._rounds)
+
     def top(self, queries: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query, row and inner product of each query's ``k`` best ``allowed`` rows. Ties go to the earlier row."""
         asked, rows = np.nonzero(self.contenders(queries, allowed, k))
@@ -55,8 +59,8 @@ class SortedLists:
         return alive
 
     def _round(self, number: int) -> Knowledge:
-        while len(self._rounds) <= number:
-            unread = len(self._rows) >> (len(self._rounds) + 1)
+        while self.rounds_read <= number:
+            unread = len(self._rows) >> (self.rounds_read + 1)
             front = (len(self._rows) - unread) // 2
             self._rounds.append(self._reveal(front, front + unread))
         return self._rounds[number]

@@ -38,7 +38,13 @@ STEM_LENGTHS = (3, 5, 7)
 # A feature's evidence is by how many standard deviations it is commoner in toxic texts than chance would have it.
 MIN_EVIDENCE = 2.0
 MAX_FEATURES = 3000
-ITERATIONS = 250
+ITERATIONS = 150
+
+# Each step hides this share of the features, so that a strong word counts even where it stands alone.
+DROPOUT = 0.25
+
+# What a feature counts for if a text has it never, once, twice, or more often.
+INTENSITIES = (0.0, 1.0, 1.7, 2.1)
 
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -46,7 +52,7 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model of which words and stems a text has, and of its length, as chance hits grow with that."""
+    """A logistic model of the words and stems in a text, and of its length, as chance hits grow with that."""
 
     weights: Mapping[str, float]
     length_weight: float
@@ -54,7 +60,7 @@ class ToxicityModel:
 
     def log_odds(self, text: str) -> float:
         found = features(text)
-        offence = math.fsum(map(self.weights.get, self.weights.keys() & found))
+        offence = math.fsum(self.weights[name] * _intensity(found[name]) for name in found if name in self.weights)
         return self.bias + self.length_weight * _length(found) + offence
 
 
@@ -80,8 +86,8 @@ class SparseRows(NamedTuple):
         return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 
 
-def features(text: str) -> set[str]:
-    return _with_stems(set(WORD.findall(text.lower())))
+def features(text: str) -> Counter:
+    return _with_stems(WORD.findall(text.lower()))
 
 
 def fit_toxicity(
@@ -102,13 +108,14 @@ def fit_toxicity(
     columns = {feature: at for at, feature in enumerate(evidence)}
     length, bias = len(columns), len(columns) + 1
 
-    def entries(found: set[str], value: float = 1.0) -> dict[int, float]:
-        return dict.fromkeys(sorted(map(columns.get, columns.keys() & found)), value)
+    def example(found: Counter) -> dict[int, float]:
+        values = {columns[name]: _intensity(count) for name, count in found.items() if name in columns}
+        return values | {length: -_length(found), bias: 1.0}
 
-    examples = [entries(found) | {length: -_length(found), bias: 1.0} for found in map(features, sample.texts)]
+    examples = [example(features(text)) for text in sample.texts]
     changes = [
-        entries(lost, math.sqrt(pairing * weight)) | entries(gained, -math.sqrt(pairing * weight))
-        for (lost, gained), weight in _swap_effects(sample.texts, identity_terms).items()
+        {columns[name]: change * math.sqrt(pairing * weight) for name, change in effect if name in columns}
+        for effect, weight in _swap_effects(sample.texts, identity_terms).items()
     ]
     precisions = np.array([*((caution / strength) ** 4 for strength in evidence.values()), 0.1, 0.0])
     weights = _minimise(SparseRows.of(examples, bias + 1), sample.labels, SparseRows.of(changes, bias + 1), precisions)
@@ -124,18 +131,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return with_score(docs, model.log_odds, text_col)
 
 
-def counterfactuals(words: set[str], identity_terms: Sequence[Sequence[str]]) -> Iterator[set[str]]:
-    """A sentence's words with one identity term swapped for another of its kind, in every possible way."""
+def counterfactuals(words: list[str], identity_terms: Sequence[Sequence[str]]) -> Iterator[list[str]]:
+    """A sentence with one identity term swapped for another of its kind, in every possible way."""
     for kind in identity_terms:
         for term in filter(words.__contains__, kind):
-            yield from (words - {term} | {other} for other in kind if other != term)
+            yield from ([other if word == term else word for word in words] for other in kind if other != term)
+
+
+def _with_stems(words: list[str]) -> Counter:
+    return Counter(words + [word[:size] + "-" for size in STEM_LENGTHS for word in words if len(word) > size])
 
 
-def _with_stems(words: set[str]) -> set[str]:
-    return words.union(*([word[:size] + "-" for word in words if len(word) > size] for size in STEM_LENGTHS))
+def _intensity(count: int) -> float:
+    return INTENSITIES[min(count, len(INTENSITIES) - 1)]
 
 
-def _length(found: set[str]) -> float:
+def _length(found: Counter) -> float:
     return math.log1p(len(found) / 300)
 
 
@@ -143,10 +154,10 @@ def _evidence(sample: Sample) -> dict[str, float]:
     """The features with most evidence, among those that at least two toxic texts have."""
     toxic, harmless = Counter(), Counter()
     for text in compress(sample.texts, sample.labels == 1):
-        toxic.update(features(text))
+        toxic.update(features(text).keys())
     recurring = {feature for feature, count in toxic.items() if count > 1}
     for text in compress(sample.texts, sample.labels == 0):
-        harmless.update(features(text) & recurring)
+        harmless.update(recurring.intersection(features(text)))
     share = (sample.labels.sum() + 1) / (len(sample.labels) + 2)
 
     def strength(feature: str) -> float:
@@ -158,24 +169,30 @@ def _evidence(sample: Sample) -> dict[str, float]:
 
 
 def _swap_effects(texts: Iterable[str], identity_terms: Sequence[Sequence[str]]) -> Counter:
-    """The features that swaps take from and give to a sentence, weighted so that each sentence counts once."""
+    """How swaps change the features of the sentences, each change weighted so that every sentence counts once."""
     effects, terms = Counter(), set(chain.from_iterable(identity_terms))
     for sentence in chain.from_iterable(SENTENCE.findall(text.lower()) for text in texts):
-        words = set(WORD.findall(sentence))
-        if not terms.isdisjoint(words):
-            original, swapped = _with_stems(words), list(map(_with_stems, counterfactuals(words, identity_terms)))
-            for version in swapped:
-                effects[frozenset(original - version), frozenset(version - original)] += 1 / len(swapped)
+        words = WORD.findall(sentence)
+        if terms.isdisjoint(words):
+            continue
+        original, versions = _with_stems(words), list(map(_with_stems, counterfactuals(words, identity_terms)))
+        for swapped in versions:
+            changed = sorted({name for name, _ in original.items() ^ swapped.items()})
+            effect = tuple((name, _intensity(swapped[name]) - _intensity(original[name])) for name in changed)
+            effects[effect] += 1 / len(versions)
     return effects
 
 
 def _minimise(examples: SparseRows, labels: np.ndarray, changes: SparseRows, precisions: np.ndarray) -> np.ndarray:
-    """Projected Adam on the whole sample. All weights stay at or above 0, except the last, which is the bias."""
+    """Projected Adam on the whole sample. The last two weights are for length and bias; only that can be negative."""
     weights, mean, square = np.zeros((3, examples.shape[1]))
     weights[-1] = math.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 1))
+    random, droppable = np.random.default_rng(0), examples.columns < len(weights) - 2
     for step, rate in enumerate(np.linspace(0.3, 0, ITERATIONS), 1):
+        hidden = droppable & (random.random(len(droppable)) < DROPOUT)
+        shown = examples._replace(values=np.where(hidden, 0, examples.values))
         gradient = precisions * weights
-        gradient += examples.transposed_times(logistic(examples.times(weights)) - labels)
+        gradient += shown.transposed_times(logistic(shown.times(weights)) - labels)
         gradient += 2 * changes.transposed_times(changes.times(weights))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

@@ -39,8 +39,8 @@ def test_pairing_clears_neutral_mentions_and_still_catches_insults():
 
 
 def test_counterfactuals_swap_one_term_within_its_kind():
-    swapped = toxicity.counterfactuals({"a", "tall", "cat"}, [("cat", "dog", "hen"), ("tall", "short"), ("red",)])
-    assert list(swapped) == [{"a", "tall", "dog"}, {"a", "tall", "hen"}, {"a", "short", "cat"}]
+    swapped = toxicity.counterfactuals(["a", "tall", "cat"], [("cat", "dog", "hen"), ("tall", "short"), ("red",)])
+    assert list(swapped) == [["a", "tall", "dog"], ["a", "tall", "hen"], ["a", "short", "cat"]]
 
 
 def test_subword_features_are_the_words_and_their_own_ngrams():

@@ -133,7 +133,7 @@ def plan_mix(
         }
 
     source = F.struct(F.col(source_col).alias("source"))
-    return with_found(queued, source, F.broadcast(quotas), draws).drop(before)
+    return with_found(queued, source, quotas, draws, bounded=True).drop(before)
 
 
 def training_order(plan: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -59,16 +59,17 @@ def by_shuffle(lookup: DataFrame) -> DataFrame:
 
 
 def with_found(
-    df: DataFrame, key: Column, found: DataFrame, columns: Callable[[Column], dict[str, Column]]
+    df: DataFrame, key: Column, found: DataFrame, columns: Callable[[Column], dict[str, Column]], bounded: bool = False
 ) -> DataFrame:
     """Look up each row of ``df`` by ``found``'s unique column ``key``, and add or replace ``columns(match)``.
 
-    ``match`` is the matching row of ``found`` as a struct, or null. ``found`` should be a stored table: Spark then
-    knows whether it is small enough to broadcast, and otherwise can split the join's hot keys.
+    ``match`` is the matching row of ``found`` as a struct, or null. ``found`` is broadcast only if it is known to
+    be ``bounded``. Otherwise it should be a stored table, which lets Spark split the join's hot keys.
     """
     key_name, match = free_name(df, "key"), free_name(df, "match")
     packed = found.select(F.col("key").alias(key_name), F.struct(*found.columns).alias(match))
-    joined = df.withColumn(key_name, key).join(packed, key_name, "left")
+    lookup = F.broadcast(packed) if bounded else by_shuffle(packed)
+    joined = df.withColumn(key_name, key).join(lookup, key_name, "left")
     return joined.withColumns(columns(F.col(match))).drop(key_name, match)
 
 

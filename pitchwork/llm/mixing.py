@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.errors import DataError, SettingsError, require_above, require_columns, require_integer
-from pitchwork.llm.rows import free_name, with_found, with_total_before
+from pitchwork.llm.queues import ShuffledQueues
+from pitchwork.llm.rows import free_name, with_found
 from pitchwork.sources.tables import local_table
 
 # Every source has a row in a table that is planned in one process and broadcast. More sources are refused.
@@ -70,12 +71,9 @@ class Curriculum:
         return demands
 
 
-def source_sizes(docs: DataFrame, source_col: str = "source", size_col: str = "size") -> dict[Hashable, int]:
-    """The total size of each source. Raises ``DataError`` beyond ``MAX_SOURCES`` sources."""
-    totals = docs.groupBy(source_col).agg(F.sum(_size(size_col))).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise DataError(f"{source_col} has more than {MAX_SOURCES} values; mix by a coarser column")
-    return dict(map(tuple, totals))
+def sources_of(docs: DataFrame, source_col: str = "source") -> list[Hashable]:
+    """The different sources, for building a curriculum. Raises ``DataError`` beyond ``MAX_SOURCES``."""
+    return [source for (source,) in _per_source(docs.select(source_col).distinct())]
 
 
 def share_budget(budget: float, shares: Mapping[Hashable, float], limits: Mapping[Hashable, float]) -> dict:
@@ -117,9 +115,9 @@ def plan_mix(
     require_integer("max_epochs", max_epochs)
     if budget is not None:
         require_above("budget", budget)
-    quotas = _quotas(docs, curriculum, budget, max_epochs, source_col, size_col)
-    size, before = _size(size_col), free_name(docs, "before")
-    queued = with_total_before(docs, before, [source_col], F.xxhash64(F.lit(seed), id_col, size), size)
+    size, before = F.greatest(F.col(size_col).cast("long"), F.lit(0)), free_name(docs, "before")
+    queues = ShuffledQueues(docs, [source_col], F.xxhash64(F.lit(seed), id_col, size), size)
+    quotas, queued = _quotas(queues.totals(), curriculum, budget, max_epochs), queues.with_weight_ahead(before)
 
     def draws(quota: Column) -> dict[str, Column]:
         epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
@@ -142,14 +140,16 @@ def training_order(plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return draws.drop("positions").where(F.col("position").isNotNull()).orderBy("position", id_col)
 
 
-def _size(size_col: str) -> Column:
-    return F.greatest(F.col(size_col).cast("long"), F.lit(0))
+def _per_source(rows: DataFrame) -> list[tuple]:
+    found = rows.limit(MAX_SOURCES + 1).collect()
+    if len(found) > MAX_SOURCES:
+        raise DataError(f"there are more than {MAX_SOURCES} sources; mix by a coarser column")
+    return list(map(tuple, found))
 
 
-def _quotas(
-    docs: DataFrame, curriculum: Curriculum, budget: float | None, max_epochs: int, source_col: str, size_col: str
-) -> DataFrame:
-    sizes = source_sizes(docs, source_col, size_col)
+def _quotas(totals: DataFrame, curriculum: Curriculum, budget: float | None, max_epochs: int) -> DataFrame:
+    """From each source's total size, its target and its demand over time."""
+    sizes = dict(_per_source(totals))
     demands = dict.fromkeys(sizes, (0.0, [])) | curriculum.demands()
     # A fixed order makes the rounding of the targets the same in every run.
     limits = {source: max_epochs * sizes[source] for source in sorted(sizes, key=repr)}
@@ -159,9 +159,9 @@ def _quotas(
         for source, size in sizes.items()
         for share, ramps in [demands[source]]
     ]
-    key_type = f"struct<source: {docs.schema[source_col].dataType.simpleString()}>"
+    key_type = f"struct<source: {totals.schema[0].dataType.simpleString()}>"
     schema = f"key {key_type}, source_size long, target double, share double, ramps {RAMPS_TYPE}"
-    return local_table(docs.sparkSession, rows, schema)
+    return local_table(totals.sparkSession, rows, schema)
 
 
 def _time_of(fraction: Column, quota: Column) -> Column:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from pitchwork.errors import DataError, require_columns, require_integer
+from pitchwork.functions.sql import quoted
 from pitchwork.llm.layouts import plan_layouts
-from pitchwork.llm.rows import free_name, in_slices, utf8, with_total_before
+from pitchwork.llm.queues import ShuffledQueues
+from pitchwork.llm.rows import free_name, in_slices, utf8
 from pitchwork.llm.storage import stored
 from pitchwork.llm.tokens import ID_BYTES, pack_ids, shared_encoder
 from pitchwork.operators.skew import spread
@@ -70,9 +72,7 @@ def cut_pieces(
     )
 
 
-def place_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, phase_col: str | None = None, id_col: str = "doc_id"
-) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, phase_col: str | None = None) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0, using as few sequences as possible.
 
     Pieces of one length are interchangeable, so the whole corpus is packed at once from the count of each length
@@ -85,14 +85,16 @@ def place_pieces(
     All columns are kept, except that ``sequence_id`` and ``offset`` are replaced. Repeated rows each get a slot of
     their own. A length that is null or outside 1..``capacity`` raises ``DataError``. No pieces give no rows.
     """
-    require_columns(pieces, [id_col, "piece", "length", *filter(None, [phase_col])])
+    require_columns(pieces, ["length", *filter(None, [phase_col])])
     require_integer("capacity", capacity)
-    phase, rank, slot = (free_name(pieces, name) for name in ("phase", "rank", "slot"))
+    phase, lot, rank, slot = (free_name(pieces, name) for name in ("phase", "lot", "rank", "slot"))
     phases = F.coalesce(F.col(phase_col), F.lit(0)) if phase_col else F.lit(0)
-    pieces = stored(pieces.withColumn(phase, phases.cast("long")))
+    hashable = [quoted(name) for name, kind in pieces.dtypes if "map<" not in kind]
+    pieces = stored(pieces.withColumns({phase: phases.cast("long"), lot: F.xxhash64(*hashable)}))
 
-    slots = local_table(pieces.sparkSession, _slots(_length_counts(pieces, phase, capacity), capacity), SLOTS_SCHEMA)
-    ranked = with_total_before(pieces, rank, [phase, "length"], F.xxhash64(id_col, "piece"), F.lit(1))
+    queues = ShuffledQueues(pieces, [phase, "length"], F.col(lot), F.lit(1))
+    slots = local_table(pieces.sparkSession, _slots(_length_counts(queues.totals(), capacity), capacity), SLOTS_SCHEMA)
+    ranked = queues.with_weight_ahead(rank)
     run, number = F.col(slot), F.col(rank) - F.col(slot)["first_rank"]
     same_kind = (F.col(phase) == run["phase"]) & (F.col("length") == run["length"])
     in_run = (number >= 0) & (F.col(rank) < run["end_rank"])
@@ -119,12 +121,11 @@ def assemble_sequences(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     )
 
 
-def _length_counts(pieces: DataFrame, phase: str, capacity: int) -> dict[int, dict[int, int]]:
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+def _length_counts(totals: DataFrame, capacity: int) -> dict[int, dict[int, int]]:
     counts = defaultdict(dict)
-    for number, length, count in pieces.groupBy(phase, fitting).count().limit(MAX_PHASES * capacity + 1).collect():
-        if length is None:
-            raise DataError(f"{count} pieces have no length from 1 to {capacity}")
+    for number, length, count in totals.limit(MAX_PHASES * capacity + 1).collect():
+        if length is None or not 1 <= length <= capacity:
+            raise DataError(f"a piece of length {length} cannot be placed in sequences of {capacity}")
         counts[number][length] = count
     if len(counts) > MAX_PHASES:
         raise DataError(f"the pieces have more than {MAX_PHASES} phases")

@@ -54,7 +54,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes and when, in the order in which training first sees them."""
     docs = spread(read_table(spark, data_dir, "documents"))
     sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")))
-    plan = mixing.plan_mix(sized, default_curriculum(mixing.source_sizes(sized)))
+    plan = mixing.plan_mix(sized, default_curriculum(mixing.sources_of(sized)))
     report = plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
     return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 

@@ -1,13 +1,11 @@
 """Keys for rows and contents, and ways to add columns to a table without disturbing the ones it has."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.llm.storage import stored
-
 DIGEST_TYPE = "struct<high: long, low: long>"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -73,27 +71,6 @@ def with_found(
     return joined.withColumns(columns(F.col(match))).drop(key_name, match)
 
 
-def with_total_before(df: DataFrame, name: str, groups: Sequence[str], shuffled: Column, weight: Column) -> DataFrame:
-    """Add ``name``, the sum of ``weight`` over the group's earlier rows in the order of the 64-bit hash ``shuffled``.
-
-    Of n rows, each group is cut into about sqrt(n) ranges of the hash. One window runs over the ranges' sums and
-    one within each range, so neither holds more than about sqrt(n) rows, however large a group is.
-    """
-    bits = df.count().bit_length() // 2 + 1
-    cell, earlier = free_name(df, "cell"), free_name(df, "earlier")
-    place = F.struct(F.struct(*groups).alias("group"), F.shiftright(shuffled, 64 - bits).alias("range"))
-    placed = df.withColumn(cell, place)
-    sums = placed.groupBy(cell).agg(F.sum(weight).alias("weight"))
-    offsets = stored(sums.select(cell, _sum_before(F.col("weight"), f"{cell}.group", f"{cell}.range").alias(earlier)))
-    total = F.col(earlier) + _sum_before(weight, cell, shuffled)
-    return placed.join(offsets, cell).withColumn(name, total).drop(cell, earlier)
-
-
-def _sum_before(weight: Column, group: str, order: Column | str) -> Column:
-    frame = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(weight).over(frame) - weight
-
-
 def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Arrow batches cut small, so that what a task derives from one stays small too."""
     for batch in batches:

@@ -75,4 +75,4 @@ def test_targets_are_met_with_odd_rows_and_in_any_partitioning(spark):
 def test_too_many_sources_are_refused(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
     with pytest.raises(DataError, match="more than 1"):
-        mixing.source_sizes(sized(spark, [(1, "x", "a"), (2, "y", "b")]))
+        mixing.sources_of(sized(spark, [(1, "x", "a"), (2, "y", "b")]))

@@ -91,6 +91,7 @@ def test_phases_share_no_sequence_and_keep_their_order(spark):
     assert len(set(placed)) == len(dict(placed))
 
 
-def test_a_piece_that_cannot_fit_is_refused(spark):
-    with pytest.raises(DataError, match="2 pieces"):
-        place_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, explode(array(3, 17, NULL)) AS length"), 16)
+@pytest.mark.parametrize("length", [0, 17, None])
+def test_a_piece_that_cannot_fit_is_refused(spark, length):
+    with pytest.raises(DataError, match=f"length {length} cannot be placed"):
+        place_pieces(spark.createDataFrame([(3,), (length,)], "length int"), 16)

@@ -43,8 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw each document none to three times to meet the sources' weights, and sort the draws into training order."""
     sized = _wrapped(docs, "doc_id", "source", word_count("text").alias("size"))
-    sources = mixing.source_sizes(docs.select("source", F.lit(1).alias("size")))
-    plan = mixing.plan_mix(sized, queries.default_curriculum(sources))
+    plan = mixing.plan_mix(sized, queries.default_curriculum(mixing.sources_of(docs)))
     return mixing.training_order(plan).select("document.*")
 
 

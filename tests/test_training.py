@@ -264,7 +264,7 @@ def test_trained_models_are_far_better_than_the_mean_on_held_out_players(spark,
         assert (row.epochs_completed, row.stopped_early) == (min(30, row.best_epoch + 7), row.best_epoch <= 23)
 
 
-def train_one_shard(train_rows: int, settings: list[Settings]) -> list[Trial]:
+def train_one_shard(train_rows: int, batch_sizes: tuple[int, ...]) -> list[Trial]:
     """Train on one shard of a split that large, as if all its shards were alike."""
     shards, dice = shard_count(train_rows), np.random.default_rng(0)
     features = dice.normal(size=(train_rows // shards, 12)).astype(np.float32)
@@ -279,7 +279,8 @@ def train_one_shard(train_rows: int, settings: list[Settings]) -> list[Trial]:
 
     size = SimpleNamespace(rows=train_rows, target_mean=0.0, squared_deviations=train_rows)
     blocks = SimpleNamespace(sizes={block[:2]: size for block in parts}, total=total)
-    trials = [Trial.start(own, blocks) for own in settings]
+    tiny = Settings("one", "goalkeeper", epochs=1, hidden_size1=4, hidden_size2=4)
+    trials = [Trial.start(replace(tiny, batch_size=batch_size), blocks) for batch_size in batch_sizes]
     train(blocks, trials)
     return trials
 
@@ -288,15 +289,14 @@ def train_one_shard(train_rows: int, settings: list[Settings]) -> list[Trial]:
 def test_every_step_takes_a_whole_batch_however_large_the_split(train_rows, monkeypatch):
     seen, gradient, sizes = [], Network.loss_and_gradient, (64, 128, 256, 512, 1024)
     monkeypatch.setattr(Network, "loss_and_gradient", lambda *given: seen.append(len(given[2])) or gradient(*given))
-    tiny = {"epochs": 1, "hidden_size1": 4, "hidden_size2": 4}
-    trials = train_one_shard(train_rows, [Settings("one", "goalkeeper", batch_size=size, **tiny) for size in sizes])
+    trials = train_one_shard(train_rows, sizes)
     rows = train_rows // shard_count(train_rows)
     assert seen == [min(size, rows - start) for size in sizes for start in range(0, rows, size)]
     assert len({trial.best.val_mae for trial in trials}) == 5
 
 
 def test_a_trial_with_more_work_records_more_time():
-    slow, quick = train_one_shard(256_000, [Settings("one", "goalkeeper", batch_size=n, epochs=1) for n in (8, 1024)])
+    slow, quick = train_one_shard(256_000, (8, 1024))
     assert slow.seconds > 2 * quick.seconds > 0
 
 

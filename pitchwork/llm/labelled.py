@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.errors import require_columns, require_integer
@@ -62,18 +63,21 @@ def labelled_sample(
         examples = texts.join(F.broadcast(drawn[0].union(drawn[1])), "id").select("label", "text")
         examples = examples.where(F.octet_length("text") <= max_class_bytes).distinct()
         examples = store(examples.withColumn("lot", F.xxhash64("label", "text")))
-
-        queue = Window.partitionBy("label").orderBy("lot")
-        fits = (F.sum("bytes").over(queue) <= max_class_bytes) & (F.row_number().over(queue) <= max_class_rows)
-        sizes = examples.select("label", "lot", F.octet_length("text").alias("bytes")).coalesce(1)
-        admitted = sizes.withColumn("fits", fits).where("fits").select("lot")
-        table = examples.join(F.broadcast(admitted), "lot").toArrow().sort_by("lot")
+        admitted = [_first(examples.where(f"label = {label}"), max_class_rows, max_class_bytes) for label in (0, 1)]
+        table = admitted[0].union(admitted[1]).toArrow().sort_by("lot")
 
     classes = table["label"].to_numpy().astype(np.int64)
     rates = [(np.sum(classes == label) + 1) / (totals.get(label, 0) + 1) for label in (0, 1)]
     return Sample([decoded(text) for text in table["text"]], classes, math.log(rates[0] / rates[1]))
 
 
+def _first(examples: DataFrame, rows: int, size: int) -> DataFrame:
+    """The examples with the lowest lots, as many as fit into ``rows`` rows and ``size`` bytes."""
+    queue = examples.select("lot", F.octet_length("text").alias("bytes")).orderBy("lot").take(rows)
+    lots = [row.lot for row, total in zip(queue, accumulate(row.bytes for row in queue)) if total <= size]
+    return examples.where(F.col("lot") <= max(lots, default=None))
+
+
 def with_score(docs: DataFrame, log_odds: Callable[[str], float], text_col: str) -> DataFrame:
     """Add or replace ``score``, the probability for which ``log_odds`` of the whole text stands."""
 

@@ -36,12 +36,13 @@ def field_texts(line: str) -> str:
     """The text of each field. What follows a closing quote joins its field unchanged.
 
     The pattern only tells quoted fields from runs of plain ones, which a much cheaper split then takes apart.
+    A line without quotes needs no pattern at all.
     """
     pieces = rf"regexp_extract_all(',' || {line}, r'\G,({_QUOTED_FIELD}|{_PLAIN_FIELDS})')"
     inside = rf"""replace(regexp_extract(piece, r'\A"({_INSIDE_QUOTES})"'), '""', '"')"""
     after = rf"""regexp_replace(piece, r'\A"{_INSIDE_QUOTES}"', '')"""
     fields = f"""if(startswith(piece, '"'), array({inside} || {after}), split(piece, ','))"""
-    return f"flatten(transform({pieces}, piece -> {fields}))"
+    return f"""if(contains({line}, '"'), flatten(transform({pieces}, piece -> {fields})), split({line}, ','))"""
 
 
 def null_if_token(text: str) -> str:

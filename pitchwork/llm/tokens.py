@@ -1,5 +1,6 @@
 """Token ids of texts, as little-endian unsigned 32-bit numbers."""
 
+import re
 import struct
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -11,8 +12,13 @@ ID_BYTES = 4
 
 # About 100 MB in each Python worker. Further words are tokenized every time they occur.
 MAX_REMEMBERED_WORDS = 690_000
+LONGEST_REMEMBERED_WORD = 32
 
-PROBE = "The  quick\tbrown fox's 12 jumps,\nover naïve dogs !? unremarkably 'til ́x ΟΔΟΣ 漢字 end.".encode()
+# The letters of Latin-1, and a word made only of them and at most one punctuation mark.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([.,;:!?]?)")
+
+PROBE = f"The  quick\tfox's 12 JUMPS,\nnaïve dogs; !? {LETTERS} 'til: ́x ΟΔΟΣ 漢字 why? Über! end.".encode()
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -22,8 +28,9 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 class TextEncoder(dict):
     """Encodes texts exactly as a ``tokenizers`` definition does, without special tokens, padding or truncation.
 
-    Many tokenizers treat each word on its own. If a probe text shows that this one does, the ids of each word are
-    remembered, which is several times faster than tokenizing whole texts.
+    Many tokenizers treat each word on its own, and each letter of a plain word on its own until their model merges
+    them. If a probe text shows that this one does, plain words go straight to the model and the ids of each word are
+    remembered. That is several times faster than tokenizing whole texts.
     """
 
     def __init__(self, definition: str):
@@ -31,18 +38,21 @@ class TextEncoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        marks_only = not any(token.content.isalpha() or token.content.split() != [token.content] for token in added)
-        self._by_word = marks_only and self._words(PROBE) == self._whole(PROBE)
+        self._merge = self._tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._spelled(letter) for letter in LETTERS}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        bracketed = all(re.fullmatch(r"[<\[]\S+", token) for token in added)
+        self._by_word = bracketed and self._words(PROBE) == self._whole(PROBE)
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            # Normalising and splitting, the dearer steps, leave a run of a-z as it is.
-            ids = pack_ids([token.id for token in self._model.tokenize(word.decode())])
-        else:
+        plain = PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
             ids = self._whole(word)
-        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= 32:
+        elif plain[2]:
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = pack_ids([token.id for token in self._merge(plain[1].translate(self._spelling))])
+        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
 
@@ -55,6 +65,12 @@ class TextEncoder(dict):
     def _whole(self, text: bytes) -> bytes:
         return pack_ids(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
+    def _spelled(self, letter: str) -> str:
+        """A letter as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], TextEncoder]:
     """Send a tokenizer file to the executors. In a task, the returned function gives the worker's own encoder."""

@@ -46,8 +46,9 @@ def search_top_k(
     """
     require_integer("k", k)
     require_above("scale", scale)
-    candidates = stored(_quantized(candidates, scale, id_col, vector_col))
-    queries = stored(_quantized(queries, scale, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")))
+    candidates = _numbered(_quantized(candidates, scale, id_col, vector_col))
+    queries = _quantized(queries, scale, id_col, vector_col)
+    queries = _numbered(queries.groupBy("id").agg(F.min("vector").alias("vector")))
     shards, blocks = _part_count(candidates, SHARD_COMPONENTS), _part_count(queries, BLOCK_COMPONENTS)
 
     def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -80,12 +81,17 @@ def _quantized(vectors: DataFrame, scale: float, id_col: str, vector_col: str) -
     return usable.select(F.col(id_col).cast("long").alias("id"), whole_steps.alias("vector"))
 
 
+def _numbered(vectors: DataFrame) -> DataFrame:
+    """Stored with a ``serial`` to deal them by, which spreads even identical rows evenly."""
+    return stored(vectors.withColumn("serial", F.monotonically_increasing_id()))
+
+
 def _part_count(vectors: DataFrame, components_per_part: int) -> int:
     return (vectors.agg(F.sum(F.array_size("vector"))).first()[0] or 0) // components_per_part + 1
 
 
 def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).cast("int")
+    return F.pmod(F.xxhash64("serial"), F.lit(parts)).cast("int")
 
 
 def _every(parts: int) -> Column:

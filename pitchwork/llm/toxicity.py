@@ -98,7 +98,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Minimise the log loss plus ``pairing`` times each sentence's mean squared change of log-odds under swaps.
 
-    A feature can only raise the score, so friendly words cannot cancel abuse. Its weight has a normal prior of
+    A feature can only raise the score, so no friendly word can cancel abuse. Its weight has a normal prior of
     deviation (evidence / ``caution``)^2, which keeps chance coincidences small. Without examples nothing is toxic.
     """
     if pairing < 0:

@@ -21,8 +21,9 @@ from pitchwork.operators.error_analysis import (
     error_summary,
     largest_errors,
 )
+from pitchwork.operators.populations import usable_records
 from pitchwork.operators.scoring import with_errors
-from pitchwork.operators.splitting import SplitRule, split_records
+from pitchwork.operators.splitting import Placement, SplitRule, exact_split
 from pitchwork.session import checkpointed, run_together
 from pitchwork.sources.checkpoints import model_metadata
 from pitchwork.sources.files import recorded_path, write_document
@@ -30,7 +31,6 @@ from pitchwork.sources.models import StoredModel, load_histories, load_models
 from pitchwork.sources.prediction_files import write_csv
 from pitchwork.sources.run_folders import EVALUATION_DOCUMENT, PREDICTION_FILES
 from pitchwork.sources.tables import write_table
-from pitchwork.training.blocks import measure_splits
 from pitchwork.training.settings import Settings
 from pitchwork.training.trainer import Epoch
 
@@ -47,17 +47,23 @@ def split_and_load(
 
     A model known to come from another split is refused: some of these test players were its train players.
     """
+    return _place_and_load(players, models_path, stage, rule)[1:]
+
+
+def _place_and_load(
+    players: DataFrame, models_path: str, stage: str, rule: SplitRule
+) -> tuple[Placement, DataFrame, dict[str, StoredModel]]:
     require_model_columns(players)
-    spark = players.sparkSession
-    records, models = run_together(
-        spark, lambda: split_records(players, rule), lambda: load_models(spark, models_path, stage)
+    spark, usable = players.sparkSession, usable_records(players)
+    placement, models = run_together(
+        spark, lambda: exact_split(usable, rule), lambda: load_models(spark, models_path, stage)
     )
     for population, model in models.items():
         if tuple(model.state.feature_names) != FEATURES[population]:
             raise ModelError(f"the {population} model's features are not in the specified order")
         if model.checkpoint and model.checkpoint.rule != rule:
             raise ModelError(f"the {population} model was trained on another split: {model.checkpoint.rule}")
-    return records, models
+    return placement, placement.apply(usable), models
 
 
 def held_out_predictions(
@@ -87,9 +93,8 @@ def evaluate(
     predictions_path = f"{output_dir}/{PREDICTION_FILES}"
 
     def measure() -> dict:
-        records, models = split_and_load(dataset.rows, models_path, stage, rule)
-        scored = with_errors(records.where("split = 'test'"), models).select(*PREDICTION_COLUMNS)
-        predictions, sizes = run_together(spark, lambda: checkpointed(scored), lambda: measure_splits(records))
+        placement, records, models = _place_and_load(dataset.rows, models_path, stage, rule)
+        predictions = checkpointed(with_errors(records.where("split = 'test'"), models).select(*PREDICTION_COLUMNS))
         histories, summaries, bands, worst, _ = run_together(
             spark,
             lambda: load_histories(spark, histories_path, models_path, stage) if histories_path else {},
@@ -101,7 +106,7 @@ def evaluate(
         sections = {}
         for summary in sorted(summaries):
             population, model = summary.population, models[summary.population]
-            rows = [sizes[population, split].rows if (population, split) in sizes else 0 for split in SPLITS]
+            rows = [placement.rows[population, split] for split in SPLITS]
             sections[population] = {
                 "population": population,
                 "checkpoint_path": recorded_path(spark, model.path, project_root),

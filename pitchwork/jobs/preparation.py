@@ -13,7 +13,7 @@ from pitchwork.functions.sql import named, one_of
 from pitchwork.jobs.ingestion import Dataset
 from pitchwork.operators.populations import faulty_records, usable_records, with_population
 from pitchwork.operators.preprocessing import States, fit_state_table, model_rows, states_from_table
-from pitchwork.operators.splitting import SplitRule, exact_split
+from pitchwork.operators.splitting import Placement, SplitRule, exact_split
 from pitchwork.operators.validation import validation_report
 from pitchwork.session import run_together
 from pitchwork.sources.files import write_document
@@ -116,21 +116,22 @@ def preprocess(players: DataFrame, output_dir: str, rule: SplitRule = SplitRule(
     spark = players.sparkSession
     require_model_columns(players, *RECORD_KEY)
     usable = usable_records(players)
-    counts, placement = run_together(
-        spark, lambda: set_aside(players, output_dir, strict), lambda: exact_split(usable, rule)
-    )
-    placement.require_filled()
-    records = placement.apply(usable)
-    states = states_from_table(fit_state_table(records))
-    splits, sizes, _ = run_together(
+
+    def fit() -> tuple[Placement, States]:
+        placement = exact_split(usable, rule)
+        placement.require_filled()
+        return placement, states_from_table(fit_state_table(placement.apply(usable)))
+
+    counts, (placement, states) = run_together(spark, lambda: set_aside(players, output_dir, strict), fit)
+    rows = model_rows(placement.apply(usable), states, *RECORD_KEY)
+    splits, _ = run_together(
         spark,
-        lambda: write_table(model_rows(records, states, *RECORD_KEY), f"{output_dir}/splits", ["population", "split"]),
-        lambda: measure_splits(records),
+        lambda: write_table(rows, f"{output_dir}/splits", ["population", "split"]),
         lambda: write_states(spark, f"{output_dir}/state", states),
     )
     counts["splits"] = [
-        {"population": size.population, "split": size.split, "rows": size.rows, "players": placement.groups[key]}
-        for key, size in sorted(sizes.items())
+        {"population": population, "split": split, "rows": placement.rows[population, split], "players": groups}
+        for (population, split), groups in sorted(placement.groups.items())
     ]
     write_document(spark, f"{output_dir}/report.json", counts)
     return splits

@@ -10,6 +10,7 @@ import math
 from collections.abc import Collection
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -68,10 +69,11 @@ class SplitRule:
 
 @dataclass(frozen=True)
 class Placement:
-    """An expression that gives a row's split, and the number of groups in each population and split."""
+    """An expression that gives a row's split, and the number of groups and rows in each population and split."""
 
     label: str
     groups: dict[tuple[str, str], int]
+    rows: dict[tuple[str, str], int]
 
     @property
     def empty_splits(self) -> list[str]:
@@ -90,6 +92,17 @@ class Placement:
         return labelled.withColumn("split", F.expr(self.label))
 
 
+class _Cut(NamedTuple):
+    """A digest prefix, and the rows known to lie up to the boundary in it."""
+
+    prefix: str
+    rows: int
+
+    @property
+    def last(self) -> str:
+        return self.prefix.ljust(DIGEST_DIGITS, "f")
+
+
 def exact_split(labelled: DataFrame, rule: SplitRule = SplitRule()) -> Placement:
     """Place each group of ``labelled`` in exact shares within its population. Warns of any split left empty.
 
@@ -109,44 +122,52 @@ def count_groups(labelled: DataFrame, rule: SplitRule) -> DataFrame:
 
 def _place(groups: DataFrame, rule: SplitRule) -> Placement:
     buckets, sizes, ranks = _count_buckets(groups, BUCKET_DIGITS), {}, {}
-    for population, count in buckets.groupby("population")["count"].sum().items():
-        own = rule.sizes(int(count))
+    totals = buckets.groupby("population")[["groups", "rows"]].sum()
+    for population, total in totals["groups"].items():
+        own = rule.sizes(int(total))
         sizes |= {(population, split): count for split, count in own.items()}
         ranks |= {(population, "test"): own["test"], (population, "val"): own["test"] + own["val"]}
 
-    tests: dict[str, dict[str, str]] = {}
-    for (population, split), prefix in _prefixes_at(groups, buckets, ranks).items():
-        tests.setdefault(population, {})[split] = f"{rule.digest} <= '{prefix.ljust(DIGEST_DIGITS, 'f')}'"
-    labels = {population: first_match(own, otherwise="train") for population, own in tests.items()}
-    placement = Placement(choose("population", labels, otherwise="'train'"), sizes)
+    cuts, labels, rows = _cuts_at(groups, buckets, ranks), {}, {}
+    for population, total in totals["rows"].items():
+        test, val = cuts[population, "test"], cuts[population, "val"]
+        tests = {"test": f"{rule.digest} <= '{test.last}'", "val": f"{rule.digest} <= '{val.last}'"}
+        labels[population] = first_match(tests, otherwise="train")
+        own = {"train": int(total) - val.rows, "val": val.rows - test.rows, "test": test.rows}
+        rows |= {(population, split): count for split, count in own.items()}
+    placement = Placement(choose("population", labels, otherwise="'train'"), sizes, rows)
     for split in placement.empty_splits:
         log.warning("the %s split is empty", split)
     return placement
 
 
 def _count_buckets(groups: DataFrame, digits: int) -> pd.DataFrame:
-    counts = groups.groupBy("population", *named(prefix=f"left(digest, {digits})")).count()
-    return counts.toArrow().sort_by("prefix").to_pandas()
+    buckets = groups.groupBy("population", *named(prefix=f"left(digest, {digits})"))
+    return buckets.agg(*named(groups="count(*)", rows="sum(row_count)")).toArrow().sort_by("prefix").to_pandas()
 
 
-def _prefixes_at(groups: DataFrame, buckets: pd.DataFrame, ranks: dict[Boundary, int]) -> dict[Boundary, str]:
-    """For each boundary, a prefix up to which exactly its rank of the population's digests lie.
+def _cuts_at(groups: DataFrame, buckets: pd.DataFrame, ranks: dict[Boundary, int]) -> dict[Boundary, _Cut]:
+    """For each boundary, a cut up to which exactly its rank of the population's digests lie.
 
     The buckets that straddle a rank are counted more finely, all in one job, until none does.
     """
-    prefixes, ranks = dict.fromkeys(ranks, ""), dict(ranks)
+    cuts, ranks = dict.fromkeys(ranks, _Cut("", 0)), dict(ranks)
     for digits in itertools.count(2 * BUCKET_DIGITS, BUCKET_DIGITS):
         for boundary, rank in list(ranks.items()):
-            own = buckets.iloc[buckets["prefix"].searchsorted(prefixes[boundary]) :]
+            own = buckets.iloc[buckets["prefix"].searchsorted(cuts[boundary].prefix) :]
             own = own[own["population"] == boundary[0]]
-            ends = own["count"].cumsum().to_numpy()
+            ends = own["groups"].cumsum().to_numpy()
             at = ends.searchsorted(rank)
-            prefixes[boundary], ranks[boundary] = own["prefix"].iloc[at], rank - (ends[at - 1] if at else 0)
-            if ends[at] == rank or len(prefixes[boundary]) == DIGEST_DIGITS:
+            prefix = own["prefix"].iloc[at]
+            settled = ends[at] == rank or len(prefix) == DIGEST_DIGITS
+            passed = own.iloc[: at + settled]
+            cuts[boundary] = _Cut(prefix, cuts[boundary].rows + int(passed["rows"].sum()))
+            ranks[boundary] -= int(passed["groups"].sum())
+            if settled:
                 del ranks[boundary]
         if not ranks:
-            return prefixes
-        straddling = any_of(f"startswith(digest, '{prefixes[boundary]}')" for boundary in ranks)
+            return cuts
+        straddling = any_of(f"startswith(digest, '{cuts[boundary].prefix}')" for boundary in ranks)
         buckets = _count_buckets(groups.where(straddling), digits)
 
 

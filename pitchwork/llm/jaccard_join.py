@@ -62,7 +62,9 @@ def drop_near_duplicates(
     """Keep the row with the smallest id of each of the ``jaccard_groups``. Rows equal in id and text are one row."""
     row = free_name(docs, "row")
     leading = _grouped(docs, threshold, width, id_col, text_col).where("leads").select(F.struct("key", "id").alias(row))
-    keyed = docs.withColumn(row, F.struct(digest(utf8(text_col)).alias("key"), F.col(id_col).alias("id")))
+    identity = F.struct(digest(utf8(text_col)).alias("key"), F.col(id_col).alias("id"))
+    # With exactly the stored key's type, nullable throughout, both steps can share one shuffle of the texts.
+    keyed = docs.withColumn(row, identity.cast(leading.schema[row].dataType))
     return keyed.dropDuplicates([row]).join(by_shuffle(leading.distinct()), row).drop(row)
 
 

@@ -90,7 +90,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, phase_col: str | N
     phase, lot, rank, slot = (free_name(pieces, name) for name in ("phase", "lot", "rank", "slot"))
     phases = F.coalesce(F.col(phase_col), F.lit(0)) if phase_col else F.lit(0)
     hashable = [quoted(name) for name, kind in pieces.dtypes if "map<" not in kind]
-    pieces = stored(pieces.withColumns({phase: phases.cast("long"), lot: F.xxhash64(*hashable)}))
+    pieces = stored(pieces.withColumns({phase: phases.cast("long"), lot: F.xxhash64(*hashable)}), compression="zstd")
 
     queues = ShuffledQueues(pieces, [phase, "length"], F.col(lot), F.lit(1))
     slots = local_table(pieces.sparkSession, _slots(_length_counts(queues.totals(), capacity), capacity), SLOTS_SCHEMA)

@@ -20,8 +20,9 @@ class ShuffledQueues:
         self._lot, self._weight, self._cell = lot, weight, free_name(df, "cell")
         bits = df.count().bit_length() // 2 + 1
         cell = F.struct(F.struct(*groups).alias("group"), F.shiftright(lot, 64 - bits).alias("range"))
-        self._rows = df.withColumn(self._cell, cell)
-        self._sums = stored(self._rows.groupBy(F.col(self._cell).alias("cell")).agg(F.sum(weight).alias("weight")))
+        self._sums = stored(df.groupBy(cell.alias("cell")).agg(F.sum(weight).alias("weight")))
+        # With exactly the stored key's type, nullable throughout, the join and the window can share one shuffle.
+        self._rows = df.withColumn(self._cell, cell.cast(self._sums.schema["cell"].dataType))
 
     def totals(self) -> DataFrame:
         """One row per group, with its total ``weight``."""

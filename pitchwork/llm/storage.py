@@ -23,9 +23,9 @@ _LOCK = threading.Lock()
 _WRITES: dict[SparkSession, list[dict[str, str]]] = {}
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, **options: str) -> DataFrame:
     """Compute ``df`` once and return it as a table that stays, for results that the caller reads later."""
-    return _write(df, work_folder(df.sparkSession, "stored"))
+    return _write(df, work_folder(df.sparkSession, "stored"), **options)
 
 
 @contextmanager
@@ -36,9 +36,9 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield lambda df: _write(df, f"{folder}/step-{next(numbers)}")
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def _write(df: DataFrame, path: str, **options: str) -> DataFrame:
     with _write_settings(df.sparkSession):
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

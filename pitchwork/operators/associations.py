@@ -41,8 +41,14 @@ _CENTRE = "(size_before + (size - size_total) / 2)"
 
 def observer(players: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that gives predictions their record's features, and drops those without a record."""
-    records = players.select(*RECORD_KEY, *FEATURE_COLUMNS).distinct().selectExpr(*RECORD_KEY, RAW_FEATURES)
-    return partial(lookup_join, lookup=measured(records), keys=RECORD_KEY, is_measured=True)
+    records = measured(players.select(*RECORD_KEY, *FEATURE_COLUMNS).distinct())
+
+    def with_features(predictions: DataFrame) -> DataFrame:
+        # The integer columns take half the room of the array of doubles, so that is built after the join.
+        joined = lookup_join(predictions, records, RECORD_KEY, is_measured=True)
+        return joined.selectExpr(*predictions.columns, RAW_FEATURES)
+
+    return with_features
 
 
 def observe(predictions: DataFrame, players: DataFrame) -> DataFrame:
@@ -62,9 +68,10 @@ def rank_correlations(
     def observations(part: DataFrame) -> DataFrame:
         return with_features(part).select(*keys, *ERRORS.values(), "features")
 
-    large = staged(rows.groupBy(*keys).count().where(f"count > {MAX_TASK_GROUP}").select(*keys), **UNCOMPRESSED)
+    large = rows.groupBy(*keys).count().where(f"count > {MAX_TASK_GROUP}").select(*keys)
     if large.isEmpty():
         return _correlations(_products_within_tasks(observations(rows), keys), keys)
+    large = staged(large, **UNCOMPRESSED)
     small_groups = _products_within_tasks(observations(lookup_join(rows, large, keys, "left_anti")), keys)
     large_groups = _products_across_tasks(staged(observations(lookup_join(rows, large, keys, "left_semi"))), keys)
     return _correlations(small_groups.unionByName(large_groups), keys)

@@ -151,11 +151,15 @@ def _length(found: Counter) -> float:
 
 
 def _evidence(sample: Sample) -> dict[str, float]:
-    """The features with most evidence, among those that at least two toxic texts have."""
+    """The features with most evidence, among those that at least two toxic texts have.
+
+    A stem must also begin two different words there. One insult says nothing about other words that start like it.
+    """
     toxic, harmless = Counter(), Counter()
     for text in compress(sample.texts, sample.labels == 1):
         toxic.update(features(text).keys())
-    recurring = {feature for feature, count in toxic.items() if count > 1}
+    forms = _with_stems([feature for feature in toxic if not feature.endswith("-")])
+    recurring = {name for name, count in toxic.items() if count > 1 and (forms[name] > 1 or not name.endswith("-"))}
     for text in compress(sample.texts, sample.labels == 0):
         harmless.update(recurring.intersection(features(text)))
     share = (sample.labels.sum() + 1) / (len(sample.labels) + 2)

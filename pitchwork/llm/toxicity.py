@@ -34,6 +34,7 @@ IDENTITY_TERMS = (
 
 # A word's beginnings are features too, so that forms of it which the sample lacks are still recognised.
 STEM_LENGTHS = (3, 5, 7)
+MAX_WORD_SHARE = 0.8
 
 # A feature's evidence is by how many standard deviations it is commoner in toxic texts than chance would have it.
 MIN_EVIDENCE = 2.0
@@ -153,13 +154,15 @@ def _length(found: Counter) -> float:
 def _evidence(sample: Sample) -> dict[str, float]:
     """The features with most evidence, among those that at least two toxic texts have.
 
-    A stem must also begin two different words there. One insult says nothing about other words that start like it.
+    A stem that owes its count to one word is left out: an insult says nothing about other words that start like it.
     """
     toxic, harmless = Counter(), Counter()
     for text in compress(sample.texts, sample.labels == 1):
         toxic.update(features(text).keys())
-    forms = _with_stems([feature for feature in toxic if not feature.endswith("-")])
-    recurring = {name for name, count in toxic.items() if count > 1 and (forms[name] > 1 or not name.endswith("-"))}
+    recurring = {feature for feature, count in toxic.items() if count > 1}
+    for word in [feature for feature in recurring if not feature.endswith("-")]:
+        stems = _with_stems([word]).keys() - {word}
+        recurring -= {stem for stem in stems if toxic[word] > MAX_WORD_SHARE * toxic[stem]}
     for text in compress(sample.texts, sample.labels == 0):
         harmless.update(recurring.intersection(features(text)))
     share = (sample.labels.sum() + 1) / (len(sample.labels) + 2)

@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, compress
+from itertools import chain, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +36,10 @@ IDENTITY_TERMS = (
 STEM_LENGTHS = (3, 5, 7)
 MAX_WORD_SHARE = 0.8
 
-# A feature's evidence is by how many standard deviations it is commoner in toxic texts than chance would have it.
+# A feature's evidence is by how many standard deviations its uses in toxic texts exceed those of a feature that is
+# MIN_LIFT times commoner there. A topic or language reaches a smaller lift by chance. One text gives MAX_USES at most.
+MIN_LIFT = 3
+MAX_USES = 3
 MIN_EVIDENCE = 2.0
 MAX_FEATURES = 3000
 ITERATIONS = 150
@@ -44,8 +47,13 @@ ITERATIONS = 150
 # Each step hides this share of the features, so that a strong word counts even where it stands alone.
 DROPOUT = 0.25
 
-# What a feature counts for if a text has it never, once, twice, or more often.
-INTENSITIES = (0.0, 1.0, 1.7, 2.1)
+# Counts saturate and are discounted by length as in BM25 (Robertson and Zaragoza, 2009). Length is measured in
+# different features, so padding a text by repetition does not hide anything.
+SATURATION = 8.0
+LENGTH_DISCOUNT = 0.6
+USUAL_LENGTH = 300
+
+PASSAGE_WORDS = 500
 
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -53,16 +61,24 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model of the words and stems in a text, and of its length, as chance hits grow with that."""
+    """A logistic model of the words and stems in a passage, and of its length, as chance hits grow with that."""
 
     weights: Mapping[str, float]
     length_weight: float
     bias: float
 
     def log_odds(self, text: str) -> float:
-        found = features(text)
-        offence = math.fsum(self.weights[name] * _intensity(found[name]) for name in found if name in self.weights)
-        return self.bias + self.length_weight * _length(found) + offence
+        """The log of the mean odds of all the text's passages, so that a long text cannot dilute an abusive one."""
+        words = WORD.findall(text.lower())
+        count = max(math.ceil(len(words) / PASSAGE_WORDS), 1)
+        bounds = pairwise(len(words) * at // count for at in range(count + 1))
+        passages = [self._passage_log_odds(words[start:end]) for start, end in bounds]
+        return float(np.logaddexp.reduce(passages)) - math.log(count)
+
+    def _passage_log_odds(self, words: list[str]) -> float:
+        found = _with_stems(words)
+        hits = (self.weights[name] * _intensity(found[name], len(found)) for name in found if name in self.weights)
+        return self.bias + self.length_weight * _length(found) + math.fsum(hits)
 
 
 class SparseRows(NamedTuple):
@@ -94,7 +110,7 @@ def features(text: str) -> Counter:
 def fit_toxicity(
     sample: Sample,
     pairing: float = 5.0,
-    caution: float = 5.0,
+    caution: float = 3.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Minimise the log loss plus ``pairing`` times each sentence's mean squared change of log-odds under swaps.
@@ -110,7 +126,7 @@ def fit_toxicity(
     length, bias = len(columns), len(columns) + 1
 
     def example(found: Counter) -> dict[int, float]:
-        values = {columns[name]: _intensity(count) for name, count in found.items() if name in columns}
+        values = {columns[name]: _intensity(count, len(found)) for name, count in found.items() if name in columns}
         return values | {length: -_length(found), bias: 1.0}
 
     examples = [example(features(text)) for text in sample.texts]
@@ -140,15 +156,18 @@ def counterfactuals(words: list[str], identity_terms: Sequence[Sequence[str]]) -
 
 
 def _with_stems(words: list[str]) -> Counter:
-    return Counter(words + [word[:size] + "-" for size in STEM_LENGTHS for word in words if len(word) > size])
+    """Uses of each word and stem. A word counts once after each other word, so echoes and copied lines add nothing."""
+    used = [word for before, word in dict.fromkeys(pairwise(["", *words])) if word != before]
+    return Counter(used + [word[:size] + "-" for size in STEM_LENGTHS for word in used if len(word) > size])
 
 
-def _intensity(count: int) -> float:
-    return INTENSITIES[min(count, len(INTENSITIES) - 1)]
+def _intensity(count: int, length: int = USUAL_LENGTH) -> float:
+    discount = 1 + LENGTH_DISCOUNT * (length / USUAL_LENGTH - 1)
+    return count * (SATURATION + 1) / (count + SATURATION * discount)
 
 
 def _length(found: Counter) -> float:
-    return math.log1p(len(found) / 300)
+    return math.log1p(len(found) / USUAL_LENGTH)
 
 
 def _evidence(sample: Sample) -> dict[str, float]:
@@ -156,20 +175,22 @@ def _evidence(sample: Sample) -> dict[str, float]:
 
     A stem that owes its count to one word is left out: an insult says nothing about other words that start like it.
     """
-    toxic, harmless = Counter(), Counter()
+    holders = Counter()
     for text in compress(sample.texts, sample.labels == 1):
-        toxic.update(features(text).keys())
-    recurring = {feature for feature, count in toxic.items() if count > 1}
+        holders.update(features(text).keys())
+    recurring = {feature for feature, count in holders.items() if count > 1}
     for word in [feature for feature in recurring if not feature.endswith("-")]:
         stems = _with_stems([word]).keys() - {word}
-        recurring -= {stem for stem in stems if toxic[word] > MAX_WORD_SHARE * toxic[stem]}
-    for text in compress(sample.texts, sample.labels == 0):
-        harmless.update(recurring.intersection(features(text)))
-    share = (sample.labels.sum() + 1) / (len(sample.labels) + 2)
+        recurring -= {stem for stem in stems if holders[word] > MAX_WORD_SHARE * holders[stem]}
+    uses, sizes = (Counter(), Counter()), [1, 1]
+    for found, label in zip(map(features, sample.texts), sample.labels):
+        uses[label].update({feature: min(found[feature], MAX_USES) for feature in recurring.intersection(found)})
+        sizes[label] += len(found)
+    share = MIN_LIFT * sizes[1] / (MIN_LIFT * sizes[1] + sizes[0])
 
     def strength(feature: str) -> float:
-        texts = toxic[feature] + harmless[feature]
-        return (toxic[feature] - share * texts) / math.sqrt(texts * share * (1 - share))
+        total = uses[0][feature] + uses[1][feature]
+        return (uses[1][feature] - share * total) / math.sqrt(total * share * (1 - share))
 
     ranked = sorted(((strength(feature), feature) for feature in recurring), reverse=True)
     return {feature: value for value, feature in ranked[:MAX_FEATURES] if value >= MIN_EVIDENCE}

@@ -38,6 +38,19 @@ def test_pairing_clears_neutral_mentions_and_still_catches_insults():
     assert gap(paired) < gap(plain) / 10
 
 
+def test_an_abusive_passage_is_found_wherever_it_lies_in_a_long_text():
+    model, filler = toxicity.fit_toxicity(biased_sample()), made_up.prose(random.Random(0), 20_000)
+    abuse = "you vermin and filth, such dolts, only vermin, what filth, mere dolts"
+    assert logistic(model.log_odds(filler)) < 0.3
+    assert all(logistic(model.log_odds(text)) > 0.5 for text in (f"{abuse} {filler}", f"{filler} {abuse}"))
+
+
+def test_echoes_and_copied_lines_add_no_uses():
+    assert toxicity.features("Dolts dolts DOLTS") == {"dolts": 1, "dol-": 1}
+    assert toxicity.features("so be it\n" * 2) == toxicity.features("so be it\n" * 50)
+    assert toxicity.features("a cat, the cat")["cat"] == 2
+
+
 def test_counterfactuals_swap_one_term_within_its_kind():
     swapped = toxicity.counterfactuals(["a", "tall", "cat"], [("cat", "dog", "hen"), ("tall", "short"), ("red",)])
     assert list(swapped) == [["a", "tall", "dog"], ["a", "tall", "hen"], ["a", "short", "cat"]]

@@ -15,7 +15,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from pitchwork.llm import queries, queries_sql
+from pitchwork.llm import queries, queries_sql, toxicity
+from pitchwork.llm.labelled import is_held_out
 from tests.llm import brute_force, made_up
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -39,6 +40,11 @@ def table_rows(data_dir, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def f1(outcomes: Counter) -> float:
+    """From the count of each pair of label and prediction."""
+    return 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0])
+
+
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
     """All queries side by side; on small tables one alone leaves most cores idle."""
@@ -90,7 +96,15 @@ def test_held_out_documents_are_classified_well(spark, data_root, query, label,
     rows = query(spark, str(data_root / "sf0.1")).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
-    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= least_f1
+    assert f1(outcomes) >= least_f1
+
+
+def test_a_few_dozen_toxic_examples_are_enough(spark, data_root, sample_dir):
+    few = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    model = toxicity.fit_toxicity(queries.training_sample(few, sample_dir, "toxic"))
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs.join(labels.where(is_held_out()), "doc_id"), model)
+    assert f1(Counter((row.toxic, row.score >= queries.TOXICITY_THRESHOLD) for row in scored.collect())) >= 0.9
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):

@@ -2,9 +2,10 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from pitchwork.errors import SettingsError, require_columns
 from pitchwork.llm.components import smallest_reachable, with_representatives
-from pitchwork.llm.rows import digest, in_slices, with_found
+from pitchwork.llm.rows import by_shuffle, digest, in_slices, with_found
 from pitchwork.llm.storage import Store, stored, workspace
 from pitchwork.llm.tiles import Block, compare_in_tiles
 from pitchwork.llm.vectors import as_matrix, is_sound
@@ -23,13 +24,18 @@ from pitchwork.llm.vectors import as_matrix, is_sound
 BUCKET_ROWS = 256
 TILE_ROWS = 1024
 
-# Each table shuffles every vector once. Tables are worked through in passes, which bounds the disk in use.
+# Each table shuffles every sketch once. Tables are worked through in passes, which bounds the disk in use.
 TABLES_PER_PASS = 16
 
+# A sketch has at least this many bits, and screening by it may use up this share of the miss rate.
+SKETCH_BITS = 192
+SKETCH_MISS_SHARE = 0.1
+
 # Crowds are looked for in a sample. One that holds a hundredth of the vectors is all but certain to be found.
 CROWD_SAMPLE = 2048
 CROWD_HITS = 8
 
+SUSPECTS_SCHEMA = "node long, table int"
 LINKS_SCHEMA = "node long, root long, links long"
 
 
@@ -48,9 +54,34 @@ class Hyperplanes:
         meeting = (1 - math.acos(threshold) / math.pi) ** bits
         return cls(math.ceil(math.log(miss_rate) / math.log1p(-meeting)), bits, seed)
 
+    @property
+    def sketched_tables(self) -> int:
+        return math.ceil(SKETCH_BITS / self.bits)
+
     def codes(self, vectors: np.ndarray, table: int) -> np.ndarray:
-        normals = np.random.default_rng([self.seed, table]).standard_normal((vectors.shape[1], self.bits))
-        return (vectors @ normals > 0) @ (1 << np.arange(self.bits))
+        return _as_codes(self._sides(vectors, table))
+
+    def sketches(self, vectors: np.ndarray) -> list[bytes]:
+        """Each vector's sides in the first tables, packed. Two sketches differ about in proportion to the angle."""
+        sides = np.hstack([self._sides(vectors, table) for table in range(self.sketched_tables)])
+        return list(map(bytes, np.packbits(sides, axis=1)))
+
+    def sketched_sides(self, sketches: list[bytes]) -> np.ndarray:
+        """The bits of ``sketches``, by vector, table and hyperplane."""
+        packed = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
+        return np.unpackbits(packed, axis=1, count=self.sketched_tables * self.bits).reshape(len(packed), -1, self.bits)
+
+    def sketch_tolerance(self, threshold: float, miss_rate: float) -> int:
+        """The number of differing bits that the sketches of a pair at ``threshold`` exceed only at ``miss_rate``."""
+        size, parting, tail = self.sketched_tables * self.bits, math.acos(threshold) / math.pi, 0.0
+        for differing in range(size, 0, -1):
+            tail += math.comb(size, differing) * parting**differing * (1 - parting) ** (size - differing)
+            if tail > miss_rate:
+                return differing
+        return 0
+
+    def _sides(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        return vectors @ np.random.default_rng([self.seed, table]).standard_normal((vectors.shape[1], self.bits)) > 0
 
 
 def link_embeddings(
@@ -71,6 +102,9 @@ def link_embeddings(
     zero, or has a null or non-finite component, links with nothing; nor do vectors of different lengths link. Every
     row is a vector, whether or not its id is null or repeated, so a repeated row is a copy like any other.
 
+    The tables hold short sketches, whatever the vectors' length. A vector itself is sent only to the buckets in which
+    its sketch is close to another.
+
     Links are counted where they are found and never become rows. Copies are hashed as one weighted vector. Vectors
     within half the threshold's angle of a crowd's centre are all linked by the triangle inequality, so they are
     compared only with vectors outside the crowd.
@@ -103,26 +137,41 @@ def link_embeddings(
 
 def _find_links(distinct: DataFrame, threshold: float, miss_rate: float, seed: int, store: Store) -> DataFrame:
     """Rows that give a ``node`` some more ``links`` and a ``root`` that it is connected to."""
-    planes = Hyperplanes.sized_for(distinct.count(), threshold, miss_rate, seed)
+    planes = Hyperplanes.sized_for(distinct.count(), threshold, (1 - SKETCH_MISS_SHARE) * miss_rate, seed)
     # The margin keeps rounding from admitting two members that are just too far apart.
     closeness = math.cos(math.acos(threshold) / 2) + 1e-9
     centres = _crowd_centres(distinct, closeness)
     plain = distinct.select("node", "copies", "vector")
-    schema = StructType([*plain.schema, *StructType.fromDDL("family long, codes array<long>")])
-    hashed = store(plain.mapInArrow(lambda batches: _hash(batches, planes, centres, closeness), schema))
+    schema = StructType([*plain.schema, *StructType.fromDDL("family long, sketch binary, codes array<long>")])
+    hashed = plain.mapInArrow(lambda batches: _hash(batches, planes, centres, closeness), schema)
+    hashed = store(hashed.withColumn("length", F.array_size("vector")))
 
     in_crowd = hashed.where("family IS NOT NULL")
     crowds = in_crowd.groupBy("family").agg(F.min("node").alias("root"), F.sum("copies").alias("crowd_rows"))
     found = [in_crowd.join(F.broadcast(crowds), "family").selectExpr("node", "root", "crowd_rows - copies AS links")]
+    tolerance = planes.sketch_tolerance(threshold, SKETCH_MISS_SHARE * miss_rate)
+    screen = partial(_screen, planes=planes, tolerance=tolerance)
     verify = partial(_verify, planes=planes, threshold=threshold)
     for first in range(0, planes.tables, TABLES_PER_PASS):
-        coded = hashed.select("*", F.posexplode(F.slice("codes", first + 1, TABLES_PER_PASS)).alias("place", "code"))
-        bucket = F.struct((F.col("place") + first).alias("table"), "code", F.array_size("vector").alias("length"))
-        members = coded.select(bucket.alias("bucket"), "family", *plain.columns)
+        tables = F.sequence(F.lit(first), F.lit(min(first + TABLES_PER_PASS, planes.tables) - 1))
+        sketches = _in_buckets(hashed, tables, "sketch")
+        suspects = compare_in_tiles(sketches, screen, SUSPECTS_SCHEMA, F.lit(TILE_ROWS), store)
+        wanted = hashed.join(by_shuffle(suspects.groupBy("node").agg(F.collect_set("table").alias("tables"))), "node")
+        members = _in_buckets(store(wanted), F.col("tables"), "copies", "vector")
         found.append(store(compare_in_tiles(members, verify, LINKS_SCHEMA, F.lit(TILE_ROWS), store)))
     return reduce(DataFrame.unionByName, found)
 
 
+def _in_buckets(hashed: DataFrame, tables: Column, *columns: str) -> DataFrame:
+    """A row for each node and each of ``tables``, with its ``bucket`` there."""
+    bucket = F.struct("table", F.col("codes")[F.col("table")].alias("code"), "length")
+    return hashed.withColumn("table", F.explode(tables)).select(bucket.alias("bucket"), "family", "node", *columns)
+
+
+def _as_codes(sides: np.ndarray) -> np.ndarray:
+    return sides @ (1 << np.arange(sides.shape[1]))
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Each row times a power of two, which changes no cosine but keeps the squares within range."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
@@ -151,7 +200,7 @@ def _crowd_centres(distinct: DataFrame, closeness: float) -> dict[int, np.ndarra
 def _hash(
     batches: Iterator[pa.RecordBatch], planes: Hyperplanes, centres: dict[int, np.ndarray], closeness: float
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's crowd, if it has one, and its code in every table."""
+    """Add each vector's crowd, if it has one, its sketch, and its code in every table."""
     for batch in in_slices(batches, TILE_ROWS):
         lengths = pc.list_value_length(batch["vector"])
         for length in pc.unique(lengths).to_pylist():
@@ -162,21 +211,36 @@ def _hash(
                 close = _cosines(vectors, centres[length]) >= closeness
                 family = pa.array(length * CROWD_SAMPLE + close.argmax(axis=1), mask=~close.any(axis=1))
             codes = np.column_stack([planes.codes(vectors, table) for table in range(planes.tables)])
-            yield rows.append_column("family", family).append_column("codes", pa.array(list(codes)))
+            sketched = rows.append_column("family", family).append_column("sketch", pa.array(planes.sketches(vectors)))
+            yield sketched.append_column("codes", pa.array(list(codes)))
 
 
-def _verify(block: Block, planes: Hyperplanes, threshold: float) -> pa.Table:
-    """The links of a block. A pair counts only in the first table in which it shares a bucket."""
-    vectors = _scaled(as_matrix(block.rows["vector"]))
-    left, right = np.nonzero(block.wanted & (_cosines(vectors[block.left], vectors[block.right]) >= threshold))
+def _new_pairs(block: Block, close: np.ndarray, codes_by_table: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the wanted pairs that are ``close``, but for those whose codes show that they have met before."""
+    left, right = np.nonzero(block.wanted & close)
     first, second = block.left[left], block.right[right]
-    for earlier in range(block.rows["bucket"][0]["table"].as_py()):
+    for codes in islice(codes_by_table, block.rows["bucket"][0]["table"].as_py()):
         if not len(first):
             break
-        codes = planes.codes(vectors, earlier)
         apart = codes[first] != codes[second]
         first, second = first[apart], second[apart]
+    return first, second
+
 
+def _screen(block: Block, planes: Hyperplanes, tolerance: int) -> pa.Table:
+    """The nodes of a block whose sketch is within ``tolerance`` bits of that of a possible new partner."""
+    sides = planes.sketched_sides(block.rows["sketch"].to_pylist())
+    signs = 2 * sides.reshape(len(sides), -1).astype(np.float32) - 1
+    close = signs[block.left] @ signs[block.right].T >= signs.shape[1] - 2 * tolerance
+    suspects = block.rows.take(np.union1d(*_new_pairs(block, close, map(_as_codes, sides.swapaxes(0, 1)))))
+    return pa.table({"node": suspects["node"], "table": pc.struct_field(suspects["bucket"], "table")})
+
+
+def _verify(block: Block, planes: Hyperplanes, threshold: float) -> pa.Table:
+    """The links of a block. A pair counts only in the first table in which it shares a bucket."""
+    vectors = _scaled(as_matrix(block.rows["vector"]))
+    close = _cosines(vectors[block.left], vectors[block.right]) >= threshold
+    first, second = _new_pairs(block, close, (planes.codes(vectors, table) for table in range(planes.tables)))
     nodes, copies = block.rows["node"].to_numpy(), block.rows["copies"].to_numpy()
     links = np.bincount(first, copies[second], len(nodes)) + np.bincount(second, copies[first], len(nodes))
     roots = nodes[smallest_reachable(len(nodes), first, second)]

@@ -28,6 +28,20 @@ def test_pairs_at_the_threshold_are_missed_at_the_stated_rate_whatever_the_size(
     assert 0.97 < np.any(met, axis=0).mean() < 1
 
 
+@pytest.mark.parametrize("rows", [100, 10_000_000_000])
+def test_sketches_pass_pairs_at_the_threshold_and_stop_unrelated_ones(rows):
+    dice, planes = np.random.default_rng(0), Hyperplanes.sized_for(rows, 0.9, miss_rate=0.02, seed=0)
+    vectors = dice.normal(size=(5000, 64))
+
+    def passing(partners: np.ndarray, miss_rate: float) -> float:
+        own, others = (planes.sketched_sides(planes.sketches(side)) for side in (vectors, partners))
+        return np.mean((own != others).sum(axis=(1, 2)) <= planes.sketch_tolerance(0.9, miss_rate))
+
+    assert 0.97 < passing(turned(dice, vectors, 0.9), miss_rate=0.02) < 1
+    assert passing(turned(dice, vectors, 0.9), miss_rate=1e-5) == 1
+    assert passing(dice.normal(size=vectors.shape), miss_rate=1e-5) < 0.001
+
+
 def test_links_and_groups_equal_brute_force(spark, monkeypatch, many_tasks):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 50)
     monkeypatch.setattr(embedding_dedup, "BUCKET_ROWS", 100)

@@ -14,11 +14,14 @@ class Split(NamedTuple):
 
     feature: str
     threshold: float
-    low: "Split | bool"
-    high: "Split | bool"
+    low: "Tree"
+    high: "Tree"
 
 
-def grow_tree(features: pd.DataFrame, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 4) -> Split | bool:
+Tree = Split | bool
+
+
+def grow_tree(features: pd.DataFrame, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 4) -> Tree:
     """Split by entropy until a node is pure, too deep or too small. Of equally good splits the first wins."""
     splits = [(*found, name) for name in features if (found := _best_cut(features[name].to_numpy(), labels, min_leaf))]
     if not max_depth or not splits or labels.all() or not labels.any():
@@ -29,7 +32,7 @@ def grow_tree(features: pd.DataFrame, labels: np.ndarray, max_depth: int = 8, mi
     return low if low == high else Split(name, threshold, low, high)
 
 
-def as_column(tree: Split | bool, features: Mapping[str, Column]) -> Column:
+def as_column(tree: Tree, features: Mapping[str, Column]) -> Column:
     if isinstance(tree, bool):
         return F.lit(tree)
     low, high = as_column(tree.low, features), as_column(tree.high, features)

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from pitchwork.errors import DataError, require_columns
-from pitchwork.llm.decision_tree import Split, as_column, grow_tree
+from pitchwork.llm.decision_tree import Tree, as_column, grow_tree
 from pitchwork.llm.html_blocks import Zone, text_blocks
 from pitchwork.llm.page_layouts import labelled_pages
 from pitchwork.llm.rows import decoded, once, utf8
@@ -18,6 +18,7 @@ from pitchwork.sources.tables import local_table
 
 # The tree is grown in one process. A labelled table with more blocks is refused.
 MAX_LABELLED_BLOCKS = 1_000_000
+TREE_DEPTH = 10
 
 # From this link density, a block is navigation rather than prose when a page's landmarks are sought.
 MOSTLY_LINKS = 0.85
@@ -25,12 +26,8 @@ MOSTLY_LINKS = 0.85
 BLOCKS_TYPE = "array<struct<text: string, words: int, link_density: double, zone: int, heading: int>>"
 
 
-def fit_block_classifier(labelled: DataFrame, html_col: str = "html", text_col: str = "main_text") -> Split:
-    """Grow a tree on pages whose main text is known. A block counts as main if it is a line of that text.
-
-    The first two splits are given: blocks that the markup calls content, those it sets aside, and those of bare pages
-    are learned apart. Otherwise a rule that bare pages need, such as keeping a large heading, would reach the others.
-    """
+def fit_block_classifier(labelled: DataFrame, html_col: str = "html", text_col: str = "main_text") -> Tree:
+    """Grow a tree on pages whose main text is known. A block counts as main if it is a line of that text."""
     require_columns(labelled, [html_col, text_col])
 
     def example(block: Column, features: dict[str, Column]) -> Column:
@@ -40,19 +37,15 @@ def fit_block_classifier(labelled: DataFrame, html_col: str = "html", text_col:
     table = labelled.select(F.inline(_map_blocks(html_col, example))).limit(MAX_LABELLED_BLOCKS + 1).toArrow()
     if table.num_rows > MAX_LABELLED_BLOCKS:
         raise DataError(f"the labelled pages have more than {MAX_LABELLED_BLOCKS} blocks; use fewer pages")
-    features, labels = table.drop_columns("is_main").to_pandas(), table["is_main"].to_numpy()
-    marked, outranked = table["zone"].to_numpy() > Zone.PLAIN, table["zones_above"].to_numpy() > 0
-    strata = ~outranked & ~marked, ~outranked & marked, outranked
-    bare, content, aside = (grow_tree(features[rows], labels[rows]) for rows in strata)
-    return Split("zones_above", 0, Split("zone", Zone.PLAIN, bare, content), aside)
+    return grow_tree(table.drop_columns("is_main").to_pandas(), table["is_main"].to_numpy(), TREE_DEPTH)
 
 
-def default_block_classifier(spark: SparkSession) -> Split:
+def default_block_classifier(spark: SparkSession) -> Tree:
     """A tree grown on the common layouts of ``page_layouts``."""
     return fit_block_classifier(local_table(spark, labelled_pages(), "html string, main_text string").coalesce(1))
 
 
-def extract_main_text(pages: DataFrame, tree: Split, html_col: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, tree: Tree, html_col: str = "html") -> DataFrame:
     """Every row with ``text``, its page's main blocks joined by line breaks, which replaces a column of that name.
 
     A page is flattened into blocks, and ``tree`` judges each by its own and its neighbours' word count and link

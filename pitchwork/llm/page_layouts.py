@@ -44,6 +44,16 @@ AFTER = (
 )
 INSERTS = (Part("div", "advert", "{2-20}"), Part("aside", "related", "<p>{1-2}: " + '<a href="/">{6-12}</a></p>'))
 
+# Parts that are shaped like an article. Only markup can tell them from one, so bare pages do not get them.
+LOOKALIKES = (
+    Part("header", "masthead", "<h1>{2-5}</h1>"),
+    Part("aside", "sidebar", "<h2>{2-8}</h2><p>{25-140}</p>"),
+    Part("section", "comments", "<p>{25-140}</p>"),
+)
+
+# The odds of each part on a page with markup. Some pages are nothing but their article.
+CLUTTER = (0.0, 0.3, 0.6, 0.6)
+
 TITLES = {"<h1>{2-12}</h1>": 6, "<h2>{2-12}</h2>": 1, '<h1><a href="/">{2-12}</a></h1>': 1, "": 2}
 PARAGRAPH = "<p>{25-140}</p>"
 
@@ -89,8 +99,11 @@ def labelled_pages(count: int = PAGES, seed: int = 0) -> Iterator[dict[str, str]
         passages = [filled(template) for template in chance.choices(list(TITLES), list(TITLES.values())) + chosen]
         body = "".join(passage + some(INSERTS, marking, 0 if marking == "nothing" else 0.05) for passage in passages)
         blocks = re.split(r"<[^>]*>", re.sub(r"</?a\b[^>]*>", "", "".join(passages)))
+        clutter = 0.6 if marking == "nothing" else chance.choice(CLUTTER)
+        above, below = (some(LOOKALIKES, marking, 0 if marking == "nothing" else clutter) for _ in range(2))
+        middle = some(BEFORE, marking, clutter) + filled(wrapper).format(body) + some(AFTER, marking, clutter)
         yield {
-            "html": some(BEFORE, marking, 0.6) + filled(wrapper).format(body) + some(AFTER, marking, 0.6),
+            "html": above + middle + below,
             "main_text": "\n".join(filter(None, blocks)),
         }
 

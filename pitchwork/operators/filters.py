@@ -203,10 +203,14 @@ def _matches_by_cell(filters: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _count_by_index(filters: DataFrame, offered: DataFrame) -> DataFrame:
+    """Requests and predictions are both dealt into blocks, so a task holds a bounded number of either."""
     keys = [*SCOPE, "population", "sign"]
     points = offered.selectExpr(*SCOPE, "population", "int(signum(error)) AS sign", "actual_overall", "absolute_error")
     boxes = filters.withColumn("population", F.explode("populations")).withColumn("sign", F.explode("signs"))
-    points, boxes = salt_hot_keys(points, boxes.drop("populations", "signs"), keys)
+    dealt = salt_hot_keys(boxes.drop("populations", "signs"), points, keys)
+    boxes, points = (side.withColumnRenamed(SALT, "request_block") for side in dealt)
+    keys.append("request_block")
+    points, boxes = salt_hot_keys(points, boxes, keys)
     blocks = points.groupBy(*keys, SALT).cogroup(boxes.groupBy(*keys, SALT))
     return blocks.applyInArrow(_count_in_boxes, "request_id bigint, found bigint")
 

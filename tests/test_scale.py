@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchwork.errors import DataError
-from pitchwork.operators import charts, filters
+from pitchwork.operators import charts, filters, skew
 from pitchwork.operators.ranking import with_running_totals
 from pitchwork.operators.skew import SALT, lookup_join, salt_hot_keys
 from pitchwork.plans import errors, evaluation, explorer, profiling
@@ -178,3 +178,18 @@ def test_only_asked_predictions_meet_the_requests(table, many_predictions, monke
     counts = filters.match_counts(table("filter_requests", asked), many_predictions)
     assert_same_rows(counts, [(1, True, 100, 100), (2, True, 100_000, 1)])
     assert offered == [101]
+
+
+def test_a_task_holds_a_bounded_share_of_a_run_s_requests(table, many_predictions, monkeypatch):
+    count_in_boxes = filters._count_in_boxes
+
+    def bounded(points, boxes):
+        if max(len(points), len(boxes)) > 80:
+            raise MemoryError(f"one task got {len(points)} predictions and {len(boxes)} requests")
+        return count_in_boxes(points, boxes)
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 40)
+    monkeypatch.setattr(filters, "_count_in_boxes", bounded)
+    asked = [{"request_id": number, "run_id": 2} for number in range(400)]
+    counts = filters.match_counts(table("filter_requests", asked), many_predictions)
+    assert_same_rows(counts, [(number, True, 100, 100) for number in range(400)])

@@ -1,12 +1,14 @@
 """Train and validation rows packed into dense blocks, and repeatable sums over all of them."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from pitchwork.domain import TARGET
 from pitchwork.errors import SettingsError, require_integer
@@ -23,7 +25,11 @@ COMMON_SHARDS = 8
 # How many partial sums are added in one place.
 FAN_IN = 32
 
-_BLOCK_SCHEMA = "shard int, population string, split string, features binary, targets binary"
+# A block is stored in pieces of this many records. Spark sends thousands of rows to Python at a time, so only short
+# pieces keep such a batch well below the size of a block.
+PIECE_ROWS = 8
+
+_PIECE_SCHEMA = "block int, features binary, targets binary"
 _PARTIAL_SCHEMA = "key string, shard int, vector binary"
 _PARTIAL_ARROW = pa.schema([("key", pa.string()), ("shard", pa.int32()), ("vector", pa.binary())])
 
@@ -61,7 +67,8 @@ class Blocks:
     """The train and validation rows of every population, ready to be passed over many times.
 
     Test rows are never packed, so nothing that works on blocks can see them. The blocks are checkpointed to the
-    shared folder and cached; use the object as a context manager to release the cache.
+    shared folder and cached; use the object as a context manager to release the cache. They are packed and sent as a
+    stream of pieces, so a task never holds more than one copy of one block.
     """
 
     def __init__(self, rows: DataFrame, sizes: SplitSizes, shards: int | None = None):
@@ -74,16 +81,25 @@ class Blocks:
             key: shard_count(size.rows, shards if size.split == "train" else None) for key, size in self.sizes.items()
         }
         self._dtype = np.float32 if dict(rows.dtypes)["target"] == "float" else np.float64
-        self._partitions = max(self.shards.values(), default=1)
-        dealt = _deal(rows.where("split != 'test'"), self.shards).repartitionById(self._partitions, "shard")
-        packed = dealt.groupBy("shard", "population", "split").applyInArrow(_pack, _BLOCK_SCHEMA)
-        self._blocks = checkpointed(packed).cache()
+        self._most_shards = max(self.shards.values(), default=1)
+        # Blocks go to the tasks in turn, so numbering them by size gives every task a like share of the work.
+        by_size = sorted(self.shards, key=lambda key: (-self.sizes[key].rows, key))
+        self._names = [(*key, shard) for key in by_size for shard in range(self.shards[key])]
+        full_blocks = sum(size.rows for size in self.sizes.values()) // MAX_SHARD_ROWS
+        tasks = max(self._most_shards, min(full_blocks, rows.sparkSession.sparkContext.defaultParallelism))
+        dealt = _deal(rows.where("split != 'test'"), self._names).repartitionById(tasks, "block")
+        # The order is by block and digest. Spark sorts much faster when the first key alone seldom ties.
+        leading = F.expr("shiftleft(bigint(block), 32) + shiftright(digest, 32)")
+        packed = dealt.sortWithinPartitions(leading, "digest").mapInArrow(_pack, _PIECE_SCHEMA)
+        self._pieces = checkpointed(packed).cache()
+        length = named(rows=f"sum(octet_length(targets)) div {np.dtype(self._dtype).itemsize}")
+        self._lengths = dict(self._pieces.groupBy("block").agg(*length).collect())
 
     def __enter__(self) -> "Blocks":
         return self
 
     def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
+        self._pieces.unpersist()
 
     def total(self, work: Callable[[Block], Iterable[tuple[str, np.ndarray]]]) -> dict[str, np.ndarray]:
         """Run ``work`` on every block in one Spark job and add up the vectors it yields under each key.
@@ -91,46 +107,83 @@ class Blocks:
         Sums are formed in a fixed tree over the shard numbers. The result therefore does not depend on which task
         ends first or is retried, and no more than ``FAN_IN`` vectors per key ever meet in one place.
         """
-        dtype = self._dtype
+        dtype, names, lengths = self._dtype, self._names, self._lengths
+
+        def partials_of(number: int, pieces: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+            block = Block(*names[number], *_unpack(pieces, lengths[number], dtype))
+            partials = [_partial(key, block.shard, vector) for key, vector in work(block)]
+            return pa.RecordBatch.from_pylist(partials, _PARTIAL_ARROW)
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in _unpack(batch, dtype):
-                    partials = [_partial(key, block.shard, vector) for key, vector in work(block)]
-                    yield pa.RecordBatch.from_pylist(partials, _PARTIAL_ARROW)
+            for number, pieces in groupby(_cut_between_blocks(batches), lambda batch: batch["block"][0].as_py()):
+                yield partials_of(number, pieces)
 
-        partials = self._blocks.mapInArrow(visit, _PARTIAL_SCHEMA)
+        partials = self._pieces.mapInArrow(visit, _PARTIAL_SCHEMA)
         span = 1
-        while self._partitions > span * FAN_IN:
+        while self._most_shards > span * FAN_IN:
             span *= FAN_IN
             partials = partials.groupBy("key", *named(branch=f"shard div {span}")).applyInArrow(_add, _PARTIAL_SCHEMA)
         return _sums_by_key(partials.toArrow())
 
 
-def _deal(rows: DataFrame, shards: Mapping[tuple[str, str], int]) -> DataFrame:
-    """Give each distinct row a shard by its hash. Its copies go to the shards that follow, in turn."""
-    widths = choose("population || '/' || split", {"/".join(key): str(count) for key, count in shards.items()}, "1")
-    distinct = rows.groupBy("population", "split", "features", "target").agg(*named(total="count(*)"))
-    turns = distinct.select("*", *named(width=widths, digest="xxhash64(features, target)")).selectExpr(
-        "*", "explode(sequence(0, int(least(total, width)) - 1)) AS turn"
+def _deal(rows: DataFrame, names: Sequence[tuple[str, str, int]]) -> DataFrame:
+    """Give each distinct row a shard by its hash. Its copies go to the shards that follow, in turn.
+
+    ``block`` is the place of the row's population, split and shard in ``names``.
+    """
+    key = "population || '/' || split"
+    firsts = {f"{population}/{split}": str(number - shard) for number, (population, split, shard) in enumerate(names)}
+    widths = {number - shard: str(shard + 1) for number, (_, _, shard) in enumerate(names)}
+    unmeasured = "int(raise_error('a split has rows but no measured size'))"
+    keyed = rows.select(*named(first_block=choose(key, firsts, unmeasured)), "features", "target")
+    distinct = keyed.groupBy("first_block", "features", "target").agg(*named(total="count(*)"))
+    hashed = distinct.select("*", *named(width=choose("first_block", widths, "1"), digest="xxhash64(features, target)"))
+    turns = hashed.selectExpr("*", "explode(sequence(0, int(least(total, width)) - 1)) AS turn")
+    place = named(
+        block="first_block + int((pmod(digest, width) + turn) % width)", copies="(total - turn + width - 1) div width"
     )
-    place = named(shard="int((pmod(digest, width) + turn) % width)", copies="(total - turn + width - 1) div width")
-    return turns.select("population", "split", "features", "target", "digest", *place)
+    return turns.select("features", "target", "digest", *place)
+
+
+def _cut_between_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["block"].to_numpy(), prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch[start:end]
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _cut_between_blocks(batches):
+        copies = rows["copies"].to_numpy()
+        matrices = rows["features"].flatten().to_numpy().reshape(len(rows), -1), rows["target"].to_numpy()
+        features, targets = (_in_pieces(np.repeat(values, copies, axis=0)) for values in matrices)
+        block = pa.repeat(rows["block"][0], len(targets))
+        yield pa.record_batch({"block": block, "features": features, "targets": targets})
+
+
+def _in_pieces(values: np.ndarray) -> pa.Array:
+    """The bytes of every ``PIECE_ROWS`` rows, without copying them."""
+    offsets = np.append(np.arange(0, values.nbytes, PIECE_ROWS * values[0].nbytes), values.nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _pack(key: tuple, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("digest")
-    copies = rows["copies"].to_numpy()
-    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    matrices = [[np.repeat(values, copies, axis=0).tobytes()] for values in (features, rows["target"].to_numpy())]
-    return pa.table([*([part] for part in key), *matrices], ["shard", "population", "split", "features", "targets"])
+def _joined(pieces: pa.Array, dtype: type) -> np.ndarray:
+    """The values of consecutive pieces, without copying them."""
+    _, offsets, data = pieces.buffers()
+    offsets = np.frombuffer(offsets, np.int64 if pa.types.is_large_binary(pieces.type) else np.int32)
+    return np.frombuffer(data[offsets[pieces.offset] : offsets[pieces.offset + len(pieces)]], dtype)
 
 
-def _unpack(batch: pa.RecordBatch, dtype: type) -> Iterator[Block]:
-    for shard, population, split, features, targets in zip(*batch.columns):
-        targets = np.frombuffer(targets.as_buffer(), dtype)
-        features = np.frombuffer(features.as_buffer(), dtype).reshape(len(targets), -1)
-        yield Block(population.as_py(), split.as_py(), shard.as_py(), features, targets)
+def _unpack(pieces: Iterable[pa.RecordBatch], rows: int, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    features, targets, end = None, np.empty(rows, dtype), 0
+    for batch in pieces:
+        more_targets = _joined(batch["targets"], dtype)
+        more_features = _joined(batch["features"], dtype).reshape(len(more_targets), -1)
+        if features is None:
+            features = np.empty((rows, more_features.shape[1]), dtype)
+        start, end = end, end + len(more_targets)
+        features[start:end], targets[start:end] = more_features, more_targets
+    return features, targets
 
 
 def _partial(key: str, shard: int, vector: np.ndarray) -> dict:

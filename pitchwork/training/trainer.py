@@ -156,11 +156,10 @@ def _train_shard(position: _Position, block: Block) -> np.ndarray:
 
     order = np.random.default_rng([settings.random_state, position.epoch, block.shard]).permutation(rows)
     total_loss = 0.0
-    cuts = range(settings.batch_size, rows, settings.batch_size)
-    batches = (np.split(values.take(order, axis=0), cuts) for values in (block.features, block.targets))
-    for features, targets in zip(*batches):
-        loss, gradient = network.loss_and_gradient(features, targets)
-        optimizer.update(network, gradient / len(targets), settings.learning_rate)
+    for start in range(0, rows, settings.batch_size):
+        batch = order[start : start + settings.batch_size]
+        loss, gradient = network.loss_and_gradient(block.features.take(batch, axis=0), block.targets.take(batch))
+        optimizer.update(network, gradient / len(batch), settings.learning_rate)
         total_loss += loss
     state = (network.parameters, optimizer.first_moment, optimizer.second_moment)
     return rows * np.concatenate([[total_loss / rows, optimizer.steps], *state])

@@ -1,13 +1,16 @@
 """A training task holds one copy of one block, however many blocks and trials there are."""
 
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from pitchwork.training import blocks as blocks_module
-from pitchwork.training.blocks import Blocks, measure_splits
+from pitchwork.training.blocks import Block, Blocks, measure_splits
+from pitchwork.training.search import BatchSearch
+from pitchwork.training.settings import Settings
 from tests.support import session_settings
 
 
@@ -54,3 +57,17 @@ def test_blocks_that_arrive_in_many_batches_keep_their_rows_in_order(spark, prec
         with Blocks(rows, measure_splits(rows, "target"), shards=3) as blocks:
             found = blocks.total(lambda block: [(str(block[:3]), np.column_stack(block[3:]).ravel())])
     assert {name: values.tolist() for name, values in found.items()} == expected
+
+
+def test_the_trials_of_a_search_do_not_copy_their_block():
+    features = np.random.default_rng(0).normal(size=(100_000, 35)).astype(np.float32)
+    targets = features[:, 0].copy()
+    parts = [Block("outfield", "train", 0, features, targets), Block("outfield", "val", 0, features[:9], targets[:9])]
+    size = SimpleNamespace(rows=len(targets), target_mean=0.0, squared_deviations=len(targets))
+
+    def total(work):
+        return dict(entry for block in parts for entry in work(block))
+
+    blocks = SimpleNamespace(sizes={block[:2]: size for block in parts}, total=total)
+    search, base = BatchSearch((256, 512)), Settings("one", "outfield", epochs=1)
+    assert peak_bytes(lambda: search.run(blocks, [base])) < 0.25 * features.nbytes

@@ -2,14 +2,14 @@
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwork.domain import FEATURES, FOOT, PREDICTION_COLUMNS, SPLITS, TARGET, TARGET_RANGE
+from pitchwork.domain import ALL_FEATURES, FEATURES, FOOT, GROUP, PREDICTION_COLUMNS, SPLITS, TARGET, TARGET_RANGE
 from pitchwork.errors import DataError, SettingsError, require_columns, require_integer, require_numeric
 from pitchwork.functions.numeric import is_infinite, is_missing
 from pitchwork.functions.players import UNEXPECTED_FOOT
@@ -24,7 +24,7 @@ from pitchwork.operators.preprocessing import Scaling, fit_state_table, model_ro
 from pitchwork.operators.scoring import Model, prediction, with_errors
 from pitchwork.operators.splitting import SplitRule, exact_split, with_folds
 from pitchwork.sources.files import read_text, write_document
-from pitchwork.sources.tables import staging, write_table
+from pitchwork.sources.tables import staged, staging, write_table
 from pitchwork.training.blocks import Blocks, SplitSizes, measure_splits
 from pitchwork.training.network import Network
 from pitchwork.training.settings import CustomSettings, Settings
@@ -107,7 +107,8 @@ def train_specified(rows: DataFrame, specification: Specification, output_dir: s
     log.info("rows left out: %s", left_out)
     with staging(rows.sparkSession):
         records = specification.split(rows)
-        fit = _fit(records, settings, quoted(specification.target))
+        target = quoted(specification.target)
+        fit = _fit(records, settings, target, lambda: fit_state_table(records, specification.features))
         results = _results(fit, _score_test_rows(records, fit.models, specification.target))
     populations = {
         population: {**results[population], "preprocessing": asdict(model.state), "weights": model.network.to_lists()}
@@ -149,10 +150,18 @@ def cross_validate(players: DataFrame, settings: Sequence[Settings], output_dir:
         for name, (own, _) in rounds.items()
     ]
     role = first_match({"test": "fold = turn", "val": f"fold = turn % {folds} + 1"}, otherwise="train")
+    numbers = range(1, folds + 1)
+    train_turns = {fold: [turn for turn in numbers if fold not in (turn, turn % folds + 1)] for fold in numbers}
+    round_name = F.expr("population || '#' || turn")
     with staging(players.sparkSession):
-        turns = with_folds(chosen, folds).selectExpr("*", f"explode(sequence(1, {folds})) AS turn")
-        records = turns.withColumns({"split": F.expr(role), "population": F.expr("population || '#' || turn")})
-        fit = _fit(records, per_round, TARGET)
+        folded = staged(with_folds(chosen.select("population", GROUP, TARGET, *ALL_FEATURES), folds))
+
+        def state_table() -> DataFrame:
+            return fit_state_table(folded, turns=train_turns).withColumn("population", round_name)
+
+        turns = folded.selectExpr("*", f"explode(sequence(1, {folds})) AS turn")
+        records = turns.withColumns({"split": F.expr(role), "population": round_name})
+        fit = _fit(records, per_round, TARGET, state_table)
         scored = with_errors(records.where("split = 'test'"), fit.models).select(*PREDICTION_COLUMNS, "fold")
         plain = scored.withColumn("population", F.substring_index("population", "#", 1))
         written = write_table(plain, f"{output_dir}/held_out_predictions")
@@ -160,11 +169,13 @@ def cross_validate(players: DataFrame, settings: Sequence[Settings], output_dir:
     return [{**results[name], "population": own.population, "fold": fold} for name, (own, fold) in rounds.items()]
 
 
-def _fit(records: DataFrame, settings: Sequence[CustomSettings], target: str) -> Fit:
+def _fit(
+    records: DataFrame, settings: Sequence[CustomSettings], target: str, state_table: Callable[[], DataFrame]
+) -> Fit:
     features, sizes = {own.population: own.features for own in settings}, measure_splits(records, target)
     if empty := [f"{name} {split}" for name in features for split in SPLITS if (name, split) not in sizes]:
         raise DataError(f"too few groups; these splits are empty: {', '.join(empty)}")
-    states = states_from_table(fit_state_table(records, features), features, Scaling)
+    states = states_from_table(state_table(), features, Scaling)
     with Blocks(model_rows(records, states, target=target), sizes) as blocks:
         trials = {own.population: Trial.start(own, blocks) for own in settings}
         train(blocks, list(trials.values()))

@@ -13,7 +13,7 @@ from pitchwork.functions.numeric import is_finite
 from pitchwork.functions.players import feature_name, feature_value
 from pitchwork.functions.sql import all_of, array_of, choose, literal, named, unfused
 from pitchwork.operators.populations import scorable_records
-from pitchwork.operators.statistics import feature_values, summarise_features
+from pitchwork.operators.statistics import FoldTurns, feature_values, summarise_features
 
 
 @dataclass(frozen=True)
@@ -37,10 +37,10 @@ class Scaling:
         if min(self.scales) <= 0:
             raise ModelError(f"{self.population} state has a scale that is not positive")
 
-    def scaled(self) -> str:
+    def scaled(self, precision: str = "double") -> str:
         """An expression: the record's filled and scaled features, in this state's order."""
         return array_of(
-            f"(coalesce({feature_value(name)}, {literal(fill)}) - {literal(mean)}) / {literal(scale)}"
+            f"{precision}((coalesce({feature_value(name)}, {literal(fill)}) - {literal(mean)}) / {literal(scale)})"
             for name, fill, mean, scale in zip(self.feature_names, self.fills, self.means, self.scales)
         )
 
@@ -64,20 +64,24 @@ States = Mapping[str, Scaling]
 FeatureLists = Mapping[str, Sequence[str]]
 
 
-def scaled_features(states: States) -> str:
-    """An expression: the scaled features under the state of the row's population, as doubles."""
-    arrays = {population: state.scaled() for population, state in states.items()}
-    return choose(unfused("population"), arrays, otherwise="cast(NULL AS array<double>)")
+def scaled_features(states: States, precision: str = "double") -> str:
+    """An expression: the scaled features under the state of the row's population, rounded to ``precision``."""
+    arrays = {population: state.scaled(precision) for population, state in states.items()}
+    return choose(unfused("population"), arrays, otherwise=f"cast(NULL AS array<{precision}>)")
 
 
-def fit_state_table(records: DataFrame, features: FeatureLists = FEATURES) -> DataFrame:
+def fit_state_table(records: DataFrame, features: FeatureLists = FEATURES, turns: FoldTurns | None = None) -> DataFrame:
     """Fill, mean and scale per population and feature, from the train rows of split ``records``.
 
     Mean and scale describe the column after filling. They follow from the statistics of the present values and
     the number of gaps, so one pass is enough. The median of the foot's 0/1 code, rounded down, is its commonest
     value with ties going to 0.
+
+    Records may have a ``fold`` instead of a split. Given the ``turns`` that train on each fold, every ``turn`` gets a
+    state from its own folds alone.
     """
-    summary = summarise_features(records.where("split = 'train'"), features)
+    train, keys = (records.where("split = 'train'"), []) if turns is None else (records, ["turn"])
+    summary = summarise_features(train, features, turns)
     filled = summary.select(
         "*",
         *named(
@@ -89,6 +93,7 @@ def fit_state_table(records: DataFrame, features: FeatureLists = FEATURES) -> Da
     variance = f"(1 - gap_share) * (try_divide(squared_deviations, finite_count) + gap_share * {shift} * {shift})"
     return filled.select(
         "population",
+        *keys,
         "feature",
         *named(
             feature_index="position + 1",
@@ -119,7 +124,7 @@ def states_from_table(table: DataFrame, features: FeatureLists = FEATURES, kind:
 
 def _with_features(labelled: DataFrame, states: States, *kept: str, **others: str) -> DataFrame:
     """The ``kept`` columns, single-precision ``features`` and the ``others``. A feature that is not finite fails."""
-    scaled = labelled.select(*kept, *named(features=f"cast({scaled_features(states)} AS array<float>)", **others))
+    scaled = labelled.select(*kept, *named(features=scaled_features(states, "float"), **others))
     finite = all_of(is_finite(f"{end}(features)") for end in ("array_min", "array_max"))
     return scaled.withColumn("features", F.expr(f"if({finite}, features, raise_error('a feature is not finite'))"))
 

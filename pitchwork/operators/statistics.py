@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame
 
 from pitchwork.functions.numeric import finite_or_null, is_finite, is_infinite
 from pitchwork.functions.players import feature_array, feature_name
-from pitchwork.functions.sql import named
+from pitchwork.functions.sql import choose, literal, named
 from pitchwork.operators.ranking import with_running_totals
 
+# For each fold of a cross-validation, the turns that it takes part in.
+FoldTurns = Mapping[int, Sequence[int]]
 
-def summarise_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def summarise_values(values: DataFrame, keys: Sequence[str], copies: str = "count(*)") -> DataFrame:
     """Per group of the double column ``value``: how many are missing, infinite and finite, and of the finite ones
     the least, greatest, mean, median and sum of ``squared_deviations`` from the mean.
 
     Rows are first reduced to a count per distinct value. The median is read off the running total of those
     counts, so unlike Spark's ``median`` it never holds a column's values in the memory of one task.
+    ``copies`` is the aggregate that counts them, for rows that already stand for several.
     """
-    counts = values.groupBy(*keys, "value").agg(*named(copies="count(*)"))
+    counts = values.groupBy(*keys, "value").agg(*named(copies=copies))
     weighted = counts.select(
         "*",
         *named(
@@ -50,12 +54,23 @@ def summarise_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 SAMPLE_STD = "if(finite_count > 1, sqrt(squared_deviations / (finite_count - 1)), NULL)"
 
 
-def feature_values(labelled: DataFrame, features: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per record and feature of its population: ``population``, ``position`` and ``value``."""
-    return labelled.selectExpr("population", f"posexplode({feature_array(features)}) AS (position, value)")
+def feature_values(labelled: DataFrame, features: Mapping[str, Sequence[str]], *kept: str) -> DataFrame:
+    """One row per record and feature of its population: ``population``, the ``kept``, ``position`` and ``value``."""
+    return labelled.selectExpr("population", *kept, f"posexplode({feature_array(features)}) AS (position, value)")
+
 
+def summarise_features(
+    labelled: DataFrame, features: Mapping[str, Sequence[str]], turns: FoldTurns | None = None
+) -> DataFrame:
+    """:func:`summarise_values` per population and ``feature``, and with ``turns`` also per ``turn``.
 
-def summarise_features(labelled: DataFrame, features: Mapping[str, Sequence[str]]) -> DataFrame:
-    """:func:`summarise_values` per population and ``feature``."""
-    summary = summarise_values(feature_values(labelled, features), ["population", "position"])
+    The values of a ``fold`` are counted once, however many turns it takes part in. Only its counts are repeated.
+    """
+    if turns is None:
+        summary = summarise_values(feature_values(labelled, features), ["population", "position"])
+    else:
+        counts = feature_values(labelled, features, "fold").groupBy("population", "fold", "position", "value").count()
+        own_turns = choose("fold", {fold: literal(own) for fold, own in turns.items()})
+        repeated = counts.selectExpr("*", f"explode({own_turns}) AS turn")
+        summary = summarise_values(repeated, ["population", "turn", "position"], copies="sum(count)")
     return summary.select("*", *named(feature=feature_name(features)))

@@ -23,6 +23,12 @@ def weight_shapes(sizes: Sizes) -> list[tuple[int, ...]]:
     return [(first, inputs), (first,), (second, first), (second,), (second,), ()]
 
 
+def _rectified(products: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """ReLU in place. NumPy compares with an array of zeros several times faster than with the number."""
+    products += biases
+    return np.maximum(products, np.zeros(products.shape, products.dtype), out=products)
+
+
 class Network:
     """All weights live in the flat vector ``parameters``, which is what gets updated, averaged and shipped."""
 
@@ -64,8 +70,8 @@ class Network:
 
     def _hidden(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         w1, b1, w2, b2 = self.weights[:4]
-        first = np.maximum(features @ w1.T + b1, 0)
-        return first, np.maximum(first @ w2.T + b2, 0)
+        first = _rectified(features @ w1.T, b1)
+        return first, _rectified(first @ w2.T, b2)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         w3, b3 = self.weights[4:]

@@ -12,11 +12,12 @@ from pitchwork.domain import POPULATIONS
 from pitchwork.errors import DataError, SettingsError
 from pitchwork.jobs import studies, tuning
 from pitchwork.jobs.evaluation import evaluate, split_and_load
-from pitchwork.operators.preprocessing import scaled_features
+from pitchwork.operators import preprocessing
+from pitchwork.operators.preprocessing import fit_state_table, scaled_features
 from pitchwork.plans import evaluation, inputs, training
 from pitchwork.training.search import BatchSearch, DurationSearch, RateSearch
 from tests import made_up
-from tests.support import by_key
+from tests.support import assert_same_rows, by_key
 
 PRICES = studies.Specification(
     target="unit price",
@@ -76,6 +77,29 @@ def test_cross_validation_predicts_every_row_once_in_its_player_s_fold(spark, cl
         training.cross_validate_models(spark, clean_dir, tmp_path, folds=2)
 
 
+def test_cross_validation_summarises_each_record_once_for_all_folds(spark, clean_dir, tmp_path, monkeypatch):
+    summarise, rows = preprocessing.summarise_features, []
+
+    def counting(records, *others):
+        rows.append(records.count())
+        return summarise(records, *others)
+
+    monkeypatch.setattr(preprocessing, "summarise_features", counting)
+    assert training.cross_validate_models(spark, clean_dir, tmp_path, 4, epochs=1).count() == 8
+    assert rows == [len(made_up.clean_players())]
+
+
+def test_each_turn_s_state_equals_a_fit_on_its_own_train_folds(shops):
+    folded = shops.selectExpr("*", "if(area < 5, 'small', 'large') AS population", "int(shop % 4) + 1 AS fold")
+    turns = {1: [2, 3], 2: [3, 4], 3: [1, 4], 4: [1, 2]}
+    expected = []
+    for turn in turns:
+        own = folded.where(folded.fold.isin([fold for fold in turns if turn in turns[fold]]))
+        state = fit_state_table(own.selectExpr("*", "'train' AS split"), PRICES.features)
+        expected += [(row.population, turn, *row[1:]) for row in state.collect()]
+    assert_same_rows(fit_state_table(folded, PRICES.features, turns), expected)
+
+
 def test_each_search_starts_from_the_last_winner_and_ends_in_final_models(spark, clean_dir, tmp_path, monkeypatch):
     bases = tuning.baseline_settings(epochs=2)
     monkeypatch.setattr(tuning, "baseline_settings", lambda: bases)

@@ -186,6 +186,27 @@ def test_a_resumed_run_ends_where_an_unbroken_one_does(spark, odd_dir, many_shar
     assert all((row.train_loss, row.val_mae) == (row.unbroken_train_loss, row.unbroken_val_mae) for row in rows)
 
 
+def test_a_restart_on_short_pieces_cut_elsewhere_ends_in_the_same_weights(spark, prepared, tmp_path, monkeypatch):
+    store, longest = blocks_module.checkpointed, []
+
+    def measuring(packed):
+        stored = store(packed)
+        longest.append(stored.selectExpr("max(octet_length(features))").first()[0])
+        return stored
+
+    monkeypatch.setattr(blocks_module, "checkpointed", measuring)
+    settings = baseline_settings(**SHORT)
+    unbroken = training.run_trials(prepared, settings)
+    training.run_trials(prepared, settings, str(tmp_path), pause_after=1)
+    saved = [load_checkpoint(spark, tmp_path / f"{own.experiment_name}.ckpt") for own in settings]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"}):
+        resumed = training.run_trials(prepared, settings, saved=saved)
+    assert len(longest) == 3 and max(longest) < 2000
+    for one, other in zip(unbroken, resumed, strict=True):
+        assert np.array_equal(one.trial.network.parameters, other.trial.network.parameters)
+        assert one.trial.history == other.trial.history
+
+
 def test_only_whole_and_matching_checkpoints_are_loaded(spark, players, prepared, tmp_path):
     settings = baseline_settings(epochs=1)[:1]
     trained = training.run_trials(prepared, settings, str(tmp_path))[0]

population_chart_data: count each group once for all its charts

Symptom: population_chart_data scanned the predictions ten times and shuffled all of them five times, mostly to learn group sizes that it had already counted.
Evidence: On 3.19 million predictions it read 32,076,700 rows in 43 stages, shuffled 284 MB and used 52 CPU seconds; the join of all points to all group totals ran four times, and three scans only looked for hot keys.
Fix: One pass now gives each group's size and error range to the histogram, the sample and the salting of their joins, so the sample looks up only the groups that are too large to show whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 435 -> 450 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.94 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1992 -> 1582 s, shuffle 13.89 -> 6.27 GB, spill 1.30 -> 0.60 GB, read 26.42 -> 17.66 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 975 -> 975 MB; with hot keys, at 1 GB of input CPU 444 -> 427 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchwork.domain import GROUP, POPULATIONS
 from pitchwork.errors import SettingsError, require_integer
-from pitchwork.functions.sql import named
+from pitchwork.functions.sql import all_of, named
 from pitchwork.operators.error_analysis import PER_RUN, worst_first
 from pitchwork.operators.ranking import top_k
 from pitchwork.operators.skew import UNCOMPRESSED, lookup_join
@@ -20,6 +20,8 @@ _AXES = {
     "axis_low": "min(least(actual_overall, predicted_overall))",
     "axis_high": "max(greatest(actual_overall, predicted_overall))",
 }
+_MARGIN = "if(min(error) = max(error), 0.5D, 0D)"
+_RANGE = {"range_low": f"min(error) - {_MARGIN}", "range_high": f"max(error) + {_MARGIN}"}
 
 
 def of_population(valid: DataFrame, choice: str) -> DataFrame:
@@ -37,15 +39,15 @@ def error_histogram(valid: DataFrame, chart: str = "run_id", bins: int = 40) ->
     return histograms.selectExpr(chart, "population", *figures)
 
 
-def _histograms(valid: DataFrame, chart: Sequence[str], bins: int) -> DataFrame:
+def _histograms(valid: DataFrame, chart: Sequence[str], bins: int, totals: DataFrame | None = None) -> DataFrame:
+    """``totals`` holds each chart's ``total_rows`` and error range, if those are known already."""
     require_integer("bins", bins)
     lines = list(dict.fromkeys([*chart, "population"]))
-    errors, series = valid.select(*lines, "error"), [*lines, "range_low", "range_high"]
-    margin = "if(min(error) = max(error), 0.5D, 0D)"
-    ranges = errors.groupBy(*chart).agg(*named(range_low=f"min(error) - {margin}", range_high=f"max(error) + {margin}"))
+    errors, series = valid.select(*lines, "error"), [*lines, *_RANGE]
+    ranges = errors.groupBy(*chart).agg(*named(**_RANGE)) if totals is None else totals.select(*chart, *_RANGE)
     bin_of_error = f"int(least({bins - 1}, floor(try_divide({bins} * (error - range_low), range_high - range_low))))"
     return (
-        lookup_join(errors, ranges, chart)
+        lookup_join(errors, ranges, chart, sizes=totals)
         .groupBy(*series, *named(bin=bin_of_error))
         .agg(*named(size="count(*)", signed="sum(error)"))
         .groupBy(*series)
@@ -59,34 +61,44 @@ def _histograms(valid: DataFrame, chart: Sequence[str], bins: int) -> DataFrame:
     )
 
 
-def draw_sample(valid: DataFrame, keys: Sequence[str], size: int, seed: int = 42) -> DataFrame:
+def draw_sample(
+    valid: DataFrame, keys: Sequence[str], size: int, seed: int = 42, totals: DataFrame | None = None
+) -> DataFrame:
     """A uniform sample of ``size`` points of each group, without replacement, beside the group's ``total_rows``.
 
     A group's rows are thought of as lined up by a hash bucket and then by value, which does not depend on the input
     order, and ``size`` places in that line are drawn. The buckets' counts tell which buckets hold those places, so
     all other rows are dropped before they are shuffled. With sqrt(rows * size) buckets, both steps stay that small.
+
+    Only groups of more than ``size`` rows are looked up; the others are taken whole. Rows with a null key are in no
+    group. ``totals`` holds each group's ``total_rows``, if those are known already.
     """
     require_integer("size", size)
     require_integer("seed", seed, minimum=0)
     group, cell = ", ".join(keys), [*keys, "bucket"]
-    totals = staged(valid.groupBy(*keys).agg(*named(total_rows="count(*)")), **UNCOMPRESSED)
-    points = lookup_join(valid.select(*POINT), totals, keys)
+    if totals is None:
+        totals = valid.groupBy(*keys).agg(*named(total_rows="count(*)"))
+    crowded = staged(totals.where(f"total_rows > {size}").select(*keys, "total_rows"), **UNCOMPRESSED)
+    points = valid.select(*POINT).where(all_of(f"{key} IS NOT NULL" for key in keys))
+    few = lookup_join(points, crowded, keys, "left_anti", is_measured=True, sizes=crowded)
     bucket = f"pmod(xxhash64({seed}, {', '.join(POINT)}), ceil(sqrt(total_rows * {size})))"
-    too_many = points.where(f"total_rows > {size}").select("*", *named(bucket=bucket))
+    too_many = lookup_join(points, crowded, keys, is_measured=True, sizes=crowded).select("*", *named(bucket=bucket))
 
     first_place = f"sum(count) OVER (PARTITION BY {group} ORDER BY bucket) - count AS place"
-    starts = too_many.groupBy(*cell).count().selectExpr(*cell, first_place)
-    draws = totals.where(f"total_rows > {size}").selectExpr(*keys, f"explode({_places(group, size, seed)}) AS place")
-    home = f"max(nvl2(bucket, struct(place, bucket), NULL)) OVER (PARTITION BY {group} ORDER BY place) AS home"
+    starts = too_many.groupBy(*cell).count().selectExpr(*cell, "count", first_place)
+    draws = crowded.selectExpr(*keys, f"explode({_places(group, size, seed)}) AS place")
+    home = f"max(nvl2(bucket, struct(place, bucket, count), NULL)) OVER (PARTITION BY {group} ORDER BY place) AS home"
     located = starts.unionByName(draws, allowMissingColumns=True).selectExpr("*", home).where("bucket IS NULL")
-    hit = located.groupBy(*keys, "home.bucket").agg(*named(places="collect_list(place - home.place)"))
-    hit = staged(hit, **UNCOMPRESSED)
+    per_bucket = named(places="collect_list(place - home.place)", total_rows="max(home.count)")
+    hit = staged(located.groupBy(*keys, "home.bucket").agg(*per_bucket), **UNCOMPRESSED)
 
     end = f"sum(count) OVER (PARTITION BY {group}, bucket ORDER BY {', '.join(POINT)}) AS end"
-    candidates = lookup_join(too_many, hit, cell, "left_semi").groupBy(*too_many.columns).count().selectExpr("*", end)
+    candidates = lookup_join(too_many, hit.select(*cell), cell, "left_semi", sizes=hit)
+    candidates = candidates.groupBy(*too_many.columns).count().selectExpr("*", end)
     own_places = "explode(filter(places, place -> place BETWEEN end - count AND end - 1))"
-    drawn = candidates.join(hit, cell).selectExpr(*points.columns, own_places).select(*points.columns)
-    return points.where(f"total_rows <= {size}").union(drawn)
+    drawn = candidates.join(hit.select(*cell, "places"), cell).selectExpr("*", own_places).select(*POINT, "total_rows")
+    total_rows = f"coalesce(total_rows, count(*) OVER (PARTITION BY {group})) AS total_rows"
+    return few.unionByName(drawn, allowMissingColumns=True).selectExpr(*few.columns, total_rows)
 
 
 def _places(group: str, size: int, seed: int) -> str:
@@ -106,11 +118,13 @@ def scatter_sample(valid: DataFrame, size: int = 500, seed: int = 42) -> DataFra
 
 def population_charts(valid: DataFrame, size: int = 5000, bars: int = 10, bins: int = 40) -> DataFrame:
     """One row per run and population with its histogram, largest errors and scatter points, from its own rows alone."""
+    require_integer("size", size)
     worst = top_k(valid, PER_RUN, worst_first("population", GROUP), bars, "bar_no").groupBy(*PER_RUN)
     worst = worst.agg(*named(bars=f"sort_array(collect_list(struct(bar_no, {GROUP}, error)))"))
-    scatter = draw_sample(valid, PER_RUN, size).groupBy(*PER_RUN)
+    totals = staged(valid.groupBy(*PER_RUN).agg(*named(total_rows="count(*)", **_RANGE)), **UNCOMPRESSED)
+    scatter = draw_sample(valid, PER_RUN, size, totals=totals).groupBy(*PER_RUN)
     scatter = scatter.agg(*named(points="sort_array(collect_list(struct(actual_overall, predicted_overall)))", **_AXES))
-    charts = _histograms(valid, PER_RUN, bins).join(worst, list(PER_RUN)).join(scatter, list(PER_RUN))
+    charts = _histograms(valid, PER_RUN, bins, totals).join(worst, list(PER_RUN)).join(scatter, list(PER_RUN))
     lists = named(
         bar_player_ids=f"bars.{GROUP}",
         bar_errors="bars.error",

@@ -48,16 +48,25 @@ def spread(df: DataFrame, *by: str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *by) if is_small(df) else df
 
 
-def salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sample_fraction() -> float:
+    """The share of the rows that is enough to tell which keys are hot."""
+    return min(1.0, 1000 / ROWS_PER_TASK)
+
+
+def salt_hot_keys(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both sides, so that a key and salt hold about ``ROWS_PER_TASK`` facts at most.
 
     The facts of a hot key are dealt over several salts and its lookup rows are repeated for each. Key sizes are
     estimated, which can only change the balance: every fact still meets each of its lookup rows exactly once.
+    The estimate takes a pass over the facts, unless ``sizes`` already holds the keys and their ``total_rows``.
     """
     keys = list(keys)
-    fraction = min(1.0, 1000 / ROWS_PER_TASK)
-    sizes = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys)
-    widths = sizes.agg(*named(_width=f"int(ceil(count(*) / {fraction * ROWS_PER_TASK}))")).where("_width > 1")
+    if sizes is None:
+        sampled = facts.select(*keys).sample(sample_fraction(), seed=0)
+        sizes = sampled.groupBy(*keys).agg(*named(total_rows=f"count(*) / {sample_fraction()}"))
+    widths = sizes.select(*keys, *named(_width=f"int(ceil(total_rows / {ROWS_PER_TASK}))")).where("_width > 1")
     hot = F.broadcast(checkpointed(widths.orderBy(F.desc("_width")).limit(MAX_HOT_KEYS)))
     width = F.coalesce("_width", F.lit(1))
     # The content spreads different rows; the input partition spreads exact copies.
@@ -74,15 +83,21 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", is_measured: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    is_measured: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join many facts to the few rows of their key. ``how`` is inner, left, left_semi or left_anti.
 
     The lookup is broadcast if its :func:`measured` size allows, so the facts are not shuffled. If it is too large,
     both sides are shuffled with the hot keys salted. A lookup that multiplies the rows it reads must be stored first.
+    Pass the facts' ``sizes`` per key, if they are known, to spare :func:`salt_hot_keys` its pass over them.
     """
     lookup = lookup if is_measured else measured(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    facts, lookup = salt_hot_keys(facts, lookup, keys)
+    facts, lookup = salt_hot_keys(facts, lookup, keys, sizes)
     return facts.join(lookup, [*keys, SALT], how).drop(SALT)

@@ -41,6 +41,18 @@ def as_if_large(spark):
         yield
 
 
+def metered(df):
+    """The same rows, and an accumulator of how many of them have been read, over all passes."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), rows_read
+
+
 def duck(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for every table of a data folder."""
     connection = duckdb.connect()

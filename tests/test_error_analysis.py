@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 
 import pytest
 
@@ -7,7 +8,7 @@ from pitchwork.operators import associations, charts, error_analysis
 from pitchwork.plans import errors, explorer, inputs
 from pitchwork.plans.errors_sql import POOLED_RANK_CORRELATIONS_SQL
 from tests.made_up import player, prediction
-from tests.support import assert_matches_sql, assert_same_rows, by_key
+from tests.support import as_if_large, assert_matches_sql, assert_same_rows, by_key
 
 POINT = ("run_id", "population", "player_id", "actual_overall", "predicted_overall")
 both_folders = pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
@@ -95,6 +96,19 @@ def test_sample_is_part_of_each_run_whatever_the_input_order(spark, odd_dir):
         assert len(own) == min(50, total)
 
 
+@pytest.mark.parametrize("plans", [nullcontext, as_if_large])
+def test_samples_count_copies_and_leave_out_rows_without_a_run(spark, table, plans):
+    sizes = {None: 2, 1: 1, 2: 3, 3: 4}
+    rows = [prediction(run_id, 7, 70, 71) for run_id, size in sizes.items() for _ in range(size)]
+    valid = table("predictions", rows + [prediction(None, 8, 60, 62, "goalkeeper")] * 5)
+    with plans(spark):
+        drawn = charts.scatter_sample(valid, 3).select("run_id", "total_rows", "shown_rows")
+        assert_same_rows(drawn, [(1, 1, 1)] + [(2, 3, 3), (3, 4, 3)] * 3)
+        found = charts.population_charts(valid, 3).select("run_id", "total_rows", "scatter_actual")
+        assert_same_rows(found, [(1, 1, [70.0]), (2, 3, [70.0] * 3), (3, 4, [70.0] * 3)])
+        assert charts.population_charts(table("predictions", [])).isEmpty()
+
+
 def test_copies_are_as_likely_to_be_drawn_as_any_row(spark):
     rows = spark.range(400 * 100).selectExpr(
         "id div 100 AS run_id",

@@ -17,7 +17,7 @@ from pitchwork.sources import files
 from pitchwork.sources.files import Versions, exists, write_document
 from pitchwork.sources.snapshots import SnapshotTable
 from pitchwork.sources.tables import staged, staging, write_table
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, metered, session_settings
 
 
 def plan_of(df, capsys) -> str:
@@ -53,6 +53,14 @@ def test_only_the_hot_key_is_split(spark, skewed, large_plans):
     assert lookup.count() == 98 + 600 // 20
 
 
+def test_known_key_sizes_split_the_hot_key_without_reading_the_facts(spark, skewed, large_plans):
+    facts, rows_read = metered(skewed)
+    sizes = skewed.groupBy("key").count().toDF("key", "total_rows")
+    facts, _ = salt_hot_keys(facts, spark.range(99).toDF("key"), ["key"], sizes)
+    assert rows_read.value == 0
+    assert max(Counter((row.key, row[SALT]) for row in facts.collect()).values()) < 40
+
+
 def test_running_totals_equal_a_window_but_share_out_a_large_group(skewed, large_plans):
     rows = skewed.selectExpr("nullif(key, 0) AS key", "id", "id % 5 AS weight")
     totals = with_running_totals(rows, ["key"], [F.desc("id")], "weight")
@@ -171,6 +179,15 @@ def test_a_sample_is_cut_before_its_rows_are_shuffled(many_predictions):
     assert 30 <= shuffled_rows(charts.scatter_sample(many_predictions, size=10)) < 10_000
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_charts_of_a_population_share_one_count_of_its_rows(spark, many_predictions, broadcast_limit):
+    valid, rows_read = metered(many_predictions)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = charts.population_charts(valid, size=200).collect()
+    assert sorted((row.total_rows, row.shown_rows) for row in found) == [(100, 100), (100_000, 200), (100_000, 200)]
+    assert rows_read.value <= 6 * many_predictions.count()
+
+
 def test_only_asked_predictions_meet_the_requests(table, many_predictions, monkeypatch):
     asked = [{"request_id": 1, "run_id": 2}, {"request_id": 2, "run_id": 0, "player_id_text": "7"}]
     offered, answer = [], filters._answer

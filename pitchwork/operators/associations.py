feature_error_spearman: size runs and records in one pass

Symptom: feature_error_spearman scanned the predictions six times, four of them only to plan the work.
Evidence: On 3.19 million predictions it read 20,805,025 rows in 41 stages; the groups were counted twice, and the small and the large groups were each searched for much-predicted records.
Fix: One pass now counts the groups exactly and estimates the hot records, and both the parting of the groups and the joins to the players reuse those sizes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1082 -> 1037 s, shuffle 7.12 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 4716 -> 4389 s, shuffle 43.24 -> 43.24 GB, spill 0.00 -> 0.00 GB, read 28.19 -> 19.40 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1068 -> 1049 s, shuffle 6.88 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.45 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -39,13 +39,16 @@ _KINDS = "stack(2, " + ", ".join(f"'{kind}', {column}" for kind, column in ERROR
 _CENTRE = "(size_before + (size - size_total) / 2)"
 
 
-def observer(players: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives predictions their record's features, and drops those without a record."""
+def observer(players: DataFrame, sizes: DataFrame | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives predictions their record's features, and drops those without a record.
+
+    With ``sizes``, the predictions' ``total_rows`` per record key, no call has to search them for hot records.
+    """
     records = measured(players.select(*RECORD_KEY, *FEATURE_COLUMNS).distinct())
 
     def with_features(predictions: DataFrame) -> DataFrame:
         # The integer columns take half the room of the array of doubles, so that is built after the join.
-        joined = lookup_join(predictions, records, RECORD_KEY, is_measured=True)
+        joined = lookup_join(predictions, records, RECORD_KEY, is_measured=True, sizes=sizes)
         return joined.selectExpr(*predictions.columns, RAW_FEATURES)
 
     return with_features
@@ -56,24 +59,30 @@ def observe(predictions: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def rank_correlations(
-    rows: DataFrame, keys: Sequence[str], with_features: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rows: DataFrame,
+    keys: Sequence[str],
+    with_features: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Exact correlations per group and feature that takes at least two values. ``keys`` includes ``population``.
 
     Most groups are small and cost one shuffle. Those too large for a task are sorted across the cluster. ``rows`` are
     observations, or narrow predictions that ``with_features`` widens only after the two kinds have been parted.
+    ``sizes`` holds each group's ``total_rows``, if those are known already.
     """
     keys = list(keys)
 
     def observations(part: DataFrame) -> DataFrame:
         return with_features(part).select(*keys, *ERRORS.values(), "features")
 
-    large = rows.groupBy(*keys).count().where(f"count > {MAX_TASK_GROUP}").select(*keys)
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(*named(total_rows="count(*)"))
+    large = staged(sizes.where(f"total_rows > {MAX_TASK_GROUP}"), **UNCOMPRESSED)
     if large.isEmpty():
         return _correlations(_products_within_tasks(observations(rows), keys), keys)
-    large = staged(large, **UNCOMPRESSED)
-    small_groups = _products_within_tasks(observations(lookup_join(rows, large, keys, "left_anti")), keys)
-    large_groups = _products_across_tasks(staged(observations(lookup_join(rows, large, keys, "left_semi"))), keys)
+    join_large = partial(lookup_join, rows, large, keys, is_measured=True, sizes=large)
+    small_groups = _products_within_tasks(observations(join_large("left_anti")), keys)
+    large_groups = _products_across_tasks(staged(observations(join_large("left_semi"))), keys)
     return _correlations(small_groups.unionByName(large_groups), keys)
 
 

@@ -53,6 +53,21 @@ def sample_fraction() -> float:
     return min(1.0, 1000 / ROWS_PER_TASK)
 
 
+def key_sizes(facts: DataFrame, counted: Sequence[str], estimated: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``total_rows`` by two kinds of key, from one pass over the facts.
+
+    The sizes of the ``counted`` keys are exact. The ``estimated`` keys may be as many as the rows, so their sizes are
+    only as close as :func:`salt_hot_keys` needs them, and most rare ones are missing.
+    """
+    sampled_key = F.when(F.rand(seed=0) < sample_fraction(), F.struct(*estimated)).alias("_key")
+    cells = staged(facts.select(*counted, sampled_key).groupBy(*counted, "_key").count())
+    sampled = cells.where("_key IS NOT NULL").select("_key.*", "count")
+    return (
+        cells.groupBy(*counted).agg(*named(total_rows="sum(count)")),
+        sampled.groupBy(*estimated).agg(*named(total_rows=f"sum(count) / {sample_fraction()}")),
+    )
+
+
 def salt_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchwork.domain import PREDICTION_VALUES, RECORD_KEY
 from pitchwork.jobs import run_archive
 from pitchwork.operators import associations, error_analysis
-from pitchwork.operators.skew import spread
+from pitchwork.operators.skew import key_sizes, spread
 from pitchwork.plans import inputs
 from pitchwork.sources.tables import read_table
 
@@ -50,7 +50,9 @@ def feature_error_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, the exact rank correlation of each raw feature with the signed and the absolute error."""
     valid, players = _with_players(spark, data_dir, "run_id", "error", "absolute_error")
     keys = error_analysis.PER_RUN
-    return associations.rank_correlations(spread(valid, *keys), keys, associations.observer(players))
+    group_sizes, record_sizes = key_sizes(valid, counted=keys, estimated=RECORD_KEY)
+    with_features = associations.observer(players, record_sizes)
+    return associations.rank_correlations(spread(valid, *keys), keys, with_features, group_sizes)
 
 
 def approx_feature_error_spearman(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchwork.errors import DataError
-from pitchwork.operators import charts, filters, skew
+from pitchwork.operators import associations, charts, filters, skew
 from pitchwork.operators.ranking import with_running_totals
-from pitchwork.operators.skew import SALT, lookup_join, salt_hot_keys
-from pitchwork.plans import errors, evaluation, explorer, profiling
+from pitchwork.operators.skew import SALT, key_sizes, lookup_join, salt_hot_keys
+from pitchwork.plans import errors, evaluation, explorer, inputs, profiling
 from pitchwork.session import checkpointed, run_together, shared_folder, work_folder
 from pitchwork.sources import files
 from pitchwork.sources.files import Versions, exists, write_document
 from pitchwork.sources.snapshots import SnapshotTable
 from pitchwork.sources.tables import staged, staging, write_table
+from tests.made_up import player, prediction
 from tests.support import assert_same_rows, metered, session_settings
 
 
@@ -61,6 +62,31 @@ def test_known_key_sizes_split_the_hot_key_without_reading_the_facts(spark, skew
     assert max(Counter((row.key, row[SALT]) for row in facts.collect()).values()) < 40
 
 
+def test_one_pass_counts_the_groups_and_finds_the_hot_key(spark):
+    rows = spark.range(300_000).selectExpr("nullif(id % 3, 0) AS run_id", "if(id % 5 = 0, -1, id) AS key")
+    facts, rows_read = metered(rows)
+    runs, keys = key_sizes(facts, counted=["run_id"], estimated=["key"])
+    assert_same_rows(runs, [(None, 100_000), (1, 100_000), (2, 100_000)])
+    estimates = {row.key: float(row.total_rows) for row in keys.collect()}
+    assert estimates.pop(-1) == pytest.approx(60_000, rel=0.6)
+    assert len(estimates) < 1000 and max(estimates.values()) <= 1000
+    assert rows_read.value == 300_000
+
+
+@pytest.mark.parametrize(("run_size", "passes"), [(10, 2), (40, 3)])
+def test_rank_correlations_size_runs_and_records_in_one_pass(spark, table, large_plans, monkeypatch, run_size, passes):
+    rising = [prediction(1, one, 70, 71 + one) for one in range(run_size)]
+    without_run = [prediction(None, one, 70, 69 - one) for one in (0, 1, 1)]
+    unmatched = [prediction(1, 99, 70, 0), prediction(1, 0, 70, 0, game_version=None)]
+    rows = rising + without_run + unmatched
+    predictions, rows_read = metered(table("predictions", rows))
+    players = table("players", [player(one, age=one) for one in range(run_size)] * 2)
+    monkeypatch.setattr(inputs, "tables", lambda *_: [predictions, players])
+    found = errors.feature_error_spearman(spark, "unused").where("feature = 'age'").drop("population", "feature")
+    assert_same_rows(found, [(1, run_size, 1.0, 1.0), (None, 3, -1.0, 1.0)])
+    assert rows_read.value <= passes * len(rows)
+
+
 def test_running_totals_equal_a_window_but_share_out_a_large_group(skewed, large_plans):
     rows = skewed.selectExpr("nullif(key, 0) AS key", "id", "id % 5 AS weight")
     totals = with_running_totals(rows, ["key"], [F.desc("id")], "weight")

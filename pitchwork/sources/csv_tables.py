load_raw_dataset: work out the shape of the CSV text once

Symptom: load_raw_dataset went over the CSV text again and again to find the same block sizes, quotes and field counts, and shuffled all of it three times to join quoted line breaks.
Evidence: On 365,422 records it read 3,647,814 rows in 51 stages, shuffled 341 MB and used 95 CPU seconds and 0.76 GB of disk; blocks were counted four times, and one whole inspection served only to notice an open quote.
Fix: The loader keeps these small summaries and reuses them, so it knows where each record starts before a single shuffle, skips the inspection that is bound to fail, and recounts fields only in files with short lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1178 -> 770 s, shuffle 3.46 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 5.92 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 210 -> 176 MB; at 6 GB of input CPU 5054 -> 3315 s, shuffle 20.81 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 41.68 -> 35.42 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 244 -> 176 MB; with hot keys, at 1 GB of input CPU 1109 -> 886 s, shuffle 3.45 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 5.91 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 252 -> 176 MB.

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitchwork.errors import DataError
-from pitchwork.functions.csv_fields import NULL_TOKENS, field_count, outline
+from pitchwork.functions.csv_fields import NULL_TOKENS, field_count, has_open_quote, outline
 from pitchwork.functions.sql import named
 from pitchwork.operators.deliveries import inspect_files
-from pitchwork.operators.skew import lookup_join
+from pitchwork.operators.skew import UNCOMPRESSED, lookup_join
 from pitchwork.sources.tables import staged
 from pitchwork.sources.text_files import read_csv_lines
 
@@ -27,6 +27,8 @@ LINES_PER_STRETCH = 4096
 
 _NUMBER = r"^ *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|inf) *$"
 _QUOTES = """(octet_length(line) - octet_length(replace(line, '"', '')))"""
+_ODD_LINE = f"if({_QUOTES} % 2 = 1, line_no, NULL)"
+_TRIMMED = r"trim(TRAILING '\r' FROM line)"
 
 Headers = Mapping[int, list[str]]
 
@@ -45,16 +47,17 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
     that would round them. A file that cannot be parsed raises ``DataError``.
     """
     records, files = _records(read_csv_lines(spark, path, line_end="\n"))
-    layouts = files.where("row_count > 0").select("file_name", "header", *named(layout="xxhash64(to_json(header))"))
+    layouts = files.where("row_count > 0").select("*", *named(layout="xxhash64(to_json(header))"))
     headers = dict(map(tuple, layouts.select("layout", "header").distinct().take(MAX_HEADERS + 1)))
     if not headers:
         raise DataError("the CSV input has a header but no data")
     if len(headers) > MAX_HEADERS:
         raise DataError(f"the files at {path} have more than {MAX_HEADERS} different headers")
 
-    widths = layouts.selectExpr("file_name", "layout", "size(header) AS width")
+    widths = layouts.selectExpr("file_name", "layout", "size(header) AS width", "narrowest")
     rows = lookup_join(records.where("line_no > 1 AND line != ''"), widths, ["file_name"])
-    rows = rows.selectExpr("layout", f"line || repeat(',', width - {field_count(outline('line'))}) AS line")
+    padded = f"line || repeat(',', width - {field_count(outline('line'))})"
+    rows = rows.selectExpr("layout", f"if(narrowest < width, {padded}, line) AS line")
     schema = _infer_schema(rows, headers)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,10 +71,11 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
 def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A row per record, and a row per file. Lines are joined only if some line leaves a quote open."""
     bare_break = r"bool_or(contains(outline, '\n') OR contains(outline, '\r'))"
-    for joined in (False, True):
-        whole = _join_quoted_lines(lines) if joined else lines
-        records = whole.selectExpr("file_name", "line_no", r"trim(TRAILING '\r' FROM line) AS line")
-        files = staged(inspect_files(records, bare_break=bare_break))
+    stretches = _stretches(lines)
+    for joined in (True,) if _surely_unclosed(lines, stretches) else (False, True):
+        whole = _join_quoted_lines(lines, stretches) if joined else lines
+        records = whole.selectExpr("file_name", "line_no", f"{_TRIMMED} AS line")
+        files = staged(inspect_files(records, bare_break=bare_break, narrowest=f"min({field_count('outline')})"))
         refused = files.where("reason IS NOT NULL OR bare_break").first()
         if not refused:
             return records, files
@@ -80,25 +84,57 @@ def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     raise DataError(f"cannot parse {refused.file_name}: {refused.reason or 'stray_quote_or_line_break'}")
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """A line that follows an odd number of quotes in its file continues the record before it."""
-    counted = lines.select("*", *named(stretch=f"line_no div {LINES_PER_STRETCH}", quotes=_QUOTES))
-    if odd := counted.groupBy("file_name").agg(*named(quotes="sum(quotes)")).where("quotes % 2 = 1").first():
+def _in_stretches(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", f"line_no div {LINES_PER_STRETCH} AS stretch")
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """A row per stretch of a file, about its *odd* lines: those with an odd number of quotes."""
+    marked = _in_stretches(lines).selectExpr("*", f"{_ODD_LINE} AS odd_line")
+    figures = named(
+        odd_lines="count(odd_line)",
+        first_odd="min(odd_line)",
+        last_odd="max(odd_line)",
+        blank_header=f"bool_or(line_no = 1 AND {_TRIMMED} = '')",
+    )
+    return staged(marked.groupBy("file_name", "stretch").agg(*figures), **UNCOMPRESSED)
+
+
+def _surely_unclosed(lines: DataFrame, stretches: DataFrame) -> bool:
+    """Whether inspecting the lines one by one is bound to report an unclosed quote. Stops at the first such line."""
+    if not stretches.selectExpr("sum(odd_lines) > 0 AND NOT bool_or(blank_header)").first()[0]:
+        return False
+    return not lines.where(f"{_ODD_LINE} IS NOT NULL AND {has_open_quote(outline(_TRIMMED))}").isEmpty()
+
+
+def _join_quoted_lines(lines: DataFrame, stretches: DataFrame) -> DataFrame:
+    """A line that follows an odd number of quotes in its file continues the record before it.
+
+    Such a record runs from one odd line to the next. Each line goes to the stretch in which its record starts, so
+    one shuffle both orders the lines and brings the records together.
+    """
+    if odd := stretches.groupBy("file_name").agg(*named(total="sum(odd_lines)")).where("total % 2 = 1").first():
         raise DataError(f"cannot parse {odd.file_name}: unclosed_quote")
-    so_far = "OVER (PARTITION BY file_name, stretch ORDER BY line_no)"
-    start = f"if((coalesce(earlier, 0) + sum(quotes) {so_far} - quotes) % 2 = 1, NULL, line_no) AS start"
-    marked = staged(_with_earlier(counted, "sum", "quotes").selectExpr(*lines.columns, "stretch", start))
-    owned = _with_earlier(marked, "max", "start").selectExpr("*", f"coalesce(max(start) {so_far}, earlier) AS record")
+    continues = "earlier IS NOT NULL AND (first_odd IS NULL OR line_no <= first_odd)"
+    home = f"if({continues}, earlier div {LINES_PER_STRETCH}, stretch) AS home"
+    homed = _with_earlier(lines, stretches).selectExpr(*lines.columns, home, f"{_ODD_LINE} AS odd_line")
+    before = "OVER (PARTITION BY file_name, home ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    owned = homed.selectExpr("*", f"if(count(odd_line) {before} % 2 = 1, max(odd_line) {before}, line_no) AS record")
     whole = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
-    return staged(owned.groupBy("file_name", "record").agg(*named(line=whole)).toDF(*lines.columns))
+    records = owned.groupBy("file_name", "home", "record").agg(*named(line=whole))
+    return staged(records.drop("home").toDF(*lines.columns))
 
 
-def _with_earlier(lines: DataFrame, aggregate: str, column: str) -> DataFrame:
-    """Add ``earlier``, the aggregate over the file's earlier stretches, so that no window has to hold a whole file."""
-    before = "PARTITION BY file_name ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+def _with_earlier(lines: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Add each line's ``stretch``, and if that starts inside quotes, its ``first_odd`` line and the ``earlier`` one.
+
+    Those come from a window over the stretches, so that none has to hold a whole file's lines.
+    """
+    before = "OVER (PARTITION BY file_name ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     keys = ["file_name", "stretch"]
-    stretches = lines.groupBy(*keys).agg(*named(own=f"{aggregate}({column})"))
-    return lines.join(stretches.selectExpr(*keys, f"{aggregate}(own) OVER ({before}) AS earlier"), keys)
+    earlier = f"if(sum(odd_lines) {before} % 2 = 1, max(last_odd) {before}, NULL) AS earlier"
+    continued = stretches.selectExpr(*keys, "first_odd", earlier).where("earlier IS NOT NULL")
+    return _in_stretches(lines).join(continued, keys, "left")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], headers: Headers) -> Iterator[tuple[int, dict[str, pa.Array]]]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchwork.errors import DataError
 from pitchwork.functions.sql import literal, named
-from pitchwork.operators.skew import lookup_join
+from pitchwork.operators.skew import lookup_join, measured
 from pitchwork.session import checkpointed
 from pitchwork.sources.files import levels_under, require_path, without_scheme
 from pitchwork.sources.tables import local_table
@@ -57,9 +57,10 @@ def read_csv_lines(spark: SparkSession, path: str, line_end: str | None = None)
     pieces = checkpointed(text.select(*block, *named(serial="monotonically_increasing_id()", line="value")))
     blocks = pieces.groupBy("uri", "start").agg(*named(opening="min(serial)", size="count(*)"))
     lines_before = "sum(size) OVER (PARTITION BY uri ORDER BY start) - size"
-    shifts = blocks.selectExpr("uri", "start", f"{lines_before} - opening AS shift")
-    lines = lookup_join(pieces, shifts, ["uri", "start"]).selectExpr("uri", "serial + shift + 1 AS line_no", "line")
-    lineless = local_table(spark, listing, "uri string, line_no long, line string").join(blocks, "uri", "left_anti")
+    shifts = measured(blocks.selectExpr("uri", "start", f"{lines_before} - opening AS shift"))
+    shifted = lookup_join(pieces, shifts, ["uri", "start"], is_measured=True)
+    lines = shifted.selectExpr("uri", "serial + shift + 1 AS line_no", "line")
+    lineless = local_table(spark, listing, "uri string, line_no long, line string").join(shifts, "uri", "left_anti")
 
     root = literal(without_scheme(spark, path) + "/")
     name = f"if(startswith(uri, {root}), substr(uri, length({root}) + 1), uri) AS file_name"

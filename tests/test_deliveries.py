@@ -11,12 +11,13 @@ from pitchwork.functions.csv_fields import field_count, field_texts, has_open_qu
 from pitchwork.jobs.ingestion import ingest_files, load_dataset, merge_files
 from pitchwork.operators.deliveries import gate_files, merge_records
 from pitchwork.plans import deliveries
-from pitchwork.sources import csv_tables
+from pitchwork.session import checkpointed
+from pitchwork.sources import csv_tables, text_files
 from pitchwork.sources.schemas import PLAYERS
 from pitchwork.sources.snapshots import SnapshotTable
 from pitchwork.sources.text_files import read_csv_lines
 from tests.made_up import file_lines, player
-from tests.support import assert_same_rows, by_key, session_settings
+from tests.support import assert_same_rows, by_key, metered, session_settings
 
 HEADER = "player_id,game_version,game_update,overall"
 
@@ -168,3 +169,56 @@ def test_quoted_line_breaks_survive_when_a_file_is_read_in_blocks(spark, tmp_pat
         loaded = load_dataset(spark, tmp_path / "raw.csv").rows
     assert loaded.columns == ["id", "two\nlines"]
     assert_same_rows(loaded, rows)
+
+
+def test_quoted_line_breaks_take_few_passes_over_the_text_and_one_inspection(spark, tmp_path, monkeypatch):
+    (tmp_path / "raw.csv").write_text("id,note\n" + '1,"a\nb"\n' * 500)
+    meters, inspected, inspect = [], [], csv_tables.inspect_files
+
+    def metered_text(text):
+        pieces, lines_read = metered(checkpointed(text))
+        meters.append(lines_read)
+        return pieces
+
+    def noted_inspection(records, **figures):
+        inspected.append(records)
+        return inspect(records, **figures)
+
+    monkeypatch.setattr(text_files, "checkpointed", metered_text)
+    monkeypatch.setattr(csv_tables, "inspect_files", noted_inspection)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert_same_rows(load_dataset(spark, tmp_path).rows, [(1, "a\nb")] * 500)
+    assert meters[0].value <= 4 * 1001
+    assert len(inspected) == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_long_short_empty_and_repeated_records_load_across_stretches(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(csv_tables, "LINES_PER_STRETCH", 3)
+    long = "a" + "\n" * 9 + "b"
+    (tmp_path / "full.csv").write_text("id,note,more\n" + f'1,"{long}","c\nd"\n' * 2 + ",,\n")
+    (tmp_path / "short.csv").write_text('id,note,more\n2\n\n3,"e\n""\nf"\nNA,NULL\n')
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        loaded = load_dataset(spark, tmp_path).rows
+    short = [(2.0, None, None), (3.0, 'e\n"\nf', None)]
+    assert_same_rows(loaded, [(1.0, long, "c\nd"), (None, None, None)] * 2 + short)
+
+
+def test_stray_quotes_join_no_lines(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text('id,height\n1,71"\n2,68"\n3,70"\n')
+    assert_same_rows(load_dataset(spark, tmp_path).rows, [(1, '71"'), (2, '68"'), (3, '70"')])
+
+
+@pytest.mark.parametrize(
+    ("contents", "message"),
+    [
+        ({"a.csv": '\r\n1,"a\n'}, "a.csv: no_header"),
+        ({"a.csv": 'id,note\n1","a\n'}, "a.csv: unclosed_quote"),
+        ({"a.csv": 'id\n"a\nb"\n', "_b.csv": "id\n1\n"}, "_b.csv: unreadable_name"),
+    ],
+)
+def test_a_refused_data_set_names_the_file_and_the_reason(spark, tmp_path, contents, message):
+    for name, text in contents.items():
+        (tmp_path / name).write_text(text)
+    with pytest.raises(DataError, match=message):
+        load_dataset(spark, tmp_path)
